@@ -55,11 +55,6 @@ def hours_between(start: Column, end: Column) -> Column:
     return elapsed.cast("decimal(20, 6)").cast("double") / 3600
 
 
-def date_array(days: Sequence[date]) -> Column:
-    """A constant array of days that adds the same few nodes to a plan however long it is."""
-    return F.array_remove(F.split(F.lit(",".join(map(str, days))), ","), "").cast("array<date>")
-
-
 def calendar_window(keys: Sequence[str], day: str) -> WindowSpec:
     """A window over a daily series, whose ``rangeBetween`` counts calendar days, not rows.
 

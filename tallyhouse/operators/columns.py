@@ -10,6 +10,16 @@ from tallyhouse.functions.cells import missing_tokens, null_if_missing
 from tallyhouse.functions.csv_text import BYTE_ORDER_MARK_PATTERN
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def select_named(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Select columns by name in a single call to Spark, which matters for hundreds of them."""
+    return df.selectExpr(*map(quoted, names))
+
+
 def header_repair(df: DataFrame) -> DataFrame:
     """Take a byte-order mark, mis-decoded or not, off the name of the first column."""
     first, *others = df.columns

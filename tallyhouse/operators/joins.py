@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
+from tallyhouse.operators.columns import quoted, select_named
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import shuffle_partitions
 
@@ -60,13 +61,15 @@ def lookup(
 
     The table is measured first and broadcast if it is small. Otherwise both sides are shuffled,
     with the frequent keys salted over many tasks. ``how`` is ``inner``, ``left``, ``left_semi``
-    or ``left_anti``.
+    or ``left_anti``. The table's other columns follow those of ``rows``.
     """
     if isinstance(table, DataFrame):
         table = measure(table)
     if table.fits_broadcast:
-        return rows.join(table.hinted(), list(keys), how)
-    return _salted_join(rows, table.df, keys, how)
+        joined = rows.join(F.broadcast(table.df), list(keys), how)
+    else:
+        joined = _salted_join(rows, table.df, keys, how)
+    return select_named(joined, dict.fromkeys([*rows.columns, *joined.columns]))
 
 
 def attach_measures(base: DataFrame, key: str, measures: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,7 +88,8 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         return marked.drop("_key").fillna({"_shares": 1})
 
     # The salt depends on the row alone, so a repeated task sends it to the same place.
-    salted = with_shares(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_shares"))
+    salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), "_shares")
+    salted = with_shares(rows).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     copies = with_shares(table).withColumn("_salt", every_salt).drop("_shares")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_shares")

@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.constants import constant_array
 from tallyhouse.scratch import stage
 
 POSITION = "_position"
@@ -52,7 +53,7 @@ class Offsets:
 
     def before(self, part: Column) -> Column:
         """The size of all parts that come before the given one."""
-        return F.expr(f"array({', '.join(f'{start}L' for start in self._starts)})")[part]
+        return constant_array(self._starts, "bigint")[part]
 
     def locate(self, index: int) -> tuple[int, int]:
         """The part that holds an item, and the item's place in it, all counted from 0."""

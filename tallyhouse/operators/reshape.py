@@ -5,11 +5,13 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.constants import constant_array
+from tallyhouse.operators.columns import quoted
+
 
 def pack_columns(names: Iterable[str]) -> Column:
     """The named columns as one array, built in a single call however many they are."""
-    quoted = ("`" + name.replace("`", "``") + "`" for name in names)
-    return F.expr(f"array({', '.join(quoted)})")
+    return F.expr(f"array({', '.join(map(quoted, names))})")
 
 
 def unpivot_wide(df: DataFrame, ids: Sequence[str], variable: str, value: str) -> DataFrame:
@@ -20,4 +22,5 @@ def unpivot_wide(df: DataFrame, ids: Sequence[str], variable: str, value: str) -
     """
     names = [name for name in df.columns if name not in ids]
     cells = df.select(*ids, F.posexplode(pack_columns(names)).alias("_index", value))
-    return cells.select(*ids, F.lit(names)[F.col("_index")].alias(variable), value)
+    name = constant_array(names, "string")[F.col("_index")]
+    return cells.select(*ids, name.alias(variable), value)

@@ -54,7 +54,7 @@ def municipal_versions(files: DataFrame) -> DataFrame:
     """What each file says about each place and day: its rows, cleaned apart from other files."""
     # The vote and the cleaning both read the lines, and parsing is the costly part.
     lines = checkpoint(parse_texts(files, MUNICIPAL).records())
-    return daily_deaths(clean_lines(lines, within=FILE_ORDER))
+    return daily_deaths(clean_lines(lines, within=FILE_ORDER), F.col("days"))
 
 
 def national_revisions(files: DataFrame) -> DataFrame:

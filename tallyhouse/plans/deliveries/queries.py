@@ -30,7 +30,8 @@ def read_municipal_files(spark: SparkSession, data_dir: str, strict: bool = Fals
     delivery = parse_texts(_files(spark, data_dir, MUNICIPAL), MUNICIPAL)
     if strict:
         delivery.require_day_headers()
-    return null_tokens(daily_cells(delivery.records()), ["muertes"]).drop("fetched_at")
+    records = delivery.records()
+    return null_tokens(daily_cells(records, records.days), ["muertes"]).drop("fetched_at")
 
 
 def audit_feed_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ from tallyhouse.functions.conditions import any_of, first_that_applies
 from tallyhouse.functions.names import is_valid_name
 from tallyhouse.operators.aggregates import keep_first, keep_modal_rows
 from tallyhouse.operators.columns import cast_integers, upper_case
-from tallyhouse.sources.sheet import sheet_lines
+from tallyhouse.sources.sheet import sheet_days, sheet_lines
 
 PLACE = ("codigo_departamento", "codigo_municipio")
 NAMES = ("departamento", "municipio")
@@ -40,7 +40,8 @@ DEATH_COLUMNS = {
 
 def clean_municipal(sheet: DataFrame, year: int | None = YEAR) -> DataFrame:
     """Clean one year of the wide sheet, or all years if ``year`` is None."""
-    return daily_deaths(clean_lines(sheet_lines(sheet, year))).select(*DEATH_COLUMNS)
+    lines = clean_lines(sheet_lines(sheet, year))
+    return daily_deaths(lines, sheet_days(sheet, year)).select(*DEATH_COLUMNS)
 
 
 def label_fault() -> Column:
@@ -66,16 +67,16 @@ def agreed_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Rules 1 to 3, with names in upper case. Rule 3 compares lines with the same ``days`` only."""
-    first = keep_first(agreed_lines(lines, within), [*within, *PLACE, "days"], ["line_no"])
+    """Rules 1 to 3 for lines that have the same days, with names in upper case."""
+    first = keep_first(agreed_lines(lines, within), [*within, *PLACE], ["line_no"])
     return upper_case(first, NAMES)
 
 
-def daily_cells(lines: DataFrame) -> DataFrame:
+def daily_cells(lines: DataFrame, days: Column) -> DataFrame:
     """One row per line and day, with the day as ``fecha`` and its text as ``muertes``."""
     cells = lines.select("*", F.posexplode("cells").alias("_index", "muertes"))
     labels = [name for name in lines.columns if name not in ("days", "cells")]
-    return cells.select(*labels, F.col("days")[F.col("_index")].alias("fecha"), "muertes")
+    return cells.select(*labels, days[F.col("_index")].alias("fecha"), "muertes")
 
 
 def valid_cells(cells: DataFrame) -> DataFrame:
@@ -83,9 +84,9 @@ def valid_cells(cells: DataFrame) -> DataFrame:
     return cells.withColumn("muertes", whole_number(F.col("muertes"))).where("muertes >= 0")
 
 
-def daily_deaths(lines: DataFrame) -> DataFrame:
+def daily_deaths(lines: DataFrame, days: Column) -> DataFrame:
     """The valid cells of cleaned lines."""
-    return valid_cells(daily_cells(lines))
+    return valid_cells(daily_cells(lines, days))
 
 
 def has_valid_cell() -> Column:

@@ -24,6 +24,7 @@ from tallyhouse.plans.municipal.cleaning import (
 )
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.feeds import LABELS
+from tallyhouse.sources.sheet import sheet_days, sheet_lines
 
 
 def rejected_lines(sheet: DataFrame) -> DataFrame:
@@ -59,14 +60,14 @@ def department_code_votes(sheet: DataFrame) -> DataFrame:
     )
 
 
-def cell_outcomes(lines: DataFrame) -> DataFrame:
+def cell_outcomes(sheet: DataFrame, year: int = YEAR) -> DataFrame:
     """Per department and day, what becomes of the cells of the lines with accepted labels."""
     places = (
-        agreed_lines(lines)
-        .groupBy(*PLACE, "days")
+        agreed_lines(sheet_lines(sheet, year))
+        .groupBy(*PLACE)
         .agg(F.min_by("cells", "line_no").alias("cells"), (F.count("*") - 1).alias("repeats"))
     )
-    cells = daily_cells(places).withColumns(
+    cells = daily_cells(places, sheet_days(sheet, year)).withColumns(
         {"missing": is_missing(F.col("muertes")), "number": whole_number(F.col("muertes"))}
     )
     missing, number = F.col("missing"), F.col("number")
@@ -79,9 +80,9 @@ def cell_outcomes(lines: DataFrame) -> DataFrame:
     )
 
 
-def dimension_conflicts(lines: DataFrame) -> DataFrame:
+def dimension_conflicts(sheet: DataFrame, year: int = YEAR) -> DataFrame:
     """The codes whose lines disagree, and whether that ``breaks_key`` or cleaning hides it."""
-    named = upper_case(agreed_lines(lines), NAMES)
+    named = upper_case(agreed_lines(sheet_lines(sheet, year)), NAMES)
     labels = checkpoint(named.select("line_no", *LABELS, has_valid_cell().alias("has_deaths")))
     # A line gives its dimensions a row only if it is its place's first and has a valid cell.
     first = keep_first(labels, PLACE, ["line_no"]).withColumnRenamed("has_deaths", "offered")

@@ -6,7 +6,6 @@ from tallyhouse.defaults import YEAR
 from tallyhouse.plans.municipal import cleaning, mortality, publishing, quality
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.store import Store, quarantine
-from tallyhouse.sources.sheet import sheet_lines
 from tallyhouse.sources.tables import read_table
 
 
@@ -29,12 +28,12 @@ def department_code_votes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def municipal_cell_outcomes(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Account for every cell per department and day: kept, or why not."""
-    return quality.cell_outcomes(sheet_lines(_sheet(spark, data_dir), year))
+    return quality.cell_outcomes(_sheet(spark, data_dir), year)
 
 
 def dimension_conflicts(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The codes whose lines disagree, and which of them would break a primary key."""
-    return quality.dimension_conflicts(sheet_lines(_sheet(spark, data_dir), year))
+    return quality.dimension_conflicts(_sheet(spark, data_dir), year)
 
 
 def municipal_reporting_gaps(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:

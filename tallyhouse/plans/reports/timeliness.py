@@ -6,7 +6,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_array, hours_between, month_start
+from tallyhouse.functions.constants import constant_array
+from tallyhouse.functions.dates import hours_between, month_start
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.register.records import CODE, current_departments
 from tallyhouse.plans.reports.counts import CODE_DAY, count_changes, is_usable
@@ -31,7 +32,7 @@ def totals_as_known(reports: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
         .agg(F.count_if("is_first").alias("new_counts"), F.sum("change").alias("change"))
     )
     return (
-        arrivals.withColumn("known_on", F.explode(date_array(cutoffs)))
+        arrivals.withColumn("known_on", F.explode(constant_array(cutoffs, "date")))
         .where(F.col("arrived") < F.col("known_on"))
         .groupBy("known_on", "death_month")
         .agg(F.sum("new_counts").alias("n_counts"), F.sum("change").alias("muertes"))

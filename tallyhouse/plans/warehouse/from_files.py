@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.operators.batches import load_report
+from tallyhouse.operators.columns import upper_case
 from tallyhouse.operators.filters import filter_year
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.deliveries.audit import set_aside_unreadable
-from tallyhouse.plans.municipal.cleaning import PLACE, clean_lines, daily_cells, valid_cells
+from tallyhouse.plans.municipal.cleaning import NAMES, PLACE, agreed_lines, daily_cells, valid_cells
 from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse.databases import copy_to_database, load_live
 from tallyhouse.plans.warehouse.load import Load
 from tallyhouse.plans.warehouse.star import daily_summary, municipal_offers
 from tallyhouse.plans.warehouse.tables import SUMMARY, TABLES, Offers
 from tallyhouse.scratch import checkpoint, stage
-from tallyhouse.settings import JobSettings, read_settings
+from tallyhouse.settings import JobSettings
 from tallyhouse.sinks.store import Store, quarantine
 from tallyhouse.sources.csv_files import read_folder
 from tallyhouse.sources.deliveries import Delivery
@@ -27,12 +28,11 @@ from tallyhouse.sources.feeds import MUNICIPAL, NATIONAL
 _LOG = logging.getLogger(__name__)
 
 
-def run_job(spark: SparkSession, settings_file: str) -> DataFrame:
-    """Load what the settings file describes, and return the report of the batches.
+def run_job(spark: SparkSession, job: JobSettings) -> DataFrame:
+    """Load what the settings describe, and return the report of the batches.
 
     Refused files and malformed lines are logged and kept in ``<target>/unreadable``.
     """
-    job = read_settings(settings_file)
     if job.live_database:
         load_id = job.load.load_id or uuid.uuid4().hex
         log = load_live(spark, _prepare(spark, job), job.live_database, load_id, job.load.batch_size)
@@ -48,9 +48,9 @@ def offers_from_deliveries(
     national: Delivery, municipal: Delivery, country: str, year: int
 ) -> Offers:
     """Clean all files of each feed together, the earliest line winning, and derive the tables."""
-    lines = clean_lines(checkpoint(_as_one_feed(municipal)))
+    lines = upper_case(agreed_lines(checkpoint(_as_one_feed(municipal))), NAMES)
     # Files cover different days, so a place's first line has to be found for each day.
-    cells = filter_year(daily_cells(lines), "fecha", year)
+    cells = filter_year(daily_cells(lines, F.col("days")), "fecha", year)
     deaths = stage(valid_cells(keep_first(cells, [*PLACE, "fecha"], ["line_no"])).drop("line_no"))
     series = clean_national(_as_one_feed(national), country, year)
     return {**municipal_offers(deaths, deaths), SUMMARY: daily_summary(series, deaths)}

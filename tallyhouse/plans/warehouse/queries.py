@@ -85,7 +85,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, **settings: Any) -> Data
     chosen = _settings(spark, **settings)
 
     def prepare() -> Offers:
-        places = checkpoint(_places(spark, data_dir, chosen.year).drop("days", "cells"))
+        places = checkpoint(_places(spark, data_dir, chosen.year).drop("cells"))
         return {
             DEPARTMENTS: star.dim_department(places),
             MUNICIPALITIES: star.dim_municipality(places),

@@ -209,3 +209,12 @@ SELECT row_number() OVER (ORDER BY fecha, codigo_municipio)
          + (SELECT count(*) FROM a_muertes_municipio_stored),
        codigo_municipio::INT, fecha, reported::INT, 'inserted'
 FROM corrections ANTI JOIN a_muertes_municipio_stored USING (codigo_municipio, fecha)"""
+
+WAREHOUSE_TO_DATABASE = f"""{_LOADED}
+SELECT table_name, rows_stored, max_key, (CASE table_name
+  WHEN 'departamento' THEN (SELECT sum(length(nombre_departamento)) FROM a_departamento_stored)
+  WHEN 'municipio' THEN (SELECT sum(poblacion) FROM a_municipio_stored)
+  WHEN 'muertes_municipio' THEN (SELECT sum(muertes) FROM a_muertes_municipio_stored)
+  ELSE (SELECT sum(muertes_capital) + sum(muertes_interior) FROM a_general_data_by_fecha_stored)
+  END)::BIGINT AS control_total
+FROM ({_extents("a")})"""

@@ -11,7 +11,7 @@ from tallyhouse.plans.municipal.cleaning import clean_lines, daily_deaths, has_v
 from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, SUMMARY, Offers
 from tallyhouse.scratch import checkpoint
-from tallyhouse.sources.sheet import sheet_lines
+from tallyhouse.sources.sheet import sheet_days, sheet_lines
 
 # The summary's name for each column of the national series.
 SUMMARY_NAMES = {
@@ -84,7 +84,7 @@ def offers_from_feeds(
 ) -> Offers:
     """Clean the sheet once and derive every table's rows; the summary only if there is a feed."""
     lines = checkpoint(clean_lines(sheet_lines(sheet, year)))
-    deaths = daily_deaths(lines)
+    deaths = daily_deaths(lines, sheet_days(sheet, year))
     offers = municipal_offers(reporting_places(lines), deaths)
     if feed is not None:
         offers[SUMMARY] = daily_summary(clean_national(feed, country, year), deaths)

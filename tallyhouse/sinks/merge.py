@@ -18,15 +18,15 @@ class MergedTable(Table):
     keep: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = keep_last
 
 
-def merge_into(store: Store, table: MergedTable, incoming: DataFrame) -> None:
-    """Merge rows into a table within the caller's transaction.
+def merge_into(store: Store, table: MergedTable, incoming: DataFrame) -> set[int]:
+    """Merge rows into a table within the caller's transaction. Returns the touched partitions.
 
     Stored rows keep the columns of ``order`` and compete with the new ones. So the result is the
     same however rows are grouped into merges, in whatever order, and if a merge is repeated. Only
     the partitions that the rows touch are read and written; a key must decide its partition.
     """
-    touched = None
-    if table.partitioning is not None and store.partitions(table):
-        touched = table.partitioning.values_in(incoming)
+    # With no partitions to spare, it is not worth a pass over the rows to see what they touch.
+    touched = table.partitioning.values_in(incoming) if store.partitions(table) else None
     rivals = table.conform(incoming).unionByName(store.read(table, touched))
     store.replace(table, table.keep(rivals, table.keys, table.order), touched)
+    return store.partitions(table) if touched is None else touched

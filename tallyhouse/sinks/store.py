@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
@@ -32,6 +32,10 @@ class Partitioning:
         """The partitions that the rows belong to."""
         return {row[0] for row in df.selectExpr(self.expression).distinct().collect()}
 
+    def covers(self, partitions: Collection[int]) -> Column:
+        """Whether a row belongs to one of the partitions."""
+        return F.expr(self.expression).isin(list(partitions))
+
 
 def by_year(day: str) -> Partitioning:
     """One folder per year of a date or timestamp, such as ``year=2021``."""
@@ -98,8 +102,8 @@ class Store:
         return [f"{self.root}/{folder}" for folder in folders]
 
     def partitions(self, table: Table) -> set[int]:
-        """The partitions of a table that hold rows."""
-        return {_partition_of(folder) for folder in self._folders(table.name)}
+        """The partitions of a table that hold rows; none if the table is not divided."""
+        return set(map(_partition_of, self._folders(table.name))) if table.partitioning else set()
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or the given partitions of it. A table that was never written is empty."""
@@ -112,11 +116,9 @@ class Store:
     def replace(
         self, table: Table, df: DataFrame, partitions: Collection[int] | None = None
     ) -> None:
-        """Make the rows the whole table, or the whole of the given partitions."""
+        """Put the rows in place of the whole table, or in place of the given partitions."""
         folders = self._write(table, df)
         if partitions is not None:
-            if strays := set(map(_partition_of, folders)) - set(partitions):
-                raise ValueError(f"rows for other partitions of {table.name}: {sorted(strays)}")
             folders += [f for f in self._folders(table.name) if _partition_of(f) not in partitions]
         self._assign(table, folders)
 

@@ -4,15 +4,16 @@ import re
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
-from tallyhouse.functions.dates import FEED_DATE_PATTERN, date_array
+from tallyhouse.functions.constants import constant_array
+from tallyhouse.functions.dates import FEED_DATE_PATTERN
 from tallyhouse.operators.reshape import pack_columns
 from tallyhouse.sources.feeds import LABELS
 
 
-def day_columns(sheet: DataFrame) -> dict[date, str]:
-    """The column of each day, in calendar order. It is named like ``1/5/2021`` or ``d_1_5_2021``.
+def day_columns(sheet: DataFrame, year: int | None = None) -> dict[date, str]:
+    """The column of each day, or each of a year, named like ``1/5/2021`` or ``d_1_5_2021``.
 
     A column that is neither a label nor a day, or a day that comes twice, raises ``ValueError``:
     the sheet's layout has changed, and guessing would put counts on the wrong days.
@@ -25,21 +26,21 @@ def day_columns(sheet: DataFrame) -> dict[date, str]:
         if day in columns:
             raise ValueError(f"the columns {columns[day]!r} and {name!r} are the same day")
         columns[day] = name
-    return dict(sorted(columns.items()))
+    return {day: columns[day] for day in sorted(columns) if year in (None, day.year)}
 
 
 def sheet_lines(sheet: DataFrame, year: int | None = None) -> DataFrame:
-    """The sheet's lines with their day columns packed into the arrays ``days`` and ``cells``.
+    """The sheet's lines with their day columns packed into the array ``cells``.
 
     With a ``year``, the columns of other years are not read.
     """
-    columns = {day: name for day, name in day_columns(sheet).items() if year in (None, day.year)}
-    return sheet.select(
-        "line_no",
-        *LABELS,
-        date_array(list(columns)).alias("days"),
-        pack_columns(columns.values()).cast("array<string>").alias("cells"),
-    )
+    cells = pack_columns(day_columns(sheet, year).values()).cast("array<string>")
+    return sheet.select("line_no", *LABELS, cells.alias("cells"))
+
+
+def sheet_days(sheet: DataFrame, year: int | None = None) -> Column:
+    """The days of the ``cells`` of ``sheet_lines``. All lines share them, so none carries them."""
+    return constant_array(day_columns(sheet, year), "date")
 
 
 def _day_of(column: str) -> date:

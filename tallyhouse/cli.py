@@ -48,11 +48,12 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    spark = get_session()
     try:
-        job = read_settings(options.settings)
+        job = read_settings(spark, options.settings)
     except (OSError, ValueError) as error:
         parser.error(str(error))
-    run_job(get_session(), job).show(truncate=False)
+    run_job(spark, job).show(truncate=False)
 
 
 def _list(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:

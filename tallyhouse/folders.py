@@ -20,6 +20,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.constants import is_one_of
+
 # What senders and their spreadsheet programs write in a cell that has no value.
 MISSING_TOKENS = (
     "",
@@ -46,14 +48,14 @@ def missing_tokens(column_name: str) -> tuple[str, ...]:
     return MISSING_TOKENS
 
 
-def is_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """Whether the cell is null or, whole and in the same case, one of the tokens."""
-    return cell.isNull() | cell.isin(*tokens)
+def is_missing(column: str, tokens: Sequence[str] | None = None) -> Column:
+    """Whether the named column is null or exactly one of the tokens, by default the feeds'."""
+    return F.isnull(column) | is_one_of(column, tokens or missing_tokens(column))
 
 
-def null_if_missing(cell: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """The cell as written, or null if it is missing."""
-    return F.when(~cell.isin(*tokens), cell)
+def null_if_missing(column: str, tokens: Sequence[str] | None = None) -> Column:
+    """The named column as written, or null where it is missing."""
+    return F.when(~is_missing(column, tokens), F.col(column))
 
 
 def is_digits(cell: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Constants that are too long to spell out element by element."""
+"""Long lists of values or names, handed to Spark in one call and not element by element."""
 
 import json
 from collections.abc import Iterable
@@ -10,3 +10,14 @@ from pyspark.sql import functions as F
 def constant_array(values: Iterable, element_type: str) -> Column:
     """An array that adds two nodes to a plan however long it is. Spark folds it to a literal."""
     return F.from_json(F.lit(json.dumps(list(values), default=str)), f"array<{element_type}>")
+
+
+def is_one_of(column: str, texts: Iterable[str]) -> Column:
+    """Whether the named column holds one of the texts."""
+    literals = ("'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'" for text in texts)
+    return F.expr(f"{quoted(column)} IN ({', '.join(literals)})")
+
+
+def quoted(name: str) -> str:
+    """A column name as SQL, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"

@@ -13,7 +13,7 @@ BYTE_ORDER_MARK_PATTERN = "\\A(?:\ufeff|ï»¿)"
 _LINE_END = r"\r?\n"
 
 # Possessive quantifiers keep the matcher off the stack on lines with thousands of fields.
-_FIELD = r'("(?:[^"]++|"")*+"|[^,"]*+)'
+_FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,"]*+))'
 
 
 def strip_byte_order_mark(text: Column) -> Column:
@@ -33,12 +33,8 @@ def first_line(text: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """The unquoted and untrimmed fields of a line, or null if its quoting is broken."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G{_FIELD},"), 1)
     is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        is_well_quoted, F.transform(written, _unquote)
-    )
-
-
-def _unquote(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+    # No line holds an LF, so it can stand in for the commas that lie outside quotes.
+    parted = F.regexp_replace(F.concat(F.lit(","), line), f",{_FIELD}", "\n$1$2")
+    unquoted = F.split(F.replace(F.substr(parted, F.lit(2)), F.lit('""'), F.lit('"')), "\n")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, unquoted)

@@ -16,9 +16,9 @@ _WHITE_SPACE = r"\p{IsWhite_Space}"
 NAME_PATTERN = f"[A-Za-z0-9{_MARKED_LETTERS}{_MARKED_LETTERS.upper()}{_WHITE_SPACE}]+"
 
 
-def is_valid_name(cell: Column) -> Column:
-    """Whether the cell has a value made of Spanish letters, digits and white space. Never null."""
-    return ~is_missing(cell) & cell.rlike(rf"\A{NAME_PATTERN}\z")
+def is_valid_name(column: str) -> Column:
+    """Whether the named column has a value of Spanish letters, digits and white space alone."""
+    return ~is_missing(column) & F.col(column).rlike(rf"\A{NAME_PATTERN}\z")
 
 
 def fold_name(name: Column) -> Column:

@@ -155,7 +155,7 @@ def _reason(rows: DataFrame) -> Column:
 
 def _check_key(rows: DataFrame, key: str, stored_keys: Measured | None) -> DataFrame:
     """Add ``repeated_key``: the key is earlier in the batch, or stored when the batch comes up."""
-    repeated = F.row_number().over(Window.partitionBy(BATCH_ID, key).orderBy(ROW_NO)) > 1
+    repeated = F.lag(key).over(Window.partitionBy(BATCH_ID).orderBy(ROW_NO)) == F.col(key)
     if stored_keys is not None:
         rows = flag_known_keys(rows, stored_keys, "_stored")
         repeated |= F.col("_stored")

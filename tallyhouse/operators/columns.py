@@ -6,15 +6,11 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import missing_tokens, null_if_missing
+from tallyhouse.functions.cells import null_if_missing
+from tallyhouse.functions.constants import quoted
 from tallyhouse.functions.csv_text import BYTE_ORDER_MARK_PATTERN
 
 
-def quoted(name: str) -> str:
-    """A column name as SQL, whatever characters it has."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def select_named(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns by name in a single call to Spark, which matters for hundreds of them."""
     return df.selectExpr(*map(quoted, names))
@@ -30,9 +26,7 @@ def null_tokens(
     df: DataFrame, columns: Iterable[str], tokens: Sequence[str] | None = None
 ) -> DataFrame:
     """Turn the tokens that stand for no value into nulls; by default those of the feeds."""
-    return df.withColumns(
-        {name: null_if_missing(F.col(name), tokens or missing_tokens(name)) for name in columns}
-    )
+    return df.withColumns({name: null_if_missing(name, tokens) for name in columns})
 
 
 def project_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType
 
-from tallyhouse.operators.columns import quoted, select_named
+from tallyhouse.functions.constants import quoted
+from tallyhouse.operators.columns import select_named
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import shuffle_partitions
 

@@ -5,8 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.constants import constant_array
-from tallyhouse.operators.columns import quoted
+from tallyhouse.functions.constants import constant_array, quoted
 
 
 def pack_columns(names: Iterable[str]) -> Column:

@@ -4,6 +4,8 @@ Within a file the first line counts, as in the feeds. Across files a bad value n
 good one, and a file that omits a day deletes nothing.
 """
 
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.operators.filters import filter_year
 from tallyhouse.operators.joins import lookup, measure
 from tallyhouse.operators.series import in_slices, over_slices, previous
+from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.municipal.cleaning import PLACE, clean_lines, daily_deaths
 from tallyhouse.plans.national.cleaning import COUNTRY_DAY, SERIES_COLUMNS, valid_lines
 from tallyhouse.plans.warehouse.star import daily_summary
@@ -98,15 +101,24 @@ def update_summary(
 
     The store keeps the counts behind one country's year, so it serves that summary only.
     """
+
+    def take_in_national() -> DataFrame:
+        new = _claim_new(national_files, NATIONAL, store)
+        versions = checkpoint(national_versions(new, country, year))
+        merge_into(store, NATIONAL_COUNTS, versions)
+        return versions.select("date_reported")
+
+    def take_in_municipal() -> DataFrame:
+        new = _claim_new(municipal_files, MUNICIPAL, store)
+        versions = filter_year(municipal_versions(new), "fecha", year)
+        merge_into(store, MUNICIPAL_COUNTS, versions)
+        return versions.select("fecha")
+
     with store.transaction():
         if store.notes.setdefault("summary_of", [country, year]) != [country, year]:
             raise ValueError(f"{store.root} holds the summary of {store.notes['summary_of']}")
-        national = national_versions(_claim_new(national_files, NATIONAL, store), country, year)
-        municipal = municipal_versions(_claim_new(municipal_files, MUNICIPAL, store))
-        national, municipal = checkpoint(national), filter_year(municipal, "fecha", year)
-        merge_into(store, NATIONAL_COUNTS, national)
-        merge_into(store, MUNICIPAL_COUNTS, municipal)
-        _recompute_days(municipal.select("fecha").union(national.select("date_reported")), store)
+        touched = side_by_side(store.spark, call, [take_in_municipal, take_in_national])
+        _recompute_days(DataFrame.union(*touched), store)
 
 
 def _recompute_days(touched: DataFrame, store: Store) -> None:
@@ -124,7 +136,7 @@ def _recompute_days(touched: DataFrame, store: Store) -> None:
 def _claim_new(files: DataFrame, feed: Feed, store: Store) -> DataFrame:
     """The files that the store's ledger lacks. They enter it with the caller's transaction."""
     ledger = Table(f"merged_{feed.name}_files", {"file_id": "bigint"})
-    if store.paths(ledger.name):
+    if store.paths(ledger):
         files = lookup(files, store.read(ledger), ["file_id"], "left_anti")
     store.append(ledger, files)
     return files

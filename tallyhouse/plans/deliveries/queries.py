@@ -14,7 +14,7 @@ from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.store import Store
 from tallyhouse.sources.deliveries import parse_texts
 from tallyhouse.sources.feeds import MUNICIPAL, NATIONAL, Feed
-from tallyhouse.sources.tables import read_table, split_by_arrival
+from tallyhouse.sources.tables import read_file_table, split_by_arrival
 
 
 def read_national_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def update_daily_summary(
 
 
 def _files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_table(spark, data_dir, f"{feed.name}_files")
+    return read_file_table(spark, data_dir, f"{feed.name}_files")
 
 
 def _half_then_all(spark: SparkSession, data_dir: str, feed: Feed) -> list[DataFrame]:

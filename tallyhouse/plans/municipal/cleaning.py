@@ -49,8 +49,8 @@ def label_fault() -> Column:
     department = digits_value(F.col("codigo_departamento"))
     return first_that_applies(
         department_code=~any_of([department.between(*DEPARTMENT_CODES)]),
-        department_name=~is_valid_name(F.col("departamento")),
-        municipality_name=~is_valid_name(F.col("municipio")),
+        department_name=~is_valid_name("departamento"),
+        municipality_name=~is_valid_name("municipio"),
         municipality_code=~is_digits(F.col("codigo_municipio")),
         population=~is_digits(F.col("poblacion")),
     )
@@ -67,28 +67,30 @@ def agreed_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Rules 1 to 3 for lines that have the same days, with names in upper case."""
+    """Of lines that have the same days, those that give a cleaned row, ``standardised``."""
     first = keep_first(agreed_lines(lines, within), [*within, *PLACE], ["line_no"])
-    return upper_case(first, NAMES)
+    return standardised(first.where(has_valid_cell()))
 
 
-def daily_cells(lines: DataFrame, days: Column) -> DataFrame:
-    """One row per line and day, with the day as ``fecha`` and its text as ``muertes``."""
-    cells = lines.select("*", F.posexplode("cells").alias("_index", "muertes"))
-    labels = [name for name in lines.columns if name not in ("days", "cells")]
-    return cells.select(*labels, days[F.col("_index")].alias("fecha"), "muertes")
+def standardised(lines: DataFrame) -> DataFrame:
+    """The lines with names in upper case and cells as numbers, null if not a whole number."""
+    return upper_case(lines, NAMES).withColumn("cells", F.transform("cells", whole_number))
 
 
-def valid_cells(cells: DataFrame) -> DataFrame:
-    """Rule 4: the rows of ``daily_cells`` that hold a whole number of at least 0, typed."""
-    return cells.withColumn("muertes", whole_number(F.col("muertes"))).where("muertes >= 0")
+def daily_cells(lines: DataFrame, days: Column) -> DataFrame:
+    """One row per line and day, with the day as ``fecha`` and its cell as ``muertes``."""
+    # For an inner explode, Spark would compute the cells again only to test that there are some.
+    cells = lines.select("*", F.posexplode_outer("cells").alias("_index", "muertes"))
+    labels = [name for name in lines.columns if name not in ("days", "cells")]
+    day = days[F.col("_index")].alias("fecha")
+    return cells.dropna(subset=["_index"]).select(*labels, day, "muertes")
 
 
 def daily_deaths(lines: DataFrame, days: Column) -> DataFrame:
-    """The valid cells of cleaned lines."""
-    return valid_cells(daily_cells(lines, days))
+    """Rule 4: one row per cell of ``standardised`` lines that holds a number of at least 0."""
+    return daily_cells(lines, days).where("muertes >= 0")
 
 
 def has_valid_cell() -> Column:
-    """Whether a line would give ``daily_deaths`` a row. It looks no further than the first."""
+    """Whether a raw line has a cell that passes rule 4. It looks no further than the first."""
     return any_of([F.exists("cells", lambda cell: whole_number(cell) >= 0)])

@@ -68,7 +68,7 @@ def cell_outcomes(sheet: DataFrame, year: int = YEAR) -> DataFrame:
         .agg(F.min_by("cells", "line_no").alias("cells"), (F.count("*") - 1).alias("repeats"))
     )
     cells = daily_cells(places, sheet_days(sheet, year)).withColumns(
-        {"missing": is_missing(F.col("muertes")), "number": whole_number(F.col("muertes"))}
+        {"missing": is_missing("muertes"), "number": whole_number(F.col("muertes"))}
     )
     missing, number = F.col("missing"), F.col("number")
     return cells.groupBy("codigo_departamento", "fecha").agg(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import COUNTRY, YEAR
-from tallyhouse.functions.cells import is_digits, is_missing, missing_tokens
+from tallyhouse.functions.cells import is_digits, is_missing
 from tallyhouse.functions.conditions import all_of, any_of
 from tallyhouse.functions.dates import calendar_window, parse_date_lenient
 from tallyhouse.operators.aggregates import keep_first
@@ -27,11 +27,6 @@ SERIES_COLUMNS = {
 }
 
 
-def lacks_country() -> Column:
-    """Whether a line's country code is missing."""
-    return is_missing(F.col("country_code"), missing_tokens("country_code"))
-
-
 def valid_lines(feed: DataFrame, country: str | None = None, year: int | None = None) -> DataFrame:
     """The lines that have a country, a date and four counts, with the last five typed."""
     return cast_integers(filter_digits(_dated_lines(feed, country, year), COUNTS), COUNTS)
@@ -51,7 +46,7 @@ def clean_national_all(feed: DataFrame) -> DataFrame:
 
 def series_with_blanks(feed: DataFrame, year: int = YEAR) -> DataFrame:
     """A year's series of all countries in which a missing count is null and drops no line."""
-    readable = all_of(is_digits(F.col(name)) | is_missing(F.col(name)) for name in COUNTS)
+    readable = all_of(is_digits(F.col(name)) | is_missing(name) for name in COUNTS)
     lines = cast_integers(_dated_lines(feed, None, year).where(readable), COUNTS)
     return keep_first(lines, COUNTRY_DAY, ["line_no"]).select(*COUNTRY_DAY, *COUNTS)
 
@@ -80,7 +75,8 @@ def full_calendar(series: DataFrame) -> DataFrame:
 
 def _dated_lines(feed: DataFrame, country: str | None, year: int | None) -> DataFrame:
     # Country and year are tested on the raw text, which lets the scan skip the other lines.
-    lines = feed.where(~lacks_country() if country is None else F.col("country_code") == country)
+    wanted = ~is_missing("country_code") if country is None else F.col("country_code") == country
+    lines = feed.where(wanted)
     if year is not None:
         lines = lines.where(F.col("date_reported").endswith(f"/{year}"))
     dated = with_computed_once(lines, "date_reported", parse_date_lenient(F.col("date_reported")))

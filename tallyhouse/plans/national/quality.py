@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cells import is_digits, is_missing, missing_tokens
+from tallyhouse.functions.cells import is_digits, is_missing
 from tallyhouse.functions.conditions import all_of, any_of, first_that_applies
 from tallyhouse.functions.dates import calendar_window, parse_date_lenient
 from tallyhouse.operators.columns import with_computed_once
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.national.cleaning import COUNTRY_DAY, lacks_country, valid_lines
+from tallyhouse.plans.national.cleaning import COUNTRY_DAY, valid_lines
 from tallyhouse.sources.feeds import COUNTS, NATIONAL
 
 
@@ -17,12 +17,11 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
 
     A line that only repeats a country and day also names the ``kept_line_no`` that it lost to.
     """
-    cells = NATIONAL.columns.values()
     fault = first_that_applies(
-        empty_row=all_of(is_missing(F.col(name), missing_tokens(name)) for name in cells),
-        no_country=lacks_country(),
+        empty_row=all_of(map(is_missing, NATIONAL.columns.values())),
+        no_country=is_missing("country_code"),
         bad_date=F.col("_day").isNull(),
-        missing_count=any_of(is_missing(F.col(name)) for name in COUNTS),
+        missing_count=any_of(map(is_missing, COUNTS)),
         bad_count=any_of(~is_digits(F.col(name)) for name in COUNTS),
     )
     dated = feed.withColumn("_day", parse_date_lenient(F.col("date_reported")))

@@ -62,7 +62,7 @@ def case_death_lag(series: DataFrame, max_lag: int = 28) -> DataFrame:
     lags = _daily_arrays(series).withColumn(
         "lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag)))
     )
-    days = lags.select("*", F.posexplode("daily_cases").alias("index", "cases"))
+    days = lags.select("*", F.posexplode_outer("daily_cases").alias("index", "cases"))
     later = F.get("daily_deaths", F.col("index") + F.col("lag_days"))
     # Days without a partner stay as nulls, so that a lag without any pair still gets its row.
     pairs = days.select(
@@ -71,11 +71,12 @@ def case_death_lag(series: DataFrame, max_lag: int = 28) -> DataFrame:
         F.when(later.isNotNull(), cases).alias("cases"),
         F.when(cases.isNotNull(), later).alias("deaths"),
     )
+    both_vary = (F.min(cases) < F.max(cases)) & (F.min(deaths) < F.max(deaths))
     spread = F.stddev_pop(cases) * F.stddev_pop(deaths)
     correlation = F.try_divide(F.covar_pop(cases, deaths), spread)
     return pairs.groupBy("country_code", "lag_days").agg(
         F.count(cases).alias("n_pairs"),
-        F.when(F.count(cases) >= 3, correlation).alias("correlation"),
+        F.when((F.count(cases) >= 3) & both_vary, correlation).alias("correlation"),
     )
 
 

@@ -28,8 +28,8 @@ def profile_columns(df: DataFrame, varied: Sequence[str], repetitive: Sequence[s
 
     cell, count = F.col("cell"), F.col("count")
     missing = F.when(
-        F.col("column_name") == "country_code", is_missing(cell, missing_tokens("country_code"))
-    ).otherwise(is_missing(cell))
+        F.col("column_name") == "country_code", is_missing("cell", missing_tokens("country_code"))
+    ).otherwise(is_missing("cell"))
     cells = one_by_one.union(by_value).union(blanks).withColumn("cell", F.when(~missing, cell))
     n_missing = F.sum(F.when(cell.isNull(), count).otherwise(0))
     n_digits = F.sum(F.when(is_digits(cell), count).otherwise(0))

@@ -41,7 +41,7 @@ MUNICIPALITIES = MergedTable(
 
 def usable_records(records: DataFrame) -> DataFrame:
     """The records with a code, a valid name that fits, a known department and a population."""
-    name = F.col("nombre_municipio")
+    name = "nombre_municipio"
     return records.where(
         F.col(CODE).isNotNull()
         & F.col("codigo_departamento").between(*DEPARTMENT_CODES)

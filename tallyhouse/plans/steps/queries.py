@@ -33,7 +33,7 @@ from tallyhouse.sinks import store
 from tallyhouse.sinks.jdbc import JdbcDatabase, embedded_database
 from tallyhouse.sources.deliveries import parse_texts
 from tallyhouse.sources.feeds import COUNTS, LABELS, MUNICIPAL, NATIONAL
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import read_file_table, read_table
 
 _NATIONAL_CELLS = list(NATIONAL.columns.values())
 _REPORT_LOAD_ORDER = (*DEATHS.load_order, "report_id")
@@ -44,14 +44,14 @@ _REPORT_LOAD_ORDER = (*DEATHS.load_order, "report_id")
 
 def csv_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the sound data lines of ``municipal_files``, by its place in the line."""
-    delivery = parse_texts(read_table(spark, data_dir, "municipal_files"), MUNICIPAL)
+    delivery = parse_texts(read_file_table(spark, data_dir, "municipal_files"), MUNICIPAL)
     lines = delivery.data_lines().where(~F.col("malformed"))
     return lines.select("file_id", "line_no", F.posexplode("fields").alias("place", "field"))
 
 
 def header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of each file in ``national_files``, without its byte-order mark."""
-    delivery = parse_texts(read_table(spark, data_dir, "national_files"), NATIONAL)
+    delivery = parse_texts(read_file_table(spark, data_dir, "national_files"), NATIONAL)
     return delivery.files.select("file_id", "header")
 
 

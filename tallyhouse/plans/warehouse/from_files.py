@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.operators.batches import load_report
-from tallyhouse.operators.columns import upper_case
 from tallyhouse.operators.filters import filter_year
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.deliveries.audit import set_aside_unreadable
-from tallyhouse.plans.municipal.cleaning import NAMES, PLACE, agreed_lines, daily_cells, valid_cells
+from tallyhouse.plans.municipal.cleaning import PLACE, agreed_lines, daily_cells, standardised
 from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse.databases import copy_to_database, load_live
 from tallyhouse.plans.warehouse.load import Load
@@ -48,10 +47,11 @@ def offers_from_deliveries(
     national: Delivery, municipal: Delivery, country: str, year: int
 ) -> Offers:
     """Clean all files of each feed together, the earliest line winning, and derive the tables."""
-    lines = upper_case(agreed_lines(checkpoint(_as_one_feed(municipal))), NAMES)
+    lines = standardised(agreed_lines(checkpoint(_as_one_feed(municipal))))
     # Files cover different days, so a place's first line has to be found for each day.
     cells = filter_year(daily_cells(lines, F.col("days")), "fecha", year)
-    deaths = stage(valid_cells(keep_first(cells, [*PLACE, "fecha"], ["line_no"])).drop("line_no"))
+    first = keep_first(cells, [*PLACE, "fecha"], ["line_no"])
+    deaths = stage(first.where("muertes >= 0").drop("line_no"))
     series = clean_national(_as_one_feed(national), country, year)
     return {**municipal_offers(deaths, deaths), SUMMARY: daily_summary(series, deaths)}
 

@@ -9,6 +9,7 @@ same batches and ids, whatever has happened to the inputs since.
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -138,7 +139,7 @@ class Load:
 
     def _write(self, table: WarehouseTable, outcome: Outcome, *others: Callable[[], None]) -> None:
         writes = [partial(self.warehouse.accept, table, outcome), *others]
-        side_by_side(self.warehouse.spark, lambda write: write(), writes)
+        side_by_side(self.warehouse.spark, call, writes)
 
     def _store_offer(self, table: WarehouseTable, rows: DataFrame) -> None:
         self.warehouse.replace(self._offer(table), with_positions(rows, table.load_order))

@@ -22,6 +22,7 @@ from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse import corrections, databases, dry_run, inspection, load, star
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, SUMMARY, Offers
 from tallyhouse.scratch import checkpoint, scratch_folder
+from tallyhouse.session import is_local
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.jdbc import JdbcDatabase, embedded_database
 from tallyhouse.sinks.transactions import LiveDatabase, sqlite_database
@@ -85,7 +86,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, **settings: Any) -> Data
     chosen = _settings(spark, **settings)
 
     def prepare() -> Offers:
-        places = checkpoint(_places(spark, data_dir, chosen.year).drop("cells"))
+        places = checkpoint(_places(spark, data_dir, chosen.year))
         return {
             DEPARTMENTS: star.dim_department(places),
             MUNICIPALITIES: star.dim_municipality(places),
@@ -202,9 +203,11 @@ def load_into_live_database(
 ) -> DataFrame:
     """Offer every batch to a shared database, and report those that it took and refused.
 
-    Without a ``database``, a SQLite file in the scratch folder is used, which must be mounted.
+    Without a ``database``, a new SQLite file is used, which only a local session can reach.
     """
     if database is None:
+        if not is_local(spark):
+            raise RuntimeError("executors cannot share a SQLite file; name a database server")
         database = sqlite_database(f"{urlparse(scratch_folder(spark)).path}/warehouse.db")
     offers = star.offers_from_feeds(_feed(spark, data_dir), _sheet(spark, data_dir), country, year)
     log = databases.load_live(spark, offers, database, uuid.uuid4().hex, batch_size)
@@ -220,7 +223,7 @@ def _load(spark: SparkSession, data_dir: str, settings: LoadSettings) -> load.Lo
 
 
 def _places(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return star.reporting_places(clean_lines(sheet_lines(_sheet(spark, data_dir), year)))
+    return clean_lines(sheet_lines(_sheet(spark, data_dir), year)).drop("cells")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

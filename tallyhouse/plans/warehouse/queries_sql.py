@@ -143,6 +143,9 @@ FROM ({CLEAN_NATIONAL}) FULL JOIN ({CLEAN_MUNICIPAL}) m ON m.fecha = date_report
 
 LOAD_WAREHOUSE = load_report(CLEAN_NATIONAL, CLEAN_MUNICIPAL)
 
+# An empty database without other writers refuses the batches that the checks do.
+LOAD_INTO_LIVE_DATABASE = LOAD_WAREHOUSE
+
 LOAD_BATCH_LOG = _LOADED + _per_table("""
 batch_id, count(*) AS n_rows, count(reason) AS bad_rows, bool_and(inserted) AS inserted
 FROM a_{table} GROUP BY batch_id""")

@@ -7,7 +7,7 @@ from tallyhouse.defaults import CAPITAL_CODE, COUNTRY, YEAR
 from tallyhouse.functions.conditions import first_that_applies
 from tallyhouse.functions.rates import sums_by_side
 from tallyhouse.operators.columns import project_columns
-from tallyhouse.plans.municipal.cleaning import clean_lines, daily_deaths, has_valid_cell
+from tallyhouse.plans.municipal.cleaning import clean_lines, daily_deaths
 from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, SUMMARY, Offers
 from tallyhouse.scratch import checkpoint
@@ -23,11 +23,6 @@ SUMMARY_NAMES = {
 }
 
 
-def reporting_places(lines: DataFrame) -> DataFrame:
-    """The cleaned lines that give a cleaned row. The dimensions need not unpivot them."""
-    return lines.where(has_valid_cell())
-
-
 def dim_department(places: DataFrame) -> DataFrame:
     """The distinct departments of cleaned lines or rows. One code may have several spellings."""
     named = places.withColumnRenamed("departamento", "nombre_departamento")
@@ -85,7 +80,7 @@ def offers_from_feeds(
     """Clean the sheet once and derive every table's rows; the summary only if there is a feed."""
     lines = checkpoint(clean_lines(sheet_lines(sheet, year)))
     deaths = daily_deaths(lines, sheet_days(sheet, year))
-    offers = municipal_offers(reporting_places(lines), deaths)
+    offers = municipal_offers(lines, deaths)
     if feed is not None:
         offers[SUMMARY] = daily_summary(clean_national(feed, country, year), deaths)
     return offers

@@ -49,18 +49,23 @@ class WarehouseTable(Table):
             parent_keys=parent_keys,
         )
 
-    def sql_definition(self, generated_key_type: str = "BIGINT") -> str:
-        """The name, columns and constraints as they follow ``CREATE TABLE``."""
+    def sql_definition(self, generated_key_type: str = "BIGINT", check_sizes: bool = False) -> str:
+        """The name, columns and constraints as they follow ``CREATE TABLE``.
+
+        ``check_sizes`` is for databases that do not enforce the size of a declared type.
+        """
+        numbers, texts = self._columns_of("int"), self._columns_of("string")
         kinds = {name: kind.upper() for name, kind in self.columns.items()}
-        kinds |= dict.fromkeys(self._columns_of("string"), f"VARCHAR({MAX_NAME_LENGTH})")
+        kinds |= dict.fromkeys(texts, f"VARCHAR({MAX_NAME_LENGTH})")
         if self.has_generated_key:
             kinds[self.key] = generated_key_type
         parts = [f"{name} {kind} NOT NULL" for name, kind in kinds.items()]
         parts.append(f"PRIMARY KEY ({self.key})")
         if parent := self.parent:
             parts.append(f"FOREIGN KEY ({parent.key}) REFERENCES {parent.name} ({parent.key})")
-        # Not every database enforces the size of a declared type.
-        parts += [f"CHECK ({n} BETWEEN {INT_MIN} AND {INT_MAX})" for n in self._columns_of("int")]
+        if check_sizes:
+            parts += [f"CHECK ({name} BETWEEN {INT_MIN} AND {INT_MAX})" for name in numbers]
+            parts += [f"CHECK (SUBSTR({name}, {MAX_NAME_LENGTH + 1}) = '')" for name in texts]
         return f"{self.name} ({', '.join(parts)})"
 
     def _columns_of(self, kind: str) -> list[str]:

@@ -5,8 +5,12 @@ import os
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
+from urllib.parse import urlparse
+
+from pyspark.sql import SparkSession
 
 from tallyhouse.defaults import BATCH_SIZE, COUNTRY, YEAR
+from tallyhouse.folders import Folder
 from tallyhouse.sinks.jdbc import JdbcDatabase
 from tallyhouse.sinks.transactions import LiveDatabase
 
@@ -47,12 +51,13 @@ class JobSettings:
     """A shared database that takes the batches itself, in place of the tables in ``target``."""
 
 
-def read_settings(path: str) -> JobSettings:
+def read_settings(spark: SparkSession, path: str) -> JobSettings:
     """Read a JSON object with the fields of ``JobSettings`` and ``LoadSettings`` side by side.
 
-    ``${NAME}`` in a text is replaced from the environment, which keeps passwords out of the file.
+    ``path`` is a local file or a URI. ``${NAME}`` in a text is replaced from the environment,
+    which keeps passwords out of the file.
     """
-    fields = json.loads(Path(path).read_text(encoding="utf-8"), object_hook=_with_environment)
+    fields = json.loads(_read_text(spark, path), object_hook=_with_environment)
     database, live_database = fields.pop("database", None), fields.pop("live_database", None)
     if database and live_database:
         raise ValueError(f"{path} names both a database and a live_database")
@@ -68,6 +73,13 @@ def read_settings(path: str) -> JobSettings:
         raise ValueError(f"{path} lacks a setting or has an unknown one: {error}") from error
 
 
+def _read_text(spark: SparkSession, path: str) -> str:
+    if not urlparse(path).scheme:
+        return Path(path).read_text(encoding="utf-8")
+    folder, _, name = path.rpartition("/")
+    return Folder(spark, folder).read_text(name)
+
+
 def _with_environment(fields: dict[str, Any]) -> dict[str, Any]:
     return {
         name: os.path.expandvars(value) if isinstance(value, str) else value

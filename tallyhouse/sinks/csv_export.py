@@ -37,7 +37,7 @@ class CsvExport(Table):
 
     def folder(self, spark: SparkSession, target: str) -> str:
         """The folder of the current edition."""
-        editions = Store(spark, target).paths(self.name)
+        editions = Store(spark, target).paths(self)
         if not editions:
             raise FileNotFoundError(f"{self.name} was never exported to {target}")
         return editions[0]

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
+from tallyhouse.functions.constants import quoted
 
 
 @dataclass(frozen=True)
@@ -58,11 +59,12 @@ class Table:
     @property
     def schema(self) -> str:
         """The columns as DDL."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+        return ", ".join(f"{quoted(name)} {kind}" for name, kind in self.columns.items())
 
     def conform(self, df: DataFrame) -> DataFrame:
         """The table's columns of ``df``, matched by name and cast to their declared types."""
-        return df.selectExpr(*(f"cast(`{n}` as {kind}) `{n}`" for n, kind in self.columns.items()))
+        kinds = {quoted(name): kind for name, kind in self.columns.items()}
+        return df.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in kinds.items()))
 
 
 class Store:
@@ -94,24 +96,27 @@ class Store:
             self._manifest = before
             raise
 
-    def paths(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
-        """The folders that hold the named table, or the given partitions of it."""
-        folders = self._folders(name)
+    def paths(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
+        """The folders that hold a table, or the given partitions of it."""
+        folders = self._folders(table)
         if partitions is not None:
             folders = [folder for folder in folders if _partition_of(folder) in partitions]
         return [f"{self.root}/{folder}" for folder in folders]
 
     def partitions(self, table: Table) -> set[int]:
         """The partitions of a table that hold rows; none if the table is not divided."""
-        return set(map(_partition_of, self._folders(table.name))) if table.partitioning else set()
+        return set(map(_partition_of, self._folders(table))) if table.partitioning else set()
 
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or the given partitions of it. A table that was never written is empty."""
-        return self.spark.read.schema(table.schema).parquet(*self.paths(table.name, partitions))
+        if paths := self.paths(table, partitions):
+            return self.spark.read.schema(table.schema).parquet(*paths)
+        nulls = self.spark.range(1).withColumns(dict.fromkeys(table.columns, F.lit(None)))
+        return table.conform(nulls).limit(0)
 
     def append(self, table: Table, df: DataFrame) -> None:
         """Add rows to a table."""
-        self._assign(table, self._folders(table.name) + self._write(table, df))
+        self._assign(table, self._folders(table) + self._write(table, df))
 
     def replace(
         self, table: Table, df: DataFrame, partitions: Collection[int] | None = None
@@ -119,7 +124,7 @@ class Store:
         """Put the rows in place of the whole table, or in place of the given partitions."""
         folders = self._write(table, df)
         if partitions is not None:
-            folders += [f for f in self._folders(table.name) if _partition_of(f) not in partitions]
+            folders += [f for f in self._folders(table) if _partition_of(f) not in partitions]
         self._assign(table, folders)
 
     def replace_by_folder(self, table: Table) -> str:
@@ -134,8 +139,8 @@ class Store:
         for table in tables:
             self._assign(table, [])
 
-    def _folders(self, name: str) -> list[str]:
-        return self._manifest["tables"].get(name, {}).get("folders", [])
+    def _folders(self, table: Table) -> list[str]:
+        return self._manifest["tables"].get(table.name, {}).get("folders", [])
 
     def _assign(self, table: Table, folders: list[str]) -> None:
         self._manifest["tables"][table.name] = {"schema": table.schema, "folders": folders}

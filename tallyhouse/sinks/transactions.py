@@ -69,13 +69,16 @@ class LiveDatabase:
 
 
 def sqlite_database(path: str, lock_timeout: float = 600) -> LiveDatabase:
-    """A SQLite file that all tasks share, for trying out a load without a server."""
+    """A SQLite file that the tasks of a local session share, for trying out a load."""
     return LiveDatabase(
         "sqlite3",
         {"database": path, "timeout": lock_timeout},
-        on_connect=["PRAGMA foreign_keys=ON", "PRAGMA journal_mode=WAL", "PRAGMA synchronous=NORMAL"],
+        on_connect=[
+            "PRAGMA foreign_keys = ON",
+            "PRAGMA journal_mode = WAL",
+            "PRAGMA synchronous = NORMAL",
+        ],
         generated_key_type="INTEGER",
-        max_connections=2,
     )
 
 
@@ -125,12 +128,16 @@ def _inserter(
             return None if cursor.fetchall() else str(error)
         return None
 
-    def insert_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def outcomes(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values(), strict=True))
         with closing(connect()) as connection:
             for batch_id, group in itertools.groupby(rows, key=lambda row: row[0]):
                 batch = [row[1:] for row in group]
-                refusal = refusal_of(connection, batch_id, batch)
-                yield pa.record_batch([[batch_id], [len(batch)], [refusal]], schema=_LOG_SCHEMA)
+                yield batch_id, len(batch), refusal_of(connection, batch_id, batch)
+
+    def insert_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        log = outcomes(chunks)
+        while entries := list(itertools.islice(log, _BATCHES_PER_BLOCK)):
+            yield pa.record_batch(list(zip(*entries, strict=True)), schema=_LOG_SCHEMA)
 
     return insert_all

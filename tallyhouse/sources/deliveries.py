@@ -101,13 +101,12 @@ def read_headers(files: DataFrame, feed: Feed) -> DataFrame:
     if feed.has_days:
         further = F.transform(names, lambda name, place: F.when(~name.isin(required), place))
         day_places = F.array_compact(further)
+    width = F.zeroifnull(F.array_size(names))
     places = [F.array_position(names, name).cast("int") - 1 for name in required]
     days = F.transform("day_places", lambda place: parse_date_lenient(names[place]))
     laid_out = (
         files.withColumn("_names", split_fields(F.col("header")))
-        .withColumns(
-            {"width": F.array_size(names), "places": F.array(*places), "day_places": day_places}
-        )
+        .withColumns({"width": width, "places": F.array(*places), "day_places": day_places})
         .withColumn("days", days)
     )
     fault = first_that_applies(

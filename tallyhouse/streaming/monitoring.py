@@ -1,6 +1,7 @@
 """Watching how death reports arrive. Here copies count each time, as they are traffic too."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.plans.register.records import CODE
 from tallyhouse.plans.reports.counts import is_usable
+from tallyhouse.session import session_settings
 from tallyhouse.sinks.merge import MergedTable, merge_into
 from tallyhouse.sinks.store import Store, Table, by_month
 from tallyhouse.streaming.sink import stream_into
@@ -38,6 +40,7 @@ SPELLS = Table(
 
 LATE_AFTER_DAYS = 7
 LONGEST_SILENCE = timedelta(days=14)
+_STATE_PARTITIONS = 8
 
 
 def watch_arrivals(reports: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -50,9 +53,10 @@ def watch_arrivals(reports: DataFrame, store: Store, interval: str | None = None
         F.max(delay).alias("max_delay_days"),
     )
     changed = windows.withColumn("window_start", F.col("window.start"))
-    return stream_into(
-        changed, store, lambda batch: merge_into(store, ARRIVAL_WINDOWS, batch), interval, "update"
-    )
+    take_in = partial(merge_into, store, ARRIVAL_WINDOWS)
+    # A query keeps the settings that it starts with. Its state is four rows a day at any volume.
+    with session_settings(store.spark, {"spark.sql.shuffle.partitions": str(_STATE_PARTITIONS)}):
+        return stream_into(changed, store, take_in, interval, "update")
 
 
 def track_spells(reports: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
-from tallyhouse.session import get_session
-from tests.helpers import session_settings
+from tallyhouse.session import get_session, session_settings
+from tests.odd_tables import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -24,11 +24,6 @@ def spark():
     return session
 
 
-@pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
-
-
 @pytest.fixture
 def as_on_a_cluster(spark):
     """Make a few rows take the paths of large data: many partitions and no broadcast lookups."""
@@ -39,3 +34,23 @@ def as_on_a_cluster(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> Path:
+    return write_tables(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture(scope="session")
+def given_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
+@pytest.fixture(params=["given_dir", "odd_dir"])
+def data_dir(request) -> Path:
+    return request.getfixturevalue(request.param)

@@ -19,7 +19,7 @@ from tallyhouse.operators.constraints import (
 )
 from tallyhouse.operators.joins import Measured, lookup
 from tallyhouse.operators.ordering import ROW_NO, Offsets
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import checkpoint, stage
 
 BATCH_ID = "batch_id"
 REASON = "reason"
@@ -201,7 +201,7 @@ def _losers(contests: DataFrame) -> DataFrame:
         hops = chains.join(ahead, "rival", "left")
         if hops.where(F.col("_further").isNotNull()).isEmpty():
             return chains.where("lost")
-        chains = checkpoint(
+        chains = stage(
             hops.select(
                 BATCH_ID,
                 F.coalesce("_further", "rival").alias("rival"),

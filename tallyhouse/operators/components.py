@@ -9,19 +9,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup, measure
-from tallyhouse.scratch import checkpoint
+from tallyhouse.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a table of two node columns, each linked ``node`` and one node of its ``component``."""
-    links = _distinct_links(edges)
-    return _components(links, depth=0)
+    return _components(_distinct_links(edges), depth=0)
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
     links = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ordered.distinct())
+    return stage(ordered.distinct())
 
 
 def _components(links: DataFrame, depth: int) -> DataFrame:

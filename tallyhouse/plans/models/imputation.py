@@ -44,7 +44,7 @@ def estimate_missing(deaths: DataFrame, year: int = YEAR) -> DataFrame:
     exposure = F.aggregate("cells.day", F.lit(0.0), lambda total, day: total + factors[day])
     level = F.when(F.col("total") > 0, F.col("total") / exposure).otherwise(0.0)
     lacking = F.array_except(constant_array(day_totals, "int"), "cells.day")
-    cells = places.withColumn("level", level).select(*PLACE, "level", F.explode(lacking).alias("day"))
+    cells = places.withColumn("level", level).withColumn("day", F.explode(lacking))
     return cells.select(
         *PLACE,
         F.date_add(new_year, "day").alias("fecha"),
@@ -65,7 +65,8 @@ def _fit_day_factors(places: DataFrame, day_totals: dict[int, int]) -> np.ndarra
     )
     factors = totals / totals.sum()
     for _ in range(_MAX_STEPS):
-        step = _newton_step(_shared_deaths(patterns, factors)[np.ix_(active, active)], totals[active])
+        shared = _shared_deaths(patterns, factors)
+        step = _newton_step(shared[np.ix_(active, active)], totals[active])
         size = np.ptp(step)
         # Shortening long steps like this makes the method converge from any start.
         factors[active] *= np.exp(step * (np.log1p(size) / size if size else 1))

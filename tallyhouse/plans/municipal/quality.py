@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import YEAR
 from tallyhouse.functions.cells import digits_value, is_missing, whole_number
-from tallyhouse.functions.conditions import first_that_applies
 from tallyhouse.functions.dates import calendar_window
 from tallyhouse.operators.aggregates import group_mode, keep_first
 from tallyhouse.operators.columns import upper_case
@@ -32,7 +31,7 @@ def rejected_lines(sheet: DataFrame) -> DataFrame:
 
     An outvoted line also names the ``expected_code`` that won the vote for its department.
     """
-    winners = group_mode(valid_lines(sheet.select(*LABELS)), ["departamento"], "codigo_departamento")
+    winners = group_mode(valid_lines(sheet), ["departamento"], "codigo_departamento")
     lines = lookup(sheet, winners.toDF("departamento", "_winner"), ["departamento"], "left")
     fault = label_fault()
     outvoted = fault.isNull() & (digits_value(F.col("codigo_departamento")) != F.col("_winner"))

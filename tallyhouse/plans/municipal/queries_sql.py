@@ -72,7 +72,8 @@ UNION ALL
 SELECT line_no, 'minority_code', winner FROM ({VOTED_LINES}) WHERE codigo_departamento <> winner"""
 
 DEPARTMENT_CODE_VOTES = f"""
-WITH tally AS (SELECT DISTINCT departamento, codigo_departamento, votes, winner FROM ({VOTED_LINES}))
+WITH tally AS (
+  SELECT DISTINCT departamento, codigo_departamento, votes, winner FROM ({VOTED_LINES}))
 SELECT departamento, codigo_departamento, votes, codigo_departamento = winner AS wins,
        votes = max(votes) OVER (PARTITION BY departamento)
          AND count(*) OVER (PARTITION BY departamento, votes) > 1 AS tied

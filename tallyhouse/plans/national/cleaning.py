@@ -4,7 +4,7 @@ Each line is judged alone, and a bad value drops that line only. Lines are valid
 are de-duplicated, so a bad first line yields to a later good one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import COUNTRY, YEAR
@@ -62,8 +62,8 @@ def full_calendar(series: DataFrame) -> DataFrame:
     """Add the days that a country's series skips, with no new counts and unchanged totals."""
     day = F.col("date_reported")
     next_day = F.lead(day).over(calendar_window(["country_code"], "date_reported"))
-    stretches = series.withColumn("_until", F.coalesce(F.date_sub(next_day, 1), day))
-    days = stretches.withColumn("_later", F.explode(F.sequence(F.lit(0), F.datediff("_until", day))))
+    stretches = series.withColumn("_skipped", F.zeroifnull(F.datediff(next_day, day) - 1))
+    days = stretches.withColumn("_later", F.explode(F.sequence(F.lit(0), "_skipped")))
     reported = F.col("_later") == 0
     return days.withColumns(
         {

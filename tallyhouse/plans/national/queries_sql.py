@@ -150,6 +150,7 @@ GROUP BY 1, 2"""
 
 EXPORT_NATIONAL_CSV = f"""
 SELECT year(s.date_reported)::INT AS report_year,
-       row_number() OVER (PARTITION BY report_year ORDER BY country_code, s.date_reported) AS row_no,
+       row_number() OVER (
+         PARTITION BY report_year ORDER BY country_code, s.date_reported) AS row_no,
        country_code, strftime(s.date_reported, '%Y-%m-%d') AS date_reported, {COUNT_LIST}
 FROM ({CLEAN_NATIONAL_ALL}) s"""

@@ -86,8 +86,8 @@ def version_history(records: DataFrame) -> DataFrame:
     A record opens a version if it differs from the one before in more than the name's case.
     """
     distinct = upper_case(usable_records(records).distinct(), ["nombre_municipio"])
-    entry = F.struct(*_ENTRY)
-    compared = over_slices(in_slices(distinct, [CODE], RECORD_ORDER), [CODE], before=previous(entry))
+    sliced, entry = in_slices(distinct, [CODE], RECORD_ORDER), F.struct(*_ENTRY)
+    compared = over_slices(sliced, [CODE], before=previous(entry))
     changes = compared.where(~entry.eqNullSafe(F.col("before")))
     versions = over_slices(
         changes, [CODE], version_no=place(), valid_to=following(F.col("received_at"))

@@ -39,7 +39,7 @@ def is_usable() -> Column:
 
 def latest_counts(reports: DataFrame) -> DataFrame:
     """Per municipality and day, the count of the latest usable report."""
-    return keep_last(reports.where(is_usable()), CODE_DAY, REPORT_ORDER).select(*CODE_DAY, "muertes")
+    return keep_last(reports.where(is_usable()), CODE_DAY, REPORT_ORDER).drop(*REPORT_ORDER)
 
 
 def count_changes(reports: DataFrame, arrived: Column) -> DataFrame:
@@ -90,7 +90,7 @@ def with_record_in_force(reports: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def spike_alerts(reports: DataFrame, min_deaths: int = 5, factor: int = 4) -> DataFrame:
-    """The days with over ``factor`` times the daily mean of the 28 before; unreported days are 0."""
+    """The days with over ``factor`` times the mean of the 28 before, unreported days being 0."""
     four_weeks = calendar_window([CODE], "fecha").rangeBetween(-28, -1)
     days = latest_counts(reports).withColumn(
         "previous_28d", F.coalesce(F.sum("muertes").over(four_weeks), F.lit(0))

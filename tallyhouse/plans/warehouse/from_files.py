@@ -33,8 +33,8 @@ def run_job(spark: SparkSession, job: JobSettings) -> DataFrame:
     Refused files and malformed lines are logged and kept in ``<target>/unreadable``.
     """
     if job.live_database:
-        load_id = job.load.load_id or uuid.uuid4().hex
-        log = load_live(spark, _prepare(spark, job), job.live_database, load_id, job.load.batch_size)
+        offers, load_id = _prepare(spark, job), job.load.load_id or uuid.uuid4().hex
+        log = load_live(spark, offers, job.live_database, load_id, job.load.batch_size)
         stored = quarantine(log, job.load.target, "live_batch_log")
         return load_report(stored, [table.name for table in TABLES])
     load = Load.start(spark, job.load, lambda: _prepare(spark, job)).finish()

@@ -127,10 +127,10 @@ class Load:
         last = first - 1 + size * math.ceil(numbering.count / (size * installments))
         outcome = self.warehouse.judge(table, numbering.rows(first, last), size)
 
-        append = self.warehouse.append
-        writes = [partial(append, self._log, outcome.log.withColumn("table_name", F.lit(table.name)))]
+        log = outcome.log.withColumn("table_name", F.lit(table.name))
+        writes = [partial(self.warehouse.append, self._log, log)]
         if outcome.rows_rejected:
-            writes.append(partial(append, self._quarantine(table), outcome.rejected))
+            writes.append(partial(self.warehouse.append, self._quarantine(table), outcome.rejected))
         with self.warehouse.transaction():
             self._write(table, outcome, *writes)
             self._state["next_row"][table.name] = last + 1

@@ -12,9 +12,8 @@ from tallyhouse.plans.reports.queries_sql import LATEST_REPORTS
 from tallyhouse.plans.warehouse.tables import DEATHS, SUMMARY, TABLES, WarehouseTable
 
 _DEPARTMENTS = "SELECT DISTINCT codigo_departamento, departamento AS nombre_departamento"
-_MUNICIPALITIES = (
-    "SELECT DISTINCT codigo_municipio, municipio AS nombre_municipio, codigo_departamento, poblacion"
-)
+_MUNICIPALITIES = """
+SELECT DISTINCT codigo_municipio, municipio AS nombre_municipio, codigo_departamento, poblacion"""
 _FACTS = "SELECT codigo_municipio, fecha, muertes"
 
 

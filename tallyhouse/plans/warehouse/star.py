@@ -50,7 +50,7 @@ def daily_summary(
 
 def reconcile(national: DataFrame, deaths: DataFrame) -> DataFrame:
     """The two counts of deaths side by side, for every day that either source has."""
-    reported = project_columns(national, {"date_reported": "fecha", "new_deaths": "national_deaths"})
+    reported = national.select("date_reported", "new_deaths").toDF("fecha", "national_deaths")
     summed = deaths.groupBy("fecha").agg(
         F.sum("muertes").alias("municipal_deaths"), F.count("*").alias("n_municipal_rows")
     )

@@ -1,7 +1,6 @@
 """Intermediate results, kept under ``spark.checkpoint.dir`` so that they outlive an executor."""
 
 import tempfile
-import uuid
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,11 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage. Best for rows that are read back whole."""
+    """Compute ``df`` once and cut its lineage. Best for rows that are read back whole.
+
+    Use ``stage`` in a loop of joins. A checkpoint keeps Spark's estimate of its size, every join
+    multiplies estimates, and planning soon stalls on the length of that number.
+    """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(_shared_folder(df.sparkSession))

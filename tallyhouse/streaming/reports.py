@@ -96,4 +96,4 @@ def _unseen(reports: DataFrame, store: Store) -> DataFrame:
     loaded, refused = (
         store.read(table, months).select("report_id") for table in (LOADED_REPORTS, REFUSED_REPORTS)
     )
-    return reports.dropDuplicates(["report_id"]).join(loaded.union(refused), "report_id", "left_anti")
+    return reports.distinct().join(loaded.union(refused), "report_id", "left_anti")

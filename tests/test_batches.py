@@ -57,7 +57,11 @@ def test_a_key_that_fills_many_batches(spark, size):
 
 
 @settings(
-    max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=HealthCheck
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    suppress_health_check=list(HealthCheck),
 )
 @given(
     rows=st.lists(st.tuples(st.integers(0, 40), st.sampled_from([0] * 9 + [None])), min_size=40),

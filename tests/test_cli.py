@@ -49,7 +49,11 @@ def test_load_fills_the_warehouse_and_its_copy(spark, settings_file, tmp_path, c
 
 def test_load_into_a_live_database(spark, settings_file, tmp_path, capsys):
     path = str(tmp_path / "live.db")
-    database = {"module": "sqlite3", "arguments": {"database": path}, "generated_key_type": "INTEGER"}
+    database = {
+        "module": "sqlite3",
+        "arguments": {"database": path},
+        "generated_key_type": "INTEGER",
+    }
     main(["load", settings_file(live_database=database)])
     assert "|total|20|18|10|1|" in capsys.readouterr().out.replace(" ", "")
     with closing(sqlite3.connect(path)) as connection:

@@ -190,6 +190,7 @@ def test_the_nowcast_does_not_see_later_reports(spark, given_dir):
     cutoff = date(2021, 9, 1)
     earlier = all_reports.where(F.col("received_at").cast("date") < cutoff)
     with_later, without = (
-        [row[-1] for row in rows_of(nowcast(df, records, [cutoff]))] for df in (all_reports, earlier)
+        [row[-1] for row in rows_of(nowcast(df, records, [cutoff]))]
+        for df in (all_reports, earlier)
     )
     np.testing.assert_allclose(with_later, without)

@@ -142,6 +142,11 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert rows_of(members, "nodes") == sorted((list(group),) for group in groups)
 
 
+def test_components_stay_quick_to_plan_when_nothing_is_broadcast(spark, as_on_a_cluster):
+    found = connected_components(spark.range(20).selectExpr("id", "id + 1"))
+    assert rows_of(found.groupBy("component").count(), "count") == [(21,)]
+
+
 def test_one_edit_apart_equals_comparing_all_pairs(spark):
     texts = ["".join(letters) for n in range(5) for letters in itertools.product("abñ", repeat=n)]
 

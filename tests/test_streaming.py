@@ -48,9 +48,10 @@ def test_a_stream_survives_crashes_on_both_sides_of_a_commit(
                 create_text(*arguments)
             raise OSError("made-up failure")
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(Folder, "create_text", crash)
-            run()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                run()
 
     arrivals = deliveries(odd_dir, tmp_path, STREAMED_TABLES[name], 3)
     next(arrivals)

@@ -1,4 +1,4 @@
-"""The command line: load the warehouse from CSV folders, or run one query."""
+"""The command line: load the warehouse from CSV folders, run a query, or look at a table."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from tallyhouse import catalog
 from tallyhouse.plans.warehouse.from_files import run_job
 from tallyhouse.session import get_session
 from tallyhouse.settings import read_settings
+from tallyhouse.sinks.store import Store
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,6 +45,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     query.add_argument("--output", help="a new folder for the result; without it, show some rows")
     query.set_defaults(run=_query)
+
+    show = commands.add_parser("show", help="list the tables of a target, or show rows of one")
+    show.add_argument("target")
+    show.add_argument("table", nargs="?")
+    show.set_defaults(run=_show)
     return parser
 
 
@@ -76,6 +82,17 @@ def _query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None
         result.show(truncate=False)
 
 
+def _show(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
+    store = Store(get_session(), options.target)
+    tables = store.tables()
+    if options.table in tables:
+        store.read(tables[options.table]).show(truncate=False)
+    elif options.table is None and tables:
+        print("\n".join(f"{name}: {table.schema}" for name, table in sorted(tables.items())))
+    else:
+        parser.error(f"{options.target} has no table {options.table or 'at all'}")
+
+
 def _setting(text: str) -> tuple[str, Any]:
     """Split NAME=VALUE. A value is read as JSON if it is JSON, and as text otherwise."""
     name, separator, value = text.partition("=")

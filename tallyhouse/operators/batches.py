@@ -20,6 +20,7 @@ from tallyhouse.operators.constraints import (
 from tallyhouse.operators.joins import Measured, lookup
 from tallyhouse.operators.ordering import ROW_NO, Offsets
 from tallyhouse.scratch import checkpoint, stage
+from tallyhouse.session import shuffle_partitions
 
 BATCH_ID = "batch_id"
 REASON = "reason"
@@ -35,9 +36,6 @@ _REASONS = {
     "no_parent": "no_parent",
 }
 
-# Batches whose sizes one task adds up when accepted rows are numbered.
-_BATCHES_PER_BLOCK = 250_000
-
 
 @dataclass(frozen=True)
 class Constraints:
@@ -105,7 +103,7 @@ def atomic_batches(numbered: DataFrame, constraints: Constraints, size: int) ->
     checked = find_faults(batched, constraints)
     log = checkpoint(batch_log(checked))
 
-    blocks = log.withColumn("_block", F.expr(f"{BATCH_ID} div {_BATCHES_PER_BLOCK}").cast("int"))
+    blocks = _in_blocks(log)
     totals = (
         blocks.groupBy("_block", "inserted")
         .agg(F.count("*").alias("batches"), F.sum("n_rows").alias("rows"))
@@ -139,7 +137,15 @@ def load_report(log: DataFrame, table_names: Sequence[str]) -> DataFrame:
         F.count_if(inserted).alias("batches_inserted"),
         F.count_if(~inserted).alias("batches_failed"),
     )
-    return report.fillna({"table_name": TOTAL})
+    place = F.array_position(F.lit(table_names), F.col("table_name"))
+    return report.orderBy(place.asc_nulls_last()).fillna({"table_name": TOTAL})
+
+
+def _in_blocks(log: DataFrame) -> DataFrame:
+    """Divide the batches into one ``_block`` of consecutive ones per shuffle partition."""
+    first, last = log.agg(F.zeroifnull(F.min(BATCH_ID)), F.zeroifnull(F.max(BATCH_ID))).first()
+    length = (last - first) // shuffle_partitions(log.sparkSession) + 1
+    return log.withColumn("_block", F.expr(f"int(({BATCH_ID} - {first}) div {length})"))
 
 
 def _rows_before_each_batch(batches: DataFrame, blocks: Offsets) -> DataFrame:

@@ -8,13 +8,13 @@ passes (Bögeholz, Brand and Todor, "In-database connected component analysis",
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup, measure
+from tallyhouse.operators.joins import Measured, lookup, measure
 from tallyhouse.scratch import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For a table of two node columns, each linked ``node`` and one node of its ``component``."""
-    return _components(_distinct_links(edges), depth=0)
+    """For edges as two integer columns, each linked ``node`` and one node of its ``component``."""
+    return _components(_distinct_links(edges), depth=0).df
 
 
 def _distinct_links(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def _distinct_links(edges: DataFrame) -> DataFrame:
     return stage(ordered.distinct())
 
 
-def _components(links: DataFrame, depth: int) -> DataFrame:
+def _components(links: DataFrame, depth: int) -> Measured:
     candidates = [
         F.struct(F.xxhash64(end, F.lit(depth)).alias("hash"), F.col(end).alias("node"))
         for end in ("a", "b")
@@ -37,8 +37,9 @@ def _components(links: DataFrame, depth: int) -> DataFrame:
     contracted = lookup(contracted, merges.renamed("b", "new_b"), ["b"])
     remaining = _distinct_links(contracted.select("new_a", "new_b"))
     if remaining.isEmpty():
-        return merges.df
+        return merges
 
-    further = _components(remaining, depth + 1).toDF("component", "_final")
+    further = _components(remaining, depth + 1).renamed("component", "_final")
     resolved = lookup(merges.df, further, ["component"], "left")
-    return resolved.select("node", F.coalesce("_final", "component").alias("component"))
+    component = F.coalesce("_final", "component").alias("component")
+    return Measured(resolved.select("node", component), merges.rows)

@@ -10,10 +10,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 from tallyhouse.functions.constants import quoted
 from tallyhouse.operators.columns import select_named
 from tallyhouse.scratch import checkpoint
-from tallyhouse.session import shuffle_partitions
-
-BROADCAST_LIMIT_SETTING = "spark.tallyhouse.broadcastBytes"
-_DEFAULT_BROADCAST_LIMIT = 64 * 2**20
+from tallyhouse.session import broadcast_limit, shuffle_partitions
 
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 _FIELD_BYTES = 8
@@ -21,7 +18,7 @@ _FIELD_BYTES = 8
 
 @dataclass(frozen=True)
 class Measured:
-    """A stored table whose size was counted and not estimated."""
+    """A table whose size was counted and not estimated."""
 
     df: DataFrame
     rows: int
@@ -29,13 +26,15 @@ class Measured:
 
     @property
     def fits_broadcast(self) -> bool:
-        """Whether the table is within the session's ``spark.tallyhouse.broadcastBytes``."""
+        """Whether the table is within the session's limit for broadcasts."""
         size = self.rows * _FIELD_BYTES * (len(self.df.columns) + 1) + self.text_bytes
-        settings = self.df.sparkSession.conf
-        return size <= int(settings.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
+        return size <= broadcast_limit(self.df.sparkSession)
 
     def hinted(self) -> DataFrame:
-        """The table, marked for a broadcast if it fits and for a sort-merge join if not."""
+        """The table, marked for a broadcast if it fits and for a sort-merge join if not.
+
+        This is enough where no key of the other side can be hot. Elsewhere use ``lookup``.
+        """
         return self.df.hint("broadcast" if self.fits_broadcast else "merge")
 
     def renamed(self, *names: str) -> "Measured":

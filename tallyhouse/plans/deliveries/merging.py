@@ -137,6 +137,6 @@ def _claim_new(files: DataFrame, feed: Feed, store: Store) -> DataFrame:
     """The files that the store's ledger lacks. They enter it with the caller's transaction."""
     ledger = Table(f"merged_{feed.name}_files", {"file_id": "bigint"})
     if store.paths(ledger):
-        files = lookup(files, store.read(ledger), ["file_id"], "left_anti")
+        files = files.join(measure(store.read(ledger)).hinted(), "file_id", "left_anti")
     store.append(ledger, files)
     return files

@@ -8,61 +8,66 @@ with one pass over the data per step.
 
 import logging
 from collections.abc import Iterator
-from datetime import date
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import YEAR
+from tallyhouse.functions.cells import is_count
 from tallyhouse.functions.constants import constant_array
 from tallyhouse.plans.municipal.cleaning import PLACE
-from tallyhouse.plans.municipal.mortality import plausible
 from tallyhouse.scratch import checkpoint
 
 _LOG = logging.getLogger(__name__)
 
 _DAYS = 366
-_MAX_STEPS = 40
+_MAX_STEPS = 60
 # A step this small in the logarithms of the factors leaves an error of about its square.
 _LAST_STEP = 1e-6
+_NO_CURVATURE = 1e-13
 
 
-def estimate_missing(deaths: DataFrame, year: int = YEAR) -> DataFrame:
-    """From the cleaned rows, the fitted value of each cell that they lack on an observed day."""
-    new_year = F.lit(date(year, 1, 1))
-    cell = F.struct(F.datediff("fecha", new_year).alias("day"), "muertes")
-    places = checkpoint(
-        plausible(deaths)
-        .groupBy(*PLACE)
-        .agg(F.sum("muertes").alias("total"), F.collect_list(cell).alias("cells"))
-    )
-    day_totals = dict(places.select(F.inline("cells")).groupBy("day").sum("muertes").collect())
-    factors = constant_array(_fit_day_factors(places, day_totals).tolist(), "double")
-
-    exposure = F.aggregate("cells.day", F.lit(0.0), lambda total, day: total + factors[day])
-    level = F.when(F.col("total") > 0, F.col("total") / exposure).otherwise(0.0)
-    lacking = F.array_except(constant_array(day_totals, "int"), "cells.day")
-    cells = places.withColumn("level", level).withColumn("day", F.explode(lacking))
-    return cells.select(
-        *PLACE,
-        F.date_add(new_year, "day").alias("fecha"),
-        (F.col("level") * factors[F.col("day")]).alias("estimated_deaths"),
+def estimate_missing(lines: DataFrame, days: Column) -> DataFrame:
+    """From a year's ``clean_lines``, the fitted value of each cell without a plausible count.
+
+    Days that were observed nowhere are left out.
+    """
+    unobserved = F.transform("cells", lambda cell, day: F.when(~is_count(cell), day))
+    places = checkpoint(lines.select(*PLACE, "cells", F.array_compact(unobserved).alias("lacking")))
+    cells = places.select(F.posexplode("cells").alias("day", "deaths"))
+    day_totals = dict(cells.where(is_count(cells.deaths)).groupBy("day").sum("deaths").collect())
+    totals = np.array([day_totals.get(day, 0) for day in range(_DAYS)], dtype=float)
+
+    places = places.withColumn("total", _sum_over_observed(F.col("cells")))
+    factors = constant_array(_fit_day_factors(places, totals).tolist(), "double")
+    level = F.when(F.col("total") > 0, F.col("total") / _sum_over_observed(factors)).otherwise(0.0)
+    wanted = F.array_intersect(constant_array(day_totals, "int"), "lacking")
+    return (
+        places.where(F.array_size("lacking").between(1, F.array_size("cells") - 1))
+        .withColumn("level", level)
+        .withColumn("day", F.explode(wanted))
+        .select(
+            *PLACE,
+            days[F.col("day")].alias("fecha"),
+            (F.col("level") * factors[F.col("day")]).alias("estimated_deaths"),
+        )
     )
 
 
-def _fit_day_factors(places: DataFrame, day_totals: dict[int, int]) -> np.ndarray:
-    totals = np.array([day_totals.get(day, 0) for day in range(_DAYS)], dtype=float)
+def _sum_over_observed(per_day: Column) -> Column:
+    """The sum of an array's values over the days on which the line has a plausible count."""
+    values = F.zip_with("cells", per_day, lambda cell, value: F.when(is_count(cell), value))
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + F.coalesce(value, F.lit(0)))
+
+
+def _fit_day_factors(places: DataFrame, totals: np.ndarray) -> np.ndarray:
     active = totals > 0
     if not active.any():
         return totals
-    # Municipalities that report on the same days act as one.
-    patterns = checkpoint(
-        places.where("total > 0")
-        .groupBy(F.sort_array("cells.day").alias("days"))
-        .agg(F.sum("total").cast("double").alias("total"))
-    )
+    # Municipalities that lack the same days act as one.
+    patterns = places.groupBy("lacking").agg(F.sum("total").alias("total"))
+    patterns = checkpoint(patterns.where("total > 0"))
     factors = totals / totals.sum()
     for _ in range(_MAX_STEPS):
         shared = _shared_deaths(patterns, factors)
@@ -83,7 +88,7 @@ def _newton_step(shared: np.ndarray, totals: np.ndarray) -> np.ndarray:
     curvature = (np.diag(fitted) - shared) / np.outer(scale, scale)
     # Scaling all factors of connected days alike changes nothing, so those directions are skipped.
     values, vectors = np.linalg.eigh(curvature)
-    values, vectors = values[values > 1e-13], vectors[:, values > 1e-13]
+    values, vectors = values[values > _NO_CURVATURE], vectors[:, values > _NO_CURVATURE]
     return vectors @ (vectors.T @ ((totals - fitted) / scale) / values) / scale
 
 
@@ -93,9 +98,9 @@ def _shared_deaths(patterns: DataFrame, factors: np.ndarray) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matrix = np.zeros((_DAYS, _DAYS))
         for batch in batches:
-            days = batch["days"].flatten().to_numpy()
-            shares = np.zeros((batch.num_rows, _DAYS))
-            shares[batch["days"].value_parent_indices().to_numpy(), days] = factors[days]
+            lacking = batch["lacking"]
+            shares = np.tile(factors, (batch.num_rows, 1))
+            shares[lacking.value_parent_indices().to_numpy(), lacking.flatten().to_numpy()] = 0
             shares /= shares.sum(axis=1, keepdims=True)
             matrix += (shares.T * batch["total"].to_numpy()) @ shares
         entries = np.flatnonzero(np.triu(matrix))

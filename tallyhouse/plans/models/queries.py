@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.defaults import YEAR
 from tallyhouse.functions.dates import month_starts
 from tallyhouse.plans.models import clustering, forecast, imputation, nowcast
-from tallyhouse.plans.municipal.cleaning import clean_municipal
+from tallyhouse.plans.municipal.cleaning import clean_lines
 from tallyhouse.plans.national.cleaning import clean_national_all
+from tallyhouse.sources.sheet import sheet_days, sheet_lines
 from tallyhouse.sources.tables import read_table
 
 
 def estimate_missing_deaths(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The deaths behind blank or invalid cells, from the levels of their municipality and day."""
-    deaths = clean_municipal(read_table(spark, data_dir, "municipal_feed"), year)
-    return imputation.estimate_missing(deaths, year)
+    sheet = read_table(spark, data_dir, "municipal_feed")
+    lines = clean_lines(sheet_lines(sheet, year))
+    return imputation.estimate_missing(lines, sheet_days(sheet, year))
 
 
 def cluster_death_curves(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:

@@ -49,10 +49,10 @@ def identity_groups(records: DataFrame) -> DataFrame:
     named = checkpoint(_folded_names(usable).distinct())
     # Linking each code to the smallest of its name connects them all with one edge per code.
     links = lookup(named, _shared_names(named), [_DEPARTMENT, "name"]).select(CODE, "smallest_code")
-    components = connected_components(links).toDF(CODE, "component")
+    components = measure(connected_components(links).toDF(CODE, "component"))
 
     codes = keep_last(usable.select(CODE, *RECORD_ORDER), [CODE], RECORD_ORDER)
-    members = lookup(codes, components, [CODE], "left")
+    members = codes.join(components.hinted(), CODE, "left")
     groups = (
         members.dropna(subset=["component"])
         .groupBy("component")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.constants import constant_array
 from tallyhouse.functions.dates import hours_between, month_start
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.register.records import CODE, current_departments
 from tallyhouse.plans.reports.counts import CODE_DAY, count_changes, is_usable
 from tallyhouse.sinks.store import Store, Table
@@ -67,7 +66,7 @@ def reporting_coverage(sketches: DataFrame) -> DataFrame:
 def delay_quantiles(reports: DataFrame, records: DataFrame) -> DataFrame:
     """Per department and month, quantiles of the hours from a day's start to its first report."""
     firsts = reports.where(is_usable()).groupBy(*CODE_DAY).agg(F.min("received_at").alias("first"))
-    placed = lookup(firsts, current_departments(records), [CODE], "left")
+    placed = firsts.join(current_departments(records).hinted(), CODE, "left")
     delay = hours_between(F.col("fecha"), F.col("first"))
     quantiles = F.percentile_approx(delay, list(_QUANTILES.values()), _QUANTILE_ACCURACY)
     return (

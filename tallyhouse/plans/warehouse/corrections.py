@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import YEAR
 from tallyhouse.operators.filters import filter_year
-from tallyhouse.operators.joins import lookup, measure
+from tallyhouse.operators.joins import measure
 from tallyhouse.operators.ordering import ROW_NO, number_rows
 from tallyhouse.plans.reports.counts import CODE_DAY, latest_counts
 from tallyhouse.plans.warehouse.tables import DEATHS, MUNICIPALITIES, Warehouse
@@ -18,15 +18,14 @@ def apply_corrections(warehouse: Warehouse, reports: DataFrame, year: int = YEAR
     months with a report are rewritten. Returns the ids that were ``updated`` or ``inserted``.
     """
     counts = latest_counts(filter_year(reports, "fecha", year))
-    known = lookup(counts, warehouse.keys(MUNICIPALITIES), [MUNICIPALITIES.key], "left_semi")
+    known = counts.join(warehouse.keys(MUNICIPALITIES).hinted(), MUNICIPALITIES.key, "left_semi")
     corrections = measure(known.withColumnRenamed("muertes", "reported"))
     months = DEATHS.partitioning.values_in(corrections.df)
 
-    facts = lookup(warehouse.read(DEATHS, months), corrections, CODE_DAY, "left")
+    facts = warehouse.read(DEATHS, months).join(corrections.hinted(), list(CODE_DAY), "left")
     matched = measure(facts.dropna(subset=["reported"]))
-    additions = number_rows(
-        lookup(corrections.df, matched, CODE_DAY, "left_anti"), ["fecha", MUNICIPALITIES.key]
-    )
+    unmatched = corrections.df.join(matched.hinted(), list(CODE_DAY), "left_anti")
+    additions = number_rows(unmatched, ["fecha", MUNICIPALITIES.key])
     new_id = F.col(ROW_NO) + warehouse.rows_stored(DEATHS)
     added = additions.rows().withColumn(DEATHS.key, new_id).drop(ROW_NO)
 

@@ -21,7 +21,7 @@ from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.settings import JobSettings
 from tallyhouse.sinks.store import Store, quarantine
 from tallyhouse.sources.csv_files import read_folder
-from tallyhouse.sources.deliveries import Delivery
+from tallyhouse.sources.deliveries import OK, Delivery
 from tallyhouse.sources.feeds import MUNICIPAL, NATIONAL
 
 _LOG = logging.getLogger(__name__)
@@ -59,6 +59,9 @@ def offers_from_deliveries(
 def _prepare(spark: SparkSession, job: JobSettings) -> Offers:
     folders = [(job.national_folder, NATIONAL), (job.municipal_folder, MUNICIPAL)]
     national, municipal = side_by_side(spark, lambda source: read_folder(spark, *source), folders)
+    for delivery in (national, municipal):
+        if delivery.files.where(F.col("status") == OK).isEmpty():
+            _LOG.warning("the %s folder has no readable file", delivery.feed.name)
     store = Store(spark, f"{job.load.target}/unreadable")
     for name, rows in set_aside_unreadable(store, national, municipal).items():
         if count := rows.count():

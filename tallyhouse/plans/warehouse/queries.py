@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_SIZE, COUNTRY, YEAR
 from tallyhouse.operators.batches import load_report
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, measure
 from tallyhouse.plans.municipal.cleaning import clean_lines, clean_municipal
 from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse import corrections, databases, dry_run, inspection, load, star
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, SUMMARY, Offers
 from tallyhouse.scratch import checkpoint, scratch_folder
-from tallyhouse.session import is_local
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.jdbc import JdbcDatabase, embedded_database
 from tallyhouse.sinks.transactions import LiveDatabase, sqlite_database
@@ -175,8 +174,9 @@ def apply_death_corrections(spark: SparkSession, data_dir: str, **settings: Any)
     chosen = _settings(spark, **settings)
     warehouse = load.load_warehouse(None, _sheet(spark, data_dir), chosen).warehouse
     reports = read_table(spark, data_dir, "death_reports")
-    changes = corrections.apply_corrections(warehouse, reports, chosen.year)
-    return lookup(warehouse.read(DEATHS), changes, [DEATHS.key], "left").fillna({"outcome": "kept"})
+    changes = measure(corrections.apply_corrections(warehouse, reports, chosen.year))
+    facts = warehouse.read(DEATHS).join(changes.hinted(), DEATHS.key, "left")
+    return facts.fillna({"outcome": "kept"})
 
 
 def warehouse_to_database(
@@ -203,12 +203,13 @@ def load_into_live_database(
 ) -> DataFrame:
     """Offer every batch to a shared database, and report those that it took and refused.
 
-    Without a ``database``, a new SQLite file is used, which only a local session can reach.
+    Without a ``database``, a new SQLite file in the shared scratch folder is used.
     """
     if database is None:
-        if not is_local(spark):
-            raise RuntimeError("executors cannot share a SQLite file; name a database server")
-        database = sqlite_database(f"{urlparse(scratch_folder(spark)).path}/warehouse.db")
+        folder = urlparse(scratch_folder(spark))
+        if folder.scheme != "file":
+            raise RuntimeError(f"SQLite cannot open a file on {folder.scheme}; name a database")
+        database = sqlite_database(f"{folder.path}/warehouse.db")
     offers = star.offers_from_feeds(_feed(spark, data_dir), _sheet(spark, data_dir), country, year)
     log = databases.load_live(spark, offers, database, uuid.uuid4().hex, batch_size)
     return load_report(log, [table.name for table in offers])

@@ -1,5 +1,6 @@
 """The Spark session that the command line starts. The jobs run on any other session too."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,7 +20,7 @@ _SETTINGS = {
 
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, memory and partition counts are the deployment's."""
+    """Start or reuse a session. Master, memory and sizes are the deployment's."""
     builder = SparkSession.builder.appName("tallyhouse")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
@@ -45,6 +46,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a measured table have for a broadcast; -1 for none."""
+    limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
+    limit = limit or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

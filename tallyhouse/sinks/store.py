@@ -96,6 +96,18 @@ class Store:
             self._manifest = before
             raise
 
+    def tables(self) -> dict[str, Table]:
+        """The tables by name, for reading those that another job has declared."""
+        entries = self._manifest["tables"]
+        return {name: Table(name, entry["columns"]) for name, entry in entries.items()}
+
+    def superseded_paths(self) -> list[str]:
+        """The folders that only earlier versions use, which may go once nobody reads those."""
+        earlier = self._manifests.names()[: self._manifest["version"]]
+        versions = (json.loads(self._manifests.read_text(name)) for name in earlier)
+        unused = set().union(*map(_all_folders, versions)) - _all_folders(self._manifest)
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
+
     def paths(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
         """The folders that hold a table, or the given partitions of it."""
         folders = self._folders(table)
@@ -143,7 +155,7 @@ class Store:
         return self._manifest["tables"].get(table.name, {}).get("folders", [])
 
     def _assign(self, table: Table, folders: list[str]) -> None:
-        self._manifest["tables"][table.name] = {"schema": table.schema, "folders": folders}
+        self._manifest["tables"][table.name] = {"columns": dict(table.columns), "folders": folders}
 
     def _write(self, table: Table, df: DataFrame) -> list[str]:
         folder = _new_folder(table)
@@ -170,6 +182,10 @@ def quarantine(df: DataFrame, target: str, name: str) -> DataFrame:
     return table_refresh(df, target, Table(name, dict(df.dtypes)))
 
 
+def _all_folders(manifest: dict) -> set[str]:
+    return {folder for entry in manifest["tables"].values() for folder in entry["folders"]}
+
+
 def _new_folder(table: Table) -> str:
     return f"{table.name}/{uuid.uuid4().hex}"
 

@@ -69,14 +69,14 @@ class LiveDatabase:
 
 
 def sqlite_database(path: str, lock_timeout: float = 600) -> LiveDatabase:
-    """A SQLite file that the tasks of a local session share, for trying out a load."""
+    """A SQLite file on a disk that all executors have mounted, for trying out a load."""
     return LiveDatabase(
         "sqlite3",
         {"database": path, "timeout": lock_timeout},
         on_connect=[
             "PRAGMA foreign_keys = ON",
-            "PRAGMA journal_mode = WAL",
-            "PRAGMA synchronous = NORMAL",
+            "PRAGMA journal_mode = PERSIST",
+            "PRAGMA synchronous = OFF",
         ],
         generated_key_type="INTEGER",
     )

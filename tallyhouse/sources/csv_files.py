@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import strip_byte_order_mark
 from tallyhouse.operators.columns import header_repair
-from tallyhouse.operators.joins import lookup, measure
+from tallyhouse.operators.joins import measure
 from tallyhouse.scratch import stage
 from tallyhouse.sources.deliveries import LAYOUT, OK, Delivery, read_headers
 from tallyhouse.sources.feeds import Feed
@@ -40,7 +40,7 @@ def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     before = F.sum("_rows").over(Window.partitionBy(folder).orderBy(*_BLOCK)) - F.col("_rows")
     shifts = blocks.select(*_BLOCK, (before + 1 - F.col("_first")).alias("_shift"))
     number = F.col("_id") + F.col("_shift")
-    return lookup(rows, shifts, _BLOCK).select(*scanned.columns, number.alias(name))
+    return rows.join(measure(shifts).hinted(), _BLOCK).select(*scanned.columns, number.alias(name))
 
 
 def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
@@ -54,8 +54,8 @@ def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
 
     files = blocks.df.where(F.col("_block_start") == 0).select("file_name", "header", "status")
     # Spark lists files without a byte but never opens them.
-    names = pa.array([path.rpartition("/")[2] for path in text.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
+    paths = pa.table({"_file": pa.array(text.inputFiles(), pa.string())})
+    listed = spark.createDataFrame(paths).select(_file_name())
     files = listed.join(files, "file_name", "left").fillna({"status": "empty"})
 
     line_no = F.col("_id") + F.col("_shift")
@@ -96,13 +96,19 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     header = _without_line_end(F.max("_header").over(file), had_lf=ended_lines > 0)
     return blocks.select(
         *_BLOCK,
-        F.substring_index("_file", "/", -1).alias("file_name"),
+        _file_name(),
         F.when(had_mark, header).otherwise(strip_byte_order_mark(header)).alias("header"),
         (before + 1 - F.col("_first")).alias("_shift"),
         ended_lines.alias("_ended_lines"),
     )
 
 
+def _file_name() -> Column:
+    """The last part of the file's URI, unescaped. In a path, a plus sign stands for itself."""
+    escaped = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
+
+
 def _without_line_end(line: Column, had_lf: Column) -> Column:
     """Drop the CR of a CRLF. Without its LF, a CR is part of the text."""
     return F.when(had_lf & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

@@ -9,7 +9,6 @@ from tallyhouse.functions.conditions import first_that_applies
 from tallyhouse.functions.rates import sums_by_side
 from tallyhouse.operators.constraints import check_foreign_key, check_not_null
 from tallyhouse.operators.filters import split_by_predicate
-from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.register.records import CODE, current_departments, registered_codes
 from tallyhouse.plans.reports.counts import CODE_DAY, DEATH_COUNTS, is_usable
 from tallyhouse.scratch import checkpoint
@@ -80,7 +79,8 @@ def keep_regional_totals(
     def take_in(batch: DataFrame) -> None:
         months = merge_into(store, DEATH_COUNTS, batch)
         fresh = (
-            lookup(store.read(DEATH_COUNTS, months), departments, [CODE])
+            store.read(DEATH_COUNTS, months)
+            .join(departments.hinted(), CODE)
             .groupBy("fecha")
             .agg(*sums_by_side("muertes"), F.count("*").alias("n_municipalities"))
         )

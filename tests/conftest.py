@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from tallyhouse.session import get_session, session_settings
 from tests.odd_tables import write_tables
 
@@ -30,7 +29,6 @@ def as_on_a_cluster(spark):
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_LIMIT_SETTING: "-1",
     }
     with session_settings(spark, settings):
         yield

@@ -83,6 +83,14 @@ def test_query_takes_arguments_and_writes_its_result(spark, odd_dir, tmp_path):
     assert {day.year for (day,) in rows_of(spark.read.parquet(output), "date_reported")} == {2022}
 
 
+def test_show_finds_a_quarantine_by_its_name(spark, odd_dir, tmp_path, capsys):
+    main(["query", "national_rejects", str(odd_dir), "--set", f"target={tmp_path}"])
+    main(["show", str(tmp_path)])
+    assert "national_rejects: `line_no` bigint" in capsys.readouterr().out
+    main(["show", str(tmp_path), "national_rejects"])
+    assert "who_region" in capsys.readouterr().out
+
+
 def test_list_describes_every_query(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()

@@ -69,14 +69,10 @@ def fit_by_scaling(cells: np.ndarray) -> np.ndarray:
 
 
 def estimates_for(spark, cells) -> list[float]:
-    rows = [
-        (1, place, date(2021, 1, 1) + timedelta(day), deaths)
-        for place, line in enumerate(cells)
-        for day, deaths in enumerate(line)
-        if deaths is not None
-    ]
-    schema = "codigo_departamento bigint, codigo_municipio bigint, fecha date, muertes bigint"
-    return [row[-1] for row in rows_of(estimate_missing(frame(spark, schema, rows)))]
+    schema = "codigo_departamento bigint, codigo_municipio bigint, cells array<bigint>"
+    lines = frame(spark, schema, [(1, place, line) for place, line in enumerate(cells)])
+    days = F.lit([date(2021, 1, 1) + timedelta(day) for day in range(len(cells[0]))])
+    return [row[-1] for row in rows_of(estimate_missing(lines, days))]
 
 
 def test_missing_deaths_equal_a_fit_of_the_whole_table(spark, data_dir):

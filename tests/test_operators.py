@@ -11,7 +11,7 @@ from tallyhouse.operators import series
 from tallyhouse.operators.aggregates import group_mode, keep_first, keep_last, keep_modal_rows
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.filters import split_by_predicate
-from tallyhouse.operators.joins import BROADCAST_LIMIT_SETTING, lookup, measure
+from tallyhouse.operators.joins import lookup, measure
 from tallyhouse.operators.near_matches import one_edit_apart
 from tallyhouse.operators.ordering import number_rows, slice_no, surrogate_key
 from tallyhouse.operators.reshape import unpivot_wide
@@ -72,9 +72,9 @@ def test_a_salted_lookup_spreads_a_hot_key(spark, as_on_a_cluster):
 
 
 def test_long_texts_count_against_the_broadcast_limit(spark):
-    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1000"}):
+    with session_settings(spark, {"spark.sql.adaptive.autoBroadcastJoinThreshold": "1KB"}):
         assert measure(frame(spark, "text string", [("x",)])).fits_broadcast
-        assert not measure(frame(spark, "text string", [("x" * 1000,)])).fits_broadcast
+        assert not measure(frame(spark, "text string", [("x" * 1024,)])).fits_broadcast
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 16])

@@ -53,6 +53,15 @@ def test_a_scan_reads_other_encodings_and_quoted_line_breaks(spark, tmp_path):
     assert rows_of(scanned) == [("Petén\nSur", 1), ("Sololá", 2)]
 
 
+def test_refused_files_keep_their_names(spark, tmp_path):
+    texts = {"a b+c.csv": "", "c 100%.csv": "<html>"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    refused = read_folder(spark, str(tmp_path), NATIONAL).refused_files()
+    expected = [("a b+c.csv", "empty"), ("c 100%.csv", "missing_column")]
+    assert rows_of(refused, "file_name", "status") == expected
+
+
 @pytest.mark.parametrize("feed", [NATIONAL, MUNICIPAL], ids=lambda feed: feed.name)
 def test_files_read_in_blocks_equal_the_same_texts_read_whole(spark, odd_dir, tmp_path, feed):
     name = f"{feed.name}_files"

@@ -94,6 +94,7 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(odd_table, store):
     upsert_reports(reports.where(F.col("fecha") == date(2021, 2, 14)), store)
     changed = before ^ set(store.paths(DEATH_COUNTS))
     assert [Path(path).name for path in changed] == ["month=202102"] * 2
+    assert store.superseded_paths() == list(changed & before)
 
 
 def test_records_merge_alike_in_any_runs(odd_table, odd_dir, store):

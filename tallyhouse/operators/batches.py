@@ -128,7 +128,8 @@ def atomic_batches(numbered: DataFrame, constraints: Constraints, size: int) ->
 
 def load_report(log: DataFrame, table_names: Sequence[str]) -> DataFrame:
     """Sum up a batch log per ``table_name`` and as ``total``. A table without batches has zeros."""
-    tables = log.sparkSession.range(1).select(F.explode(F.lit(table_names)).alias("table_name"))
+    names = F.lit(list(table_names))
+    tables = log.sparkSession.range(1).select(F.explode(names).alias("table_name"))
     batches = log.unionByName(tables, allowMissingColumns=True).fillna({"n_rows": 0})
     inserted = F.col("inserted")
     report = batches.rollup("table_name").agg(
@@ -137,7 +138,7 @@ def load_report(log: DataFrame, table_names: Sequence[str]) -> DataFrame:
         F.count_if(inserted).alias("batches_inserted"),
         F.count_if(~inserted).alias("batches_failed"),
     )
-    place = F.array_position(F.lit(table_names), F.col("table_name"))
+    place = F.array_position(names, F.col("table_name"))
     return report.orderBy(place.asc_nulls_last()).fillna({"table_name": TOTAL})
 
 

@@ -87,8 +87,9 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
         marked = side.withColumn("_key", F.struct(*keys)).join(shares, "_key", "left")
         return marked.drop("_key").fillna({"_shares": 1})
 
-    # The salt depends on the row alone, so a repeated task sends it to the same place.
-    salt = F.pmod(F.xxhash64(*map(quoted, rows.columns)), "_shares")
+    # A repeated task gives each row the same salt. The partition spreads exact copies as well.
+    numbers = [quoted(f.name) for f in rows.schema if isinstance(f.dataType, _FIXED_WIDTH_TYPES)]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), "_shares")
     salted = with_shares(rows).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
     copies = with_shares(table).withColumn("_salt", every_salt).drop("_shares")

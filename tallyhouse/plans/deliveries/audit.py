@@ -39,7 +39,7 @@ def set_aside_unreadable(store: Store, *deliveries: Delivery) -> dict[str, DataF
     for delivery in deliveries:
         unreadable[f"refused_{delivery.feed.name}_files"] = delivery.refused_files()
         unreadable[f"malformed_{delivery.feed.name}_lines"] = delivery.malformed_lines()
-    tables = {Table(name, dict(rows.dtypes)): rows for name, rows in unreadable.items()}
+    tables = {Table.like(rows, name): rows for name, rows in unreadable.items()}
     with store.transaction():
         side_by_side(store.spark, lambda table: store.replace(table, tables[table]), tables)
     return {table.name: store.read(table) for table in tables}

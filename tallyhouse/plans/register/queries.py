@@ -20,7 +20,7 @@ def upsert_municipalities(
     store = Store(spark, target or scratch_folder(spark))
     for delivered in split_by_arrival(_records(spark, data_dir), "received_at"):
         records.upsert_records(delivered, store)
-    return store.read(records.MUNICIPALITIES).drop("received_at")
+    return store.read(records.CURRENT_ENTRIES).drop("received_at")
 
 
 def municipality_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ CODE = "codigo_municipio"
 RECORD_ORDER = ("received_at", "record_id")
 _ENTRY = ("nombre_municipio", "codigo_departamento", "poblacion")
 
-MUNICIPALITIES = MergedTable(
+CURRENT_ENTRIES = MergedTable(
     "municipalities",
     {
         CODE: "bigint",
@@ -76,8 +76,9 @@ def check_records(records: DataFrame) -> DataFrame:
 
 def upsert_records(records: DataFrame, store: Store) -> None:
     """Merge records into the stored dimension. An older one never overwrites a newer one."""
+    entries = upper_case(usable_records(records), ["nombre_municipio"])
     with store.transaction():
-        merge_into(store, MUNICIPALITIES, upper_case(usable_records(records), ["nombre_municipio"]))
+        merge_into(store, CURRENT_ENTRIES, entries)
 
 
 def version_history(records: DataFrame) -> DataFrame:

@@ -282,7 +282,7 @@ def load_report(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE
 def table_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the register as delivered, replace it by its distinct records, and read it back."""
     records, target = _records(spark, data_dir), target or scratch_folder(spark)
-    table = store.Table("municipality_records", dict(records.dtypes))
+    table = store.Table.like(records, "municipality_records")
     store.table_refresh(records, target, table)
     return store.table_refresh(records.distinct(), target, table)
 

@@ -16,8 +16,8 @@ from tallyhouse.operators.batches import (
     load_report,
 )
 from tallyhouse.operators.joins import Measured, measure
-from tallyhouse.operators.ordering import number_rows
 from tallyhouse.parallel import side_by_side
+from tallyhouse.plans.warehouse.star import in_load_order
 from tallyhouse.plans.warehouse.tables import Offers, WarehouseTable
 
 
@@ -28,12 +28,6 @@ def dry_run(spark: SparkSession, offers: Offers, batch_sizes: Sequence[int]) ->
     return reduce(DataFrame.unionByName, reports).where(F.col("table_name") != TOTAL)
 
 
-def in_load_order(spark: SparkSession, offers: Offers) -> Offers:
-    """The offered rows with their ``row_no``."""
-    rows = side_by_side(spark, lambda t: number_rows(offers[t], t.load_order).rows(), offers)
-    return dict(zip(offers, rows, strict=True))
-
-
 def _report(numbered: Offers, size: int) -> DataFrame:
     loaded_keys: dict[WarehouseTable, Measured] = {}
     logs = []

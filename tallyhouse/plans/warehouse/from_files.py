@@ -19,7 +19,7 @@ from tallyhouse.plans.warehouse.star import daily_summary, municipal_offers
 from tallyhouse.plans.warehouse.tables import SUMMARY, TABLES, Offers
 from tallyhouse.scratch import checkpoint, stage
 from tallyhouse.settings import JobSettings
-from tallyhouse.sinks.store import Store, quarantine
+from tallyhouse.sinks.store import Store, Table, table_refresh
 from tallyhouse.sources.csv_files import read_folder
 from tallyhouse.sources.deliveries import OK, Delivery
 from tallyhouse.sources.feeds import MUNICIPAL, NATIONAL
@@ -35,7 +35,7 @@ def run_job(spark: SparkSession, job: JobSettings) -> DataFrame:
     if job.live_database:
         offers, load_id = _prepare(spark, job), job.load.load_id or uuid.uuid4().hex
         log = load_live(spark, offers, job.live_database, load_id, job.load.batch_size)
-        stored = quarantine(log, job.load.target, "live_batch_log")
+        stored = table_refresh(log, job.load.target, Table.like(log, "live_batch_log"))
         return load_report(stored, [table.name for table in TABLES])
     load = Load.start(spark, job.load, lambda: _prepare(spark, job)).finish()
     if job.database:

@@ -56,6 +56,11 @@ class Table:
     columns: Mapping[str, str]
     partitioning: Partitioning | None = None
 
+    @staticmethod
+    def like(df: DataFrame, name: str) -> "Table":
+        """A table with the columns and types that ``df`` has."""
+        return Table(name, dict(df.dtypes))
+
     @property
     def schema(self) -> str:
         """The columns as DDL."""
@@ -179,7 +184,7 @@ def table_refresh(df: DataFrame, target: str, table: Table) -> DataFrame:
 
 def quarantine(df: DataFrame, target: str, name: str) -> DataFrame:
     """Set rows aside under ``target`` with all their columns, and return them as stored."""
-    return table_refresh(df, target, Table(name, dict(df.dtypes)))
+    return table_refresh(df, target, Table.like(df, name))
 
 
 def _all_folders(manifest: dict) -> set[str]:

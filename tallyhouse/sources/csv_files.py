@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.csv_text import strip_byte_order_mark
-from tallyhouse.operators.columns import header_repair
+from tallyhouse.operators.columns import header_repair, select_named
 from tallyhouse.operators.joins import measure
 from tallyhouse.scratch import stage
 from tallyhouse.sources.deliveries import LAYOUT, OK, Delivery, read_headers
@@ -39,8 +39,9 @@ def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     folder = F.regexp_replace("_file", "[^/]*$", "")
     before = F.sum("_rows").over(Window.partitionBy(folder).orderBy(*_BLOCK)) - F.col("_rows")
     shifts = blocks.select(*_BLOCK, (before + 1 - F.col("_first")).alias("_shift"))
-    number = F.col("_id") + F.col("_shift")
-    return rows.join(measure(shifts).hinted(), _BLOCK).select(*scanned.columns, number.alias(name))
+    placed = rows.join(measure(shifts).hinted(), _BLOCK)
+    numbered = placed.withColumn(name, F.col("_id") + F.col("_shift"))
+    return select_named(numbered, [*scanned.columns, name])
 
 
 def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:

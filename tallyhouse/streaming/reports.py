@@ -93,7 +93,9 @@ def keep_regional_totals(
 def _unseen(reports: DataFrame, store: Store) -> DataFrame:
     """The reports that are not stored yet, each once. A copy has its original's time of arrival."""
     months = _BY_ARRIVAL.values_in(reports)
+    lowest, highest = reports.agg(F.min("report_id"), F.max("report_id")).first()
     loaded, refused = (
         store.read(table, months).select("report_id") for table in (LOADED_REPORTS, REFUSED_REPORTS)
     )
-    return reports.distinct().join(loaded.union(refused), "report_id", "left_anti")
+    stored = loaded.union(refused).where(F.col("report_id").between(lowest, highest))
+    return reports.distinct().join(stored, "report_id", "left_anti")

@@ -154,6 +154,13 @@ def test_a_repeated_append_adds_only_the_missing_rows(spark):
         assert rows_of(database.read(spark, "numbers", "id")) == [(n,) for n in range(40)]
 
 
+def test_an_append_that_cannot_succeed_gives_up(spark):
+    with embedded_database(spark) as database:
+        database.execute(spark, "CREATE TABLE numbers (id BIGINT PRIMARY KEY CHECK (id > 0))")
+        with pytest.raises(Py4JJavaError, match="check constraint"):
+            database.append(spark.range(1), "numbers", "id", batch_size=3)
+
+
 def test_a_failed_connection_raises(loaded):
     with pytest.raises(Py4JJavaError, match="SQLException"):
         copy_to_database(loaded.warehouse, JdbcDatabase("jdbc:nowhere:warehouse"))

@@ -63,8 +63,10 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_on_a_cluster, how):
     assert rows_of(found) == rows_of(rows.join(table, "key", how), *found.columns)
 
 
-def test_a_salted_lookup_spreads_a_hot_key(spark, as_on_a_cluster):
+@pytest.mark.parametrize("columns", [["n", "key"], ["key"]], ids=["distinct rows", "exact copies"])
+def test_a_salted_lookup_spreads_a_hot_key(spark, as_on_a_cluster, columns):
     rows = frame(spark, "n int, key int", list(enumerate(skewed_keys(6000))))
+    rows = rows.repartition(40, "n").select(*columns)
     table = frame(spark, "key int, value int", [(key, key) for key in range(200)])
     with session_settings(spark, {"spark.sql.shuffle.partitions": "40"}):
         tasks = lookup(rows, table, ["key"], "left").withColumn("task", F.spark_partition_id())

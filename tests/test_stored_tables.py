@@ -15,7 +15,7 @@ from tallyhouse.plans.national.cleaning import clean_national_all
 from tallyhouse.plans.national.publishing import NATIONAL_CSV, export_series
 from tallyhouse.plans.national.quality import rejected_lines
 from tallyhouse.plans.register.queries_sql import UPSERT_MUNICIPALITIES
-from tallyhouse.plans.register.records import MUNICIPALITIES, upsert_records
+from tallyhouse.plans.register.records import CURRENT_ENTRIES, upsert_records
 from tallyhouse.plans.reports.counts import DEATH_COUNTS, upsert_reports
 from tallyhouse.plans.reports.queries_sql import UPSERT_DEATH_COUNTS
 from tallyhouse.scratch import scratch_folder
@@ -100,7 +100,7 @@ def test_a_merge_rewrites_only_the_months_that_it_touches(odd_table, store):
 def test_records_merge_alike_in_any_runs(odd_table, odd_dir, store):
     for records in shuffled_runs(odd_table("municipality_records")):
         upsert_records(records, store)
-    stored = store.read(MUNICIPALITIES).drop("received_at")
+    stored = store.read(CURRENT_ENTRIES).drop("received_at")
     assert_matches_sql(stored, UPSERT_MUNICIPALITIES, odd_dir)
 
 

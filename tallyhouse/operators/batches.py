@@ -20,7 +20,6 @@ from tallyhouse.operators.constraints import (
 from tallyhouse.operators.joins import Measured, lookup
 from tallyhouse.operators.ordering import ROW_NO, Offsets
 from tallyhouse.scratch import checkpoint, stage
-from tallyhouse.session import shuffle_partitions
 
 BATCH_ID = "batch_id"
 REASON = "reason"
@@ -36,6 +35,12 @@ _REASONS = {
     "no_parent": "no_parent",
 }
 
+# A stretch is 64 consecutive batches, whose outcomes fit into the bits of one integer.
+_STRETCH = f"{BATCH_ID} div 64"
+_PLACE_IN_STRETCH = f"int({BATCH_ID} & 63)"
+# A block is as many stretches as one task adds up when accepted rows are numbered.
+_STRETCHES_PER_BLOCK = 100_000
+
 
 @dataclass(frozen=True)
 class Constraints:
@@ -102,28 +107,25 @@ def atomic_batches(numbered: DataFrame, constraints: Constraints, size: int) ->
     batched = assign_batches(numbered, size)
     checked = find_faults(batched, constraints)
     log = checkpoint(batch_log(checked))
-
-    blocks = _in_blocks(log)
-    totals = (
-        blocks.groupBy("_block", "inserted")
-        .agg(F.count("*").alias("batches"), F.sum("n_rows").alias("rows"))
-        .collect()
-    )
-    offsets = Offsets({total["_block"]: total.rows for total in totals if total.inserted})
-    inserted = Measured(
-        _rows_before_each_batch(blocks.where("inserted"), offsets),
-        rows=sum(total.batches for total in totals if total.inserted),
+    verdicts, rows_accepted, rows_rejected = _verdicts(log)
+
+    def with_verdicts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_stretch", F.expr(_STRETCH)).join(verdicts.hinted(), "_stretch")
+
+    is_inserted = F.bit_get("_inserted", F.expr(_PLACE_IN_STRETCH)) == 1
+    # Shifting out the later batches leaves the row's own and those before it, which are all full.
+    inserted_so_far = F.expr(f"bit_count(shiftleft(_inserted, 63 - {_PLACE_IN_STRETCH}))")
+    before_batch = F.col("_before") + (inserted_so_far - 1).cast("bigint") * size
+    accepted_no = before_batch + (F.col(ROW_NO) - 1) % size + 1
+    accepted = with_verdicts(batched).where(is_inserted)
+    rejected = with_verdicts(checked).where(~is_inserted)
+    return Outcome(
+        log,
+        accepted.select(*batched.columns, accepted_no.alias(ACCEPTED_NO)),
+        rejected.select(*checked.columns).fillna({REASON: "batch_mate"}),
+        rows_accepted,
+        rows_rejected,
     )
-    failed = Measured(
-        log.where(~F.col("inserted")).select(BATCH_ID),
-        rows=sum(total.batches for total in totals if not total.inserted),
-    )
-
-    accepted_no = F.col("_before") + (F.col(ROW_NO) - 1) % size + 1
-    accepted = batched.join(inserted.hinted(), BATCH_ID).withColumn(ACCEPTED_NO, accepted_no)
-    rejected = checked.join(failed.hinted(), BATCH_ID, "left_semi").fillna({REASON: "batch_mate"})
-    rows_rejected = sum(total.rows for total in totals if not total.inserted)
-    return Outcome(log, accepted.drop("_before"), rejected, offsets.total, rows_rejected)
 
 
 def load_report(log: DataFrame, table_names: Sequence[str]) -> DataFrame:
@@ -142,17 +144,31 @@ def load_report(log: DataFrame, table_names: Sequence[str]) -> DataFrame:
     return report.orderBy(place.asc_nulls_last()).fillna({"table_name": TOTAL})
 
 
-def _in_blocks(log: DataFrame) -> DataFrame:
-    """Divide the batches into one ``_block`` of consecutive ones per shuffle partition."""
-    first, last = log.agg(F.zeroifnull(F.min(BATCH_ID)), F.zeroifnull(F.max(BATCH_ID))).first()
-    length = (last - first) // shuffle_partitions(log.sparkSession) + 1
-    return log.withColumn("_block", F.expr(f"int(({BATCH_ID} - {first}) div {length})"))
+def _verdicts(log: DataFrame) -> tuple[Measured, int, int]:
+    """The log in a form small enough to join the rows to, and the accepted and rejected rows.
 
-
-def _rows_before_each_batch(batches: DataFrame, blocks: Offsets) -> DataFrame:
-    in_block = F.sum("n_rows").over(Window.partitionBy("_block").orderBy(BATCH_ID))
-    before = blocks.before(F.col("_block")) + in_block - F.col("n_rows")
-    return batches.select(BATCH_ID, before.alias("_before"))
+    Per stretch, it has a bit for each ``_inserted`` batch and the rows accepted ``_before``.
+    """
+    inserted, n_rows = F.col("inserted"), F.col("n_rows")
+    stretches = (
+        log.groupBy(F.expr(_STRETCH).alias("_stretch"))
+        .agg(
+            F.expr(f"bit_or(shiftleft(bigint(inserted), {_PLACE_IN_STRETCH}))").alias("_inserted"),
+            F.sum(F.when(inserted, n_rows).otherwise(0)).alias("accepted"),
+            F.sum(F.when(~inserted, n_rows).otherwise(0)).alias("rejected"),
+        )
+        .withColumn("block", F.expr(f"int(_stretch div {_STRETCHES_PER_BLOCK})"))
+    )
+    sums = [F.sum(name).alias(name) for name in ("accepted", "rejected")]
+    blocks = stretches.groupBy("block").agg(F.count("*").alias("stretches"), *sums).collect()
+    offsets = Offsets({block.block: block.accepted for block in blocks})
+    in_block = F.sum("accepted").over(Window.partitionBy("block").orderBy("_stretch"))
+    before = offsets.before(F.col("block")) + in_block - F.col("accepted")
+    verdicts = Measured(
+        stretches.select("_stretch", "_inserted", before.alias("_before")),
+        rows=sum(block.stretches for block in blocks),
+    )
+    return verdicts, offsets.total, sum(block.rejected for block in blocks)
 
 
 def _reason(rows: DataFrame) -> Column:

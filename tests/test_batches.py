@@ -72,11 +72,12 @@ def test_any_rows(spark, rows, size, stored):
     assert_same_as_in_turn(spark, sorted(rows, key=lambda row: row[0]), size, stored)
 
 
-def test_accepted_rows_are_numbered_across_very_many_batches(spark):
-    rows = spark.range(1, 600_001).selectExpr("id AS row_no", "nullif(id % 3, 0) AS value")
+@pytest.mark.parametrize("spacing", [1, 1_000_003], ids=["adjacent", "far apart"])
+def test_accepted_rows_are_numbered_across_many_batches(spark, spacing):
+    rows = spark.range(1, 601).selectExpr("id", f"id * {spacing} row_no", "nullif(id % 3, 0) value")
     outcome = atomic_batches(rows, Constraints(not_null=["value"]), size=1)
-    assert outcome.rows_accepted == 400_000
-    assert outcome.accepted.where("accepted_no = row_no - row_no div 3").count() == 400_000
+    kept = [n for n in range(1, 601) if n % 3]
+    assert rows_of(outcome.accepted, "accepted_no", "id") == list(enumerate(kept, 1))
 
 
 def test_a_batch_needs_a_size(spark):

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The feeds come as many tiny files or as a few highly compressed ones, and both split better.
+    "spark.sql.files.openCostInBytes": "512k",
     # Lets Spark reclaim a checkpoint once no DataFrame uses it, which long streams rely on.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A load runs more distinct stages than the default of 100 keeps compiled.

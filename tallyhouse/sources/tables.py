@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
 
-# Spark does not cut a scan into pieces smaller than this.
+# By default, Spark does not cut a scan into pieces smaller than this.
 _BYTES_PER_SCAN_TASK = 4 * 2**20
 
 _FILES = "file_id bigint, file_name string, fetched_at timestamp_ntz, csv_text string"

@@ -17,6 +17,7 @@ from tallyhouse.operators.constraints import (
     check_not_null,
     flag_known_keys,
 )
+from tallyhouse.operators.filters import split_by_predicate
 from tallyhouse.operators.joins import Measured, lookup
 from tallyhouse.operators.ordering import ROW_NO, Offsets
 from tallyhouse.scratch import checkpoint, stage
@@ -94,10 +95,15 @@ def batch_is_sound(reason: Column) -> Column:
     return F.count(reason).over(Window.partitionBy(BATCH_ID)) == 0
 
 
-def batch_log(checked: DataFrame) -> DataFrame:
-    """From the rows of ``find_faults``, each batch's size, bad rows and whether it is inserted."""
-    sizes = checked.groupBy(BATCH_ID).agg(
-        F.count("*").alias("n_rows"), F.count(REASON).alias("bad_rows")
+def batch_log(batched: DataFrame, checked: DataFrame) -> DataFrame:
+    """Each batch's size, bad rows and outcome, from its rows before and after ``find_faults``."""
+    # Checks may have shuffled the rows, so sizes are counted where batches still lie together.
+    rows = batched.select(BATCH_ID, F.lit(None).alias(REASON))
+    faults = checked.dropna(subset=[REASON]).select(BATCH_ID, REASON)
+    sizes = (
+        rows.union(faults)
+        .groupBy(BATCH_ID)
+        .agg(F.count_if(F.isnull(REASON)).alias("n_rows"), F.count(REASON).alias("bad_rows"))
     )
     return sizes.withColumn("inserted", F.col("bad_rows") == 0)
 
@@ -106,23 +112,17 @@ def atomic_batches(numbered: DataFrame, constraints: Constraints, size: int) ->
     """Offer rows to a table in batches of ``size``. Whole batches may be absent from the rows."""
     batched = assign_batches(numbered, size)
     checked = find_faults(batched, constraints)
-    log = checkpoint(batch_log(checked))
+    log = checkpoint(batch_log(batched, checked))
     verdicts, rows_accepted, rows_rejected = _verdicts(log)
 
-    def with_verdicts(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("_stretch", F.expr(_STRETCH)).join(verdicts.hinted(), "_stretch")
-
-    is_inserted = F.bit_get("_inserted", F.expr(_PLACE_IN_STRETCH)) == 1
-    # Shifting out the later batches leaves the row's own and those before it, which are all full.
-    inserted_so_far = F.expr(f"bit_count(shiftleft(_inserted, 63 - {_PLACE_IN_STRETCH}))")
-    before_batch = F.col("_before") + (inserted_so_far - 1).cast("bigint") * size
-    accepted_no = before_batch + (F.col(ROW_NO) - 1) % size + 1
-    accepted = with_verdicts(batched).where(is_inserted)
-    rejected = with_verdicts(checked).where(~is_inserted)
+    # Without a key, a row's faults are its own, and it is enough to check the lost rows again.
+    judged = _with_accepted_no(checked if constraints.key else batched, verdicts, size)
+    accepted, lost = split_by_predicate(judged, F.col(ACCEPTED_NO).isNotNull())
+    rejected = lost if constraints.key else find_faults(lost, constraints)
     return Outcome(
         log,
-        accepted.select(*batched.columns, accepted_no.alias(ACCEPTED_NO)),
-        rejected.select(*checked.columns).fillna({REASON: "batch_mate"}),
+        accepted.drop(REASON),
+        rejected.drop(ACCEPTED_NO).fillna({REASON: "batch_mate"}),
         rows_accepted,
         rows_rejected,
     )
@@ -171,6 +171,19 @@ def _verdicts(log: DataFrame) -> tuple[Measured, int, int]:
     return verdicts, offsets.total, sum(block.rejected for block in blocks)
 
 
+def _with_accepted_no(rows: DataFrame, verdicts: Measured, size: int) -> DataFrame:
+    """Add each row's place among the accepted rows, or null if its batch fails."""
+    is_inserted = F.bit_get("_inserted", F.expr(_PLACE_IN_STRETCH)) == 1
+    # Shifting out the later batches leaves the row's own and those before it, which are all full.
+    inserted_so_far = F.expr(f"bit_count(shiftleft(_inserted, 63 - {_PLACE_IN_STRETCH}))")
+    before_batch = F.col("_before") + (inserted_so_far - 1).cast("bigint") * size
+    accepted_no = F.when(is_inserted, before_batch + (F.col(ROW_NO) - 1) % size + 1)
+    joined = rows.withColumn("_stretch", F.expr(_STRETCH)).join(verdicts.hinted(), "_stretch")
+    judged = joined.select(*rows.columns, accepted_no.alias(ACCEPTED_NO))
+    # Accepted and rejected rows are written apart, and should not each pay for a shuffle.
+    return judged if verdicts.fits_broadcast else stage(judged)
+
+
 def _reason(rows: DataFrame) -> Column:
     flags = [flag for flag in _REASONS if flag in rows.columns]
     return first_that_applies(**{_REASONS[flag]: F.col(flag) for flag in flags})

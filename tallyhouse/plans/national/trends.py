@@ -1,6 +1,6 @@
 """Reports on the cleaned series of all countries. Absent days are left out, never read as 0."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import calendar_window, week_start
@@ -91,8 +91,8 @@ def _daily_arrays(series: DataFrame) -> DataFrame:
         *(F.min(name).alias(name) for name in DAILY_COUNTS),
     )
 
-    def padded(count: str):
-        def gap_and_value(row, index):
+    def padded(count: str) -> Column:
+        def gap_and_value(row: Column, index: Column) -> Column:
             before = F.get("rows", index - 1)["date_reported"]
             skipped = F.coalesce(F.datediff(row["date_reported"], before) - 1, F.lit(0))
             value = (row[count] - F.col(count)).cast("double")

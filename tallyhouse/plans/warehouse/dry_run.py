@@ -33,8 +33,9 @@ def _report(numbered: Offers, size: int) -> DataFrame:
     logs = []
     for table, rows in numbered.items():
         constraints = table.constraints(parent_keys=loaded_keys.get(table.parent))
-        checked = find_faults(assign_batches(rows, size), constraints)
-        logs.append(batch_log(checked).withColumn("table_name", F.lit(table.name)))
+        batched = assign_batches(rows, size)
+        checked = find_faults(batched, constraints)
+        logs.append(batch_log(batched, checked).withColumn("table_name", F.lit(table.name)))
         if not table.has_generated_key:
             judged = checked.withColumn("loaded", batch_is_sound(F.col(REASON)))
             loaded_keys[table] = measure(judged.where("loaded").select(table.key))

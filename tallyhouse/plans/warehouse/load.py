@@ -35,6 +35,8 @@ class Load:
     """One of a warehouse's loads, numbered from 1 since the last reset; by default the latest."""
 
     def __init__(self, warehouse: Warehouse, number: int | None = None):
+        if "loads" not in warehouse.notes:
+            raise FileNotFoundError(f"no load was ever started in {warehouse.root}")
         self.warehouse = warehouse
         self.number = number or len(warehouse.notes["loads"])
 

@@ -80,6 +80,7 @@ class Store:
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._manifest = {"version": 0, "tables": {}, "notes": {}}
+        self._in_transaction = False
         if published := self._manifests.names():
             self._manifest = json.loads(self._manifests.read_text(published[-1]))
 
@@ -92,6 +93,7 @@ class Store:
     def transaction(self) -> Iterator[None]:
         """Publish all changes of the block at once, or none of them if it raises."""
         before = copy.deepcopy(self._manifest)
+        self._in_transaction = True
         try:
             yield
             self._manifest["version"] += 1
@@ -100,6 +102,8 @@ class Store:
         except BaseException:
             self._manifest = before
             raise
+        finally:
+            self._in_transaction = False
 
     def tables(self) -> dict[str, Table]:
         """The tables by name, for reading those that another job has declared."""
@@ -160,6 +164,8 @@ class Store:
         return self._manifest["tables"].get(table.name, {}).get("folders", [])
 
     def _assign(self, table: Table, folders: list[str]) -> None:
+        if not self._in_transaction:
+            raise RuntimeError(f"a change of {table.name} outside a transaction would be lost")
         self._manifest["tables"][table.name] = {"columns": dict(table.columns), "folders": folders}
 
     def _write(self, table: Table, df: DataFrame) -> list[str]:

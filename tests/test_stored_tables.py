@@ -65,6 +65,19 @@ def test_a_run_that_fails_midway_leaves_the_previous_tables(spark, store):
         assert (rows_of(view.read(NUMBERS)), view.notes) == ([(0,), (1,)], {})
 
 
+def test_a_change_needs_a_transaction(spark, store):
+    with pytest.raises(RuntimeError, match="outside a transaction"):
+        store.append(NUMBERS, spark.range(1))
+
+
+def test_a_table_can_be_compacted_onto_itself(spark, store):
+    with store.transaction():
+        store.append(NUMBERS, spark.range(1))
+        store.append(NUMBERS, spark.range(1, 2))
+        store.replace(NUMBERS, store.read(NUMBERS))
+    assert (len(store.paths(NUMBERS)), rows_of(store.read(NUMBERS))) == (1, [(0,), (1,)])
+
+
 def test_a_writer_with_a_stale_view_fails(spark, store):
     stale = Store(spark, store.root)
     with store.transaction():

@@ -55,7 +55,7 @@ def anchored_runs(
     grams = _q_grams(data, known)[: len(data) - known + 1]
     hashes = chained(_widened(chained(grams, 1), known, anchor_bytes, chained), 0)
     marked = hashes & ~_POSITION_MASK | np.arange(len(hashes), dtype=np.uint64)
-    least = _widened(marked, anchor_bytes, window, np.minimum)
+    least = _widened(marked, 1, window - anchor_bytes + 1, np.minimum)
     moves = run_starts(least)
     anchors = hashes[least[moves] & _POSITION_MASK]
     runs = run_starts(anchors)
@@ -69,7 +69,7 @@ def _q_grams(data: bytes, q: int) -> np.ndarray:
 
 
 def _widened(values: np.ndarray, known: int, wanted: int, combine: Callable) -> np.ndarray:
-    """From a value for every stretch of ``known`` bytes to one for every longer stretch."""
+    """From a value for every stretch of ``known`` items to one for every longer stretch."""
     while known < wanted:
         offset = min(known, wanted - known)
         values, known = combine(values[:-offset], values[offset:]), known + offset

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tallyhouse.llm import queries
 from tallyhouse.llm.repeated_spans import remove_repeats
-from tallyhouse.llm.suffix_buckets import bucket_pointers
+from tallyhouse.llm.suffix_buckets import anchored_runs, bucket_pointers
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS, TEXTS, in_order, numbered, prose, with_clashing_columns
 
@@ -44,6 +44,12 @@ def test_pointers_order_suffixes_as_their_first_bytes_do(parts, depth):
     assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:], strict=False))
 
 
+def test_many_windows_in_a_row_share_an_anchor():
+    data = prose(random.Random(2), 5000).encode()
+    assert len(anchored_runs(data, 200, 67)[0]) < len(data) / 50
+    assert len(anchored_runs(b"abc" * 5000, 200, 67)[0]) == 1
+
+
 def test_planted_repeats_and_odd_rows(spark):
     rng = random.Random(3)
     exact, short, split, twice = ("".join(rng.choices("abcdefgh ", k=200)) for _ in range(4))

@@ -66,15 +66,16 @@ class ContextWeights:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Lower-case ``terms`` with weights up to 1, and ``harmless`` words that only look like one.
-
-    ``coefficients`` are the log odds of a text without matches and what a unit of exact and of
-    misspelt evidence adds to them. The defaults serve for a lexicon that is written by hand.
-    """
+    """A lexicon and how to weigh it. The defaults serve for terms that are listed by hand."""
 
     terms: Mapping[str, float]
+    """Lower-case words with weights up to 1."""
     harmless: frozenset[str] = frozenset()
+    """Words that only look like a term."""
+    near_miss_factors: Mapping[str, float] = field(default_factory=dict)
+    """How much less a misspelling counts, for terms that have innocent neighbours."""
     coefficients: tuple[float, float, float] = (-4.0, 5.5, 3.5)
+    """The log odds without matches, and what a unit of exact and of misspelt evidence adds."""
     context: ContextWeights = field(default_factory=ContextWeights)
 
     def assess(self, text: Column | str) -> Column:
@@ -83,29 +84,38 @@ class ToxicityModel:
         return text_function(lambda texts: shared.value.assess_all(texts), _ASSESSMENT)(text)
 
     def assess_all(self, texts: list[str]) -> pa.StructArray:
-        """Assess one portion of texts. A repeated word counts once, in its worst context."""
-        found = self._evidence(texts)
-        total = np.array([sum(words.values()) for words in found], float)
-        exact = np.array([sum(v for w, v in words.items() if w in self.terms) for words in found])
-        base, per_exact, per_misspelt = self.coefficients
-        log_odds = base + per_exact * exact + per_misspelt * (total - exact)
+        """Assess one portion of texts.
+
+        A word counts in its worst context. Repeats can double that for a term, but add nothing for
+        a near miss, as those of an innocent word are no less innocent.
+        """
+        found, evidence = self._evidence(texts), np.zeros((2, len(texts)))
+        exact, misspelt = evidence
+        for row, words in enumerate(found):
+            for word, values in words.items():
+                if word in self.terms:
+                    exact[row] += min(sum(values), 2 * max(values))
+                else:
+                    misspelt[row] += max(values)
+        log_odds = self.coefficients[0] + self.coefficients[1:] @ evidence
         return struct_array(
             score=logistic(log_odds),
-            exact=exact.astype(float),
-            misspelt=total - exact,
+            exact=exact,
+            misspelt=misspelt,
             matches=pa.array(map(sorted, found), pa.list_(pa.string())),
         )
 
     @cached_property
-    def _lexicon(self) -> FuzzyLexicon:
+    def lexicon(self) -> FuzzyLexicon:
+        """The automaton for the terms, which numbers them in their order."""
         return FuzzyLexicon(list(self.terms))
 
-    def _evidence(self, texts: list[str]) -> list[dict[str, float]]:
+    def _evidence(self, texts: list[str]) -> list[dict[str, list[float]]]:
         lowered = [f"{text.lower()}\n" for text in texts]
         joined, text_bounds = "".join(lowered), bounds_of([*map(len, lowered)])
         codes = code_points(joined)
         starts, ends = word_bounds(codes)
-        terms, _ = self._lexicon.match(codes, starts, ends)
+        terms, edits = self.lexicon.match(codes, starts, ends)
 
         hits = np.flatnonzero(terms >= 0)
         owners = np.searchsorted(text_bounds, starts[hits], "right") - 1
@@ -115,14 +125,17 @@ class ToxicityModel:
         highs = np.concatenate((starts, np.full(reach, len(joined))))[hits + reach]
         lows, highs = lows.clip(min=text_bounds[owners]), highs.clip(max=text_bounds[owners + 1])
 
-        weights = list(self.terms.values())
-        found: list[dict[str, float]] = [{} for _ in texts]
-        rows = np.column_stack((owners, terms[hits], lows, starts[hits], ends[hits], highs))
-        for owner, term, low, start, end, high in rows.tolist():
+        terms, edits = terms[hits], edits[hits]
+        near = np.array([self.near_miss_factors.get(term, 1.0) for term in self.terms])[terms]
+        weights = np.array([*self.terms.values()])[terms]
+        weights = weights * np.where(edits > 0, near / edits.clip(min=1), 1)
+        found: list[dict[str, list[float]]] = [{} for _ in texts]
+        rows = np.column_stack((owners, lows, starts[hits], ends[hits], highs)).tolist()
+        for weight, (owner, low, start, end, high) in zip(weights.tolist(), rows, strict=True):
             word = joined[start:end]
             if word not in self.harmless:
-                value = weights[term] * self.context.factor(joined[low:start], joined[end:high])
-                found[owner][word] = max(value, found[owner].get(word, 0.0))
+                factor = self.context.factor(joined[low:start], joined[end:high])
+                found[owner].setdefault(word, []).append(weight * factor)
         return found
 
 

@@ -18,8 +18,9 @@ from tallyhouse.llm.toxicity import ToxicityModel, logistic, word_bounds
 # A term must be this many times as frequent in toxic texts as in clean ones.
 _LEAST_LIFT = 20
 # Forms that are too rare to judge alone are judged together by their first letters.
-_STEM_LETTERS = 4
-_MAX_HARMLESS_PER_TERM = 100
+_STEM_LETTERS = range(4, 9)
+_LEAST_VOTES = 3
+_MAX_NEAR_MISSES = 200_000
 
 _VOTES = "word string, context bigint, clean bigint"
 
@@ -54,7 +55,7 @@ def train_toxicity_model(
         .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     )
     model = replace(model, terms=_telling_terms(words, max_terms) | model.terms)
-    model = replace(model, harmless=_look_alikes(words, model))
+    model = _with_look_alikes(model, words)
     return replace(model, coefficients=_calibrated(model, examples, class_sizes))
 
 
@@ -70,7 +71,7 @@ def _sample(labels: DataFrame, class_sizes: Mapping[int, int], limit: int) -> Da
 
 
 def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One vote per text for each of its words, and for each of their stems, written ``stem-``.
+    """One vote per text for each of its words.
 
     A toxic text votes with the word's neighbours, so that near copies can be counted as one.
     """
@@ -81,14 +82,12 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for text, is_toxic in zip(map(str.lower, texts), labels, strict=True):
                 starts, ends = word_bounds(code_points(text))
                 words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-                places = {word: place for place, word in enumerate(words)}
-                places |= {f"{word[:_STEM_LETTERS]}-": place for word, place in places.items()}
                 if is_toxic:
-                    for word, place in places.items():
+                    for word, place in {word: place for place, word in enumerate(words)}.items():
                         context = " ".join(words[max(place - 1, 0) : place + 2])
                         toxic.add((word, zlib.crc32(context.encode())))
                 else:
-                    clean.update(places.keys())
+                    clean.update(set(words))
             yield pa.record_batch(
                 {
                     "word": pa.array([*clean, *(word for word, _ in toxic)], pa.string()),
@@ -99,54 +98,65 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _telling_terms(words: DataFrame, limit: int) -> dict[str, float]:
-    """The words that lean further towards toxic texts than chance explains, with their weights."""
+    """The words that mark toxic texts, or whose stems do if no clean text has the word itself."""
     toxic, clean = F.col("toxic"), F.col("clean")
     all_toxic, all_clean = words.agg(F.sum(toxic), F.sum(clean)).first()
     if not all_toxic or not all_clean:
         return {}
-    words = words.withColumn("votes", toxic + clean)
-    # There are no more distinct numbers of votes than examples.
-    peers = F.broadcast(words.groupBy("votes").agg(F.count("*").alias("peers")))
+    stems = (
+        F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit("-")))
+        for n in _STEM_LETTERS
+    )
+    words = words.withColumn("form", F.explode(F.array_compact(F.array("word", *stems))))
+    forms = words.groupBy("form").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    terms = (
+        words.where((F.col("form") == F.col("word")) | (clean == 0))
+        .join(_leaning_toxic(forms, all_toxic / (all_toxic + all_clean)), "form")
+        .groupBy("word", "toxic")
+        .agg(F.max("weight").alias("weight"))
+    )
+    best = terms.orderBy(F.desc("toxic"), F.desc("weight"), "word").limit(limit)
+    return {row["word"]: row["weight"] for row in best.collect()}
+
+
+def _leaning_toxic(forms: DataFrame, toxic_share: float) -> DataFrame:
+    """The forms whose votes lean further to toxic than chance explains, with a ``weight``."""
+    toxic, clean, votes = F.col("toxic"), F.col("clean"), F.col("votes")
+    forms = forms.withColumn("votes", toxic + clean)
+    peers = forms.groupBy("votes").agg(F.count("*").alias("peers"))
     surprise = sum(
-        F.when(own > 0, own * F.log(own / F.col("votes") * (all_toxic + all_clean) / total))
-        .otherwise(0.0)
-        for own, total in ((toxic, all_toxic), (clean, all_clean))
+        F.when(own > 0, own * F.log(own / votes / share)).otherwise(0.0)
+        for own, share in ((toxic, toxic_share), (clean, 1 - toxic_share))
     )
-    # By Chernoff's bound, at most so many equally frequent words lean as far by chance.
+    # By Chernoff's bound, at most so many equally frequent forms lean as far by chance.
     by_chance = F.col("peers") * F.exp(-surprise)
-    telling = (
-        words.where((toxic > 1) & (toxic / all_toxic >= _LEAST_LIFT * clean / all_clean))
+    has_lift = toxic / toxic_share >= _LEAST_LIFT * clean / (1 - toxic_share)
+    return (
+        forms.where(has_lift & (toxic >= _LEAST_VOTES))
         .join(peers, "votes")
         .where(by_chance < 0.5)
-        .select(
-            F.col("word").alias("form"),
-            surprise.alias("surprise"),
-            (toxic / F.col("votes") * (1 - by_chance)).alias("weight"),
-        )
-    )
-    stem = F.concat(F.left("word", F.lit(_STEM_LETTERS)), F.lit("-"))
-    forms = F.array("word", F.when(clean == 0, stem))
-    terms = (
-        words.where((toxic > 0) & ~F.col("word").endswith("-"))
-        .select("word", "toxic", F.explode(forms).alias("form"))
-        .join(telling, "form")
-        .groupBy("word", "toxic")
-        .agg(F.max("weight").alias("weight"), F.max("surprise").alias("surprise"))
+        .select("form", (toxic / votes * (1 - by_chance)).alias("weight"))
     )
-    best = terms.orderBy(F.desc("toxic"), F.desc("surprise"), "word").limit(limit)
-    return {row["word"]: row["weight"] for row in best.collect()}
 
 
-def _look_alikes(words: DataFrame, model: ToxicityModel) -> frozenset[str]:
-    """Near misses of terms that several clean texts use.
+def _with_look_alikes(model: ToxicityModel, words: DataFrame) -> ToxicityModel:
+    """Learn which near misses of terms are innocent.
 
-    Those of a single text stay matches, and show the calibration how often new ones turn up.
+    Those that several clean texts use are harmless. Those of a single clean text show how often
+    new innocent ones will turn up, and lower the trust in all misspellings of their term.
     """
-    usual = words.where(
-        (F.col("clean") > F.greatest("toxic", F.lit(1))) & ~F.col("word").endswith("-")
-    )
-    near = usual.where(model.assess("word")["misspelt"] > 0).orderBy(F.desc("clean"), "word")
-    return frozenset(row["word"] for row in near.take(_MAX_HARMLESS_PER_TERM * len(model.terms)))
+    near = words.where(model.assess("word")["misspelt"] > 0).orderBy(F.desc("clean"), "word")
+    near = near.take(_MAX_NEAR_MISSES)
+    codes, terms = code_points(" ".join(row["word"] for row in near)), list(model.terms)
+    harmless, toxic, clean = set(), Counter(), Counter()
+    for row, number in zip(near, model.lexicon.match(codes, *word_bounds(codes))[0], strict=True):
+        if row["clean"] > max(row["toxic"], 1):
+            harmless.add(row["word"])
+        else:
+            toxic[terms[number]] += row["toxic"]
+            clean[terms[number]] += row["clean"]
+    factors = {t: (1 + max(toxic[t] - clean[t], 0)) / (1 + toxic[t] + clean[t]) for t in clean}
+    return replace(model, harmless=frozenset(harmless), near_miss_factors=factors)
 
 
 def _calibrated(
@@ -161,7 +171,10 @@ def _calibrated(
     # The classes were sampled at different rates, so they are weighed back to their real shares.
     shares = np.array([class_sizes[0], class_sizes[1]]) / sum(class_sizes.values())
     weights = counts * counts.sum() * shares[toxic] / np.bincount(toxic, counts, 2)[toxic]
-    prior = np.array(model.coefficients)
+    # The prior ties misspelt evidence to exact evidence, so that examples without any keep it.
+    base, per_exact, per_misspelt = model.coefficients
+    tied = np.array([[1, 0, 0], [0, 1, 0], [0, per_misspelt / per_exact, 1]])
+    features, prior = features @ tied, np.array([base, per_exact, 0])
 
     def loss(coefficients: np.ndarray) -> float:
         margins = (features @ coefficients) * (2 * toxic - 1)
@@ -176,4 +189,4 @@ def _calibrated(
         while loss(fitted - step) > loss(fitted):
             step /= 2
         fitted = fitted - step
-    return tuple(fitted.tolist())
+    return tuple((tied @ fitted).tolist())

@@ -187,7 +187,8 @@ def _spherical_k_means(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Unit centroids of sparse vectors, and each vector's cosine to the nearest of them.
 
-    The clusters start as quantiles of size, and move until the total cosine stops rising.
+    The clusters start as quantiles of size, and move until the total cosine stops rising. The
+    cosines returned are to centroids that leave the vector out, as they would be for a new text.
     """
     owners, starts = owners_of(sizes), bounds_of(sizes)[:-1]
     cluster = np.argsort(np.argsort(sizes, kind="stable")) * clusters // len(sizes)
@@ -195,12 +196,15 @@ def _spherical_k_means(
     while True:
         sums = np.bincount(cluster[owners] * _BUCKETS + buckets, weights, clusters * _BUCKETS)
         sums = sums.reshape(clusters, _BUCKETS)[np.unique(cluster)]
-        centroids = sums / np.linalg.norm(sums, axis=1, keepdims=True)
-        cosines = np.array([np.add.reduceat(c[buckets] * weights, starts) for c in centroids])
-        cluster, nearest = cosines.argmax(axis=0), cosines.max(axis=0)
-        if nearest.sum() <= total:
-            return centroids, nearest
-        total = nearest.sum()
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        products = np.array([np.add.reduceat(row[buckets] * weights, starts) for row in sums])
+        cosines = products / lengths
+        if cosines.max(axis=0).sum() <= total:
+            break
+        cluster, total = cosines.argmax(axis=0), cosines.max(axis=0).sum()
+    is_member = np.unique(cluster)[:, None] == cluster
+    without = np.sqrt((lengths**2 - is_member * (2 * products - 1)).clip(min=1))
+    return sums / lengths, ((products - is_member) / without).max(axis=0)
 
 
 def _rejection_radii(log_sizes: np.ndarray, distances: np.ndarray) -> np.ndarray:

@@ -16,6 +16,10 @@ from tallyhouse.scratch import checkpoint
 _MONTHS = 12
 # k-means can settle for a poor split, so the best of several starts is kept.
 _STARTS = 6
+# A split stands once this share of the rows has no nearer mean than that of its own cluster.
+_SETTLED_SHARE = 0.99
+# Spark wants a limit on the iterations. This one leaves it to the tolerance to end a fit.
+_NO_LIMIT = 2**31 - 1
 
 
 def monthly_curves(reports: DataFrame, year: int = YEAR, min_deaths: int = 20) -> DataFrame:
@@ -32,31 +36,42 @@ def monthly_curves(reports: DataFrame, year: int = YEAR, min_deaths: int = 20) -
     return totals.select(CODE, "total_deaths", shares.alias("curve"))
 
 
-def cluster_curves(curves: DataFrame, clusters: int = 4) -> DataFrame:
-    """Replace each ``curve`` by its ``cluster_no`` and its ``distance`` from the cluster's mean."""
+def cluster_curves(curves: DataFrame, clusters: int = 4, tolerance: float = 1e-4) -> DataFrame:
+    """Replace each ``curve`` by its ``cluster_no`` and its ``distance`` from the cluster's mean.
+
+    A fit runs until no centre moves further than ``tolerance``. It is repeated with a finer one
+    for as long as too many rows are nearer to the mean of another cluster than to their own.
+    """
     curves = checkpoint(curves)
-    centres = constant_array(_learn_centres(curves, clusters), "array<double>")
-    distances = F.transform(centres, _distance_from_curve)
-    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
-    members = curves.withColumn("distances", distances).withColumn("cluster_no", nearest)
-    means = members.groupBy("cluster_no").agg(
-        F.array(*(F.avg(F.col("curve")[month]) for month in range(_MONTHS))).alias("mean")
-    )
     labels = [name for name in curves.columns if name != "curve"]
-    # There is one mean per cluster.
-    return members.join(F.broadcast(means), "cluster_no").select(
-        *labels, "cluster_no", _distance_from_curve(F.col("mean")).alias("distance")
-    )
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+    mean = F.array(*(F.avg(F.col("curve")[month]) for month in range(_MONTHS)))
+    own = F.col("distances")[F.col("cluster_no")]
+    while True:
+        centres = _learn_centres(curves, clusters, tolerance)
+        members = _with_distances(curves, centres).withColumn("cluster_no", nearest)
+        means = dict(members.groupBy("cluster_no").agg(mean).collect())
+        members = _with_distances(members, [means.get(n) for n in range(clusters)])
+        settled = members.agg(F.avg((own == F.array_min("distances")).cast("int"))).first()[0]
+        if settled is None or settled >= _SETTLED_SHARE:
+            return members.select(*labels, "cluster_no", own.alias("distance"))
+        tolerance /= 100
+
+
+def _with_distances(curves: DataFrame, centres: list[list[float] | None]) -> DataFrame:
+    distances = F.transform(constant_array(centres, "array<double>"), _distance_from_curve)
+    return curves.withColumn("distances", distances)
 
 
-def _learn_centres(curves: DataFrame, clusters: int) -> list[list[float]]:
+def _learn_centres(curves: DataFrame, clusters: int, tolerance: float) -> list[list[float]]:
     distinct = checkpoint(curves.groupBy("curve").count())
     if distinct.count() <= clusters:
         return sorted(row.curve for row in distinct.collect())
     points = distinct.select(array_to_vector("curve").alias("features"), "count")
 
     def fit(seed: int):
-        return KMeans(k=clusters, weightCol="count", seed=seed, maxIter=50, tol=1e-4).fit(points)
+        method = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=_NO_LIMIT, tol=tolerance)
+        return method.fit(points)
 
     models = side_by_side(curves.sparkSession, fit, range(_STARTS))
     best = min(models, key=lambda m: (-len(m.clusterCenters()), m.summary.trainingCost))

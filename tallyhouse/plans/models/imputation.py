@@ -7,6 +7,7 @@ with one pass over the data per step.
 """
 
 import logging
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,10 @@ from tallyhouse.scratch import checkpoint
 _LOG = logging.getLogger(__name__)
 
 _DAYS = 366
-_MAX_STEPS = 60
-# A step this small in the logarithms of the factors leaves an error of about its square.
-_LAST_STEP = 1e-6
+# The fit is done when no day's total is missed by more than this share.
+_TOLERANCE = 1e-11
+# A shortened step can raise the residual, so it has stopped falling only after several have.
+_PATIENCE = 5
 _NO_CURVATURE = 1e-13
 
 
@@ -69,16 +71,21 @@ def _fit_day_factors(places: DataFrame, totals: np.ndarray) -> np.ndarray:
     patterns = places.groupBy("lacking").agg(F.sum("total").alias("total"))
     patterns = checkpoint(patterns.where("total > 0"))
     factors = totals / totals.sum()
-    for _ in range(_MAX_STEPS):
-        shared = _shared_deaths(patterns, factors)
-        step = _newton_step(shared[np.ix_(active, active)], totals[active])
+    least, closest, stalled = math.inf, factors, 0
+    while stalled < _PATIENCE:
+        shared = _shared_deaths(patterns, factors)[np.ix_(active, active)]
+        residuals = np.abs(np.log(shared.sum(axis=1) / totals[active]))
+        if residuals.max() <= _TOLERANCE:
+            return factors
+        stalled += 1
+        if residuals.sum() < least:
+            least, closest, stalled = residuals.sum(), factors.copy(), 0
+        step = _newton_step(shared, totals[active])
         size = np.ptp(step)
         # Shortening long steps like this makes the method converge from any start.
         factors[active] *= np.exp(step * (np.log1p(size) / size if size else 1))
-        if size < _LAST_STEP:
-            return factors
-    _LOG.warning("no finite factors fit the observed cells exactly; using the closest found")
-    return factors
+    _LOG.warning("the day totals come no closer than %.2g; using the closest factors", least)
+    return closest
 
 
 def _newton_step(shared: np.ndarray, totals: np.ndarray) -> np.ndarray:

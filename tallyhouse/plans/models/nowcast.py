@@ -19,8 +19,8 @@ from tallyhouse.plans.reports.counts import count_changes
 from tallyhouse.scratch import checkpoint
 
 _RECENT_DAYS = 14
-# How long before a cut-off the days lie that its model learns from.
-_SETTLED_DAYS = (28, 238)
+# A cut-off's model learns from all days that lie at least this long before it.
+_SETTLED_DAYS = 28
 _NEIGHBOUR_DAYS = 4
 
 
@@ -83,7 +83,7 @@ def _recent_days(seen: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
 
 def _known_shares(seen: DataFrame) -> DataFrame:
     """The share of settled days' deaths that had arrived when they were ``age`` days old."""
-    settled = seen.where(F.col("age").between(*_SETTLED_DAYS))
+    settled = seen.where(F.col("age") >= _SETTLED_DAYS)
     ages = settled.withColumn("age", F.explode(F.sequence(F.lit(1), F.lit(_RECENT_DAYS))))
     early = F.when(F.datediff("arrived", "fecha") < F.col("age"), F.col("known")).otherwise(0)
     shares = ages.groupBy("known_on", "side", F.weekday("fecha").alias("weekday"), "age").agg(

@@ -1,7 +1,7 @@
 """Sketches against exact figures, and models against brute force or held-out data."""
 
 import math
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 import numpy as np
 import pytest
@@ -19,7 +19,7 @@ from tallyhouse.plans.profiling.queries import approx_feed_profile
 from tallyhouse.plans.profiling.queries_sql import EXACT_FEED_PROFILE
 from tallyhouse.plans.reports import queries as reports
 from tallyhouse.plans.reports import queries_sql as reports_sql
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import SCHEMAS, read_table
 from tests.helpers import assert_matches_sql, frame, rows_of, run_sql
 
 PLACE = ["codigo_departamento", "codigo_municipio"]
@@ -190,3 +190,36 @@ def test_the_nowcast_does_not_see_later_reports(spark, given_dir):
         for df in (all_reports, earlier)
     )
     np.testing.assert_allclose(with_later, without)
+
+
+def test_the_nowcast_learns_from_days_of_any_age(spark):
+    cutoff, noon = date(2021, 12, 1), time(12)
+    recent, old = cutoff - timedelta(1), cutoff - timedelta(1 + 7 * 45)
+    entry = (1, datetime(2020, 1, 1), 5, "Uno", 1, 9)
+    records = frame(spark, SCHEMAS["municipality_records"], [entry])
+    # Of the old day's four deaths, one was known on the day itself.
+    counts = [(recent, recent, 2), (old, old, 1), (old + timedelta(20), old, 4)]
+    rows = [(n, datetime.combine(at, noon), 5, *count) for n, (at, *count) in enumerate(counts)]
+
+    def predicted(reports: list[tuple]) -> float:
+        days = nowcast(frame(spark, SCHEMAS["death_reports"], reports), records, [cutoff])
+        return days.agg(F.max("predicted_deaths")).first()[0]
+
+    assert predicted(rows) > predicted(rows[:1]) == 2
+
+
+def test_a_fit_that_ends_unsettled_is_taken_further(spark):
+    curves = np.random.default_rng(1).dirichlet(np.ones(12), 300)
+    table = frame(spark, "id int, curve array<double>", list(enumerate(curves.tolist())))
+    labels = np.array([row[1] for row in rows_of(cluster_curves(table, tolerance=0.5))])
+    means = np.array([curves[labels == n].mean(axis=0) for n in range(4)])
+    assert (np.linalg.norm(curves[:, None] - means, axis=2).argmin(axis=1) == labels).mean() >= 0.99
+
+
+def test_a_fit_goes_on_until_the_day_totals_hold(spark, caplog):
+    # Each place ties one day to the next, ten times as high, so the start is far from the fit.
+    size = 40
+    cells = [[{0: 1, 1: 10}.get(day - place) for day in range(size + 1)] for place in range(size)]
+    first_place = estimates_for(spark, cells)[: size - 1]
+    np.testing.assert_allclose(first_place, 10.0 ** np.arange(2, size + 1), rtol=1e-7)
+    assert "closer" not in caplog.text

@@ -6,20 +6,25 @@ batch, for whatever cause, while the executors go on with the others.
 
 import importlib
 import itertools
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import closing
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
+from functools import cache
+from types import ModuleType
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import format_date
 from tallyhouse.operators.batches import BATCH_ID
 from tallyhouse.operators.ordering import ROW_NO
 from tallyhouse.scratch import checkpoint
 
+_LOG = logging.getLogger(__name__)
+
 # A batch enters itself here within its own transaction, so a repeated task cannot double it.
 LEDGER_DDL = """CREATE TABLE IF NOT EXISTS load_ledger (
     load_id VARCHAR(64) NOT NULL,
@@ -29,6 +34,8 @@ LEDGER_DDL = """CREATE TABLE IF NOT EXISTS load_ledger (
 
 # Consecutive batches that one connection inserts in their order.
 _BATCHES_PER_BLOCK = 2_000
+# The seconds to wait before each look into the ledger, which a lock may block too.
+_LEDGER_PAUSES = (0, 0.1, 0.5)
 
 _LOG_SCHEMA = pa.schema(
     [(BATCH_ID, pa.int64()), ("n_rows", pa.int64()), ("refusal", pa.string())]
@@ -48,24 +55,28 @@ class LiveDatabase:
     """How this database declares a key that it generates."""
     max_connections: int = 8
 
-    def connector(self) -> Callable[[], Any]:
-        """A function that opens a connection and can be sent to executors."""
-        module, arguments, on_connect = self.module, dict(self.arguments), list(self.on_connect)
-
-        def connect():
-            connection = importlib.import_module(module).connect(**arguments)
-            for statement in on_connect:
-                connection.cursor().execute(statement)
-            return connection
-
-        return connect
+    @property
+    def api(self) -> ModuleType:
+        """The DB-API module."""
+        return importlib.import_module(self.module)
 
     def execute(self, *statements: str) -> None:
         """Run and commit statements that return no rows, such as DDL."""
-        with closing(self.connector()()) as connection:
-            for statement in statements:
-                connection.cursor().execute(statement)
-            connection.commit()
+        with closing(self.api.connect(**self.arguments)) as connection:
+            self._run(connection, statements)
+
+    def offer(self, *statements: str) -> None:
+        """As ``execute``, but a refusal is only logged. A failed connection still raises."""
+        with closing(self.api.connect(**self.arguments)) as connection:
+            try:
+                self._run(connection, statements)
+            except self.api.Error as error:
+                _LOG.warning("the database refused a statement: %s", error)
+
+    def _run(self, connection: Any, statements: Sequence[str]) -> None:
+        for statement in [*self.on_connect, *statements]:
+            connection.cursor().execute(statement)
+        connection.commit()
 
 
 def sqlite_database(path: str, lock_timeout: float = 600) -> LiveDatabase:
@@ -89,10 +100,12 @@ def insert_batches(
 
     A batch that the database refuses is rolled back and logged with its ``refusal``. A lost
     connection fails the task instead. Batches that went in under the same ``load_id`` before
-    count as inserted and are not sent again.
+    count as inserted and are not sent again. While a lock hides the ledger, they too are logged as
+    refused; running the load again under its id then corrects the log and doubles nothing.
     """
-    kinds = dict(batched.dtypes)
-    values = [format_date(F.col(name)) if kinds[name] == "date" else name for name in columns]
+    # Not every module binds dates and decimals, but every database reads them from text.
+    as_text = {name for name, kind in batched.dtypes if kind.startswith(("date", "decimal"))}
+    values = [F.col(name).cast("string") if name in as_text else name for name in columns]
     block = F.expr(f"{BATCH_ID} div {_BATCHES_PER_BLOCK}")
     ordered = batched.repartition(database.max_connections, block).sortWithinPartitions(ROW_NO)
     log = ordered.select(BATCH_ID, *values).mapInArrow(
@@ -106,7 +119,7 @@ def _inserter(
     database: LiveDatabase, table: str, columns: Sequence[str], load_id: str
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The work of one task. It is a closure, so executors need not have this package."""
-    api, connect = importlib.import_module(database.module), database.connector()
+    api, arguments, on_connect = database.api, dict(database.arguments), list(database.on_connect)
     mark = "?" if api.paramstyle == "qmark" else "%s"
     find = (
         "SELECT 1 FROM load_ledger "
@@ -116,24 +129,41 @@ def _inserter(
     marks = ", ".join([mark] * len(columns))
     insert = f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({marks})"
 
-    def refusal_of(connection, batch_id: int, rows: list[tuple]) -> str | None:
-        cursor, entry = connection.cursor(), (load_id, table, batch_id)
+    def is_in_ledger(connection, entry: tuple) -> bool:
+        for pause in _LEDGER_PAUSES:
+            time.sleep(pause)
+            with suppress(api.Error):
+                cursor = connection.cursor()
+                cursor.execute(find, entry)
+                return bool(cursor.fetchall())
+            connection.rollback()
+        return False
+
+    def refusal_of(connection, set_up: Callable, batch_id: int, rows: list[tuple]) -> str | None:
+        cursor, entry, is_new = connection.cursor(), (load_id, table, batch_id), False
         try:
+            set_up()
             cursor.execute(enter, entry)
+            is_new = True
             cursor.executemany(insert, rows)
             connection.commit()
         except api.Error as error:
             connection.rollback()
-            cursor.execute(find, entry)
-            return None if cursor.fetchall() else str(error)
+            return str(error) if is_new or not is_in_ledger(connection, entry) else None
         return None
 
     def outcomes(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values(), strict=True))
-        with closing(connect()) as connection:
+        with closing(api.connect(**arguments)) as connection:
+            # A lock can refuse these statements too, so each batch tries them until they have run.
+            @cache
+            def set_up() -> None:
+                for statement in on_connect:
+                    connection.cursor().execute(statement)
+
             for batch_id, group in itertools.groupby(rows, key=lambda row: row[0]):
                 batch = [row[1:] for row in group]
-                yield batch_id, len(batch), refusal_of(connection, batch_id, batch)
+                yield batch_id, len(batch), refusal_of(connection, set_up, batch_id, batch)
 
     def insert_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log = outcomes(chunks)

@@ -2,13 +2,15 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folder:
     """A folder named by a path or URI, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,6 +22,28 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def files(self) -> DataFrame:
+        """The ``path`` of each file in or below the folder, hidden or not, as an unescaped URI.
+
+        The list goes from the file system into a table within the JVM, as Spark's own does.
+        """
+        jvm, hadoop = self._spark._jvm, self._spark._jvm.org.apache.hadoop
+        found = hadoop.util.functional.RemoteIterators.toList(self._fs.listFiles(self._path, True))
+        paths = hadoop.fs.FileUtil.stat2Paths(self._array_of(hadoop.fs.FileStatus, found.toArray()))
+        uris = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(
+            self._array_of(jvm.Object, paths)
+        )
+        table = self._spark._jsparkSession.createDataset(
+            jvm.java.util.Arrays.asList(self._array_of(jvm.Object, uris)),
+            jvm.org.apache.spark.sql.Encoders.STRING(),
+        )
+        return DataFrame(table.toDF(), self._spark).toDF("path")
+
+    def relative(self, uri: Column) -> Column:
+        """What follows the folder in the unescaped URI of something in it."""
+        own = self._fs.makeQualified(self._path).toUri().getPath().rstrip("/")
+        return F.substr(F.regexp_replace(uri, r"\A[^/]*(//[^/]*)?", ""), F.lit(len(own) + 2))
+
     def size(self) -> int:
         """The bytes of all files in the folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -47,6 +71,13 @@ class Folder:
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
 
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, which must be free."""
+        new = self._path_type(path)
+        self._fs.mkdirs(new.getParent())
+        if self._fs.exists(new) or not self._fs.rename(self._path, new):
+            raise OSError(f"cannot move {self._path.toString()} to {path}")
+
     def temporary_subfolder(self, prefix: str) -> str:
         """Make a folder with a new name, which is removed again when the application ends."""
         path = self._child(f"{prefix}-{uuid.uuid4().hex}")
@@ -54,5 +85,11 @@ class Folder:
         self._fs.deleteOnExit(path)
         return self._fs.makeQualified(path).toString()
 
+    def _array_of(self, element_type, array):
+        """A copy of a Java array. Py4J passes an array only where its type matches exactly."""
+        copy = self._spark.sparkContext._gateway.new_array(element_type, len(array))
+        self._spark._jvm.System.arraycopy(array, 0, copy, 0, len(array))
+        return copy
+
     def _child(self, name: str):
         return self._path_type(self._path, name)

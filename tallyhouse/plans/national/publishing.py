@@ -38,5 +38,5 @@ def export_series(series: DataFrame, target: str) -> str:
 
 def read_exported_series(spark: SparkSession, target: str) -> DataFrame:
     """The current export, each row with its place in its year's files as ``row_no``."""
-    rows = number_in_file_order(NATIONAL_CSV.read(spark, target), "row_no")
+    rows = number_in_file_order(NATIONAL_CSV.read(spark, target), "row_no", per_folder=True)
     return rows.select("report_year", "row_no", *SERIES_COLUMNS)

@@ -1,14 +1,18 @@
 """CSV files for readers outside Spark.
 
-Each run writes a new edition and then makes it the current one, so a reader never meets a
-half-written export or files of two runs.
+An export always lies at ``<target>/<name>``, and a finished run leaves nothing else in the target.
+A run writes its edition under a hidden name and then swaps it in, so a reader never meets a
+half-written export or files of two runs. The edition before is kept in ``<target>.earlier``.
 """
 
+import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.sinks.store import Store, Table
+from tallyhouse.folders import Folder
+from tallyhouse.sinks.store import Table
 
 # Quotes are doubled and white space is kept, so that every text comes back as it was.
 _DIALECT = {
@@ -27,22 +31,17 @@ class CsvExport(Table):
     folder_by: str
 
     def publish(self, df: DataFrame, target: str) -> str:
-        """Write the rows, in their order, in place of the last export. Returns the new folder."""
-        store = Store(df.sparkSession, target)
-        with store.transaction():
-            folder = store.replace_by_folder(self)
-            rows = df.select(*self.columns)
-            rows.write.partitionBy(self.folder_by).options(**_DIALECT).csv(folder)
+        """Write the rows, in their order, in place of the last export. Returns its folder."""
+        spark, target = df.sparkSession, target.rstrip("/")
+        run = f"{self.name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        draft, folder = f"{target}/_{run}", f"{target}/{self.name}"
+        df.select(*self.columns).write.partitionBy(self.folder_by).options(**_DIALECT).csv(draft)
+        if self.name in Folder(spark, target).names():
+            Folder(spark, folder).move_to(f"{target}.earlier/before-{run}")
+        Folder(spark, draft).move_to(folder)
         return folder
 
-    def folder(self, spark: SparkSession, target: str) -> str:
-        """The folder of the current edition."""
-        editions = Store(spark, target).paths(self)
-        if not editions:
-            raise FileNotFoundError(f"{self.name} was never exported to {target}")
-        return editions[0]
-
     def read(self, spark: SparkSession, target: str) -> DataFrame:
         """The current edition with its declared types. A quoted text may hold line breaks."""
         reader = spark.read.schema(self.schema).options(**_DIALECT, multiLine=True, lineSep="\n")
-        return reader.csv(self.folder(spark, target)).select(*self.columns)
+        return reader.csv(f"{target}/{self.name}").select(*self.columns)

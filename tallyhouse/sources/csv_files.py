@@ -1,9 +1,9 @@
 """CSV files on a file system, with the order of their lines made explicit."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.functions.csv_text import strip_byte_order_mark
 from tallyhouse.operators.columns import header_repair, select_named
 from tallyhouse.operators.joins import measure
@@ -14,6 +14,7 @@ from tallyhouse.sources.feeds import Feed
 # A block is the stretch of a file that one task reads.
 _BLOCK = ["_file", "_block_start"]
 _BYTE_ORDER_MARK_BYTES = 3
+_HIDDEN = r"(\A|/)[._]|\._COPYING_\z"
 
 
 def csv_scan(
@@ -21,23 +22,26 @@ def csv_scan(
 ) -> DataFrame:
     """Read CSV files that share one header as text, with ``line_no`` from 1 in file order.
 
-    ``multi_line`` allows line breaks in quoted fields, at the price of one task per file.
+    Files in subfolders are read too, in the order of their paths. ``multi_line`` allows line
+    breaks in quoted fields, at the price of one task per file.
     """
-    rows = spark.read.csv(
+    rows = spark.read.option("recursiveFileLookup", True).csv(
         path, header=True, enforceSchema=False, escape='"', encoding=encoding, multiLine=multi_line
     )
     return header_repair(number_in_file_order(rows, "line_no"))
 
 
-def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1 in each folder, taking files in the order of names.
+def number_in_file_order(scanned: DataFrame, name: str, per_folder: bool = False) -> DataFrame:
+    """Number the rows of a file scan from 1, taking files in the order of their paths.
 
-    The rows are not sorted: each block's rows are counted, and only the counts are added up.
+    With ``per_folder``, each folder starts at 1. The rows are not sorted: each block's rows are
+    counted, and only the counts are added up.
     """
     rows = _stage_with_origin(scanned)
     blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
-    folder = F.regexp_replace("_file", "[^/]*$", "")
-    before = F.sum("_rows").over(Window.partitionBy(folder).orderBy(*_BLOCK)) - F.col("_rows")
+    series = [F.regexp_replace("_file", "[^/]*$", "")] if per_folder else []
+    before = F.sum("_rows").over(Window.partitionBy(series).orderBy(_uri(), "_block_start"))
+    before -= F.col("_rows")
     shifts = blocks.select(*_BLOCK, (before + 1 - F.col("_first")).alias("_shift"))
     placed = rows.join(measure(shifts).hinted(), _BLOCK)
     numbered = placed.withColumn(name, F.col("_id") + F.col("_shift"))
@@ -45,19 +49,23 @@ def number_in_file_order(scanned: DataFrame, name: str) -> DataFrame:
 
 
 def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
-    """Read a folder of UTF-8 files, each by its own header. Their names order them by arrival.
+    """Read the UTF-8 files in and below a folder, each by its own header.
 
-    Large files are read in blocks by many tasks, and each block is told its file's header.
+    A file's ``file_name`` is its path from the folder on, and orders the files by arrival. Large
+    files are read in blocks by many tasks, and each block is told its file's header. Spark opens
+    nothing whose name starts with a dot or an underscore, so such files have the status ``hidden``.
     """
-    text = spark.read.text(folder, lineSep="\n")
+    root = Folder(spark, folder)
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     lines = _stage_with_origin(text.select("value", "_metadata.file_size"))
-    blocks = measure(read_headers(_describe_blocks(lines), feed))
+    blocks = _describe_blocks(lines).withColumn("file_name", root.relative(_uri()))
+    blocks = measure(read_headers(blocks, feed))
 
-    files = blocks.df.where(F.col("_block_start") == 0).select("file_name", "header", "status")
-    # Spark lists files without a byte but never opens them.
-    paths = pa.table({"_file": pa.array(text.inputFiles(), pa.string())})
-    listed = spark.createDataFrame(paths).select(_file_name())
-    files = listed.join(files, "file_name", "left").fillna({"status": "empty"})
+    opened = blocks.df.where(F.col("_block_start") == 0).select("file_name", "header", "status")
+    listed = root.files().select(root.relative(F.col("path")).alias("file_name"))
+    unopened = F.when(F.col("file_name").rlike(_HIDDEN), "hidden").otherwise("empty")
+    files = listed.join(opened, "file_name", "left")
+    files = files.withColumn("status", F.coalesce("status", unopened))
 
     line_no = F.col("_id") + F.col("_shift")
     line = _without_line_end(F.col("value"), had_lf=line_no <= F.col("_ended_lines"))
@@ -97,17 +105,15 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     header = _without_line_end(F.max("_header").over(file), had_lf=ended_lines > 0)
     return blocks.select(
         *_BLOCK,
-        _file_name(),
         F.when(had_mark, header).otherwise(strip_byte_order_mark(header)).alias("header"),
         (before + 1 - F.col("_first")).alias("_shift"),
         ended_lines.alias("_ended_lines"),
     )
 
 
-def _file_name() -> Column:
-    """The last part of the file's URI, unescaped. In a path, a plus sign stands for itself."""
-    escaped = F.replace(F.substring_index("_file", "/", -1), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+def _uri() -> Column:
+    """The file's URI, unescaped. In a path, a plus sign stands for itself."""
+    return F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
 
 
 def _without_line_end(line: Column, had_lf: Column) -> Column:

@@ -53,6 +53,31 @@ def test_a_scan_reads_other_encodings_and_quoted_line_breaks(spark, tmp_path):
     assert rows_of(scanned) == [("Petén\nSur", 1), ("Sololá", 2)]
 
 
+def test_files_of_one_name_in_two_subfolders_get_distinct_line_numbers(spark, tmp_path):
+    for day in (2, 1):
+        (tmp_path / f"day={day}").mkdir()
+        (tmp_path / f"day={day}" / "feed.csv").write_text(f"n\n{day}a\n{day}b\n")
+    assert rows_of(csv_scan(spark, str(tmp_path))) == [("1a", 1), ("1b", 2), ("2a", 3), ("2b", 4)]
+
+
+def test_every_file_below_a_folder_is_read_or_reported(spark, tmp_path):
+    good = ",".join(NATIONAL.columns) + "\n1/1/2021,GT,,,1,1,1,1\n"
+    texts = dict.fromkeys(["a.csv", "_b.csv", "1/feed.csv", "2/deep/feed.csv", ".old/c.csv"], good)
+    for name, text in {**texts, "3/feed.csv": "<html>", "4/feed.csv": ""}.items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(text)
+    delivery = read_folder(spark, f"{tmp_path}/in box/", NATIONAL)
+    assert rows_of(delivery.records(), "file_name", "line_no") == [
+        (name, 2) for name in ("1/feed.csv", "2/deep/feed.csv", "a.csv")
+    ]
+    assert rows_of(delivery.refused_files(), "file_name", "status") == [
+        (".old/c.csv", "hidden"),
+        ("3/feed.csv", "missing_column"),
+        ("4/feed.csv", "empty"),
+        ("_b.csv", "hidden"),
+    ]
+
+
 def test_refused_files_keep_their_names(spark, tmp_path):
     texts = {"a b+c.csv": "", "c 100%.csv": "<html>"}
     for name, text in texts.items():

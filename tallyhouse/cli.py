@@ -11,6 +11,7 @@ from tallyhouse import catalog
 from tallyhouse.plans.warehouse.from_files import run_job
 from tallyhouse.session import get_session
 from tallyhouse.settings import read_settings
+from tallyhouse.sinks.merge import stored_tables
 from tallyhouse.sinks.store import Store
 
 
@@ -84,7 +85,7 @@ def _query(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None
 
 def _show(parser: argparse.ArgumentParser, options: argparse.Namespace) -> None:
     store = Store(get_session(), options.target)
-    tables = store.tables()
+    tables = stored_tables(store)
     if options.table in tables:
         store.read(tables[options.table]).show(truncate=False)
     elif options.table is None and tables:

@@ -3,6 +3,7 @@
 COUNTRY = "GT"
 YEAR = 2021
 BATCH_SIZE = 50
+DATE_FORMAT = "M/d/yyyy"
 
 # The lowest and the highest department code. Every department but the capital is the interior.
 DEPARTMENT_CODES = (1, 22)

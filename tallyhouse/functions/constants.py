@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,12 @@ def is_one_of(column: str, texts: Iterable[str]) -> Column:
     return F.expr(f"{quoted(column)} IN ({', '.join(literals)})")
 
 
+def is_one_of_days(column: str, days: Iterable[date]) -> Column:
+    """Whether the named column holds one of the days. The test reaches the scan."""
+    literals = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{quoted(column)} IN ({literals})" if literals else "false")
+
+
 def quoted(name: str) -> str:
     """A column name as SQL, whatever characters it has."""
     return "`" + name.replace("`", "``") + "`"

@@ -1,32 +1,86 @@
 """Dates as the feeds write them, and calendar arithmetic that ignores the session's time zone."""
 
+import re
 from collections.abc import Sequence
+from contextlib import suppress
 from datetime import date
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Month/day/year, padded or not, in the years 1900 to 2199.
-FEED_DATE_PATTERN = "[0-9]{1,2}/[0-9]{1,2}/(?:19|20|21)[0-9]{2}"
+from tallyhouse.defaults import DATE_FORMAT
 
+ISO_FORMAT = "yyyy-MM-dd"
 
-def parse_date_lenient(cell: Column) -> Column:
-    """The day that month/day/year text names, or null for other text and impossible days."""
-    month_and_day = F.replace(F.substring_index(cell, "/", 2), F.lit("/"), F.lit("-"))
-    year_first = F.concat_ws("-", F.substring_index(cell, "/", -1), month_and_day)
-    return F.when(cell.rlike(rf"\A{FEED_DATE_PATTERN}\z"), year_first.try_cast("date"))
+# One format or several, of which the first that fits is used.
+DateFormats = str | Sequence[str]
 
+# The digits that each field of a format takes. yyyy covers 1900 to 2199, and yy 2000 to 2099.
+_FIELDS = {
+    "yyyy": "(?:19|20|21)[0-9]{2}",
+    "yy": "[0-9]{2}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+}
 
-def parse_date_strict(cell: Column) -> Column:
+
+class DateLayout(NamedTuple):
+    """A format as a pattern, with the numbers of its groups and what its year leaves out."""
+
+    pattern: str
+    century: str
+    year: int
+    month: int
+    day: int
+
+
+def date_layouts(fmt: DateFormats) -> list[DateLayout]:
+    """Read formats made of a year, a month and a day, such as ``dd.MM.yy`` or ``yyyyMMdd``."""
+    layouts = []
+    for text in [fmt] if isinstance(fmt, str) else fmt or [""]:
+        parts = re.split("(y+|M+|d+|[A-Za-z])", text)
+        kinds = [field[0] if field in _FIELDS else "?" for field in parts[1::2]]
+        if sorted(kinds) != ["M", "d", "y"]:
+            raise ValueError(f"the date_format {text!r} needs a year, month and day of {[*_FIELDS]}")
+        pattern = "".join(f"({_FIELDS[p]})" if p in _FIELDS else re.escape(p) for p in parts)
+        groups = (kinds.index(kind) + 1 for kind in "yMd")
+        layouts.append(DateLayout(pattern, "20" if "yy" in parts else "", *groups))
+    return layouts
+
+
+def parse_date_lenient(cell: Column, fmt: DateFormats = DATE_FORMAT) -> Column:
+    """The day that the whole text names, or null for other text and impossible days."""
+    days = []
+    for pattern, century, year, month, day in date_layouts(fmt):
+        # Any other text matches the second branch, and leaves nothing between the dashes.
+        whole, blank = rf"\A(?:{pattern}\z|(?s:.*))", F.lit(f"{century}--")
+        year_first = F.regexp_replace(cell, whole, f"{century}${year}-${month}-${day}")
+        days.append(F.nullif(year_first, blank).try_cast("date"))
+    return F.coalesce(*days)
+
+
+def parse_date_strict(cell: Column, fmt: DateFormats = DATE_FORMAT) -> Column:
     """Like ``parse_date_lenient``, but text that names no day stops the job."""
-    complaint = F.concat(F.lit("not a month/day/year date: "), cell)
-    return F.coalesce(parse_date_lenient(cell), F.when(cell.isNotNull(), F.raise_error(complaint)))
+    complaint = F.raise_error(F.concat(F.lit(f"not a {fmt} date: "), cell))
+    return F.coalesce(parse_date_lenient(cell, fmt), F.when(cell.isNotNull(), complaint))
+
+
+def parse_date_text(text: str, fmt: DateFormats = DATE_FORMAT) -> date | None:
+    """``parse_date_lenient`` for a single text, such as the name of a column."""
+    for pattern, century, year, month, day in date_layouts(fmt):
+        if found := re.fullmatch(pattern, text):
+            with suppress(ValueError):
+                return date(int(century + found[year]), int(found[month]), int(found[day]))
+    return None
 
 
-def format_date(day: Column) -> Column:
-    """A day as yyyy-MM-dd text."""
-    return day.cast("string")
+def format_date(day: Column, fmt: str = ISO_FORMAT) -> Column:
+    """A day as text, by any of Spark's datetime patterns."""
+    return F.date_format(day, fmt)
 
 
 def in_year(day: Column, year: int) -> Column:

@@ -1,23 +1,43 @@
 """Measures that several reports share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import CAPITAL_CODE
 
+EXACT = "decimal(38,0)"
+
+_LIMB_BITS = 21
+
 
 def per_100k(deaths: Column, population: Column) -> Column:
     """Deaths per 100,000 people, or null where the population is unknown or zero."""
     return F.try_divide(deaths * 100_000.0, population)
 
 
-def sums_by_side(measure: str, capital_code: int = CAPITAL_CODE) -> list[Column]:
+def exact_sum(value: Column) -> Column:
+    """The sum of 64-bit integers as a decimal, which holds it however large it gets.
+
+    Adding decimals row by row is slow, so three limbs are summed as integers and joined last.
+    """
+    base = 2**_LIMB_BITS
+    total = F.sum(F.shiftright(value.cast("bigint"), 2 * _LIMB_BITS)).cast(EXACT)
+    for shift in (_LIMB_BITS, 0):
+        total = total * base + F.sum(F.shiftright(value, shift).bitwiseAND(base - 1))
+    return total
+
+
+def sums_by_side(
+    measure: str, capital_code: int = CAPITAL_CODE, add_up: Callable[[Column], Column] = F.sum
+) -> list[Column]:
     """The aggregates ``<measure>_capital`` and ``<measure>_interior``.
 
     A side without rows is null and not zero: nobody reported, which is not that nobody died.
     """
     in_capital = F.col("codigo_departamento") == capital_code
     return [
-        F.sum(F.when(in_capital, F.col(measure))).alias(f"{measure}_capital"),
-        F.sum(F.when(~in_capital, F.col(measure))).alias(f"{measure}_interior"),
+        add_up(F.when(in_capital, F.col(measure))).alias(f"{measure}_capital"),
+        add_up(F.when(~in_capital, F.col(measure))).alias(f"{measure}_interior"),
     ]

@@ -4,10 +4,11 @@ The outcome is the one that a database gives when batches are inserted one after
 a transaction of its own. Here all batches are judged at once, before anything is written.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import any_of, first_that_applies
@@ -39,8 +40,9 @@ _REASONS = {
 # A stretch is 64 consecutive batches, whose outcomes fit into the bits of one integer.
 _STRETCH = f"{BATCH_ID} div 64"
 _PLACE_IN_STRETCH = f"int({BATCH_ID} & 63)"
-# A block is as many stretches as one task adds up when accepted rows are numbered.
-_STRETCHES_PER_BLOCK = 100_000
+# A block is as many stretches as one task logs and adds up, which hold about so many rows.
+_ROWS_PER_BLOCK = 2**24
+_LOG_COLUMNS = (BATCH_ID, "n_rows", "bad_rows", "inserted")
 
 
 @dataclass(frozen=True)
@@ -97,22 +99,21 @@ def batch_is_sound(reason: Column) -> Column:
 
 def batch_log(batched: DataFrame, checked: DataFrame) -> DataFrame:
     """Each batch's size, bad rows and outcome, from its rows before and after ``find_faults``."""
-    # Checks may have shuffled the rows, so sizes are counted where batches still lie together.
-    rows = batched.select(BATCH_ID, F.lit(None).alias(REASON))
-    faults = checked.dropna(subset=[REASON]).select(BATCH_ID, REASON)
-    sizes = (
-        rows.union(faults)
-        .groupBy(BATCH_ID)
-        .agg(F.count_if(F.isnull(REASON)).alias("n_rows"), F.count(REASON).alias("bad_rows"))
-    )
-    return sizes.withColumn("inserted", F.col("bad_rows") == 0)
+    return _summed_up(_tallies(_counted_sizes(batched), checked), BATCH_ID)
 
 
-def atomic_batches(numbered: DataFrame, constraints: Constraints, size: int) -> Outcome:
-    """Offer rows to a table in batches of ``size``. Whole batches may be absent from the rows."""
+def atomic_batches(
+    numbered: DataFrame, constraints: Constraints, size: int, row_nos: range | None = None
+) -> Outcome:
+    """Offer rows to a table in batches of ``size``. Whole batches may be absent from the rows.
+
+    If none is, naming the ``row_nos`` saves the pass that counts the rows of each batch.
+    """
     batched = assign_batches(numbered, size)
     checked = find_faults(batched, constraints)
-    log = checkpoint(batch_log(batched, checked))
+    spark = numbered.sparkSession
+    sizes = _counted_sizes(batched) if row_nos is None else _known_sizes(spark, row_nos, size)
+    log = checkpoint(_running_log(_tallies(sizes, checked), size))
     verdicts, rows_accepted, rows_rejected = _verdicts(log)
 
     # Without a key, a row's faults are its own, and it is enough to check the lost rows again.
@@ -120,7 +121,7 @@ def atomic_batches(numbered: DataFrame, constraints: Constraints, size: int) ->
     accepted, lost = split_by_predicate(judged, F.col(ACCEPTED_NO).isNotNull())
     rejected = lost if constraints.key else find_faults(lost, constraints)
     return Outcome(
-        log,
+        log.select(*_LOG_COLUMNS),
         accepted.drop(REASON),
         rejected.drop(ACCEPTED_NO).fillna({REASON: "batch_mate"}),
         rows_accepted,
@@ -141,34 +142,70 @@ def load_report(log: DataFrame, table_names: Sequence[str]) -> DataFrame:
         F.count_if(~inserted).alias("batches_failed"),
     )
     place = F.array_position(names, F.col("table_name"))
-    return report.orderBy(place.asc_nulls_last()).fillna({"table_name": TOTAL})
+    # With one row per table, a sort across tasks would only cost time.
+    ordered = report.coalesce(1).sortWithinPartitions(place.asc_nulls_last())
+    return ordered.fillna({"table_name": TOTAL})
+
+
+def _counted_sizes(batched: DataFrame) -> DataFrame:
+    # Checks may shuffle the rows, so sizes are counted where batches still lie together.
+    return batched.groupBy(BATCH_ID).agg(F.count("*").alias("n_rows"))
+
+
+def _known_sizes(spark: SparkSession, row_nos: range, size: int) -> DataFrame:
+    firsts = spark.range(row_nos.start, row_nos.stop, size, len(row_nos) // _ROWS_PER_BLOCK + 1)
+    n_rows = F.least(row_nos.stop - F.col(ROW_NO), F.lit(size))
+    return assign_batches(firsts.toDF(ROW_NO), size).select(BATCH_ID, n_rows.alias("n_rows"))
+
+
+def _tallies(sizes: DataFrame, checked: DataFrame) -> DataFrame:
+    """A row for each batch with its size, and one for each bad row with its reason."""
+    faults = checked.dropna(subset=[REASON]).select(BATCH_ID, REASON)
+    return sizes.unionByName(faults, allowMissingColumns=True)
+
+
+def _summed_up(tallies: DataFrame, *keys: str) -> DataFrame:
+    sums = F.sum("n_rows").alias("n_rows"), F.count(REASON).alias("bad_rows")
+    return tallies.groupBy(*keys).agg(*sums).withColumn("inserted", F.col("bad_rows") == 0)
+
+
+def _running_log(tallies: DataFrame, size: int) -> DataFrame:
+    """The log with running totals within each block, for which it is shuffled just once."""
+    block = F.expr(f"int(_stretch div {math.ceil(_ROWS_PER_BLOCK / (64 * size))})")
+    placed = tallies.withColumn("_stretch", F.expr(_STRETCH)).withColumn("_block", block)
+    log = _summed_up(placed.repartition("_block"), "_block", "_stretch", BATCH_ID)
+
+    inserted, n_rows, stretch = F.col("inserted"), F.col("n_rows"), F.col("_stretch")
+    accepted = F.when(inserted, n_rows).otherwise(0)
+    bits = F.expr(f"bit_or(shiftleft(bigint(inserted), {_PLACE_IN_STRETCH}))")
+    in_block = Window.partitionBy("_block").orderBy(stretch, BATCH_ID)
+    in_stretch = Window.partitionBy("_block", stretch).orderBy(BATCH_ID)
+    return log.withColumns(
+        {
+            "_inserted": bits.over(in_stretch),
+            "_before": F.sum(accepted).over(in_block) - F.sum(accepted).over(in_stretch),
+            "_accepted": F.sum(accepted).over(in_block),
+            "_rejected": F.sum(n_rows - accepted).over(in_block),
+            "_stretches": stretch - F.first(stretch).over(in_block) + 1,
+            "_next_stretch": F.lead(stretch).over(in_block),
+        }
+    )
 
 
 def _verdicts(log: DataFrame) -> tuple[Measured, int, int]:
-    """The log in a form small enough to join the rows to, and the accepted and rejected rows.
+    """The running log small enough to join the rows to, and the accepted and rejected rows.
 
     Per stretch, it has a bit for each ``_inserted`` batch and the rows accepted ``_before``.
     """
-    inserted, n_rows = F.col("inserted"), F.col("n_rows")
-    stretches = (
-        log.groupBy(F.expr(_STRETCH).alias("_stretch"))
-        .agg(
-            F.expr(f"bit_or(shiftleft(bigint(inserted), {_PLACE_IN_STRETCH}))").alias("_inserted"),
-            F.sum(F.when(inserted, n_rows).otherwise(0)).alias("accepted"),
-            F.sum(F.when(~inserted, n_rows).otherwise(0)).alias("rejected"),
-        )
-        .withColumn("block", F.expr(f"int(_stretch div {_STRETCHES_PER_BLOCK})"))
-    )
-    sums = [F.sum(name).alias(name) for name in ("accepted", "rejected")]
-    blocks = stretches.groupBy("block").agg(F.count("*").alias("stretches"), *sums).collect()
-    offsets = Offsets({block.block: block.accepted for block in blocks})
-    in_block = F.sum("accepted").over(Window.partitionBy("block").orderBy("_stretch"))
-    before = offsets.before(F.col("block")) + in_block - F.col("accepted")
+    blocks = log.where(F.col("_next_stretch").isNull()).collect()
+    offsets = Offsets({block["_block"]: block["_accepted"] for block in blocks})
+    before = offsets.before(F.col("_block")) + F.col("_before")
+    stretches = log.where(~F.col("_next_stretch").eqNullSafe(F.col("_stretch")))
     verdicts = Measured(
         stretches.select("_stretch", "_inserted", before.alias("_before")),
-        rows=sum(block.stretches for block in blocks),
+        rows=sum(block["_stretches"] for block in blocks),
     )
-    return verdicts, offsets.total, sum(block.rejected for block in blocks)
+    return verdicts, offsets.total, sum(block["_rejected"] for block in blocks)
 
 
 def _with_accepted_no(rows: DataFrame, verdicts: Measured, size: int) -> DataFrame:
@@ -204,10 +241,10 @@ def _check_key(rows: DataFrame, key: str, stored_keys: Measured | None) -> DataF
         F.max(claim).alias("last_claim"),
         F.max(BATCH_ID).alias("last_batch"),
     )
-    shared = checkpoint(claims.where(F.col("first_claim") < F.col("last_batch")))
+    shared = claims.where(F.col("first_claim") < F.col("last_batch"))
     if shared.isEmpty():
         return rows
-    rows = lookup(rows, _owners(shared, key), [key], "left")
+    rows = lookup(rows, _owners(checkpoint(shared), key), [key], "left")
     taken = F.col("_owner") < F.col(BATCH_ID)
     return rows.withColumn("repeated_key", any_of([F.col("repeated_key"), taken]))
 

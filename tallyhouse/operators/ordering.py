@@ -6,6 +6,7 @@ the slice and the place in it. A row's number is its place plus the sizes of the
 
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -39,6 +40,11 @@ def slice_no() -> Column:
     return F.shiftright(POSITION, _PLACE_BITS).cast("int")
 
 
+def starts_slice() -> Column:
+    """Whether a row that has a position is the first of its slice."""
+    return F.col(POSITION).bitwiseAND(2**_PLACE_BITS - 1) == 0
+
+
 class Offsets:
     """Where each of a sequence of parts, numbered from 0, starts if they are laid end to end."""
 
@@ -64,9 +70,9 @@ class Offsets:
 class Numbering:
     """The numbers 1 to ``count`` for rows that were stored with their positions."""
 
-    def __init__(self, stored: DataFrame):
+    def __init__(self, stored: DataFrame, slice_sizes: Mapping[int, int]):
         self._stored = stored
-        self._offsets = Offsets(dict(stored.groupBy(slice_no()).count().collect()))
+        self._offsets = Offsets(slice_sizes)
         self.count = self._offsets.total
 
     def rows(self, first: int = 1, last: int | None = None) -> DataFrame:
@@ -83,9 +89,20 @@ class Numbering:
         return (part << _PLACE_BITS) + place
 
 
+def numberings(tables: Sequence[DataFrame]) -> list[Numbering]:
+    """Number each of some tables that were stored with their positions, in one pass over all."""
+    slices = [df.select(F.lit(n).alias("table"), slice_no()) for n, df in enumerate(tables)]
+    sizes = [{} for _ in tables]
+    if slices:
+        rows = reduce(DataFrame.union, slices).toDF("table", "slice")
+        for table, slice_number, size in rows.groupBy("table", "slice").count().collect():
+            sizes[table][slice_number] = size
+    return list(map(Numbering, tables, sizes))
+
+
 def number_rows(df: DataFrame, order: Sequence[str]) -> Numbering:
     """Number rows by ``order``. Rows that tie get consecutive numbers and share one task."""
-    return Numbering(stage(with_positions(df, order)))
+    return numberings([stage(with_positions(df, order))])[0]
 
 
 def surrogate_key(df: DataFrame, name: str, order: Sequence[str], start: int = 1) -> DataFrame:

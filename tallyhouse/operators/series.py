@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.ordering import POSITION, slice_no, with_positions
+from tallyhouse.operators.ordering import POSITION, slice_no, starts_slice, with_positions
 from tallyhouse.scratch import stage
 
 
@@ -75,8 +75,13 @@ def place() -> SplitWindow:
 
 
 def in_slices(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Sort a log by key and ``order`` and store it in slices, ready for ``over_slices``."""
-    return stage(with_positions(df, [*keys, *order]))
+    """Sort a log by key and ``order`` and store it in slices, ready for ``over_slices``.
+
+    A key can span slices only if it is the first of one. Such keys are marked by their hash.
+    """
+    stored, key = stage(with_positions(df, [*keys, *order])), F.xxhash64(F.lit(0), *keys)
+    firsts = {row[0] for row in stored.where(starts_slice()).select(key).collect()}
+    return stored.withColumn("_may_span", key.isin(firsts))
 
 
 def over_slices(sliced: DataFrame, keys: Sequence[str], **windows: SplitWindow) -> DataFrame:
@@ -85,7 +90,7 @@ def over_slices(sliced: DataFrame, keys: Sequence[str], **windows: SplitWindow)
     inside = Window.partitionBy(*keys, "_slice").orderBy(POSITION)
     rows_with_own = rows.withColumns({name: w.inside(inside) for name, w in windows.items()})
     # Only a slice's first and last key can reach into another, so this has two rows per slice.
-    inherited = F.broadcast(_inherited(rows, keys, windows))
+    inherited = F.broadcast(_inherited(rows.where("_may_span"), keys, windows))
     joined = rows_with_own.withColumn("_part", F.struct(*keys, "_slice")).join(
         inherited, "_part", "left"
     )
@@ -114,12 +119,9 @@ def _inherited(rows: DataFrame, keys: Sequence[str], windows: dict[str, SplitWin
     summaries = rows.groupBy(*keys, "_slice").agg(*(w.summary.alias(n) for n, w in windows.items()))
     of_key = Window.partitionBy(*keys)
     handed_on = [w.across(F.col(n), of_key.orderBy("_slice")).alias(n) for n, w in windows.items()]
-    parts = summaries.select(
-        F.struct(*keys, "_slice").alias("_part"),
-        F.struct(*handed_on).alias("_inherited"),
-        F.count("*").over(of_key).alias("_slices"),
+    return summaries.coalesce(1).select(
+        F.struct(*keys, "_slice").alias("_part"), F.struct(*handed_on).alias("_inherited")
     )
-    return parts.where(F.col("_slices") > 1).drop("_slices")
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -1,45 +1,80 @@
 """Checking delivered files before anything is loaded from them."""
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
 from tallyhouse.parallel import side_by_side
+from tallyhouse.scratch import stage
 from tallyhouse.sinks.store import Store, Table
-from tallyhouse.sources.deliveries import FILE_ORDER, OK, Delivery
+from tallyhouse.sources.deliveries import FILE_ORDER, LAYOUT, OK, Delivery, judged_lines
+
+_TALLIES = ("data_lines", "malformed_lines", "short_lines")
+
+
+def audit_files(store: Store, *deliveries: Delivery) -> DataFrame:
+    """Per file of some tables of texts: its status, its lines and the earlier file that it copies.
+
+    What cannot be read is stored as by ``set_aside_unreadable``. Each text is read just once.
+    """
+    staged = side_by_side(store.spark, lambda delivery: stage(file_facts(delivery)), deliveries)
+    facts = {delivery.feed.name: own for delivery, own in zip(deliveries, staged, strict=True)}
+    unreadable = {}
+    for feed, own in facts.items():
+        refused = own.where(F.col("status") != OK).drop("digest", "malformed", *_TALLIES)
+        malformed = own.select(*FILE_ORDER, F.inline("malformed")).drop("malformed", "short")
+        unreadable |= _named(feed, refused, malformed)
+    _store_all(store, unreadable)
+    reports = side_by_side(store.spark, lambda feed: _report(feed, facts[feed]), facts)
+    return reduce(DataFrame.union, reports)
+
+
+def file_facts(delivery: Delivery) -> DataFrame:
+    """All that an audit needs of each text, found without a shuffle. Only refused texts stay."""
+    is_ok, malformed = F.col("status") == OK, F.filter("lines", lambda line: line["malformed"])
+    lines = F.when(is_ok, judged_lines(F.col("csv_text"), F.col("width")))
+    facts = {
+        "digest": F.when(F.col("status") != "empty", F.sha2("csv_text", 256)),
+        "csv_text": F.when(~is_ok, F.col("csv_text")),
+        "data_lines": F.array_size("lines"),
+        "malformed_lines": F.array_size(malformed),
+        "short_lines": F.array_size(F.filter("lines", lambda line: line["short"])),
+        "malformed": malformed,
+    }
+    return delivery.files.withColumn("lines", lines).withColumns(facts).drop("lines", *LAYOUT)
+
 
+def set_aside_unreadable(store: Store, *deliveries: Delivery) -> dict[str, DataFrame]:
+    """Store each feed's refused files and malformed lines, and return the tables by name."""
+    unreadable = {}
+    for own in deliveries:
+        unreadable |= _named(own.feed.name, own.refused_files(), own.malformed_lines())
+    return _store_all(store, unreadable)
 
-def audit_files(delivery: Delivery) -> DataFrame:
-    """Per file of a table of texts: its status, its lines, and the earlier file that it copies."""
-    # Files are compared by digest, so no text is shuffled.
-    digest = F.when(F.col("status") != "empty", F.sha2("csv_text", 256))
-    files = delivery.files.select(*FILE_ORDER, "status", digest.alias("digest"))
+
+def _report(feed: str, facts: DataFrame) -> DataFrame:
+    files = facts.select(*FILE_ORDER, "status", "digest", *_TALLIES)
     originals = files.groupBy("digest").agg(
         F.min_by("file_id", F.struct(*FILE_ORDER)).alias("original"), F.count("*").alias("copies")
     )
-    tallies = {
-        "data_lines": F.count("*"),
-        "malformed_lines": F.count_if("malformed"),
-        "short_lines": F.count_if("short"),
-    }
-    lines = delivery.data_lines().groupBy("file_id").agg(*(t.alias(n) for n, t in tallies.items()))
-    audited = lookup(files, originals.where("copies > 1"), ["digest"], "left")
-    return audited.join(lines, "file_id", "left").select(
-        F.lit(delivery.feed.name).alias("feed"),
+    return lookup(files, originals.where("copies > 1"), ["digest"], "left").select(
+        F.lit(feed).alias("feed"),
         "file_id",
         "status",
-        *(F.when(F.col("status") == OK, F.zeroifnull(name)).alias(name) for name in tallies),
+        *(F.col(name).cast("bigint") for name in _TALLIES),
         F.nullif("original", "file_id").alias("copy_of"),
     )
 
 
-def set_aside_unreadable(store: Store, *deliveries: Delivery) -> dict[str, DataFrame]:
-    """Store each feed's refused files and malformed lines, and return the tables by name."""
-    unreadable = {}
-    for delivery in deliveries:
-        unreadable[f"refused_{delivery.feed.name}_files"] = delivery.refused_files()
-        unreadable[f"malformed_{delivery.feed.name}_lines"] = delivery.malformed_lines()
-    tables = {Table.like(rows, name): rows for name, rows in unreadable.items()}
+def _named(feed: str, files: DataFrame, lines: DataFrame) -> dict[str, DataFrame]:
+    return {f"refused_{feed}_files": files, f"malformed_{feed}_lines": lines}
+
+
+def _store_all(store: Store, named: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    tables = {Table.like(rows, name): rows for name, rows in named.items()}
     with store.transaction():
         side_by_side(store.spark, lambda table: store.replace(table, tables[table]), tables)
     return {table.name: store.read(table) for table in tables}

@@ -15,11 +15,12 @@ from tallyhouse.operators.filters import filter_year
 from tallyhouse.operators.joins import lookup, measure
 from tallyhouse.operators.series import in_slices, over_slices, previous
 from tallyhouse.parallel import side_by_side
-from tallyhouse.plans.municipal.cleaning import PLACE, clean_lines, daily_deaths
+from tallyhouse.plans.municipal.cleaning import PLACE, clean_lines_per_file, daily_deaths
 from tallyhouse.plans.national.cleaning import COUNTRY_DAY, SERIES_COLUMNS, valid_lines
 from tallyhouse.plans.warehouse.star import daily_summary
 from tallyhouse.plans.warehouse.tables import SUMMARY
 from tallyhouse.scratch import checkpoint
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sinks.merge import MergedTable, merge_into
 from tallyhouse.sinks.store import Store, Table, by_month
 from tallyhouse.sources.deliveries import FILE_ORDER, parse_texts
@@ -48,16 +49,15 @@ def national_versions(
     files: DataFrame, country: str | None = None, year: int | None = None
 ) -> DataFrame:
     """What each file says about each country and day: its first valid line."""
-    lines = valid_lines(parse_texts(files, NATIONAL).records(), country, year)
+    lines = valid_lines(parse_texts(_by_file(files), NATIONAL).records(), country, year)
     first = keep_first(lines, [*FILE_ORDER, *COUNTRY_DAY], ["line_no"])
     return first.select(*NATIONAL_COUNTS.columns)
 
 
 def municipal_versions(files: DataFrame) -> DataFrame:
     """What each file says about each place and day: its rows, cleaned apart from other files."""
-    # The vote and the cleaning both read the lines, and parsing is the costly part.
-    lines = checkpoint(parse_texts(files, MUNICIPAL).records())
-    return daily_deaths(clean_lines(lines, within=FILE_ORDER), F.col("days"))
+    lines = parse_texts(_by_file(files), MUNICIPAL).records()
+    return daily_deaths(clean_lines_per_file(lines, FILE_ORDER), F.col("days"))
 
 
 def national_revisions(files: DataFrame) -> DataFrame:
@@ -80,8 +80,7 @@ def national_revisions(files: DataFrame) -> DataFrame:
 def merge_national(files: DataFrame, store: Store) -> None:
     """Merge the files that the store has not seen into its national counts."""
     with store.transaction():
-        versions = national_versions(_claim_new(files, NATIONAL, store))
-        merge_into(store, NATIONAL_COUNTS, checkpoint(versions))
+        merge_into(store, NATIONAL_COUNTS, national_versions(_claim_new(files, NATIONAL, store)))
 
 
 def merge_municipal(files: DataFrame, store: Store) -> None:
@@ -111,6 +110,7 @@ def update_summary(
     def take_in_municipal() -> DataFrame:
         new = _claim_new(municipal_files, MUNICIPAL, store)
         versions = filter_year(municipal_versions(new), "fecha", year)
+        versions = checkpoint(MUNICIPAL_COUNTS.conform(versions))
         merge_into(store, MUNICIPAL_COUNTS, versions)
         return versions.select("fecha")
 
@@ -121,6 +121,28 @@ def update_summary(
         _recompute_days(DataFrame.union(*touched), store)
 
 
+def unmerged_files(files: DataFrame, feed: Feed, store: Store) -> DataFrame:
+    """The files that the store's ledger lacks.
+
+    They are found without their texts. The ranges of their ids and arrivals then reach the scan
+    of the texts, so those of earlier runs are skipped.
+    """
+    if not store.paths(_ledger(feed)):
+        return files
+    new = measure(files.select(*FILE_ORDER).join(store.read(_ledger(feed)), "file_id", "left_anti"))
+    ends = new.df.agg(*(F.array(F.min(name), F.max(name)) for name in FILE_ORDER)).first()
+    for name, (low, high) in zip(FILE_ORDER, ends, strict=True):
+        # As text, a time stays clear of the session's zone.
+        bounds = (F.lit(str(end)).try_cast(_ORIGIN[name]) for end in (low, high))
+        files = files.where(F.col(name).between(*bounds))
+    return files.join(new.hinted().select("file_id"), "file_id", "left_semi")
+
+
+def _by_file(files: DataFrame) -> DataFrame:
+    """Deal out the texts. They are far smaller than their lines, which then need no shuffle."""
+    return files.repartition(shuffle_partitions(files.sparkSession), "file_id")
+
+
 def _recompute_days(touched: DataFrame, store: Store) -> None:
     days = measure(touched.distinct())
     months = MUNICIPAL_COUNTS.partitioning.values_in(days.df)
@@ -134,9 +156,11 @@ def _recompute_days(touched: DataFrame, store: Store) -> None:
 
 
 def _claim_new(files: DataFrame, feed: Feed, store: Store) -> DataFrame:
-    """The files that the store's ledger lacks. They enter it with the caller's transaction."""
-    ledger = Table(f"merged_{feed.name}_files", {"file_id": "bigint"})
-    if store.paths(ledger):
-        files = files.join(measure(store.read(ledger)).hinted(), "file_id", "left_anti")
-    store.append(ledger, files)
-    return files
+    """The unmerged files. They enter the ledger with the caller's transaction."""
+    new = unmerged_files(files, feed, store)
+    store.append(_ledger(feed), new)
+    return new
+
+
+def _ledger(feed: Feed) -> Table:
+    return Table(f"merged_{feed.name}_files", {"file_id": "bigint"})

@@ -10,11 +10,12 @@ from tallyhouse.defaults import COUNTRY, YEAR
 from tallyhouse.operators.columns import null_tokens
 from tallyhouse.plans.deliveries import audit, merging
 from tallyhouse.plans.municipal.cleaning import daily_cells
+from tallyhouse.plans.warehouse.tables import SUMMARY
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.store import Store
 from tallyhouse.sources.deliveries import parse_texts
 from tallyhouse.sources.feeds import MUNICIPAL, NATIONAL, Feed
-from tallyhouse.sources.tables import read_file_table, split_by_arrival
+from tallyhouse.sources.tables import read_table, split_by_arrival
 
 
 def read_national_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,10 +37,8 @@ def read_municipal_files(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def audit_feed_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check every file's header and lines, and quarantine what cannot be read."""
-    national = parse_texts(_files(spark, data_dir, NATIONAL), NATIONAL)
-    municipal = parse_texts(_files(spark, data_dir, MUNICIPAL), MUNICIPAL)
-    audit.set_aside_unreadable(Store(spark, target or scratch_folder(spark)), national, municipal)
-    return audit.audit_files(national).unionByName(audit.audit_files(municipal))
+    deliveries = [parse_texts(_files(spark, data_dir, feed), feed) for feed in (NATIONAL, MUNICIPAL)]
+    return audit.audit_files(Store(spark, target or scratch_folder(spark)), *deliveries)
 
 
 def national_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,11 +78,12 @@ def update_daily_summary(
     runs = (_half_then_all(spark, data_dir, feed) for feed in (NATIONAL, MUNICIPAL))
     for national_files, municipal_files in zip(*runs, strict=True):
         merging.update_summary(national_files, municipal_files, store, country, year)
-    return store.read(merging.DAILY_SUMMARY)
+    summary = store.read(merging.DAILY_SUMMARY)
+    return summary.withColumns({name: summary[name].cast("bigint") for name in SUMMARY.sums})
 
 
 def _files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    return read_file_table(spark, data_dir, f"{feed.name}_files")
+    return read_table(spark, data_dir, f"{feed.name}_files")
 
 
 def _half_then_all(spark: SparkSession, data_dir: str, feed: Feed) -> list[DataFrame]:

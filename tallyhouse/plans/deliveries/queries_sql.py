@@ -112,4 +112,5 @@ QUALIFY row_number() OVER (PARTITION BY {PLACE}, fecha ORDER BY fetched_at DESC,
 UPDATE_DAILY_SUMMARY = daily_summary(
     f"(FROM ({MERGE_NATIONAL_FILES}) WHERE country_code = 'GT' AND year(date_reported) = 2021)",
     f"({MERGE_MUNICIPAL_FILES})",
+    sums="BIGINT",
 )

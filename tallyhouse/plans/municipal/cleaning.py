@@ -14,15 +14,16 @@ give them.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import DEPARTMENT_CODES, YEAR
 from tallyhouse.functions.cells import digits_value, is_digits, whole_number
 from tallyhouse.functions.conditions import any_of, first_that_applies
+from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.names import is_valid_name
 from tallyhouse.operators.aggregates import keep_first, keep_modal_rows
-from tallyhouse.operators.columns import cast_integers, upper_case
+from tallyhouse.operators.columns import cast_integers, upper_case, with_computed_once
 from tallyhouse.sources.sheet import sheet_days, sheet_lines
 
 PLACE = ("codigo_departamento", "codigo_municipio")
@@ -38,17 +39,19 @@ DEATH_COLUMNS = {
 }
 
 
-def clean_municipal(sheet: DataFrame, year: int | None = YEAR) -> DataFrame:
+def clean_municipal(
+    sheet: DataFrame, year: int | None = YEAR, code_range: Sequence[int] = DEPARTMENT_CODES
+) -> DataFrame:
     """Clean one year of the wide sheet, or all years if ``year`` is None."""
-    lines = clean_lines(sheet_lines(sheet, year))
+    lines = clean_lines(sheet_lines(sheet, year), code_range)
     return daily_deaths(lines, sheet_days(sheet, year)).select(*DEATH_COLUMNS)
 
 
-def label_fault() -> Column:
+def label_fault(code_range: Sequence[int] = DEPARTMENT_CODES) -> Column:
     """The first label of a raw line that breaks rule 1, or null."""
     department = digits_value(F.col("codigo_departamento"))
     return first_that_applies(
-        department_code=~any_of([department.between(*DEPARTMENT_CODES)]),
+        department_code=~any_of([department.between(*code_range)]),
         department_name=~is_valid_name("departamento"),
         municipality_name=~is_valid_name("municipio"),
         municipality_code=~is_digits(F.col("codigo_municipio")),
@@ -56,22 +59,62 @@ def label_fault() -> Column:
     )
 
 
-def valid_lines(lines: DataFrame) -> DataFrame:
+def valid_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES) -> DataFrame:
     """Rule 1: the lines with sound labels, their codes and population as numbers."""
-    return cast_integers(lines.where(label_fault().isNull()), [*PLACE, "poblacion"])
+    return cast_integers(lines.where(label_fault(code_range).isNull()), [*PLACE, "poblacion"])
 
 
-def agreed_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Rules 1 and 2. Lines vote only with those that are equal in the ``within`` columns."""
-    return keep_modal_rows(valid_lines(lines), [*within, "departamento"], "codigo_departamento")
+def agreed_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES) -> DataFrame:
+    """Rules 1 and 2."""
+    return keep_modal_rows(valid_lines(lines, code_range), ["departamento"], "codigo_departamento")
 
 
-def clean_lines(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def clean_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES) -> DataFrame:
     """Of lines that have the same days, those that give a cleaned row, ``standardised``."""
-    first = keep_first(agreed_lines(lines, within), [*within, *PLACE], ["line_no"])
+    first = keep_first(agreed_lines(lines, code_range), PLACE, ["line_no"])
     return standardised(first.where(has_valid_cell()))
 
 
+def clean_lines_per_file(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """``clean_lines`` for each file alone. Lines that are partitioned by file are not shuffled.
+
+    The windows are bounded, since each file has come as a single value of text.
+    """
+    code = F.col("codigo_departamento")
+    agreed = F.mode(code, deterministic=True).over(Window.partitionBy(*file, "departamento"))
+    turn = F.row_number().over(Window.partitionBy(*file, *PLACE).orderBy("line_no"))
+    voted = valid_lines(lines).withColumn("_agreed", agreed).where(code == F.col("_agreed"))
+    first = voted.withColumn("_turn", turn).where(F.col("_turn") == 1).drop("_agreed", "_turn")
+    return standardised(first)
+
+
+def clean_overlapping_lines(
+    lines: DataFrame, year: int = YEAR, code_range: Sequence[int] = DEPARTMENT_CODES
+) -> DataFrame:
+    """``clean_lines`` for one year of lines that each bring their own ``days``.
+
+    A cell becomes null if its day is in another year or an earlier line of its place has it. Of
+    lines with the same days only the first can count, so a much repeated place shrinks before
+    the shuffle. What the others have is then handed along as one bit per day.
+    """
+    numbers = F.transform("days", lambda day: F.when(in_year(day, year), F.dayofyear(day)))
+    dated = agreed_lines(lines, code_range).where(F.exists("days", lambda d: in_year(d, year)))
+    bits = {f"_bits_{word}": _day_bits("_numbers", word) for word in range(366 // 64 + 1)}
+    dated = standardised(dated).withColumn("_numbers", numbers).withColumns(bits)
+    distinct = keep_first(dated.drop("_numbers"), [*PLACE, *bits], ["line_no"])
+
+    in_order = Window.partitionBy(*PLACE).orderBy("line_no")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    taken = F.array(*(F.zeroifnull(F.bit_or(name).over(earlier)) for name in bits))
+
+    def if_free(number: Column, cell: Column) -> Column:
+        return F.when(F.bit_get(F.col("_taken")[F.shiftright(number, 6)], number % 64) == 0, cell)
+
+    marked = distinct.withColumn("_taken", taken)
+    first = with_computed_once(marked, "cells", F.zip_with(numbers, "cells", if_free))
+    return first.where(F.array_max("cells") >= 0).drop("_taken", *bits)
+
+
 def standardised(lines: DataFrame) -> DataFrame:
     """The lines with names in upper case and cells as numbers, null if not a whole number."""
     return upper_case(lines, NAMES).withColumn("cells", F.transform("cells", whole_number))
@@ -94,3 +137,13 @@ def daily_deaths(lines: DataFrame, days: Column) -> DataFrame:
 def has_valid_cell() -> Column:
     """Whether a raw line has a cell that passes rule 4. It looks no further than the first."""
     return any_of([F.exists("cells", lambda cell: whole_number(cell) >= 0)])
+
+
+def _day_bits(numbers: str, word: int) -> Column:
+    """A bit for each number from 64 times ``word`` up that the array has."""
+
+    def with_bit(bits: Column, number: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number % 64)
+        return F.when(F.shiftright(number, 6) == word, bits.bitwiseOR(bit)).otherwise(bits)
+
+    return F.aggregate(numbers, F.lit(0).cast("bigint"), with_bit)

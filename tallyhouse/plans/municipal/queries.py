@@ -1,17 +1,24 @@
 """Queries over ``municipal_feed``. Those that write use a scratch folder unless given a target."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.defaults import YEAR
+from tallyhouse.defaults import DEPARTMENT_CODES, YEAR
 from tallyhouse.plans.municipal import cleaning, mortality, publishing, quality
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.store import Store, quarantine
 from tallyhouse.sources.tables import read_table
 
 
-def clean_municipal(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+def clean_municipal(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = YEAR,
+    code_range: Sequence[int] = DEPARTMENT_CODES,
+) -> DataFrame:
     """The wide sheet as validated long rows of deaths per department, municipality and day."""
-    return cleaning.clean_municipal(_sheet(spark, data_dir), year)
+    return cleaning.clean_municipal(_sheet(spark, data_dir), year, code_range)
 
 
 def municipal_rejects(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -7,10 +7,10 @@ are de-duplicated, so a bad first line yields to a later good one.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import COUNTRY, YEAR
+from tallyhouse.defaults import COUNTRY, DATE_FORMAT, YEAR
 from tallyhouse.functions.cells import is_digits, is_missing
 from tallyhouse.functions.conditions import all_of, any_of
-from tallyhouse.functions.dates import calendar_window, parse_date_lenient
+from tallyhouse.functions.dates import DateFormats, calendar_window, in_year, parse_date_lenient
 from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.operators.columns import cast_integers, null_tokens, with_computed_once
 from tallyhouse.operators.filters import filter_digits
@@ -27,15 +27,34 @@ SERIES_COLUMNS = {
 }
 
 
-def valid_lines(feed: DataFrame, country: str | None = None, year: int | None = None) -> DataFrame:
+def valid_lines(
+    feed: DataFrame,
+    country: str | None = None,
+    year: int | None = None,
+    fmt: DateFormats = DATE_FORMAT,
+) -> DataFrame:
     """The lines that have a country, a date and four counts, with the last five typed."""
-    return cast_integers(filter_digits(_dated_lines(feed, country, year), COUNTS), COUNTS)
+    return cast_integers(filter_digits(_dated_lines(feed, country, year, fmt), COUNTS), COUNTS)
 
 
-def clean_national(feed: DataFrame, country: str = COUNTRY, year: int = YEAR) -> DataFrame:
-    """One country's year: per day, the counts of the valid line with the lowest ``line_no``."""
-    lines = valid_lines(feed, country, year)
-    return keep_first(lines, ["date_reported"], ["line_no"]).select("date_reported", *COUNTS)
+def clean_national(
+    feed: DataFrame,
+    country: str = COUNTRY,
+    year: int = YEAR,
+    missing: str = "drop",
+    fmt: DateFormats = DATE_FORMAT,
+) -> DataFrame:
+    """One country's year: per day, the counts of the valid line with the lowest ``line_no``.
+
+    With ``missing="fill"``, a line with blank counts is valid too, as for ``fill_blanks``.
+    """
+    if missing == "drop":
+        series = keep_first(valid_lines(feed, country, year, fmt), ["date_reported"], ["line_no"])
+    elif missing == "fill":
+        series = fill_blanks(series_with_blanks(feed, year, country, fmt))
+    else:
+        raise ValueError(f"missing must be 'drop' or 'fill', not {missing!r}")
+    return series.select("date_reported", *COUNTS)
 
 
 def clean_national_all(feed: DataFrame) -> DataFrame:
@@ -44,10 +63,12 @@ def clean_national_all(feed: DataFrame) -> DataFrame:
     return series.select(*COUNTRY_DAY, "who_region", *COUNTS)
 
 
-def series_with_blanks(feed: DataFrame, year: int = YEAR) -> DataFrame:
-    """A year's series of all countries in which a missing count is null and drops no line."""
+def series_with_blanks(
+    feed: DataFrame, year: int = YEAR, country: str | None = None, fmt: DateFormats = DATE_FORMAT
+) -> DataFrame:
+    """A year of one or all countries in which a missing count is null and drops no line."""
     readable = all_of(is_digits(F.col(name)) | is_missing(name) for name in COUNTS)
-    lines = cast_integers(_dated_lines(feed, None, year).where(readable), COUNTS)
+    lines = cast_integers(_dated_lines(feed, country, year, fmt).where(readable), COUNTS)
     return keep_first(lines, COUNTRY_DAY, ["line_no"]).select(*COUNTRY_DAY, *COUNTS)
 
 
@@ -73,11 +94,13 @@ def full_calendar(series: DataFrame) -> DataFrame:
     ).select(*COUNTRY_DAY, *COUNTS, reported.alias("reported"))
 
 
-def _dated_lines(feed: DataFrame, country: str | None, year: int | None) -> DataFrame:
+def _dated_lines(
+    feed: DataFrame, country: str | None, year: int | None, fmt: DateFormats
+) -> DataFrame:
     # Country and year are tested on the raw text, which lets the scan skip the other lines.
     wanted = ~is_missing("country_code") if country is None else F.col("country_code") == country
-    lines = feed.where(wanted)
-    if year is not None:
-        lines = lines.where(F.col("date_reported").endswith(f"/{year}"))
-    dated = with_computed_once(lines, "date_reported", parse_date_lenient(F.col("date_reported")))
-    return dated.dropna(subset=["date_reported"])
+    day = F.col("date_reported")
+    if year is not None and isinstance(fmt, str) and fmt.endswith("/yyyy"):
+        wanted &= day.endswith(f"/{year}")
+    dated = with_computed_once(feed.where(wanted), "date_reported", parse_date_lenient(day, fmt))
+    return dated.where(day.isNotNull() if year is None else in_year(day, year))

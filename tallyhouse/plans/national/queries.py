@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.defaults import COUNTRY, YEAR
+from tallyhouse.defaults import COUNTRY, DATE_FORMAT, YEAR
+from tallyhouse.functions.dates import DateFormats
 from tallyhouse.plans.national import cleaning, publishing, quality, trends
 from tallyhouse.scratch import scratch_folder
 from tallyhouse.sinks.store import quarantine, table_refresh
@@ -10,10 +11,15 @@ from tallyhouse.sources.tables import read_table
 
 
 def clean_national(
-    spark: SparkSession, data_dir: str, country: str = COUNTRY, year: int = YEAR
+    spark: SparkSession,
+    data_dir: str,
+    country: str = COUNTRY,
+    year: int = YEAR,
+    missing: str = "drop",
+    fmt: DateFormats = DATE_FORMAT,
 ) -> DataFrame:
     """One validated, typed row per day for one country and year."""
-    return cleaning.clean_national(_feed(spark, data_dir), country, year)
+    return cleaning.clean_national(_feed(spark, data_dir), country, year, missing, fmt)
 
 
 def clean_national_all(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

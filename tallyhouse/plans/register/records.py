@@ -17,6 +17,7 @@ from tallyhouse.operators.constraints import (
 )
 from tallyhouse.operators.joins import Measured, measure
 from tallyhouse.operators.series import following, in_slices, over_slices, place, previous
+from tallyhouse.scratch import stage
 from tallyhouse.sinks.merge import MergedTable, merge_into
 from tallyhouse.sinks.store import Store
 
@@ -89,7 +90,7 @@ def version_history(records: DataFrame) -> DataFrame:
     distinct = upper_case(usable_records(records).distinct(), ["nombre_municipio"])
     sliced, entry = in_slices(distinct, [CODE], RECORD_ORDER), F.struct(*_ENTRY)
     compared = over_slices(sliced, [CODE], before=previous(entry))
-    changes = compared.where(~entry.eqNullSafe(F.col("before")))
+    changes = stage(compared.where(~entry.eqNullSafe(F.col("before"))).drop("before"))
     versions = over_slices(
         changes, [CODE], version_no=place(), valid_to=following(F.col("received_at"))
     )

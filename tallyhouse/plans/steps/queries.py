@@ -8,7 +8,14 @@ from contextlib import nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import BATCH_SIZE, CAPITAL_CODE, COUNTRY, DEPARTMENT_CODES, YEAR
+from tallyhouse.defaults import (
+    BATCH_SIZE,
+    CAPITAL_CODE,
+    COUNTRY,
+    DATE_FORMAT,
+    DEPARTMENT_CODES,
+    YEAR,
+)
 from tallyhouse.functions import dates
 from tallyhouse.functions.cells import digits_value
 from tallyhouse.functions.names import MAX_NAME_LENGTH, NAME_PATTERN
@@ -33,7 +40,7 @@ from tallyhouse.sinks import store
 from tallyhouse.sinks.jdbc import JdbcDatabase, embedded_database
 from tallyhouse.sources.deliveries import parse_texts
 from tallyhouse.sources.feeds import COUNTS, LABELS, MUNICIPAL, NATIONAL
-from tallyhouse.sources.tables import read_file_table, read_table
+from tallyhouse.sources.tables import read_table
 
 _NATIONAL_CELLS = list(NATIONAL.columns.values())
 _REPORT_LOAD_ORDER = (*DEATHS.load_order, "report_id")
@@ -44,14 +51,14 @@ _REPORT_LOAD_ORDER = (*DEATHS.load_order, "report_id")
 
 def csv_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the sound data lines of ``municipal_files``, by its place in the line."""
-    delivery = parse_texts(read_file_table(spark, data_dir, "municipal_files"), MUNICIPAL)
+    delivery = parse_texts(read_table(spark, data_dir, "municipal_files"), MUNICIPAL)
     lines = delivery.data_lines().where(~F.col("malformed"))
     return lines.select("file_id", "line_no", F.posexplode("fields").alias("place", "field"))
 
 
 def header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of each file in ``national_files``, without its byte-order mark."""
-    delivery = parse_texts(read_file_table(spark, data_dir, "national_files"), NATIONAL)
+    delivery = parse_texts(read_table(spark, data_dir, "national_files"), NATIONAL)
     return delivery.files.select("file_id", "header")
 
 
@@ -84,9 +91,11 @@ def unpivot_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return reshape.unpivot_wide(sheet, ["line_no", *LABELS], "day_column", "muertes")
 
 
-def parse_date_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_date_lenient(
+    spark: SparkSession, data_dir: str, fmt: dates.DateFormats = DATE_FORMAT
+) -> DataFrame:
     """The day of each line of the world feed, null where the text names none."""
-    day = dates.parse_date_lenient(F.col("date_reported"))
+    day = dates.parse_date_lenient(F.col("date_reported"), fmt)
     return _feed(spark, data_dir).select("line_no", "date_reported", day.alias("fecha"))
 
 
@@ -94,8 +103,8 @@ def parse_date_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filled cells of the sheet per day. A column name that is no date stops the run."""
     cells = unpivot_wide(spark, data_dir)
     filled = cells.groupBy("day_column").agg(F.count("muertes").alias("cells"))
-    header = F.regexp_replace("day_column", r"\Ad_(.*)_(.*)_", "$1/$2/")
-    return filled.select(dates.parse_date_strict(header).alias("fecha"), "cells")
+    day = dates.parse_date_strict(F.regexp_replace("day_column", r"\Ad_", ""), "M_d_yyyy")
+    return filled.select(day.alias("fecha"), "cells")
 
 
 def cast_integers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,9 +117,9 @@ def upper_case(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.upper_case(_labels(spark, data_dir), municipal.NAMES)
 
 
-def format_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The death reports with their day as ISO text."""
-    return _reports(spark, data_dir).withColumn("fecha", dates.format_date(F.col("fecha")))
+def format_date(spark: SparkSession, data_dir: str, fmt: str = dates.ISO_FORMAT) -> DataFrame:
+    """The death reports with their day as text, by default in ISO form."""
+    return _reports(spark, data_dir).withColumn("fecha", dates.format_date(F.col("fecha"), fmt))
 
 
 # Filters and missing values

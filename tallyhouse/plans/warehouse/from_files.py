@@ -2,22 +2,21 @@
 
 import logging
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.operators.batches import load_report
-from tallyhouse.operators.filters import filter_year
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.deliveries.audit import set_aside_unreadable
-from tallyhouse.plans.municipal.cleaning import PLACE, agreed_lines, daily_cells, standardised
-from tallyhouse.plans.national.cleaning import clean_national
+from tallyhouse.plans.municipal.cleaning import clean_overlapping_lines, daily_deaths
 from tallyhouse.plans.warehouse.databases import copy_to_database, load_live
 from tallyhouse.plans.warehouse.load import Load
-from tallyhouse.plans.warehouse.star import daily_summary, municipal_offers
-from tallyhouse.plans.warehouse.tables import SUMMARY, TABLES, Offers
-from tallyhouse.scratch import checkpoint, stage
+from tallyhouse.plans.warehouse.star import municipal_offers, summary_offer
+from tallyhouse.plans.warehouse.tables import TABLES, Offers
+from tallyhouse.rules import Rules
+from tallyhouse.scratch import checkpoint
 from tallyhouse.settings import JobSettings
 from tallyhouse.sinks.store import Store, Table, table_refresh
 from tallyhouse.sources.csv_files import read_folder
@@ -43,21 +42,17 @@ def run_job(spark: SparkSession, job: JobSettings) -> DataFrame:
     return load.report()
 
 
-def offers_from_deliveries(
-    national: Delivery, municipal: Delivery, country: str, year: int
-) -> Offers:
+def offers_from_deliveries(national: Delivery, municipal: Delivery, rules: Rules) -> Offers:
     """Clean all files of each feed together, the earliest line winning, and derive the tables."""
-    lines = standardised(agreed_lines(checkpoint(_as_one_feed(municipal))))
-    # Files cover different days, so a place's first line has to be found for each day.
-    cells = filter_year(daily_cells(lines, F.col("days")), "fecha", year)
-    first = keep_first(cells, [*PLACE, "fecha"], ["line_no"])
-    deaths = stage(first.where("muertes >= 0").drop("line_no"))
-    series = clean_national(_as_one_feed(national), country, year)
-    return {**municipal_offers(deaths, deaths), SUMMARY: daily_summary(series, deaths)}
+    lines = checkpoint(_as_one_feed(municipal))
+    lines = checkpoint(clean_overlapping_lines(lines, rules.year, rules.department_codes))
+    deaths = daily_deaths(lines, F.col("days"))
+    return municipal_offers(lines, deaths) | summary_offer(_as_one_feed(national), deaths, rules)
 
 
 def _prepare(spark: SparkSession, job: JobSettings) -> Offers:
-    folders = [(job.national_folder, NATIONAL), (job.municipal_folder, MUNICIPAL)]
+    sheets = replace(MUNICIPAL, date_format=job.load.date_format)
+    folders = [(job.national_folder, NATIONAL), (job.municipal_folder, sheets)]
     national, municipal = side_by_side(spark, lambda source: read_folder(spark, *source), folders)
     for delivery in (national, municipal):
         if delivery.files.where(F.col("status") == OK).isEmpty():
@@ -66,7 +61,7 @@ def _prepare(spark: SparkSession, job: JobSettings) -> Offers:
     for name, rows in set_aside_unreadable(store, national, municipal).items():
         if count := rows.count():
             _LOG.warning("%s: %d, kept in %s", name.replace("_", " "), count, store.root)
-    return offers_from_deliveries(national, municipal, job.load.country, job.load.year)
+    return offers_from_deliveries(national, municipal, job.load)
 
 
 def _as_one_feed(delivery: Delivery) -> DataFrame:

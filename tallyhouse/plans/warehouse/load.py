@@ -3,7 +3,8 @@
 A load first stores its offered rows, in load order, with the warehouse. It then works through
 them in steps, each of which publishes its accepted rows, its rejected rows, its log and the
 load's progress together. So a load that stops can be finished from the warehouse alone, with the
-same batches and ids, whatever has happened to the inputs since.
+same batches and ids, whatever has happened to the inputs since. A load that replaces earlier
+tables works in a draft, and readers keep those tables until its last step.
 """
 
 import math
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.batches import BATCH_ID, REASON, Outcome, assign_batches, load_report
-from tallyhouse.operators.ordering import POSITION, ROW_NO, Numbering, with_positions
+from tallyhouse.operators.ordering import POSITION, ROW_NO, Numbering, numberings, with_positions
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.warehouse.star import offers_from_feeds
 from tallyhouse.plans.warehouse.tables import DEATHS, TABLES, Offers, Warehouse, WarehouseTable
@@ -45,10 +46,12 @@ class Load:
         cls, spark: SparkSession, settings: LoadSettings, prepare: Callable[[], Offers]
     ) -> "Load":
         """Take up the load with the settings' ``load_id``, or else ``prepare`` a new one."""
-        warehouse = Warehouse(spark, settings.target)
+        warehouse = Warehouse(spark, settings.target, with_draft=True)
         known = [state["load_id"] for state in warehouse.notes.get("loads", [])]
         if settings.load_id is not None and settings.load_id in known:
-            return cls(warehouse, known.index(settings.load_id) + 1)
+            load = cls(warehouse, known.index(settings.load_id) + 1)
+            load._require_same(settings)
+            return load
         if settings.append and known and not cls(warehouse).is_finished:
             raise RuntimeError(f"finish the load that stopped in {settings.target} first")
         offers = prepare()
@@ -57,7 +60,7 @@ class Load:
                 warehouse.reset(*TABLES)
             state = {
                 "load_id": settings.load_id,
-                "batch_size": settings.batch_size,
+                **settings.decisive(),
                 "installments": settings.installments,
                 "tables": [table.name for table in offers],
                 "next_row": {table.name: 1 for table in offers},
@@ -80,10 +83,20 @@ class Load:
     def steps(self) -> Iterator[WarehouseTable]:
         """Do what is left of the load, yielding a table each time that part of it is published."""
         pending = [table for table in self.tables if table.name in self._state["next_row"]]
-        numberings = side_by_side(self.warehouse.spark, self._numbering, pending)
-        for table, numbering in zip(pending, numberings, strict=True):
+        offers = [self.warehouse.read(self._offer(table)) for table in pending]
+        numbered = dict(zip(pending, numberings(offers), strict=True))
+
+        def judge(table: WarehouseTable) -> Outcome:
+            row_nos, size = self._next_rows(table, numbered[table]), self._state["batch_size"]
+            rows = numbered[table].rows(row_nos.start, row_nos.stop - 1)
+            return self.warehouse.judge(table, rows, size, row_nos)
+
+        # A table without a parent need not wait for its turn to be judged.
+        roots = [table for table in pending if table.parent is None]
+        judged = dict(zip(roots, side_by_side(self.warehouse.spark, judge, roots), strict=True))
+        for table in pending:
             while table.name in self._state["next_row"]:
-                self._load_installment(table, numbering)
+                self._publish(table, numbered[table], judged.pop(table, None) or judge(table))
                 yield table
 
     def finish(self) -> "Load":
@@ -122,22 +135,31 @@ class Load:
         """The rows offered and loaded and the batches inserted and failed, with a total."""
         return load_report(self.batch_log(), self._state["tables"])
 
-    def _load_installment(self, table: WarehouseTable, numbering: Numbering) -> None:
+    def _require_same(self, settings: LoadSettings) -> None:
+        for name, value in settings.decisive().items():
+            if (before := self._state.get(name, value)) != value:
+                raise ValueError(f"the load {settings.load_id!r} has {name} {before}, not {value}")
+
+    def _next_rows(self, table: WarehouseTable, numbering: Numbering) -> range:
         size = self._state["batch_size"]
         installments = self._state["installments"] if table is DEATHS else 1
         first = self._state["next_row"][table.name]
-        last = first - 1 + size * math.ceil(numbering.count / (size * installments))
-        outcome = self.warehouse.judge(table, numbering.rows(first, last), size)
+        length = size * math.ceil(numbering.count / (size * installments))
+        return range(first, min(first + length, numbering.count + 1))
 
+    def _publish(self, table: WarehouseTable, numbering: Numbering, outcome: Outcome) -> None:
+        next_row = self._next_rows(table, numbering).stop
         log = outcome.log.withColumn("table_name", F.lit(table.name))
         writes = [partial(self.warehouse.append, self._log, log)]
         if outcome.rows_rejected:
             writes.append(partial(self.warehouse.append, self._quarantine(table), outcome.rejected))
         with self.warehouse.transaction():
             self._write(table, outcome, *writes)
-            self._state["next_row"][table.name] = last + 1
-            if last >= numbering.count:
+            self._state["next_row"][table.name] = next_row
+            if next_row > numbering.count:
                 del self._state["next_row"][table.name]
+            if self.is_finished:
+                self.warehouse.release()
 
     def _write(self, table: WarehouseTable, outcome: Outcome, *others: Callable[[], None]) -> None:
         writes = [partial(self.warehouse.accept, table, outcome), *others]
@@ -146,9 +168,6 @@ class Load:
     def _store_offer(self, table: WarehouseTable, rows: DataFrame) -> None:
         self.warehouse.replace(self._offer(table), with_positions(rows, table.load_order))
 
-    def _numbering(self, table: WarehouseTable) -> Numbering:
-        return Numbering(self.warehouse.read(self._offer(table)))
-
     @property
     def _state(self) -> dict:
         return self.warehouse.notes["loads"][self.number - 1]
@@ -168,7 +187,7 @@ class Load:
 
 def start_from_feeds(feed: DataFrame | None, sheet: DataFrame, settings: LoadSettings) -> Load:
     """Start or take up a load from the world feed and the municipal sheet."""
-    prepare = partial(offers_from_feeds, feed, sheet, settings.country, settings.year)
+    prepare = partial(offers_from_feeds, feed, sheet, settings)
     return Load.start(sheet.sparkSession, settings, prepare)
 
 

@@ -21,6 +21,7 @@ from tallyhouse.plans.municipal.cleaning import clean_lines, clean_municipal
 from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse import corrections, databases, dry_run, inspection, load, star
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, SUMMARY, Offers
+from tallyhouse.rules import Rules
 from tallyhouse.scratch import checkpoint, scratch_folder
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.jdbc import JdbcDatabase, embedded_database
@@ -31,12 +32,12 @@ from tallyhouse.sources.tables import read_table
 
 def dim_department(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The department dimension of the cleaned sheet, before its key is checked."""
-    return star.dim_department(_places(spark, data_dir, year))
+    return star.dim_department(_places(spark, data_dir, Rules(year=year)))
 
 
 def dim_municipality(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The municipality dimension of the cleaned sheet, before keys and limits are checked."""
-    return star.dim_municipality(_places(spark, data_dir, year))
+    return star.dim_municipality(_places(spark, data_dir, Rules(year=year)))
 
 
 def fact_municipal_deaths(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -85,7 +86,7 @@ def load_dimensions(spark: SparkSession, data_dir: str, **settings: Any) -> Data
     chosen = _settings(spark, **settings)
 
     def prepare() -> Offers:
-        places = checkpoint(_places(spark, data_dir, chosen.year))
+        places = checkpoint(_places(spark, data_dir, chosen))
         return {
             DEPARTMENTS: star.dim_department(places),
             MUNICIPALITIES: star.dim_municipality(places),
@@ -107,7 +108,8 @@ def load_daily_summary(spark: SparkSession, data_dir: str, **settings: Any) -> D
     chosen = _settings(spark, **settings)
 
     def prepare() -> Offers:
-        return {SUMMARY: daily_summary(spark, data_dir, chosen.country, chosen.year)}
+        offers = star.offers_from_feeds(_feed(spark, data_dir), _sheet(spark, data_dir), chosen)
+        return {SUMMARY: offers[SUMMARY]}
 
     return load.Load.start(spark, chosen, prepare).finish().warehouse.read(SUMMARY)
 
@@ -136,14 +138,10 @@ def load_retry_by_row(spark: SparkSession, data_dir: str, **settings: Any) -> Da
 
 
 def load_dry_run(
-    spark: SparkSession,
-    data_dir: str,
-    batch_sizes: Sequence[int] = (1, 10, 50, 500),
-    country: str = COUNTRY,
-    year: int = YEAR,
+    spark: SparkSession, data_dir: str, batch_sizes: Sequence[int] = (1, 10, 50, 500), **rules: Any
 ) -> DataFrame:
     """How many rows each candidate batch size would lose. No warehouse is touched."""
-    offers = star.offers_from_feeds(_feed(spark, data_dir), _sheet(spark, data_dir), country, year)
+    offers = star.offers_from_feeds(_feed(spark, data_dir), _sheet(spark, data_dir), Rules(**rules))
     return dry_run.dry_run(spark, offers, batch_sizes)
 
 
@@ -197,9 +195,8 @@ def load_into_live_database(
     spark: SparkSession,
     data_dir: str,
     database: LiveDatabase | None = None,
-    country: str = COUNTRY,
-    year: int = YEAR,
     batch_size: int = BATCH_SIZE,
+    **rules: Any,
 ) -> DataFrame:
     """Offer every batch to a shared database, and report those that it took and refused.
 
@@ -210,7 +207,7 @@ def load_into_live_database(
         if folder.scheme != "file":
             raise RuntimeError(f"SQLite cannot open a file on {folder.scheme}; name a database")
         database = sqlite_database(f"{folder.path}/warehouse.db")
-    offers = star.offers_from_feeds(_feed(spark, data_dir), _sheet(spark, data_dir), country, year)
+    offers = star.offers_from_feeds(_feed(spark, data_dir), _sheet(spark, data_dir), Rules(**rules))
     log = databases.load_live(spark, offers, database, uuid.uuid4().hex, batch_size)
     return load_report(log, [table.name for table in offers])
 
@@ -223,8 +220,9 @@ def _load(spark: SparkSession, data_dir: str, settings: LoadSettings) -> load.Lo
     return load.load_warehouse(_feed(spark, data_dir), _sheet(spark, data_dir), settings)
 
 
-def _places(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
-    return clean_lines(sheet_lines(_sheet(spark, data_dir), year)).drop("cells")
+def _places(spark: SparkSession, data_dir: str, rules: Rules) -> DataFrame:
+    lines = sheet_lines(_sheet(spark, data_dir), rules.year, rules.date_format)
+    return clean_lines(lines, rules.department_codes).drop("cells")
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:

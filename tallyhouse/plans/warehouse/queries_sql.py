@@ -15,27 +15,34 @@ _DEPARTMENTS = "SELECT DISTINCT codigo_departamento, departamento AS nombre_depa
 _MUNICIPALITIES = """
 SELECT DISTINCT codigo_municipio, municipio AS nombre_municipio, codigo_departamento, poblacion"""
 _FACTS = "SELECT codigo_municipio, fecha, muertes"
+_EXACT = "DECIMAL(38, 0)"
+_LOAD_ORDERS = {
+    "departamento": "codigo_departamento, nombre_departamento",
+    "municipio": "codigo_municipio, nombre_municipio, codigo_departamento, poblacion",
+    "muertes_municipio": "fecha, codigo_municipio, muertes",
+    "general_data_by_fecha": "fecha",
+}
 
 
-def daily_summary(national: str, municipal: str) -> str:
+def daily_summary(national: str, municipal: str, sums: str = _EXACT, capital: int = 1) -> str:
     """The summary of a cleaned national series and cleaned municipal rows."""
     return f"""
     SELECT date_reported AS fecha, new_cases AS casos_nuevos, cumulative_cases AS casos_acumulados,
            new_deaths AS muertes_nuevas, cumulative_deaths AS muertes_acumuladas,
-           (sum(muertes) FILTER (codigo_departamento = 1))::BIGINT AS muertes_capital,
-           (sum(muertes) FILTER (codigo_departamento <> 1))::BIGINT AS muertes_interior
+           (sum(muertes) FILTER (codigo_departamento = {capital}))::{sums} AS muertes_capital,
+           (sum(muertes) FILTER (codigo_departamento <> {capital}))::{sums} AS muertes_interior
     FROM {national} n LEFT JOIN {municipal} m ON m.fecha = date_reported GROUP BY 1, 2, 3, 4, 5"""
 
 
-def offers(prefix: str, national: str, municipal: str) -> str:
+def offers(prefix: str, national: str, municipal: str, capital: int = 1) -> str:
     """Expressions ``<prefix>_<table>_offered`` with the numbered rows of each table."""
     deaths = f"{prefix}_deaths"
     rows = [f"{columns} FROM {deaths}" for columns in (_DEPARTMENTS, _MUNICIPALITIES, _FACTS)]
+    rows.append(daily_summary(f"({national})", deaths, capital=capital))
     numbered = (
-        f"""{prefix}_{table.name}_offered AS MATERIALIZED (
-          SELECT *, row_number() OVER (ORDER BY {", ".join(table.load_order)}) AS row_no
-          FROM ({offered}))"""
-        for table, offered in zip(TABLES, [*rows, daily_summary(f"({national})", deaths)])
+        f"""{prefix}_{table}_offered AS MATERIALIZED (
+          SELECT *, row_number() OVER (ORDER BY {order}) AS row_no FROM ({offered}))"""
+        for (table, order), offered in zip(_LOAD_ORDERS.items(), rows, strict=True)
     )
     return f"{deaths} AS MATERIALIZED ({municipal}), {', '.join(numbered)}"
 

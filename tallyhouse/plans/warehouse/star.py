@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.defaults import CAPITAL_CODE, COUNTRY, YEAR
+from tallyhouse.defaults import CAPITAL_CODE
 from tallyhouse.functions.conditions import first_that_applies
-from tallyhouse.functions.rates import sums_by_side
+from tallyhouse.functions.rates import exact_sum, sums_by_side
 from tallyhouse.operators.columns import project_columns
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.municipal.cleaning import clean_lines, daily_deaths
 from tallyhouse.plans.national.cleaning import clean_national
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, SUMMARY, Offers
+from tallyhouse.rules import Rules
 from tallyhouse.scratch import checkpoint
 from tallyhouse.sources.sheet import sheet_days, sheet_lines
 
@@ -46,7 +47,7 @@ def daily_summary(
     national: DataFrame, deaths: DataFrame, capital_code: int = CAPITAL_CODE
 ) -> DataFrame:
     """Each day of the national series beside the municipal deaths of capital and interior."""
-    sides = deaths.groupBy("fecha").agg(*sums_by_side("muertes", capital_code))
+    sides = deaths.groupBy("fecha").agg(*sums_by_side("muertes", capital_code, exact_sum))
     return project_columns(national, SUMMARY_NAMES).join(sides, "fecha", "left")
 
 
@@ -76,16 +77,19 @@ def municipal_offers(places: DataFrame, deaths: DataFrame) -> Offers:
     }
 
 
-def offers_from_feeds(
-    feed: DataFrame | None, sheet: DataFrame, country: str = COUNTRY, year: int = YEAR
-) -> Offers:
+def summary_offer(feed: DataFrame, deaths: DataFrame, rules: Rules) -> Offers:
+    """The rows for the summary, from the raw world feed and the cleaned deaths."""
+    series = clean_national(feed, rules.country, rules.year, rules.missing, rules.date_format)
+    return {SUMMARY: daily_summary(series, deaths, rules.capital_code)}
+
+
+def offers_from_feeds(feed: DataFrame | None, sheet: DataFrame, rules: Rules = Rules()) -> Offers:
     """Clean the sheet once and derive every table's rows; the summary only if there is a feed."""
-    lines = checkpoint(clean_lines(sheet_lines(sheet, year)))
-    deaths = daily_deaths(lines, sheet_days(sheet, year))
+    lines = sheet_lines(sheet, rules.year, rules.date_format)
+    lines = checkpoint(clean_lines(lines, rules.department_codes))
+    deaths = daily_deaths(lines, sheet_days(sheet, rules.year, rules.date_format))
     offers = municipal_offers(lines, deaths)
-    if feed is not None:
-        offers[SUMMARY] = daily_summary(clean_national(feed, country, year), deaths)
-    return offers
+    return offers if feed is None else offers | summary_offer(feed, deaths, rules)
 
 
 def in_load_order(spark: SparkSession, offers: Offers) -> Offers:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import INT_MAX, INT_MIN
 from tallyhouse.functions.names import MAX_NAME_LENGTH
+from tallyhouse.functions.rates import EXACT
 from tallyhouse.operators.batches import ACCEPTED_NO, Constraints, Outcome, atomic_batches
 from tallyhouse.operators.joins import Measured
 from tallyhouse.sinks.store import Store, Table, by_month
@@ -21,6 +22,8 @@ class WarehouseTable(Table):
     has_generated_key: bool = False
     parent: "WarehouseTable | None" = None
     """The table that the column named like its key refers to."""
+    sums: Sequence[str] = ()
+    """The columns that are offered as sums, which even 64 bits may not hold."""
 
     @property
     def key(self) -> str:
@@ -29,9 +32,9 @@ class WarehouseTable(Table):
 
     @property
     def offered_columns(self) -> dict[str, str]:
-        """The columns that a load supplies. Integers have 64 bits until they are checked."""
+        """The columns that a load supplies. Integers are wide until they are checked."""
         return {
-            name: "bigint" if kind == "int" else kind
+            name: EXACT if name in self.sums else "bigint" if kind == "int" else kind
             for name, kind in self.columns.items()
             if not (self.has_generated_key and name == self.key)
         }
@@ -115,6 +118,7 @@ SUMMARY = WarehouseTable(
     },
     load_order=("fecha",),
     has_generated_key=True,
+    sums=("muertes_capital", "muertes_interior"),
 )
 
 # Parents come before their children.
@@ -139,13 +143,19 @@ class Warehouse(Store):
         keys = self.read(table).select(F.col(table.key).cast("bigint"))
         return Measured(keys, self.rows_stored(table))
 
-    def judge(self, table: WarehouseTable, numbered: DataFrame, batch_size: int) -> Outcome:
+    def judge(
+        self,
+        table: WarehouseTable,
+        numbered: DataFrame,
+        batch_size: int,
+        row_nos: range | None = None,
+    ) -> Outcome:
         """What would become of rows that are offered to a table as it is now."""
         constraints = table.constraints(
             stored_keys=self.keys(table) if self.rows_stored(table) else None,
             parent_keys=self.keys(table.parent) if table.parent else None,
         )
-        return atomic_batches(numbered, constraints, batch_size)
+        return atomic_batches(numbered, constraints, batch_size, row_nos)
 
     def accept(self, table: WarehouseTable, outcome: Outcome) -> None:
         """Append the accepted rows. Generated ids go on after the highest stored one."""

@@ -2,27 +2,27 @@
 
 import json
 import os
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, asdict, dataclass
 from pathlib import Path
 from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.defaults import BATCH_SIZE, COUNTRY, YEAR
+from tallyhouse.defaults import BATCH_SIZE
 from tallyhouse.folders import Folder
+from tallyhouse.rules import Rules
 from tallyhouse.sinks.jdbc import JdbcDatabase
 from tallyhouse.sinks.transactions import LiveDatabase
 
 
 @dataclass(frozen=True)
-class LoadSettings:
+class LoadSettings(Rules):
     """What to load, and where to."""
 
     target: str
     """The folder of the warehouse."""
-    year: int = YEAR
-    country: str = COUNTRY
+    _: KW_ONLY
     batch_size: int = BATCH_SIZE
     append: bool = False
     """Add to the stored tables in place of starting them anew."""
@@ -32,10 +32,13 @@ class LoadSettings:
     """How many commits the municipal facts are spread over, and so how much a stop can cost."""
 
     def __post_init__(self):
-        for name in ("year", "batch_size", "installments"):
-            value = getattr(self, name)
-            if not isinstance(value, int) or value < 1:
-                raise ValueError(f"{name} must be a positive integer, not {value!r}")
+        super().__post_init__()
+        self._require_integers(1, "batch_size", "installments")
+
+    def decisive(self) -> dict[str, Any]:
+        """The settings that decide what a load stores, as JSON values."""
+        values = json.loads(json.dumps(asdict(self)))
+        return {n: v for n, v in values.items() if n not in ("target", "load_id", "installments")}
 
 
 @dataclass(frozen=True)
@@ -73,6 +76,15 @@ def read_settings(spark: SparkSession, path: str) -> JobSettings:
         raise ValueError(f"{path} lacks a setting or has an unknown one: {error}") from error
 
 
+def read_load_settings(spark: SparkSession, path: str, **defaults: Any) -> LoadSettings:
+    """Read a JSON object with fields of ``LoadSettings``, for a load of tables and not of files."""
+    fields = json.loads(_read_text(spark, path), object_hook=_with_environment)
+    try:
+        return LoadSettings(**defaults | fields)
+    except TypeError as error:
+        raise ValueError(f"{path} lacks a setting or has an unknown one: {error}") from error
+
+
 def _read_text(spark: SparkSession, path: str) -> str:
     if not urlparse(path).scheme:
         return Path(path).read_text(encoding="utf-8")

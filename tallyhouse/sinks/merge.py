@@ -1,32 +1,62 @@
-"""Stored tables that keep one winning row per key as rows arrive."""
+"""Stored tables that keep one winning row per key as rows arrive.
 
-from collections.abc import Callable, Sequence
+A merge adds the winners among its own rows as a new layer and reads nothing that is stored, so
+it costs what its rows cost. Reading picks the winner across layers. Once a partition has many
+layers, the newest are folded into one, and a large old one only when they rival it in size.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.aggregates import keep_last
+from tallyhouse.folders import Folder
+from tallyhouse.operators.aggregates import keep_first, keep_last
 from tallyhouse.sinks.store import Store, Table
 
+_MAX_LAYERS = 8
+# A layer is folded with the newer ones if it is at most this many times as large as they are.
+_FOLD_RATIO = 2
+
 
 @dataclass(frozen=True, eq=False, kw_only=True)
 class MergedTable(Table):
-    """A table in which, of all rows ever merged for a key, ``keep`` picks one by ``order``."""
+    """A table that holds, of all rows ever merged for a key, the last or the first by ``order``."""
 
     keys: Sequence[str]
     order: Sequence[str]
-    keep: Callable[[DataFrame, Sequence[str], Sequence[str]], DataFrame] = keep_last
+    last_wins: bool = True
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """The winning row of each key."""
+        return (keep_last if self.last_wins else keep_first)(rows, self.keys, self.order)
 
 
-def merge_into(store: Store, table: MergedTable, incoming: DataFrame) -> set[int]:
-    """Merge rows into a table within the caller's transaction. Returns the touched partitions.
+def merge_into(store: Store, table: MergedTable, incoming: DataFrame) -> None:
+    """Merge rows into a table within the caller's transaction. A key must decide its partition.
 
     Stored rows keep the columns of ``order`` and compete with the new ones. So the result is the
-    same however rows are grouped into merges, in whatever order, and if a merge is repeated. Only
-    the partitions that the rows touch are read and written; a key must decide its partition.
+    same however rows are grouped into merges, in whatever order, and if a merge is repeated.
     """
-    # With no partitions to spare, it is not worth a pass over the rows to see what they touch.
-    touched = table.partitioning.values_in(incoming) if store.partitions(table) else None
-    rivals = table.conform(incoming).unionByName(store.read(table, touched))
-    store.replace(table, table.keep(rivals, table.keys, table.order), touched)
-    return store.partitions(table) if touched is None else touched
+    rule = {"keys": table.keys, "order": table.order, "last_wins": table.last_wins}
+    store.notes.setdefault("merged", {})[table.name] = rule
+    store.append(table, table.resolve(table.conform(incoming)))
+    crowded = [layers for layers in store.layers(table) if len(layers) > _MAX_LAYERS]
+    if crowded:
+        store.compact(table, [path for layers in crowded for path in _to_fold(store, layers)])
+
+
+def stored_tables(store: Store) -> dict[str, Table]:
+    """A store's tables by name, the merged ones with the rule that they were merged by."""
+    tables = store.tables()
+    for name, rule in store.notes.get("merged", {}).items():
+        tables[name] = MergedTable(name, tables[name].columns, **rule)
+    return tables
+
+
+def _to_fold(store: Store, layers: Sequence[str]) -> Sequence[str]:
+    sizes = [Folder(store.spark, path).size() for path in layers]
+    first = len(layers) - 2
+    while first > 0 and sizes[first - 1] <= _FOLD_RATIO * sum(sizes[first:]):
+        first -= 1
+    return layers[first:]

@@ -9,12 +9,14 @@ takes one writer at a time.
 import copy
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
@@ -33,10 +35,6 @@ class Partitioning:
         """The partitions that the rows belong to."""
         return {row[0] for row in df.selectExpr(self.expression).distinct().collect()}
 
-    def covers(self, partitions: Collection[int]) -> Column:
-        """Whether a row belongs to one of the partitions."""
-        return F.expr(self.expression).isin(list(partitions))
-
 
 def by_year(day: str) -> Partitioning:
     """One folder per year of a date or timestamp, such as ``year=2021``."""
@@ -71,18 +69,27 @@ class Table:
         kinds = {quoted(name): kind for name, kind in self.columns.items()}
         return df.selectExpr(*(f"cast({name} AS {kind}) AS {name}" for name, kind in kinds.items()))
 
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """What the rows of several writes amount to. In a plain table they all count."""
+        return rows
+
 
 class Store:
-    """The tables under ``root``. Changes made inside ``transaction`` show to others at its end."""
+    """The tables under ``root``. Changes made inside ``transaction`` show to others at its end.
+
+    Between ``reset`` and ``release``, they show only to those who ask ``with_draft``.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, with_draft: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self._manifest = {"version": 0, "tables": {}, "notes": {}}
         self._in_transaction = False
         if published := self._manifests.names():
-            self._manifest = json.loads(self._manifests.read_text(published[-1]))
+            self._manifest = self._load(published[-1])
+        if "draft_of" in self._manifest and not with_draft:
+            self._manifest = self._load(_manifest_name(self._manifest["draft_of"]))
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -97,7 +104,7 @@ class Store:
         try:
             yield
             self._manifest["version"] += 1
-            name = f"{self._manifest['version']:012d}.json"
+            name = _manifest_name(self._manifest["version"])
             self._manifests.create_text(name, json.dumps(self._manifest, indent=1))
         except BaseException:
             self._manifest = before
@@ -112,9 +119,10 @@ class Store:
 
     def superseded_paths(self) -> list[str]:
         """The folders that only earlier versions use, which may go once nobody reads those."""
-        earlier = self._manifests.names()[: self._manifest["version"]]
-        versions = (json.loads(self._manifests.read_text(name)) for name in earlier)
-        unused = set().union(*map(_all_folders, versions)) - _all_folders(self._manifest)
+        versions = [*map(self._load, self._manifests.names()[: self._manifest["version"]])]
+        shown = [v for v in versions if v["version"] == self._manifest.get("draft_of")]
+        in_use = map(_all_folders, [self._manifest, *shown])
+        unused = set().union(*map(_all_folders, versions)).difference(*in_use)
         return [f"{self.root}/{folder}" for folder in sorted(unused)]
 
     def paths(self, table: Table, partitions: Collection[int] | None = None) -> list[str]:
@@ -128,10 +136,22 @@ class Store:
         """The partitions of a table that hold rows; none if the table is not divided."""
         return set(map(_partition_of, self._folders(table))) if table.partitioning else set()
 
+    def layers(self, table: Table, partitions: Collection[int] | None = None) -> list[list[str]]:
+        """The ``paths`` of each partition, in the order in which they were appended."""
+        grouped = defaultdict(list)
+        for path in self.paths(table, partitions):
+            grouped[_partition_of(path) if table.partitioning else None].append(path)
+        return list(grouped.values())
+
     def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
         """A table, or the given partitions of it. A table that was never written is empty."""
-        if paths := self.paths(table, partitions):
-            return self.spark.read.schema(table.schema).parquet(*paths)
+        layers, parts = self.layers(table, partitions), []
+        if single := [paths[0] for paths in layers if len(paths) == 1]:
+            parts.append(self._scan(table, single))
+        if stacked := [path for paths in layers if len(paths) > 1 for path in paths]:
+            parts.append(table.resolve(self._scan(table, stacked)))
+        if parts:
+            return reduce(DataFrame.union, parts)
         nulls = self.spark.range(1).withColumns(dict.fromkeys(table.columns, F.lit(None)))
         return table.conform(nulls).limit(0)
 
@@ -148,18 +168,32 @@ class Store:
             folders += [f for f in self._folders(table) if _partition_of(f) not in partitions]
         self._assign(table, folders)
 
-    def replace_by_folder(self, table: Table) -> str:
-        """Make a new folder the whole table, and return its path for the caller to fill."""
-        folder = _new_folder(table)
-        self._assign(table, [folder])
-        return f"{self.root}/{folder}"
+    def compact(self, table: Table, paths: Collection[str]) -> None:
+        """Put one folder per partition in place of the given ones of a table."""
+        others = [folder for folder in self._folders(table) if f"{self.root}/{folder}" not in paths]
+        self._assign(table, others + self._write(table, table.resolve(self._scan(table, paths))))
 
     def reset(self, *tables: Table) -> None:
-        """Forget all tables and notes, and start again with the given tables, all empty."""
+        """Start a draft without notes and with only the given tables, all empty.
+
+        Readers keep what the store held before, if anything, until ``release``.
+        """
+        if self._manifest["version"]:
+            self._manifest.setdefault("draft_of", self._manifest["version"])
         self._manifest.update(tables={}, notes={})
         for table in tables:
             self._assign(table, [])
 
+    def release(self) -> None:
+        """Let the draft, if this is one, take the place of what readers have seen so far."""
+        self._manifest.pop("draft_of", None)
+
+    def _load(self, name: str) -> dict:
+        return json.loads(self._manifests.read_text(name))
+
+    def _scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*paths)
+
     def _folders(self, table: Table) -> list[str]:
         return self._manifest["tables"].get(table.name, {}).get("folders", [])
 
@@ -197,6 +231,10 @@ def _all_folders(manifest: dict) -> set[str]:
     return {folder for entry in manifest["tables"].values() for folder in entry["folders"]}
 
 
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"
+
+
 def _new_folder(table: Table) -> str:
     return f"{table.name}/{uuid.uuid4().hex}"
 

@@ -41,14 +41,9 @@ class Delivery:
 
     def data_lines(self) -> DataFrame:
         """The data lines with their ``fields``, and whether they are ``malformed`` or ``short``."""
-        lines = self.lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-        found, width = F.array_size("fields"), F.col("width")
-        return with_computed_once(lines, "fields", split_fields(F.col("line"))).withColumns(
-            {
-                "malformed": found.isNull() | (found > width),
-                "short": found.isNotNull() & (found < width),
-            }
-        )
+        lines = self.lines.where(_is_data_line(F.col("line_no"), F.col("line")))
+        split = with_computed_once(lines, "fields", split_fields(F.col("line")))
+        return split.withColumns(_line_faults(F.array_size("fields"), F.col("width")))
 
     def records(self) -> DataFrame:
         """The sound data lines with the feed's columns as text, null where they are missing.
@@ -90,6 +85,21 @@ def parse_texts(files: DataFrame, feed: Feed) -> Delivery:
     return Delivery(feed, FILE_ORDER, described, numbered)
 
 
+def judged_lines(text: Column, width: Column) -> Column:
+    """A text's data lines as an array of ``line_no``, ``line``, ``malformed`` and ``short``."""
+
+    def measured(line: Column, index: Column) -> Column:
+        line_no, found = index.cast("bigint") + 1, F.array_size(split_fields(line))
+        return F.struct(line_no.alias("line_no"), line.alias("line"), found.alias("found"))
+
+    def judged(line: Column) -> Column:
+        faults = (flag.alias(name) for name, flag in _line_faults(line["found"], width).items())
+        return F.struct(line["line_no"].alias("line_no"), line["line"].alias("line"), *faults)
+
+    lines = F.transform(split_lines(text), measured)
+    return F.transform(F.filter(lines, lambda x: _is_data_line(x["line_no"], x["line"])), judged)
+
+
 def read_headers(files: DataFrame, feed: Feed) -> DataFrame:
     """From each file's ``header`` line, null if the file is empty, add its status and layout.
 
@@ -103,7 +113,7 @@ def read_headers(files: DataFrame, feed: Feed) -> DataFrame:
         day_places = F.array_compact(further)
     width = F.zeroifnull(F.array_size(names))
     places = [F.array_position(names, name).cast("int") - 1 for name in required]
-    days = F.transform("day_places", lambda place: parse_date_lenient(names[place]))
+    days = F.transform("day_places", lambda n: parse_date_lenient(names[n], feed.date_format))
     laid_out = (
         files.withColumn("_names", split_fields(F.col("header")))
         .withColumns({"width": width, "places": F.array(*places), "day_places": day_places})
@@ -118,5 +128,17 @@ def read_headers(files: DataFrame, feed: Feed) -> DataFrame:
     return with_computed_once(laid_out, "status", F.coalesce(fault, F.lit(OK))).drop("_names")
 
 
+def _is_data_line(line_no: Column, line: Column) -> Column:
+    return (line_no > 1) & (line != "")
+
+
+def _line_faults(found: Column, width: Column) -> dict[str, Column]:
+    """From a line's number of fields, null if its quoting is broken, and that of its header."""
+    return {
+        "malformed": found.isNull() | (found > width),
+        "short": found.isNotNull() & (found < width),
+    }
+
+
 def _has_repeats(values: Column) -> Column:
     return F.array_size(F.array_distinct(values)) < F.array_size(values)

@@ -3,6 +3,9 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from tallyhouse.defaults import DATE_FORMAT
+from tallyhouse.functions.dates import DateFormats
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -13,6 +16,8 @@ class Feed:
     """The column name for each required header name."""
     has_days: bool
     """Whether every further header name is a day. If not, further names are ignored."""
+    date_format: DateFormats = DATE_FORMAT
+    """How such a name writes its day."""
 
 
 COUNTS = ("new_cases", "cumulative_cases", "new_deaths", "cumulative_deaths")

@@ -1,19 +1,20 @@
 """The municipal sheet as a wide table: ``line_no``, five labels and one column per day."""
 
-import re
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 
+from tallyhouse.defaults import DATE_FORMAT
 from tallyhouse.functions.constants import constant_array
-from tallyhouse.functions.dates import FEED_DATE_PATTERN
+from tallyhouse.functions.dates import DateFormats, parse_date_text
 from tallyhouse.operators.reshape import pack_columns
 from tallyhouse.sources.feeds import LABELS
 
 
-def day_columns(sheet: DataFrame, year: int | None = None) -> dict[date, str]:
-    """The column of each day, or each of a year, named like ``1/5/2021`` or ``d_1_5_2021``.
+def day_columns(
+    sheet: DataFrame, year: int | None = None, fmt: DateFormats = DATE_FORMAT
+) -> dict[date, str]:
+    """The column of each day, or each of a year, named by ``fmt`` or like ``d_1_5_2021``.
 
     A column that is neither a label nor a day, or a day that comes twice, raises ``ValueError``:
     the sheet's layout has changed, and guessing would put counts on the wrong days.
@@ -22,31 +23,31 @@ def day_columns(sheet: DataFrame, year: int | None = None) -> dict[date, str]:
     for name in sheet.columns:
         if name in ("line_no", *LABELS):
             continue
-        day = _day_of(name)
+        day = _day_of(name, fmt)
         if day in columns:
             raise ValueError(f"the columns {columns[day]!r} and {name!r} are the same day")
         columns[day] = name
     return {day: columns[day] for day in sorted(columns) if year in (None, day.year)}
 
 
-def sheet_lines(sheet: DataFrame, year: int | None = None) -> DataFrame:
+def sheet_lines(
+    sheet: DataFrame, year: int | None = None, fmt: DateFormats = DATE_FORMAT
+) -> DataFrame:
     """The sheet's lines with their day columns packed into the array ``cells``.
 
     With a ``year``, the columns of other years are not read.
     """
-    cells = pack_columns(day_columns(sheet, year).values()).cast("array<string>")
+    cells = pack_columns(day_columns(sheet, year, fmt).values()).cast("array<string>")
     return sheet.select("line_no", *LABELS, cells.alias("cells"))
 
 
-def sheet_days(sheet: DataFrame, year: int | None = None) -> Column:
+def sheet_days(sheet: DataFrame, year: int | None = None, fmt: DateFormats = DATE_FORMAT) -> Column:
     """The days of the ``cells`` of ``sheet_lines``. All lines share them, so none carries them."""
-    return constant_array(day_columns(sheet, year), "date")
+    return constant_array(day_columns(sheet, year, fmt), "date")
 
 
-def _day_of(column: str) -> date:
-    text = column.removeprefix("d_").replace("_", "/") if column.startswith("d_") else column
-    if re.fullmatch(FEED_DATE_PATTERN, text):
-        month, day, year = map(int, text.split("/"))
-        with suppress(ValueError):
-            return date(year, month, day)
+def _day_of(column: str, fmt: DateFormats) -> date:
+    is_stored_name = column.startswith("d_")
+    if day := parse_date_text(column.removeprefix("d_"), "M_d_yyyy" if is_stored_name else fmt):
+        return day
     raise ValueError(f"the column {column!r} is neither a label nor a day")

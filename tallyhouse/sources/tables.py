@@ -3,11 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.folders import Folder
-
-# By default, Spark does not cut a scan into pieces smaller than this.
-_BYTES_PER_SCAN_TASK = 4 * 2**20
-
 _FILES = "file_id bigint, file_name string, fetched_at timestamp_ntz, csv_text string"
 
 # municipal_feed has a column per day, so its schema comes from its files.
@@ -36,16 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_file_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of CSV texts, spread over all cores even if it is stored in fewer pieces.
-
-    Texts are small when compressed and costly to parse. A large table is not shuffled.
-    """
-    files, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = Folder(spark, f"{data_dir}/{name}.parquet").size() < cores * _BYTES_PER_SCAN_TASK
-    return files.repartition(cores, "file_id") if is_small else files
-
-
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:

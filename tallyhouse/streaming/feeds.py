@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.defaults import YEAR
-from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.plans.deliveries.merging import municipal_versions
 from tallyhouse.plans.municipal.cleaning import DEATH_COLUMNS
 from tallyhouse.plans.national.cleaning import COUNTRY_DAY, valid_lines
@@ -26,7 +25,7 @@ FIRST_LINES = MergedTable(
     by_month("date_reported"),
     keys=COUNTRY_DAY,
     order=["line_no"],
-    keep=keep_first,
+    last_wins=False,
 )
 SHEET_ROWS = Table("sheet_rows", {"file_id": "bigint", **DEATH_COLUMNS})
 SHEET_FILES = Table("sheet_files", {"file_id": "bigint", "file_name": "string", "status": "string"})

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.cells import is_count
 from tallyhouse.functions.conditions import first_that_applies
+from tallyhouse.functions.constants import is_one_of_days
 from tallyhouse.functions.rates import sums_by_side
 from tallyhouse.operators.constraints import check_foreign_key, check_not_null
 from tallyhouse.operators.filters import split_by_predicate
@@ -71,20 +72,24 @@ def keep_regional_totals(
 ) -> StreamingQuery:
     """Keep each day's deaths in capital and interior, a revision replacing the old count.
 
-    Counts of unregistered codes are stored too, and enter the totals of any month that is
+    Counts of unregistered codes are stored too, and enter the totals of any day that is
     recomputed once the register has them.
     """
     departments = current_departments(records)
 
     def take_in(batch: DataFrame) -> None:
-        months = merge_into(store, DEATH_COUNTS, batch)
+        merge_into(store, DEATH_COUNTS, batch)
+        touched = batch.selectExpr("fecha", DEATH_COUNTS.partitioning.expression).distinct()
+        month_of = dict(touched.collect())
+        is_touched = is_one_of_days("fecha", month_of)
         fresh = (
-            store.read(DEATH_COUNTS, months)
+            store.read(DEATH_COUNTS, set(month_of.values()))
+            .where(is_touched)
             .join(departments.hinted(), CODE)
             .groupBy("fecha")
             .agg(*sums_by_side("muertes"), F.count("*").alias("n_municipalities"))
         )
-        untouched = store.read(REGIONAL_TOTALS).where(~DEATH_COUNTS.partitioning.covers(months))
+        untouched = store.read(REGIONAL_TOTALS).where(~is_touched)
         store.replace(REGIONAL_TOTALS, untouched.unionByName(fresh))
 
     return stream_into(reports.where(is_usable()), store, take_in, interval)

@@ -1,6 +1,9 @@
 """Building small inputs and comparing results with DuckDB."""
 
+import io
+import re
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -26,6 +29,18 @@ def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def plan_text(df: DataFrame) -> str:
+    """The formatted plan of a DataFrame, before it runs."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def operators(plan: str) -> list[str]:
+    """The operators of a plan, those that run first coming first."""
+    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
+
+
 def run_sql(sql: str, data_dir: Path) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from tallyhouse.sources.feeds import LABELS
+
 NATIONAL_CSV = """\
 Date_reported,Country_code,Country,WHO_region,New_cases,Cumulative_cases,New_deaths,\
 Cumulative_deaths
@@ -57,3 +59,7 @@ SUMMARY_ROWS = [
     (2, date(2021, 1, 2), 20, 130, 3, 15, 2, 1),
 ]
 TABLE_ROWS = [DEPARTMENT_ROWS, MUNICIPALITY_ROWS, DEATH_ROWS, SUMMARY_ROWS]
+
+
+def sheet_schema(*days: str) -> str:
+    return ", ".join(["line_no bigint", *(f"`{name}` string" for name in (*LABELS, *days))])

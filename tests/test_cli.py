@@ -3,6 +3,7 @@
 import json
 import sqlite3
 from contextlib import closing
+from datetime import date
 
 import pytest
 
@@ -60,7 +61,31 @@ def test_load_into_a_live_database(spark, settings_file, tmp_path, capsys):
         assert connection.execute("SELECT * FROM municipio").fetchall() == MUNICIPALITY_ROWS
 
 
-@pytest.mark.parametrize("mistake", [{"batchsize": 5}, {"batch_size": 0}, {"year": "2021"}])
+def test_the_settings_give_a_country_its_own_rules(spark, settings_file, tmp_path):
+    header = NATIONAL_CSV.splitlines()[0]
+    days = ["01,GT,,,1,,1,7", "02,GT,,,2,10,0,7", "03,GT,,,,n/a,1,", "03,GT,,,9,99,9,99"]
+    (tmp_path / "national/3.csv").write_text("\n2021-03-".join([header, *days]))
+    (tmp_path / "municipal/3.csv").write_text(
+        "departamento,codigo_departamento,municipio,codigo_municipio,poblacion,"
+        "2021-03-01,2021-03-02,2021-03-03\nUno,1,A,1,9,1,2,3\nMas,23,B,2,9,4,5,6\nOut,24,C,3,9,7,8,9"
+    )
+    rules = {"missing": "fill", "department_codes": [1, 23], "capital_code": 23}
+    (tmp_path / "national/1.csv").write_text(header)
+    main(["load", settings_file(**rules, date_format="yyyy-MM-dd", batch_size=1)])
+    # The first day has no total to carry forward, and so fails its batch.
+    assert rows_of(Warehouse(spark, str(tmp_path / "warehouse")).read(TABLES[-1])) == [
+        (1, date(2021, 3, 2), 2, 10, 0, 7, 5, 2),
+        (2, date(2021, 3, 3), 0, 10, 1, 7, 6, 3),
+    ]
+
+
+@pytest.mark.parametrize(
+    "mistake",
+    [
+        *({"batchsize": 5}, {"batch_size": 0}, {"year": "2021"}, {"missing": "zero"}),
+        *({"department_codes": [1]}, {"capital_code": 23}, {"date_format": "d MMM yyyy"}),
+    ],
+)
 def test_a_mistake_in_the_settings_is_named(spark, settings_file, capsys, mistake):
     with pytest.raises(SystemExit):
         main(["load", settings_file(**mistake)])

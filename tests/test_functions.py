@@ -59,6 +59,16 @@ def test_feed_dates(spark):
     assert applied(spark, dates.parse_date_lenient(F.col(CELL)), expected) == expected
 
 
+def test_dates_in_other_formats(spark):
+    formats = ["yyyy-MM-dd", "d.M.yy", "yyyyMMdd"]
+    expected = dict.fromkeys(["2021-01-05", "5.1.21", "05.01.21", "20210105"], date(2021, 1, 5))
+    expected |= dict.fromkeys(["2021-1-5", "5x1x21", "30.2.21", "1/5/2021", "1899-01-05", ""])
+    assert applied(spark, dates.parse_date_lenient(F.col(CELL), formats), expected) == expected
+    assert {text: dates.parse_date_text(text, formats) for text in expected} == expected
+    rewritten = dates.format_date(dates.parse_date_strict(F.col(CELL), formats), "dd/MM/yyyy")
+    assert applied(spark, rewritten, ["5.1.21"]) == {"5.1.21": "05/01/2021"}
+
+
 def test_strict_dates_pass_nulls_and_stop_at_other_text(spark):
     strict = dates.parse_date_strict(F.col(CELL))
     expected = {"1/5/2021": date(2021, 1, 5), None: None}

@@ -22,7 +22,7 @@ from tallyhouse.sources.csv_files import csv_scan
 from tallyhouse.sources.feeds import NATIONAL
 from tallyhouse.sources.tables import SCHEMAS
 from tests.helpers import frame, rows_of
-from tests.sample_feeds import DEATH_ROWS, MUNICIPAL_CSV, NATIONAL_CSV, TABLE_ROWS
+from tests.sample_feeds import DEATH_ROWS, MUNICIPAL_CSV, NATIONAL_CSV, TABLE_ROWS, sheet_schema
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +118,38 @@ def test_appending_continues_the_ids_and_a_refresh_starts_again(spark, feeds, se
     assert stored(spark, settings) == [[], [], [], []]
 
 
+def test_readers_keep_the_old_tables_until_a_refresh_is_finished(spark, feeds, settings):
+    load_warehouse(*feeds, settings)
+    refresh = replace(settings, year=2020, load_id="refresh")
+    stopped = start_from_feeds(*feeds, refresh)
+    assert list(islice(stopped.steps(), 3))[-1] is DEATHS
+    assert stored(spark, settings) == TABLE_ROWS
+    assert stopped.warehouse.superseded_paths() == []
+    load_warehouse(*feeds, refresh)
+    assert {fact[2] for fact in stored(spark, settings)[2]} == {date(2020, 12, 31)}
+
+
+def test_a_named_load_is_not_taken_up_with_other_settings(feeds, settings):
+    start_from_feeds(*feeds, replace(settings, load_id="nightly"))
+    with pytest.raises(ValueError, match="year 2021, not 2022"):
+        start_from_feeds(*feeds, replace(settings, load_id="nightly", year=2022))
+
+
+def test_a_sum_beyond_64_bits_fails_its_batch_and_not_the_job(spark, feeds, settings, tmp_path):
+    huge = 10**18 - 1
+    lines = [(n, "Uno", "1", "X", str(n), "9", str(huge), "1", str(huge)) for n in range(11)]
+    lines.append((11, "Dos", "2", "Y", "11", "9", "0", "5", "0"))
+    sheet = frame(spark, sheet_schema("1/1/2021", "1/2/2021", "6/6/2021"), lines)
+    load = load_warehouse(feeds[0], sheet, replace(settings, batch_size=1))
+    first = rows_of(load.rejected(SUMMARY), "fecha", "muertes_capital", "reason")[0]
+    assert first == (date(2021, 1, 1), 11 * huge, "out_of_range")
+    assert rows_of(load.warehouse.read(SUMMARY), "muertes_capital", "muertes_interior") == [(11, 5)]
+
+    database = sqlite_database(str(tmp_path / "live.db"))
+    log = load_live(spark, {SUMMARY: load.offered(SUMMARY)}, database, "nightly", batch_size=1)
+    assert rows_of(log.where("inserted"), "batch_id") == [(2,)]
+
+
 def test_corrections_keep_ids_and_can_be_repeated(spark, feeds, settings):
     warehouse = load_warehouse(*feeds, settings).warehouse
     counts = [(101, 1, 8), (101, 1, 5), (108, 1, 0), (108, 2, 3), (999, 1, 1), (710, 1, -1)]
@@ -154,6 +186,24 @@ def test_a_repeated_append_adds_only_the_missing_rows(spark):
         assert rows_of(database.read(spark, "numbers", "id")) == [(n,) for n in range(40)]
 
 
+def test_an_append_raises_if_a_key_is_stored_with_other_values(spark):
+    def names(*rows):
+        return frame(spark, "id bigint, name string", rows)
+
+    with embedded_database(spark) as database:
+        database.execute(spark, "CREATE TABLE names (id BIGINT PRIMARY KEY, name VARCHAR(9))")
+        database.append(names((1, "one")), "names", "id", batch_size=3)
+        database.append(names((1, "one"), (2, "two")), "names", "id", batch_size=3)
+        with pytest.raises(ValueError, match="other values for id 2"):
+            database.append(names((2, "deux")), "names", "id", batch_size=3)
+
+
+def test_a_named_connector_is_loaded_before_connecting(spark):
+    database = JdbcDatabase("jdbc:nowhere:warehouse", {"driver": "org.example.Connector"})
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: org.example.Connector"):
+        database.execute(spark)
+
+
 def test_an_append_that_cannot_succeed_gives_up(spark):
     with embedded_database(spark) as database:
         database.execute(spark, "CREATE TABLE numbers (id BIGINT PRIMARY KEY CHECK (id > 0))")
@@ -188,11 +238,12 @@ def test_a_live_database_refuses_batches_over_another_writers_key(spark, feeds,
         assert facts == [(1, 101, "2021-01-01", 1), (2, 108, "2021-01-01", 0)]
 
 
-def test_a_lock_timeout_costs_its_batch_and_not_the_job(spark, feeds, tmp_path):
+@pytest.mark.parametrize("lock", ["IMMEDIATE", "EXCLUSIVE"])
+def test_a_lock_timeout_costs_its_batch_and_not_the_job(spark, feeds, tmp_path, lock):
     database = replace(sqlite_database(str(tmp_path / "live.db"), 0.05), max_connections=1)
     departments = offers_from_feeds(*feeds)[DEPARTMENTS]
     load_live(spark, {DEPARTMENTS: departments.limit(0)}, database, "setup")
     with closing(sqlite3.connect(tmp_path / "live.db")) as other_writer:
-        other_writer.execute("BEGIN IMMEDIATE")
+        other_writer.execute(f"BEGIN {lock}")
         log = load_live(spark, {DEPARTMENTS: departments}, database, "nightly", batch_size=2)
     assert rows_of(log, "n_rows", "refusal") == [(n, "database is locked") for n in (1, 2)]

@@ -5,26 +5,28 @@ import re
 import pytest
 
 from tallyhouse import catalog
+from tallyhouse.plans.deliveries.audit import file_facts
+from tallyhouse.plans.deliveries.merging import municipal_versions, national_versions
+from tallyhouse.plans.municipal.cleaning import clean_overlapping_lines
+from tallyhouse.scratch import stage
 from tallyhouse.session import session_settings
+from tallyhouse.sources.deliveries import parse_texts
+from tallyhouse.sources.feeds import MUNICIPAL
+from tallyhouse.sources.tables import read_table
+from tests.helpers import operators, plan_text
 
 QUERIES = catalog.queries()
 
 
 @pytest.fixture
-def plan_of(spark, given_dir, capsys):
+def plan_of(spark, given_dir):
     def explain(name: str) -> str:
         with session_settings(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
-            QUERIES[name](spark, str(given_dir)).explain("formatted")
-        return capsys.readouterr().out
+            return plan_text(QUERIES[name](spark, str(given_dir)))
 
     return explain
 
 
-def operators(plan: str) -> list[str]:
-    """The operators of a plan, those that run first coming first."""
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-
-
 def test_country_and_year_reach_the_scan_of_the_world_feed(plan_of):
     plan = plan_of("clean_national")
     assert "EqualTo(country_code,GT)" in plan
@@ -70,3 +72,34 @@ def test_the_ranking_is_cut_before_its_shuffle(plan_of):
 )
 def test_nothing_runs_in_python_in_one_task_or_on_all_pairs(plan_of, name):
     assert not re.search("Python|SinglePartition|Cartesian|NestedLoop", plan_of(name))
+
+
+@pytest.mark.parametrize(
+    "name", ["municipality_history", "national_revisions", "reports_with_record_in_force"]
+)
+def test_only_keys_at_the_borders_of_slices_are_summed_up(plan_of, name):
+    plan = plan_of(name)
+    assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 2
+    assert re.search(r"Condition : .*xxhash64", plan)
+
+
+def test_an_audit_reads_and_hashes_each_text_once(spark, given_dir, plan_of):
+    files = read_table(spark, str(given_dir), "municipal_files")
+    plan = plan_text(file_facts(parse_texts(files, MUNICIPAL)))
+    assert (operators(plan).count("Scan"), plan.count("sha2("), plan.count("Exchange")) == (1, 1, 0)
+    assert "csv_text" not in plan_of("audit_feed_files")
+
+
+@pytest.mark.parametrize(
+    ("versions", "table"),
+    [(national_versions, "national_files"), (municipal_versions, "municipal_files")],
+)
+def test_files_are_dealt_out_once_and_their_lines_never(spark, given_dir, versions, table):
+    steps = operators(plan_text(versions(read_table(spark, str(given_dir), table))))
+    assert steps.count("Exchange") == steps.count("Scan") == 1
+    assert steps.index("Exchange") < steps.index("Generate")
+
+
+def test_overlapping_sheets_are_shuffled_as_lines_and_not_as_cells(spark, given_dir):
+    lines = parse_texts(read_table(spark, str(given_dir), "municipal_files"), MUNICIPAL).records()
+    assert "posexplode" not in plan_text(clean_overlapping_lines(stage(lines)))

@@ -1,6 +1,7 @@
 """Stored tables: all-or-nothing changes, merges in any grouping, rebuilds and exports."""
 
-from datetime import date
+import re
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -19,11 +20,12 @@ from tallyhouse.plans.register.records import CURRENT_ENTRIES, upsert_records
 from tallyhouse.plans.reports.counts import DEATH_COUNTS, upsert_reports
 from tallyhouse.plans.reports.queries_sql import UPSERT_DEATH_COUNTS
 from tallyhouse.scratch import scratch_folder
+from tallyhouse.sinks.merge import stored_tables
 from tallyhouse.sinks.store import Store, Table
 from tallyhouse.sources.deliveries import parse_texts
-from tallyhouse.sources.feeds import MUNICIPAL
-from tallyhouse.sources.tables import read_table
-from tests.helpers import assert_matches_sql, rows_of
+from tallyhouse.sources.feeds import MUNICIPAL, NATIONAL
+from tallyhouse.sources.tables import SCHEMAS, read_table
+from tests.helpers import assert_matches_sql, frame, plan_text, rows_of
 
 NUMBERS, OTHERS = Table("numbers", {"id": "int"}), Table("others", {"id": "int"})
 
@@ -88,9 +90,9 @@ def test_a_writer_with_a_stale_view_fails(spark, store):
 
 
 def test_scratch_folders_lie_in_the_shared_folder(spark):
-    shared = spark.conf.get("spark.checkpoint.dir", "")
+    shared = spark.conf.get("spark.checkpoint.dir")
     first, second = scratch_folder(spark), scratch_folder(spark)
-    assert shared in first
+    assert first.startswith(f"file:{shared}/")
     assert first != second
 
 
@@ -100,14 +102,33 @@ def test_reports_merge_alike_in_any_runs(odd_table, odd_dir, store):
     assert_matches_sql(store.read(DEATH_COUNTS).drop("received_at"), UPSERT_DEATH_COUNTS, odd_dir)
 
 
-def test_a_merge_rewrites_only_the_months_that_it_touches(odd_table, store):
-    reports = odd_table("death_reports")
-    upsert_reports(reports, store)
-    before = set(store.paths(DEATH_COUNTS))
-    upsert_reports(reports.where(F.col("fecha") == date(2021, 2, 14)), store)
-    changed = before ^ set(store.paths(DEATH_COUNTS))
-    assert [Path(path).name for path in changed] == ["month=202102"] * 2
-    assert store.superseded_paths() == list(changed & before)
+def test_a_merge_writes_its_own_rows_and_leaves_the_stored_ones(spark, store):
+    def reports(codes: range, version: int):
+        arrival, day = datetime(2021, 3, 1), date(2021, 2, 14)
+        rows = [(version, arrival, code, day, version) for code in codes]
+        return frame(spark, SCHEMAS["death_reports"], rows)
+
+    upsert_reports(reports(range(50_000), 0), store)
+    (bulk,) = store.paths(DEATH_COUNTS)
+    for version in range(1, 11):
+        upsert_reports(reports(range(1), version), store)
+        first, *later = store.paths(DEATH_COUNTS)
+        assert first == bulk and spark.read.parquet(*later).count() == len(later) < 8
+    assert len(store.superseded_paths()) == 8
+
+    reader = Store(spark, store.root)
+    counts = reader.read(stored_tables(reader)[DEATH_COUNTS.name])
+    assert rows_of(counts.groupBy("muertes").count()) == [(0, 49_999), (10, 1)]
+
+
+def test_texts_that_were_merged_before_are_not_shuffled(odd_table, store, as_on_a_cluster):
+    files = odd_table("national_files")
+    (newest,) = files.agg(F.max("file_id")).first()
+    merging.merge_national(files.where(F.col("file_id") < newest), store)
+    new = merging.unmerged_files(files, NATIONAL, store)
+    assert rows_of(new, "file_id") == [(newest,)]
+    (scan_of_texts,) = re.findall(r"PushedFilters: .*\nReadSchema: .*csv_text", plan_text(new))
+    assert f"GreaterThanOrEqual(file_id,{newest})" in scan_of_texts
 
 
 def test_records_merge_alike_in_any_runs(odd_table, odd_dir, store):
@@ -156,8 +177,9 @@ def test_an_export_is_sorted_across_files_and_replaces_the_last(
     later = series.where(F.year("date_reported") == 2022)
     folder = Path(export_series(later, str(tmp_path)))
 
-    assert [path.name for path in folder.glob("report_year=*")] == ["report_year=2022"]
-    files = [path.read_text().splitlines() for path in sorted(folder.glob("*/*.csv"))]
+    assert folder == tmp_path / "national_csv"
+    assert [path.name for path in tmp_path.rglob("report_year=*")] == ["report_year=2022"]
+    files = [path.read_text().splitlines() for path in sorted(tmp_path.rglob("*.csv"))]
     assert len(files) > 1
     assert all(lines[0].startswith("country_code,date_reported,") for lines in files)
     keys = [line.split(",")[:2] for lines in files for line in lines[1:]]

@@ -1,9 +1,8 @@
 """The results of the queries over delivered files, stated in DuckDB SQL."""
 
 from tallyhouse.functions.rules_sql import feed_date, or_null
-from tallyhouse.plans.municipal.queries_sql import PLACE, clean_cells
-from tallyhouse.plans.national.queries_sql import COUNT_LIST, valid_lines
-from tallyhouse.plans.warehouse.queries_sql import daily_summary
+from tallyhouse.plans.municipal.queries_sql import PLACE, clean_cells, daily_summary
+from tallyhouse.plans.national.queries_sql import COUNT_LIST, clean_national, valid_lines
 from tallyhouse.sources.feeds import COUNTS, LABELS, MUNICIPAL, NATIONAL, Feed
 
 _FIELD = '("(?:[^"]|"")*"|[^,"]*)'
@@ -114,3 +113,12 @@ UPDATE_DAILY_SUMMARY = daily_summary(
     f"({MERGE_MUNICIPAL_FILES})",
     sums="BIGINT",
 )
+
+_AS_ONE_FEED = (
+    "SELECT 0 AS sheet, * REPLACE ({t: fetched_at, f: file_id, n: line_no} AS line_no) FROM"
+)
+
+CLEAN_NATIONAL_FILES = clean_national(f"({_AS_ONE_FEED} ({NATIONAL_RECORDS}))")
+
+CLEAN_MUNICIPAL_FILES = f"""
+FROM ({clean_cells(f"{_AS_ONE_FEED} ({MUNICIPAL_RECORDS})")}) WHERE year(fecha) = 2021"""

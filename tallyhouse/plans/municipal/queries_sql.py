@@ -5,43 +5,46 @@ from tallyhouse.functions.rules_sql import INT_MAX, digits, missing, valid_name,
 PLACE = "codigo_departamento, codigo_municipio"
 _LABELS = "departamento, codigo_departamento, municipio, codigo_municipio, poblacion"
 
-_LABEL_FAULT = f"""CASE
-  WHEN NOT {digits("codigo_departamento")}
-    OR try_cast(codigo_departamento AS BIGINT) NOT BETWEEN 1 AND 22 THEN 'department_code'
-  WHEN NOT {valid_name("departamento")} THEN 'department_name'
-  WHEN NOT {valid_name("municipio")} THEN 'municipality_name'
-  WHEN NOT {digits("codigo_municipio")} THEN 'municipality_code'
-  WHEN NOT {digits("poblacion")} THEN 'population' END"""
 
+def _label_fault(last_code: int = 22) -> str:
+    return f"""CASE
+    WHEN NOT {digits("codigo_departamento")}
+      OR try_cast(codigo_departamento AS BIGINT) NOT BETWEEN 1 AND {last_code}
+      THEN 'department_code'
+    WHEN NOT {valid_name("departamento")} THEN 'department_name'
+    WHEN NOT {valid_name("municipio")} THEN 'municipality_name'
+    WHEN NOT {digits("codigo_municipio")} THEN 'municipality_code'
+    WHEN NOT {digits("poblacion")} THEN 'population' END"""
 
-def _valid_lines(lines: str) -> str:
+
+def _valid_lines(lines: str, last_code: int = 22) -> str:
     return f"""
     SELECT DISTINCT sheet, line_no, departamento, municipio,
            try_cast(codigo_departamento AS BIGINT) AS codigo_departamento,
            try_cast(codigo_municipio AS BIGINT) AS codigo_municipio,
            try_cast(poblacion AS BIGINT) AS poblacion
-    FROM (FROM {lines} WHERE {_LABEL_FAULT} IS NULL)"""
+    FROM (FROM {lines} WHERE {_label_fault(last_code)} IS NULL)"""
 
 
-def _voted_lines(lines: str) -> str:
+def _voted_lines(lines: str, last_code: int = 22) -> str:
     return f"""
     SELECT *, first_value(codigo_departamento) OVER (
              PARTITION BY sheet, departamento ORDER BY votes DESC, codigo_departamento) AS winner
     FROM (SELECT *, count(*) OVER (PARTITION BY sheet, departamento, codigo_departamento) AS votes
-          FROM ({_valid_lines(lines)}))"""
+          FROM ({_valid_lines(lines, last_code)}))"""
 
 
-def clean_cells(cells: str) -> str:
+def clean_cells(cells: str, last_code: int = 22, origin: str = "sheet") -> str:
     """The cleaned rows of raw cells. Cells with the same ``sheet`` are cleaned together."""
     return f"""
     WITH raw_cells AS ({cells}),
     first_cells AS (
       SELECT l.*, fecha, {whole_number("c.muertes")} AS muertes
-      FROM ({_voted_lines("raw_cells")}) l JOIN raw_cells c USING (sheet, line_no)
+      FROM ({_voted_lines("raw_cells", last_code)}) l JOIN raw_cells c USING (sheet, line_no)
       WHERE l.codigo_departamento = winner
       QUALIFY row_number() OVER (
         PARTITION BY sheet, l.codigo_departamento, l.codigo_municipio, fecha ORDER BY line_no) = 1)
-    SELECT sheet, codigo_departamento, upper(departamento) AS departamento, codigo_municipio,
+    SELECT {origin}, codigo_departamento, upper(departamento) AS departamento, codigo_municipio,
            upper(municipio) AS municipio, poblacion, fecha, muertes
     FROM first_cells WHERE muertes >= 0"""
 
@@ -57,6 +60,18 @@ def clean_municipal(year: int = 2021) -> str:
     return f"SELECT * EXCLUDE (sheet) FROM ({clean_cells(SHEET_CELLS)}) WHERE year(fecha) = {year}"
 
 
+def daily_summary(
+    national: str, municipal: str, sums: str = "DECIMAL(38, 0)", capital: int = 1
+) -> str:
+    """The summary of a cleaned national series and cleaned municipal rows."""
+    return f"""
+    SELECT date_reported AS fecha, new_cases AS casos_nuevos, cumulative_cases AS casos_acumulados,
+           new_deaths AS muertes_nuevas, cumulative_deaths AS muertes_acumuladas,
+           (sum(muertes) FILTER (codigo_departamento = {capital}))::{sums} AS muertes_capital,
+           (sum(muertes) FILTER (codigo_departamento <> {capital}))::{sums} AS muertes_interior
+    FROM {national} n LEFT JOIN {municipal} m ON m.fecha = date_reported GROUP BY 1, 2, 3, 4, 5"""
+
+
 CLEAN_MUNICIPAL = clean_municipal()
 
 PLAUSIBLE_DEATHS = f"SELECT * FROM ({CLEAN_MUNICIPAL}) WHERE muertes <= {INT_MAX}"
@@ -66,7 +81,7 @@ VOTED_LINES = _voted_lines(f"(SELECT 0 AS sheet, line_no, {_LABELS} FROM municip
 AGREED_LINES = f"SELECT * FROM ({VOTED_LINES}) WHERE codigo_departamento = winner"
 
 MUNICIPAL_REJECTS = f"""
-SELECT line_no, {_LABEL_FAULT} AS reason, NULL::BIGINT AS expected_code
+SELECT line_no, {_label_fault()} AS reason, NULL::BIGINT AS expected_code
 FROM municipal_feed WHERE reason IS NOT NULL
 UNION ALL
 SELECT line_no, 'minority_code', winner FROM ({VOTED_LINES}) WHERE codigo_departamento <> winner"""

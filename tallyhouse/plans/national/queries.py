@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.defaults import COUNTRY, DATE_FORMAT, YEAR
 from tallyhouse.functions.dates import DateFormats
-from tallyhouse.plans.national import cleaning, publishing, quality, trends
+from tallyhouse.plans.national import cleaning, publishing, quality, replay, trends
 from tallyhouse.scratch import scratch_folder
-from tallyhouse.sinks.store import quarantine, table_refresh
+from tallyhouse.sinks.store import Store, quarantine, table_refresh
 from tallyhouse.sources.tables import read_table
 
 
@@ -45,6 +45,18 @@ def national_rejects(spark: SparkSession, data_dir: str, target: str | None = No
     return stored.select("line_no", "reason", "kept_line_no")
 
 
+def replay_national_quarantine(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    formats: DateFormats = ("yyyy-MM-dd", "M/d/yy"),
+) -> DataFrame:
+    """Store series and quarantine, then recover the lines whose dates are in other formats."""
+    store = Store(spark, target or scratch_folder(spark))
+    replay.store_with_quarantine(_feed(spark, data_dir), store)
+    return replay.with_stored_counts(replay.replay_bad_dates(store, formats), store)
+
+
 def national_conflicting_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The countries and days on which keeping the first line hides other figures."""
     return quality.conflicting_repeats(_feed(spark, data_dir))

@@ -154,3 +154,20 @@ SELECT year(s.date_reported)::INT AS report_year,
          PARTITION BY report_year ORDER BY country_code, s.date_reported) AS row_no,
        country_code, strftime(s.date_reported, '%Y-%m-%d') AS date_reported, {COUNT_LIST}
 FROM ({CLEAN_NATIONAL_ALL}) s"""
+
+REPLAY_NATIONAL_QUARANTINE = f"""
+WITH offered AS (
+  SELECT line_no, country_code, {_TYPED_COUNTS}, {digits(*(f"f.{name}" for name in COUNTS))} AS sound,
+         CASE WHEN regexp_full_match(date_reported, '(19|20|21)[0-9]{{2}}(-[0-9]{{2}}){{2}}')
+                THEN try_cast(date_reported AS DATE)
+              WHEN regexp_full_match(date_reported, '([0-9]{{1,2}}/){{2}}[0-9]{{2}}')
+                THEN {feed_date("date_reported[:-3] || '20' || date_reported[-2:]")} END AS day
+  FROM national_feed f JOIN ({NATIONAL_REJECTS}) USING (line_no) WHERE reason = 'bad_date')
+SELECT line_no, o.country_code, day AS date_reported,
+       CASE WHEN day IS NULL THEN 'bad_date' WHEN NOT sound THEN 'bad_count'
+            WHEN s.country_code IS NOT NULL
+              OR line_no > min(line_no) OVER (PARTITION BY o.country_code, day, sound)
+            THEN 'repeated_date' ELSE 'recovered' END AS outcome,
+       {", ".join(f"if(outcome = 'recovered', o.{name}, NULL) AS {name}" for name in COUNTS)}
+FROM offered o LEFT JOIN ({CLEAN_NATIONAL_ALL}) s
+  ON s.country_code = o.country_code AND s.date_reported = day"""

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.batches import load_report
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.deliveries.audit import set_aside_unreadable
-from tallyhouse.plans.municipal.cleaning import clean_overlapping_lines, daily_deaths
+from tallyhouse.plans.municipal.cleaning import clean_overlapping_lines
 from tallyhouse.plans.warehouse.databases import copy_to_database, load_live
 from tallyhouse.plans.warehouse.load import Load
-from tallyhouse.plans.warehouse.star import municipal_offers, summary_offer
+from tallyhouse.plans.warehouse.star import offers_from_lines
 from tallyhouse.plans.warehouse.tables import TABLES, Offers
 from tallyhouse.rules import Rules
 from tallyhouse.scratch import checkpoint
@@ -46,8 +46,7 @@ def offers_from_deliveries(national: Delivery, municipal: Delivery, rules: Rules
     """Clean all files of each feed together, the earliest line winning, and derive the tables."""
     lines = checkpoint(_as_one_feed(municipal))
     lines = checkpoint(clean_overlapping_lines(lines, rules.year, rules.department_codes))
-    deaths = daily_deaths(lines, F.col("days"))
-    return municipal_offers(lines, deaths) | summary_offer(_as_one_feed(national), deaths, rules)
+    return offers_from_lines(_as_one_feed(national), lines, F.col("days"), rules)
 
 
 def _prepare(spark: SparkSession, job: JobSettings) -> Offers:

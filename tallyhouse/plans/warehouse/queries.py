@@ -4,10 +4,14 @@ Those that load take the fields of ``LoadSettings`` as keyword arguments, and us
 unless given a ``target``.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from contextlib import nullcontext
 from dataclasses import replace
+from functools import partial
+from importlib import resources
+from operator import call
 from typing import Any
 from urllib.parse import urlparse
 
@@ -17,18 +21,35 @@ from pyspark.sql import functions as F
 from tallyhouse.defaults import BATCH_SIZE, COUNTRY, YEAR
 from tallyhouse.operators.batches import load_report
 from tallyhouse.operators.joins import lookup, measure
+from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.municipal.cleaning import clean_lines, clean_municipal
 from tallyhouse.plans.national.cleaning import clean_national
-from tallyhouse.plans.warehouse import corrections, databases, dry_run, inspection, load, star
+from tallyhouse.plans.warehouse import (
+    analysis,
+    comparison,
+    corrections,
+    databases,
+    dry_run,
+    inspection,
+    load,
+    losses,
+    star,
+)
+from tallyhouse.plans.warehouse.from_files import offers_from_deliveries
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, SUMMARY, Offers
 from tallyhouse.rules import Rules
 from tallyhouse.scratch import checkpoint, scratch_folder
-from tallyhouse.settings import LoadSettings
+from tallyhouse.settings import LoadSettings, read_load_settings
 from tallyhouse.sinks.jdbc import JdbcDatabase, embedded_database
+from tallyhouse.sinks.store import Store, table_refresh
 from tallyhouse.sinks.transactions import LiveDatabase, sqlite_database
+from tallyhouse.sources.deliveries import parse_texts
+from tallyhouse.sources.feeds import MUNICIPAL, NATIONAL
 from tallyhouse.sources.sheet import sheet_lines
 from tallyhouse.sources.tables import read_table
 
+_LOG = logging.getLogger(__name__)
+
 
 def dim_department(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The department dimension of the cleaned sheet, before its key is checked."""
@@ -212,6 +233,58 @@ def load_into_live_database(
     return load_report(log, [table.name for table in offers])
 
 
+def load_with_local_rules(
+    spark: SparkSession, data_dir: str, settings_file: str | None = None
+) -> DataFrame:
+    """Load by the rules of a settings file, and return the summary with each day's stored facts.
+
+    The example file fills blanks, admits departments 1 to 99 and takes the second as the capital.
+    """
+    with resources.as_file(resources.files(__package__) / "local_rules.json") as example:
+        path = settings_file or str(example)
+        chosen = read_load_settings(spark, path, target=scratch_folder(spark))
+    loaded = _load(spark, data_dir, chosen)
+    for row in loaded.report().collect():
+        _LOG.info("%s: %d rows offered, %d loaded; %d batches inserted, %d failed", *row)
+    facts = loaded.warehouse.read(DEATHS).groupBy("fecha").agg(F.count("*").alias("stored_facts"))
+    days = loaded.warehouse.read(SUMMARY).join(facts, "fecha", "left")
+    return days.fillna({"stored_facts": 0}).select(*SUMMARY.columns, "stored_facts")
+
+
+def publish_analysis_table(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+    """Load the warehouse, and store its four tables joined into one that is divided by month."""
+    chosen = _settings(spark, **settings)
+    flat = analysis.flat_facts(_load(spark, data_dir, chosen).warehouse, chosen.capital_code)
+    return table_refresh(flat, chosen.target, analysis.ANALYSIS)
+
+
+def trace_load_losses(spark: SparkSession, data_dir: str, **settings: Any) -> DataFrame:
+    """Load the warehouse, and name the faulty rows and sheet lines behind all that was lost."""
+    chosen, sheet = _settings(spark, **settings), _sheet(spark, data_dir)
+    lines, days = star.cleaned_sheet(sheet, chosen)
+    prepare = partial(star.offers_from_lines, _feed(spark, data_dir), lines, days, chosen)
+    return losses.trace_losses(load.Load.start(spark, chosen, prepare).finish(), lines, days)
+
+
+def warehouse_diff(
+    spark: SparkSession, data_dir: str, target: str | None = None, **rules: Any
+) -> DataFrame:
+    """The rows that differ between a load of the two feeds and one of the delivered files."""
+    target = target or scratch_folder(spark)
+    old, new = (LoadSettings(f"{target}/{name}", **rules) for name in ("old", "new"))
+
+    def delivered() -> Offers:
+        feeds = (NATIONAL, replace(MUNICIPAL, date_format=new.date_format))
+        files = (parse_texts(read_table(spark, data_dir, f"{f.name}_files"), f) for f in feeds)
+        return offers_from_deliveries(*files, new)
+
+    runs = [
+        lambda: _load(spark, data_dir, old).warehouse,
+        lambda: load.Load.start(spark, new, delivered).finish().warehouse,
+    ]
+    return comparison.compare(*side_by_side(spark, call, runs), Store(spark, f"{target}/changes"))
+
+
 def _settings(spark: SparkSession, target: str | None = None, **others: Any) -> LoadSettings:
     return LoadSettings(target or scratch_folder(spark), **others)
 

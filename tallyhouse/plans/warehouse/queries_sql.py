@@ -6,8 +6,19 @@ Dimensions are judged batch after batch by recursion, as a database would meet t
 """
 
 from tallyhouse.functions.rules_sql import INT_MAX
-from tallyhouse.plans.municipal.queries_sql import CLEAN_MUNICIPAL, clean_municipal
-from tallyhouse.plans.national.queries_sql import CLEAN_NATIONAL, clean_national
+from tallyhouse.plans.deliveries.queries_sql import CLEAN_MUNICIPAL_FILES, CLEAN_NATIONAL_FILES
+from tallyhouse.plans.municipal.queries_sql import (
+    CLEAN_MUNICIPAL,
+    SHEET_CELLS,
+    clean_cells,
+    clean_municipal,
+    daily_summary,
+)
+from tallyhouse.plans.national.queries_sql import (
+    CLEAN_NATIONAL,
+    CLEAN_NATIONAL_FILLED,
+    clean_national,
+)
 from tallyhouse.plans.reports.queries_sql import LATEST_REPORTS
 from tallyhouse.plans.warehouse.tables import DEATHS, SUMMARY, TABLES, WarehouseTable
 
@@ -15,7 +26,6 @@ _DEPARTMENTS = "SELECT DISTINCT codigo_departamento, departamento AS nombre_depa
 _MUNICIPALITIES = """
 SELECT DISTINCT codigo_municipio, municipio AS nombre_municipio, codigo_departamento, poblacion"""
 _FACTS = "SELECT codigo_municipio, fecha, muertes"
-_EXACT = "DECIMAL(38, 0)"
 _LOAD_ORDERS = {
     "departamento": "codigo_departamento, nombre_departamento",
     "municipio": "codigo_municipio, nombre_municipio, codigo_departamento, poblacion",
@@ -24,16 +34,6 @@ _LOAD_ORDERS = {
 }
 
 
-def daily_summary(national: str, municipal: str, sums: str = _EXACT, capital: int = 1) -> str:
-    """The summary of a cleaned national series and cleaned municipal rows."""
-    return f"""
-    SELECT date_reported AS fecha, new_cases AS casos_nuevos, cumulative_cases AS casos_acumulados,
-           new_deaths AS muertes_nuevas, cumulative_deaths AS muertes_acumuladas,
-           (sum(muertes) FILTER (codigo_departamento = {capital}))::{sums} AS muertes_capital,
-           (sum(muertes) FILTER (codigo_departamento <> {capital}))::{sums} AS muertes_interior
-    FROM {national} n LEFT JOIN {municipal} m ON m.fecha = date_reported GROUP BY 1, 2, 3, 4, 5"""
-
-
 def offers(prefix: str, national: str, municipal: str, capital: int = 1) -> str:
     """Expressions ``<prefix>_<table>_offered`` with the numbered rows of each table."""
     deaths = f"{prefix}_deaths"
@@ -227,3 +227,93 @@ SELECT table_name, rows_stored, max_key, (CASE table_name
   ELSE (SELECT sum(muertes_capital) + sum(muertes_interior) FROM a_general_data_by_fecha_stored)
   END)::BIGINT AS control_total
 FROM ({_extents("a")})"""
+
+_BY_LOCAL_RULES = offers(
+    "a",
+    f"FROM ({CLEAN_NATIONAL_FILLED}) WHERE country_code = 'GT'",
+    f"FROM ({clean_cells(SHEET_CELLS, last_code=99)}) WHERE year(fecha) = 2021",
+    capital=2,
+)
+
+LOAD_WITH_LOCAL_RULES = f"""WITH RECURSIVE {_BY_LOCAL_RULES}, {judged("a")}
+SELECT *, (SELECT count(*) FROM a_muertes_municipio_stored WHERE fecha = s.fecha) AS stored_facts
+FROM a_general_data_by_fecha_stored s"""
+
+PUBLISH_ANALYSIS_TABLE = f"""{_LOADED}
+SELECT id_muertes_municipio, fecha, codigo_municipio, nombre_municipio, poblacion,
+       codigo_departamento, nombre_departamento,
+       if(codigo_departamento = 1, 'capital', 'interior') AS side, muertes,
+       if(codigo_departamento = 1, muertes_capital, muertes_interior) AS side_deaths,
+       casos_nuevos, casos_acumulados, muertes_nuevas, muertes_acumuladas
+FROM a_muertes_municipio_stored JOIN a_municipio_stored USING (codigo_municipio)
+JOIN a_departamento_stored USING (codigo_departamento)
+LEFT JOIN a_general_data_by_fecha_stored USING (fecha)"""
+
+
+def _differences(table: str, row_key: str, *values: str) -> str:
+    lists = ", ".join(f"list({name} ORDER BY {name}) AS {name}" for name in values)
+    old, new = (
+        f"(SELECT {row_key} AS row_key, count(*) AS n, {lists} FROM {p}_{table}_stored GROUP BY 1)"
+        for p in "ab"
+    )
+    changed = ", ".join(f"if(o.{name} <> n.{name}, '{name}', NULL)" for name in values)
+    return f"""
+    SELECT '{table}' AS table_name, row_key,
+           if(o.n IS NULL, 'added', if(n.n IS NULL, 'removed', 'changed')) AS change,
+           coalesce(o.n, 0) AS old_rows, coalesce(n.n, 0) AS new_rows,
+           nullif(concat_ws(',', {changed}), '') AS changed_columns
+    FROM {old} o FULL JOIN {new} n USING (row_key)
+    WHERE change <> 'changed' OR changed_columns IS NOT NULL"""
+
+
+WAREHOUSE_DIFF = f"""{_LOADED}, {offers("b", CLEAN_NATIONAL_FILES, CLEAN_MUNICIPAL_FILES)},
+{judged("b", "b_{table}_offered")}
+{_differences("departamento", "codigo_departamento::TEXT", "nombre_departamento")}
+UNION ALL {_differences(
+    "municipio", "codigo_municipio::TEXT", "codigo_departamento", "nombre_municipio", "poblacion")}
+UNION ALL {_differences("muertes_municipio", "codigo_municipio || '/' || fecha", "muertes")}
+UNION ALL {_differences(
+    "general_data_by_fecha", "fecha::TEXT", "casos_acumulados", "casos_nuevos",
+    "muertes_acumuladas", "muertes_capital", "muertes_interior", "muertes_nuevas")}"""
+
+TRACE_LOAD_LOSSES = f"""{_LOADED},
+cells AS MATERIALIZED (
+  FROM ({clean_cells(SHEET_CELLS, origin="line_no")}) WHERE year(fecha) = 2021),
+lost AS MATERIALIZED (
+  SELECT 'departamento' AS table_name, 0 AS depth, row_no, batch_id, reason,
+         codigo_departamento AS codigo, NULL::DATE AS fecha, NULL::BIGINT AS parent,
+         (SELECT min(line_no) FROM cells WHERE (codigo_departamento, departamento)
+            = (r.codigo_departamento, r.nombre_departamento)) AS line_no
+  FROM a_departamento r WHERE NOT inserted
+  UNION ALL
+  SELECT 'municipio', 1, row_no, batch_id, reason, codigo_municipio, NULL, codigo_departamento,
+         (SELECT min(line_no) FROM cells
+          WHERE codigo_municipio = r.codigo_municipio AND municipio = r.nombre_municipio
+            AND codigo_departamento = r.codigo_departamento AND poblacion = r.poblacion)
+  FROM a_municipio r WHERE NOT inserted
+  UNION ALL
+  SELECT 'muertes_municipio', 2, row_no, batch_id, reason, codigo_municipio, fecha,
+         codigo_municipio,
+         (SELECT min(line_no) FROM cells
+          WHERE codigo_municipio = r.codigo_municipio AND fecha = r.fecha AND muertes = r.muertes)
+  FROM a_muertes_municipio r WHERE NOT inserted
+  UNION ALL
+  SELECT 'general_data_by_fecha', 3, row_no, batch_id, reason, NULL, fecha, NULL, NULL
+  FROM a_general_data_by_fecha WHERE NOT inserted),
+failures AS MATERIALIZED (
+  SELECT *, count(*) OVER batch AS n FROM lost WINDOW batch AS (PARTITION BY depth, batch_id)
+  QUALIFY row_no = min(row_no) FILTER (reason IS NOT NULL) OVER batch),
+blame(lost_depth, n, depth, batch_id) AS (
+  SELECT depth, n, depth, batch_id FROM failures
+  UNION ALL
+  SELECT lost_depth, b.n, p.depth, p.batch_id
+  FROM blame b JOIN failures f USING (depth, batch_id)
+  JOIN (SELECT depth, codigo, min(batch_id) AS batch_id FROM lost GROUP BY 1, 2) p
+    ON p.depth = b.depth - 1 AND p.codigo = f.parent
+  WHERE f.reason = 'no_parent')
+SELECT table_name, row_no, codigo, fecha, reason, line_no, count(*) AS batches_lost,
+       sum(if(lost_depth = 0, b.n, 0))::BIGINT AS departments_lost,
+       sum(if(lost_depth = 1, b.n, 0))::BIGINT AS municipalities_lost,
+       sum(if(lost_depth = 2, b.n, 0))::BIGINT AS facts_lost,
+       sum(if(lost_depth = 3, b.n, 0))::BIGINT AS summary_days_lost
+FROM blame b JOIN failures USING (depth, batch_id) WHERE reason <> 'no_parent' GROUP BY ALL"""

@@ -1,6 +1,6 @@
 """The rows of the dimensions and facts as they are offered to a load, before any constraint."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import CAPITAL_CODE
@@ -68,28 +68,31 @@ def reconcile(national: DataFrame, deaths: DataFrame) -> DataFrame:
     return days.withColumns({"difference": difference, "status": status})
 
 
-def municipal_offers(places: DataFrame, deaths: DataFrame) -> Offers:
-    """The rows for the three tables that come from the sheet alone."""
-    return {
-        DEPARTMENTS: dim_department(places),
-        MUNICIPALITIES: dim_municipality(places),
-        DEATHS: fact_municipal_deaths(deaths),
-    }
+def cleaned_sheet(sheet: DataFrame, rules: Rules) -> tuple[DataFrame, Column]:
+    """The sheet's clean lines, computed once, and the days of their cells."""
+    lines = clean_lines(sheet_lines(sheet, rules.year, rules.date_format), rules.department_codes)
+    return checkpoint(lines), sheet_days(sheet, rules.year, rules.date_format)
 
 
-def summary_offer(feed: DataFrame, deaths: DataFrame, rules: Rules) -> Offers:
-    """The rows for the summary, from the raw world feed and the cleaned deaths."""
-    series = clean_national(feed, rules.country, rules.year, rules.missing, rules.date_format)
-    return {SUMMARY: daily_summary(series, deaths, rules.capital_code)}
+def offers_from_lines(
+    feed: DataFrame | None, lines: DataFrame, days: Column, rules: Rules
+) -> Offers:
+    """Every table's rows from clean lines of the sheet; the summary only if there is a feed."""
+    deaths = daily_deaths(lines, days)
+    offers = {
+        DEPARTMENTS: dim_department(lines),
+        MUNICIPALITIES: dim_municipality(lines),
+        DEATHS: fact_municipal_deaths(deaths),
+    }
+    if feed is not None:
+        series = clean_national(feed, rules.country, rules.year, rules.missing, rules.date_format)
+        offers[SUMMARY] = daily_summary(series, deaths, rules.capital_code)
+    return offers
 
 
 def offers_from_feeds(feed: DataFrame | None, sheet: DataFrame, rules: Rules = Rules()) -> Offers:
-    """Clean the sheet once and derive every table's rows; the summary only if there is a feed."""
-    lines = sheet_lines(sheet, rules.year, rules.date_format)
-    lines = checkpoint(clean_lines(lines, rules.department_codes))
-    deaths = daily_deaths(lines, sheet_days(sheet, rules.year, rules.date_format))
-    offers = municipal_offers(lines, deaths)
-    return offers if feed is None else offers | summary_offer(feed, deaths, rules)
+    """Clean the sheet once and derive every table's rows."""
+    return offers_from_lines(feed, *cleaned_sheet(sheet, rules), rules)
 
 
 def in_load_order(spark: SparkSession, offers: Offers) -> Offers:

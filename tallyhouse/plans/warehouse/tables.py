@@ -30,6 +30,13 @@ class WarehouseTable(Table):
         """The primary key."""
         return next(iter(self.columns))
 
+    @property
+    def natural_key(self) -> list[str]:
+        """What a row is about, apart from any generated id: its code, its day, or both."""
+        if not self.has_generated_key:
+            return [self.key]
+        return [self.parent.key, "fecha"] if self.parent else ["fecha"]
+
     @property
     def offered_columns(self) -> dict[str, str]:
         """The columns that a load supplies. Integers are wide until they are checked."""

@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import catalog
+from tallyhouse.plans.national import replay
+from tallyhouse.plans.national.publishing import NATIONAL_SERIES
+from tallyhouse.sinks.store import Store
 from tallyhouse.sources.tables import SCHEMAS
 from tests.helpers import arrow_table, rows_of
 from tests.sample_feeds import sheet_schema
@@ -141,3 +144,29 @@ def test_the_summary_is_exact_beyond_64_bits_and_has_only_national_days(run):
         (JAN_1, 1, 2, 3, 4, 11 * huge, None),
         (JAN_2, 5, 6, 7, 8, None, None),
     ]
+
+
+def test_a_misspelt_department_answers_for_its_municipalities_and_their_facts(run):
+    lines = sheet(["d_1_1_2021", "d_1_2_2021"], "Uno,1,A,1,9,1,2", "Una,1,B,2,9,3,x")
+    days = feed(("1/1/2021", 1, 1, 1, 1))
+    assert run("trace_load_losses", national_feed=days, municipal_feed=lines) == [
+        ("departamento", 2, 1, None, "repeated_key", 1, 3, 2, 2, 3, 0),
+        ("general_data_by_fecha", 1, None, JAN_1, "null_value", None, 1, 0, 0, 0, 1),
+    ]
+
+
+def test_a_replay_adds_only_new_days_and_a_second_one_nothing(spark, tmp_path):
+    written = ["1/1/2021", "2021-01-01", "1/2/21", "1/2/21", "2021-01-02", "2021-1-4"]
+    lines = feed(*((day, n, n, n, "x" if n == 2 else n) for n, day in enumerate(written)))
+    store = Store(spark, str(tmp_path))
+    replay.store_with_quarantine(spark.createDataFrame(lines), store)
+    for _ in range(2):
+        replay.replay_bad_dates(store, ["yyyy-MM-dd", "M/d/yy"])
+        series = rows_of(store.read(NATIONAL_SERIES), "date_reported", "new_cases")
+        assert series == [(JAN_1, 0), (JAN_2, 3)]
+        assert rows_of(store.read(replay.REJECTED_LINES), "line_no", "date_reported", "reason") == [
+            (1, "2021-01-01", "repeated_date"),
+            (2, "1/2/21", "bad_count"),
+            (4, "2021-01-02", "repeated_date"),
+            (5, "2021-1-4", "bad_date"),
+        ]

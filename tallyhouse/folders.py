@@ -1,6 +1,8 @@
 """Small files and listings on any file system that the cluster can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,6 +87,15 @@ class Folder:
         self._fs.deleteOnExit(path)
         return self._fs.makeQualified(path).toString()
 
+    @contextmanager
+    def passing_subfolder(self, prefix: str) -> Iterator[str]:
+        """Make a folder with a new name, which is removed again when the block ends."""
+        path = self.temporary_subfolder(prefix)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._path_type(path), True)
+
     def _array_of(self, element_type, array):
         """A copy of a Java array. Py4J passes an array only where its type matches exactly."""
         copy = self._spark.sparkContext._gateway.new_array(element_type, len(array))

@@ -1,6 +1,10 @@
 """Intermediate results, kept under ``spark.checkpoint.dir`` so that they outlive an executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +14,9 @@ from tallyhouse.session import is_local
 
 _SETTING = "spark.checkpoint.dir"
 
+# The folders of the ``interim_tables`` blocks that are open, the innermost last.
+_BLOCKS: ContextVar[tuple[str, ...]] = ContextVar("blocks", default=())
+
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage. Best for rows that are read back whole.
@@ -23,9 +30,24 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet. Best for many rows of which readers need few columns."""
-    path = f"{scratch_folder(df.sparkSession)}/staged"
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[None]:
+    """Give back the space of what this thread stages within the block, once the block ends."""
+    with Folder(spark, _shared_folder(spark)).passing_subfolder("tallyhouse") as folder:
+        token = _BLOCKS.set((*_BLOCKS.get(), folder))
+        try:
+            yield
+        finally:
+            _BLOCKS.reset(token)
+
+
+def stage(df: DataFrame, is_result: bool = False) -> DataFrame:
+    """Compute ``df`` once into Parquet. Best for many rows of which readers need few columns.
+
+    A table that ``is_result`` of an ``interim_tables`` block outlasts that block.
+    """
+    blocks = _BLOCKS.get()[:-1] if is_result else _BLOCKS.get()
+    path = f"{blocks[-1] if blocks else scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

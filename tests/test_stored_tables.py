@@ -19,7 +19,7 @@ from tallyhouse.plans.register.queries_sql import UPSERT_MUNICIPALITIES
 from tallyhouse.plans.register.records import CURRENT_ENTRIES, upsert_records
 from tallyhouse.plans.reports.counts import DEATH_COUNTS, upsert_reports
 from tallyhouse.plans.reports.queries_sql import UPSERT_DEATH_COUNTS
-from tallyhouse.scratch import scratch_folder
+from tallyhouse.scratch import interim_tables, scratch_folder, stage
 from tallyhouse.sinks.merge import stored_tables
 from tallyhouse.sinks.store import Store, Table
 from tallyhouse.sources.deliveries import parse_texts
@@ -96,6 +96,19 @@ def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert first != second
 
 
+def test_interim_tables_go_with_their_block_and_its_result_stays(spark):
+    def is_there(df) -> bool:
+        return Path(df.inputFiles()[0].removeprefix("file://")).exists()
+
+    with interim_tables(spark):
+        with interim_tables(spark):
+            step = stage(spark.range(3))
+            part = stage(step, is_result=True)
+        assert not is_there(step)
+        result = stage(part, is_result=True)
+    assert not is_there(part) and is_there(result) and result.count() == 3
+
+
 def test_reports_merge_alike_in_any_runs(odd_table, odd_dir, store):
     for reports in shuffled_runs(odd_table("death_reports")):
         upsert_reports(reports, store)

@@ -1,12 +1,13 @@
 """DataFrame steps that several corpus jobs share."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import utf8
-from tallyhouse.scratch import stage
+from tallyhouse.scratch import interim_tables, stage
 from tallyhouse.session import session_settings
 
 KEY_TYPE = "struct<unnamed: boolean, id: bigint, hash: bigint>"
@@ -14,7 +15,7 @@ KEY_TYPE = "struct<unnamed: boolean, id: bigint, hash: bigint>"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
-def materialise(df: DataFrame) -> DataFrame:
+def materialise(df: DataFrame, is_result: bool = False) -> DataFrame:
     """Write ``df`` to the shared folder and free the shuffle files that went into it.
 
     A written table survives the loss of an executor and has a known size. Spark broadcasts it
@@ -22,7 +23,18 @@ def materialise(df: DataFrame) -> DataFrame:
     not do for a join that follows an aggregation directly.
     """
     with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
-        return stage(df)
+        return stage(df, is_result)
+
+
+def materialised(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a step materialise its result, and then drop the tables that it wrote on the way."""
+
+    @wraps(step)
+    def run(*arguments, **options) -> DataFrame:
+        with interim_tables(SparkSession.active()):
+            return materialise(step(*arguments, **options), is_result=True)
+
+    return run
 
 
 def row_key(row_id: str, *content: Column) -> Column:

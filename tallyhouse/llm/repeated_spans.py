@@ -25,7 +25,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import bounds_of, list_array, owners_of, ranges, run_starts, struct_array
-from tallyhouse.llm.frames import KEY_TYPE, document_key, materialise, packed, unpacked
+from tallyhouse.llm.frames import (
+    KEY_TYPE,
+    document_key,
+    materialise,
+    materialised,
+    packed,
+    unpacked,
+)
 from tallyhouse.llm.suffix_buckets import MAX_ANCHORED_BYTES, anchored_runs, bucket_pointers
 from tallyhouse.llm.tasks import column_function, map_batches, portions, utf8
 
@@ -70,6 +77,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, task_bytes: int = 2**1
     )
 
 
+@materialised
 def _repeated_spans(docs: DataFrame, window: int, task_bytes: int) -> DataFrame:
     """For the ``key`` of each document with repeats, its sorted and overlapping ``spans``."""
     pieces = docs.select(
@@ -84,7 +92,7 @@ def _repeated_spans(docs: DataFrame, window: int, task_bytes: int) -> DataFrame:
         pieces = findings.dropna(subset="data").select("key", F.col("start").alias("offset"), "data")
         search = replace(search, anchor_bytes=window - (window - search.anchor_bytes) // 4)
     ordered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    return materialise(reduce(DataFrame.union, spans).groupBy("key").agg(ordered))
+    return reduce(DataFrame.union, spans).groupBy("key").agg(ordered)
 
 
 @dataclass(frozen=True)
@@ -95,13 +103,15 @@ class _Round:
     anchor_bytes: int
     task_bytes: int
 
+    @materialised
     def findings(self, pieces: DataFrame) -> DataFrame:
         """The spans that this round proves to be repeats, and the segments that it passes on."""
         wanted = pieces.join(self._runs_to_sort(pieces), ["key", "offset"])
         segments = map_batches(wanted, self._cut, _SEGMENTS)
         in_buckets = segments.repartition("bucket").sortWithinPartitions("bucket")
-        return materialise(map_batches(in_buckets, self._sort, _FINDINGS))
+        return map_batches(in_buckets, self._sort, _FINDINGS)
 
+    @materialised
     def _runs_to_sort(self, pieces: DataFrame) -> DataFrame:
         runs = materialise(map_batches(pieces, self._anchor, _RUNS))
         runs = runs.select("key", "offset", F.inline("runs"))
@@ -115,7 +125,7 @@ class _Round:
         bucket, salted = F.xxhash64("anchor", salt), F.col("salts") > 1
         run = F.struct("start", "bytes", bucket.alias("bucket"), salted.alias("salted"))
         kept = runs.join(materialise(shared), "anchor")
-        return materialise(kept.groupBy("key", "offset").agg(F.collect_set(run).alias("runs")))
+        return kept.groupBy("key", "offset").agg(F.collect_set(run).alias("runs"))
 
     def _anchor(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

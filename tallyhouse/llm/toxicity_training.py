@@ -14,6 +14,7 @@ from tallyhouse.llm.characters import code_points
 from tallyhouse.llm.frames import materialise, unit_hash
 from tallyhouse.llm.tasks import decoded, map_batches, portions, utf8
 from tallyhouse.llm.toxicity import ToxicityModel, logistic, word_bounds
+from tallyhouse.scratch import interim_tables
 
 # A term must be this many times as frequent in toxic texts as in clean ones.
 _LEAST_LIFT = 20
@@ -39,14 +40,21 @@ def train_toxicity_model(
     nothing, copies of a text count once, and where labels disagree, 1 wins. Without examples of
     both kinds nothing is learned, and the model flags known terms only.
     """
-    model = ToxicityModel(dict(known_terms or {}))
+    with interim_tables(docs.sparkSession):
+        untrained = ToxicityModel(dict(known_terms or {}))
+        return _trained(untrained, docs, labels, examples_per_class, max_terms)
+
+
+def _trained(
+    model: ToxicityModel, docs: DataFrame, labels: DataFrame, per_class: int, max_terms: int
+) -> ToxicityModel:
     labels = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     labels = materialise(labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     class_sizes = dict(labels.groupBy("toxic").count().collect())
     if len(class_sizes) < 2:
         return model
 
-    chosen = F.broadcast(_sample(labels, class_sizes, examples_per_class))
+    chosen = F.broadcast(_sample(labels, class_sizes, per_class))
     examples = docs.select("doc_id", utf8("text").alias("text")).join(chosen, "doc_id")
     examples = materialise(examples.groupBy("text").agg(F.max("toxic").alias("toxic")))
     words = materialise(

@@ -1,22 +1,27 @@
 """From raw documents to token ids: filter, de-duplicate, mix and encode.
 
 A stage takes all that the stage before it kept, and the folder of raw tables for whatever else it
-needs. Each result is written as Parquet under ``spark.checkpoint.dir`` and read again, so a lost
-executor costs part of one stage at most. All stages but the last return the columns of
-``documents`` and drop any others. No documents give no rows.
+needs. Each result is written as Parquet to a shared folder and read again, so a lost executor
+costs part of one stage at most. All stages but the last return the columns of ``documents`` and
+drop any others. Long texts are taken whole, null ids and repeated rows are documents like any
+others, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import recipe
 from tallyhouse.llm.bpe import BytePairTokenizer
-from tallyhouse.llm.frames import materialise
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.mixing import training_order, word_count
 from tallyhouse.llm.pre_tokens import tokenizer_file
 from tallyhouse.llm.repeated_spans import remove_repeats
 from tallyhouse.llm.toxicity import drop_toxic
+from tallyhouse.scratch import interim_tables, scratch_folder
+from tallyhouse.session import get_session
+from tallyhouse.sinks.store import Store, Table
 from tallyhouse.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -75,9 +80,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's ``documents`` through all stages."""
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Take the folder's ``documents`` through all stages.
+
+    With a ``target``, each stage's result is kept there under its name. A run that stopped then
+    goes on after the last stage that it finished.
+    """
+    store = Store(spark, target or scratch_folder(spark))
+    if store.notes.get("documents_of", sf_dir) != sf_dir:
+        raise ValueError(f"{target} holds the corpus of {store.notes['documents_of']}")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in store.tables():
+            with interim_tables(spark), store.transaction():
+                result = stage(spark, docs, sf_dir)
+                store.replace(Table.like(result, name), result)
+                store.notes["documents_of"] = sf_dir
+        docs = store.read(store.tables()[name])
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="the folder for the results of the stages")
+    options = parser.parse_args()
+    run(get_session(), options.data_dir, options.target)

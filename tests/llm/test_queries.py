@@ -9,6 +9,7 @@ import pytest
 
 import corpus_pipeline
 from tallyhouse.llm import queries, queries_sql
+from tallyhouse.llm.__main__ import QUERIES, main
 from tallyhouse.llm.frames import materialise
 from tests.helpers import arrow_table, assert_matches_sql, rows_of
 from tests.llm.corpus import in_order, prose, with_clashing_columns, words
@@ -60,8 +61,26 @@ def test_a_query_matches_its_sql(spark, given_dir, name):
     assert_matches_sql(result, getattr(queries_sql, name.upper()), given_dir)
 
 
-def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_tables(tmp_path)).collect() == []
+def test_the_command_line_writes_a_mix_that_meets_its_targets(spark, given_dir, tmp_path):
+    assert QUERIES.keys() == RESULTS.keys()
+    main(["source_mix", str(given_dir), "--output", str(tmp_path / "mix")])
+    mix = pq.read_table(tmp_path / "mix").to_pandas()
+    mix = mix.merge(pq.read_table(given_dir / "documents.parquet").to_pandas())
+    assert list(mix["size"]) == [len(text.encode().split()) for text in mix["text"]]
+    assert (mix["taken"] <= 2 * mix["size"]).all()
+    sources = mix.groupby("source").agg({"target": "max", "taken": "sum", "size": "max"})
+    assert sources["target"].sum() == pytest.approx(1.5 * mix["size"].sum())
+    assert (abs(sources["taken"] - sources["target"]) <= sources["size"] / 2).all()
+
+
+def test_the_pipeline_takes_an_empty_corpus_and_repeats_no_finished_stage(spark, tmp_path):
+    folder, target = write_tables(tmp_path), tmp_path / "target"
+    assert corpus_pipeline.run(spark, folder, str(target)).collect() == []
+    written = set(target.rglob("*"))
+    assert corpus_pipeline.run(spark, folder, str(target)).collect() == []
+    assert set(target.rglob("*")) == written
+    with pytest.raises(ValueError, match="holds the corpus of"):
+        corpus_pipeline.run(spark, "another folder", str(target))
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):

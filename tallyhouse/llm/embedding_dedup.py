@@ -57,7 +57,8 @@ class StableHashing:
         buckets = np.empty((len(vectors), self.tables), np.uint64)
         for length in np.unique(lengths).tolist():
             rows = np.flatnonzero(lengths == length)
-            units, random = unit_rows(vectors.take(rows)), np.random.default_rng([self.seed, length])
+            units = unit_rows(vectors.take(rows))
+            random = np.random.default_rng([self.seed, length])
             hashes = np.full((len(rows), self.tables), length, np.uint64)
             for _ in range(self.projections):
                 projected = units @ random.standard_normal((length, self.tables))

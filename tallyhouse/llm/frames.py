@@ -1,6 +1,7 @@
 """DataFrame steps that several corpus jobs share."""
 
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,11 @@ from tallyhouse.session import session_settings
 
 KEY_TYPE = "struct<unnamed: boolean, id: bigint, hash: bigint>"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, a query's shuffle files go when it ends and not at some later GC."""
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return session_settings(spark, {cleanup: "true"})
 
 
 def materialise(df: DataFrame, is_result: bool = False) -> DataFrame:
@@ -22,7 +27,7 @@ def materialise(df: DataFrame, is_result: bool = False) -> DataFrame:
     if it is small, and otherwise splits the hot keys of whatever is joined to it, which it does
     not do for a join that follows an aggregation directly.
     """
-    with session_settings(df.sparkSession, _RELEASE_SHUFFLES):
+    with releasing_shuffles(df.sparkSession):
         return stage(df, is_result)
 
 

@@ -71,9 +71,8 @@ def label_rows(rows: DataFrame, nodes: DataFrame, summaries: DataFrame) -> DataF
     linked = materialise(
         nodes.join(outer_links, "node", "left")
         .join(components(summaries.select("node", "root")), "node", "left")
-        .select(
-            "digest", "first_key", n_links.alias("n_links"), F.coalesce("root", "node").alias("root")
-        )
+        .withColumns({"n_links": n_links, "root": F.coalesce("root", "node")})
+        .select("digest", "first_key", "n_links", "root")
         .where(F.col("n_links") > 0)
     )
     leaders = materialise(linked.groupBy("root").agg(F.min("first_key").alias("leader")))

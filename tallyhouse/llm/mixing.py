@@ -109,11 +109,12 @@ def _sources(slices: DataFrame, schedules: Schedules) -> DataFrame:
     ranked = surrogate_key(sizes, "rank", ["source"], start=0)
     weights = F.col("weights")
     steps = F.size(weights) - 1
-    integrals = F.aggregate(
-        F.sequence(F.lit(1), steps),
-        F.array(F.lit(0.0)),
-        lambda sums, n: F.array_append(sums, sums[n - 1] + (weights[n - 1] + weights[n]) / 2 / steps),
-    )
+
+    def extended(sums: Column, point: Column) -> Column:
+        area = (weights[point - 1] + weights[point]) / 2 / steps
+        return F.array_append(sums, sums[point - 1] + area)
+
+    integrals = F.aggregate(F.sequence(F.lit(1), steps), F.array(F.lit(0.0)), extended)
     return ranked.withColumn("weights", schedules(F.col("source"), F.col("rank"))).select(
         F.struct("source").alias("origin"), "source_size", "weights", integrals.alias("integrals")
     )

@@ -89,7 +89,7 @@ def _repeated_spans(docs: DataFrame, window: int, task_bytes: int) -> DataFrame:
     while not spans or not pieces.isEmpty():
         findings = search.findings(pieces)
         spans.append(findings.where(F.col("data").isNull()))
-        pieces = findings.dropna(subset="data").select("key", F.col("start").alias("offset"), "data")
+        pieces = findings.select("key", F.col("start").alias("offset"), "data").dropna()
         search = replace(search, anchor_bytes=window - (window - search.anchor_bytes) // 4)
     ordered = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
     return reduce(DataFrame.union, spans).groupBy("key").agg(ordered)

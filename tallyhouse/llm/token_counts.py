@@ -112,7 +112,8 @@ def _frequencies(
             pieces = _known_pieces(distinct, common.value)[word]
             is_rare = pieces < 0
             tokens = np.bincount(document, frequency * pieces * ~is_rare, len(texts))
-            rare = struct_array(pre_token=distinct.take(word[is_rare]), frequency=frequency[is_rare])
+            word, frequency = word[is_rare], frequency[is_rare]
+            rare = struct_array(pre_token=distinct.take(word), frequency=frequency)
             rare_bounds = np.searchsorted(document[is_rare], np.arange(len(texts) + 1))
             yield pa.record_batch(
                 {

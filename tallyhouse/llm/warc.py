@@ -28,7 +28,9 @@ from tallyhouse.llm.warc_format import labelled_digest, read_archive, record_byt
 from tallyhouse.session import shuffle_partitions
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES = 4 * 2**20
 
 _ARCHIVES = "path string, records bigint"

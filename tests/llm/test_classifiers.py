@@ -12,7 +12,13 @@ from tallyhouse.llm import queries
 from tallyhouse.llm.characters import code_points
 from tallyhouse.llm.fuzzy_lexicon import FuzzyLexicon, allowed_edits
 from tallyhouse.llm.language import identify_language, train_language_model
-from tallyhouse.llm.toxicity import THRESHOLD, ToxicityModel, drop_toxic, score_toxicity, word_bounds
+from tallyhouse.llm.toxicity import (
+    THRESHOLD,
+    ToxicityModel,
+    drop_toxic,
+    score_toxicity,
+    word_bounds,
+)
 from tallyhouse.llm.toxicity_training import train_toxicity_model
 from tallyhouse.sources.tables import read_table
 from tests.helpers import frame, rows_of

@@ -64,7 +64,7 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
         vector = rng.normal(size=32)
         other = at_cosine(rng, vector, 0.98 + (1e-9 if pair < 400 else -1e-9))
         rows += [(2 * pair, vector.tolist(), 0), (2 * pair + 1, other.tolist(), 0)]
-    links = [n for _, n in rows_of(embedding_classes(frame(spark, EMBEDDINGS, rows)), "vec_id", "n_links")]
+    links = [row[1] for row in rows_of(embedding_classes(frame(spark, EMBEDDINGS, rows)))]
     assert np.mean(links[:800]) >= 0.99
     assert max(links) == 1 and not any(links[800:])
 
@@ -76,7 +76,8 @@ def test_a_crowded_bucket_is_tiled_and_each_link_counts_once(spark, as_on_a_clus
     vectors = np.array([*vectors, *[centre] * 100, *rng.normal(size=(200, 16))])
     labels = rng.integers(0, 2, len(vectors))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(units), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     ids = rng.permutation(len(vectors)).tolist()
     least = least_reachable(ids, [np.flatnonzero(row).tolist() for row in linked])
     expected = [(i, n, c, i == c) for i, n, c in zip(ids, linked.sum(1), least, strict=True)]

@@ -36,7 +36,10 @@ def assert_as_brute_force(spark, rows: list[tuple], window: int, **options) -> N
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([b"a", b"\0", b"abab" * 4, b"\xff"]), min_size=1), st.integers(1, 40))
+@given(
+    parts=st.lists(st.sampled_from([b"a", b"\0", b"abab" * 4, b"\xff"]), min_size=1),
+    depth=st.integers(1, 40),
+)
 def test_pointers_order_suffixes_as_their_first_bytes_do(parts, depth):
     data = b"".join(parts)
     pointers = bucket_pointers(data, depth)

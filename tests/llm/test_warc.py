@@ -83,7 +83,8 @@ def test_equal_payloads_become_revisits_and_odd_rows_survive(spark, as_on_a_clus
     urls = [None, "", "http://example.org/é \r\nWARC-Type: forged"] * 4
     rows = [(page[0], url, page[1]) for page, url in zip(pages, urls, strict=True)]
     folder = str(tmp_path / "a folder")
-    written = warc.write_archives(with_clashing_columns(spark, PAGES, rows), folder, None, 1000, 900)
+    table = with_clashing_columns(spark, PAGES, rows)
+    written = warc.write_archives(table, folder, archive_bytes=900)
     records = warc.read_archives(warc.list_archives(spark, folder))
 
     payloads = [(html or "").encode() for _, html, _, _ in pages]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import recipe
 from tallyhouse.llm.bpe import BytePairTokenizer
+from tallyhouse.llm.frames import releasing_shuffles
 from tallyhouse.llm.jaccard_join import drop_near_duplicates
 from tallyhouse.llm.mixing import training_order, word_count
 from tallyhouse.llm.pre_tokens import tokenizer_file
@@ -92,7 +93,7 @@ def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFram
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         if name not in store.tables():
-            with interim_tables(spark), store.transaction():
+            with interim_tables(spark), releasing_shuffles(spark), store.transaction():
                 result = stage(spark, docs, sf_dir)
                 store.replace(Table.like(result, name), result)
                 store.notes["documents_of"] = sf_dir

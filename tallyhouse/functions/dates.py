@@ -45,7 +45,7 @@ def date_layouts(fmt: DateFormats) -> list[DateLayout]:
         parts = re.split("(y+|M+|d+|[A-Za-z])", text)
         kinds = [field[0] if field in _FIELDS else "?" for field in parts[1::2]]
         if sorted(kinds) != ["M", "d", "y"]:
-            raise ValueError(f"the date_format {text!r} needs a year, month and day of {[*_FIELDS]}")
+            raise ValueError(f"date_format {text!r} needs a year, month and day of {[*_FIELDS]}")
         pattern = "".join(f"({_FIELDS[p]})" if p in _FIELDS else re.escape(p) for p in parts)
         groups = (kinds.index(kind) + 1 for kind in "yMd")
         layouts.append(DateLayout(pattern, "20" if "yy" in parts else "", *groups))

@@ -37,7 +37,7 @@ def read_municipal_files(spark: SparkSession, data_dir: str, strict: bool = Fals
 
 def audit_feed_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check every file's header and lines, and quarantine what cannot be read."""
-    deliveries = [parse_texts(_files(spark, data_dir, feed), feed) for feed in (NATIONAL, MUNICIPAL)]
+    deliveries = [parse_texts(_files(spark, data_dir, f), f) for f in (NATIONAL, MUNICIPAL)]
     return audit.audit_files(Store(spark, target or scratch_folder(spark)), *deliveries)
 
 

@@ -157,7 +157,8 @@ FROM ({CLEAN_NATIONAL_ALL}) s"""
 
 REPLAY_NATIONAL_QUARANTINE = f"""
 WITH offered AS (
-  SELECT line_no, country_code, {_TYPED_COUNTS}, {digits(*(f"f.{name}" for name in COUNTS))} AS sound,
+  SELECT line_no, country_code, {_TYPED_COUNTS},
+         {digits(*(f"f.{name}" for name in COUNTS))} AS sound,
          CASE WHEN regexp_full_match(date_reported, '(19|20|21)[0-9]{{2}}(-[0-9]{{2}}){{2}}')
                 THEN try_cast(date_reported AS DATE)
               WHEN regexp_full_match(date_reported, '([0-9]{{1,2}}/){{2}}[0-9]{{2}}')

@@ -67,7 +67,8 @@ def test_the_settings_give_a_country_its_own_rules(spark, settings_file, tmp_pat
     (tmp_path / "national/3.csv").write_text("\n2021-03-".join([header, *days]))
     (tmp_path / "municipal/3.csv").write_text(
         "departamento,codigo_departamento,municipio,codigo_municipio,poblacion,"
-        "2021-03-01,2021-03-02,2021-03-03\nUno,1,A,1,9,1,2,3\nMas,23,B,2,9,4,5,6\nOut,24,C,3,9,7,8,9"
+        "2021-03-01,2021-03-02,2021-03-03\n"
+        "Uno,1,A,1,9,1,2,3\nMas,23,B,2,9,4,5,6\nOut,24,C,3,9,7,8,9"
     )
     rules = {"missing": "fill", "department_codes": [1, 23], "capital_code": 23}
     (tmp_path / "national/1.csv").write_text(header)

@@ -75,7 +75,7 @@ def test_a_peak_week_belongs_to_its_monday_and_the_earliest_wins_a_tie(run):
 
 def test_lags_pair_calendar_days_and_need_three_pairs_that_vary(run):
     counts = {1: (1, 9), 2: (2, 6), 3: (3, 4), 4: (3, 2), 6: (3, 2), 7: (3, 2)}
-    days = feed(*((f"1/{day}/2021", cases, 0, deaths, 0) for day, (cases, deaths) in counts.items()))
+    days = feed(*((f"1/{n}/2021", cases, 0, deaths, 0) for n, (cases, deaths) in counts.items()))
     lags = [row[2:] for row in run("case_death_lag", national_feed=days)]
     assert [pairs for pairs, _ in lags] == [6, 4, 3, 3, 2, 2, 1] + [0] * 22
     # A day later, deaths are 8 less twice the cases. Three days later they are always 2.
@@ -91,7 +91,8 @@ def test_totals_may_jump_over_a_gap_but_never_fall(run):
 
 
 def test_a_rollup_counts_each_population_once_and_only_where_it_has_rows(run):
-    lines = sheet(["d_1_1_2021", "d_1_2_2021", "d_2_1_2021"], "Uno,1,A,1,1000,1,2,", "Dos,2,B,2,0,4,,1")
+    days = ["d_1_1_2021", "d_1_2_2021", "d_2_1_2021"]
+    lines = sheet(days, "Uno,1,A,1,1000,1,2,", "Dos,2,B,2,0,4,,1")
     found = run("deaths_rollup", municipal_feed=lines)
     assert found[:3] == [
         ("country", -1, -1, "2021", 8, 2, 1000, 800),
@@ -138,7 +139,8 @@ def test_an_audit_finds_a_summary_whose_facts_were_lost(run):
 
 def test_the_summary_is_exact_beyond_64_bits_and_has_only_national_days(run):
     huge = 10**18 - 1
-    lines = sheet(["d_1_1_2021", "d_1_4_2021"], *(f"Uno,1,A,{n},9,{huge},{huge}" for n in range(11)))
+    places = (f"Uno,1,A,{n},9,{huge},{huge}" for n in range(11))
+    lines = sheet(["d_1_1_2021", "d_1_4_2021"], *places)
     days = feed(("1/1/2021", 1, 2, 3, 4), ("1/2/2021", 5, 6, 7, 8))
     assert run("daily_summary", national_feed=days, municipal_feed=lines) == [
         (JAN_1, 1, 2, 3, 4, 11 * huge, None),

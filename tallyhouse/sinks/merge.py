@@ -40,10 +40,10 @@ def merge_into(store: Store, table: MergedTable, incoming: DataFrame) -> None:
     """
     rule = {"keys": table.keys, "order": table.order, "last_wins": table.last_wins}
     store.notes.setdefault("merged", {})[table.name] = rule
-    store.append(table, table.resolve(table.conform(incoming)))
-    crowded = [layers for layers in store.layers(table) if len(layers) > _MAX_LAYERS]
+    crowded = [layers for layers in store.layers(table) if len(layers) >= _MAX_LAYERS]
     if crowded:
         store.compact(table, [path for layers in crowded for path in _to_fold(store, layers)])
+    store.append(table, table.resolve(table.conform(incoming)))
 
 
 def stored_tables(store: Store) -> dict[str, Table]:

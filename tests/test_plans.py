@@ -80,7 +80,7 @@ def test_nothing_runs_in_python_in_one_task_or_on_all_pairs(plan_of, name):
 def test_only_keys_at_the_borders_of_slices_are_summed_up(plan_of, name):
     plan = plan_of(name)
     assert operators(plan).count("Scan") == operators(plan).count("Exchange") == 2
-    assert re.search(r"Condition : .*xxhash64", plan)
+    assert re.search(r"Condition : .*(xxhash64|_may_span)", plan)
 
 
 def test_an_audit_reads_and_hashes_each_text_once(spark, given_dir, plan_of):

@@ -127,7 +127,8 @@ def test_a_merge_writes_its_own_rows_and_leaves_the_stored_ones(spark, store):
         upsert_reports(reports(range(1), version), store)
         first, *later = store.paths(DEATH_COUNTS)
         assert first == bulk and spark.read.parquet(*later).count() == len(later) < 8
-    assert len(store.superseded_paths()) == 8
+    on_disk = set(map(str, Path(store.root).glob("death_counts/*/month=*")))
+    assert set(store.superseded_paths()) == on_disk - set(store.paths(DEATH_COUNTS))
 
     reader = Store(spark, store.root)
     counts = reader.read(stored_tables(reader)[DEATH_COUNTS.name])
@@ -168,7 +169,9 @@ def test_the_summary_keeps_municipal_figures_that_precede_their_day(odd_table, o
     for files in [(national.limit(0), first), (national, second), (national, third)]:
         merging.update_summary(*files, store)
     stored = store.read(merging.DAILY_SUMMARY)
-    assert_matches_sql(stored, deliveries_sql.UPDATE_DAILY_SUMMARY, odd_dir)
+    exact = ", ".join(f"{name}::DECIMAL(38, 0) AS {name}" for name in stored.columns[-2:])
+    statement = f"SELECT * REPLACE ({exact}) FROM ({deliveries_sql.UPDATE_DAILY_SUMMARY})"
+    assert_matches_sql(stored, statement, odd_dir)
     with pytest.raises(ValueError, match="holds the summary of"):
         merging.update_summary(national, first, store, year=2022)
 

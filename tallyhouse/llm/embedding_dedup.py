@@ -80,6 +80,8 @@ def embedding_classes(
     A row links to nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Every row gives one row, and
     repeated rows link like any copies. A row without an id takes part but names no component.
+
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     hashing = hashing or StableHashing()
     vector, label = F.col("embedding"), F.col("label")

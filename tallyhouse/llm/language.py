@@ -102,6 +102,8 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     ``language`` is the nearest one, or ``und`` if the text is rejected as too far from it. Both
     are ``und``, with a score of 0, for a text that is null or has no letter and for a model that
     knows no language. Ties go to the language that sorts first. Each row is judged on its own.
+
+    An empty table gives no rows. Other columns stay, unless an added one has their name.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

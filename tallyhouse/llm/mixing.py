@@ -62,6 +62,8 @@ def plan_mix(
     Null is a source like any other. A document whose size is 0 or null is not taken. Repeated
     rows and rows without an id each count as a document. Reruns agree however the data is
     partitioned, except that rows which tie in id, source and size may swap places.
+
+    An empty table gives no rows. Other columns stay, unless an added one has their name.
     """
     size = F.greatest(size.cast("bigint"), F.lit(0))
     # A hot source is summed in many slices, each a range of the seeded order.

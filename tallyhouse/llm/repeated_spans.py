@@ -35,6 +35,7 @@ from tallyhouse.llm.frames import (
 )
 from tallyhouse.llm.suffix_buckets import MAX_ANCHORED_BYTES, anchored_runs, bucket_pointers
 from tallyhouse.llm.tasks import column_function, map_batches, portions, utf8
+from tallyhouse.operators.columns import with_computed_once
 
 _RUNS = (
     f"key {KEY_TYPE}, offset bigint, "
@@ -58,6 +59,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, task_bytes: int = 2**1
     A text that is null, empty or shorter than ``min_bytes`` stays as it is, and null has no bytes.
     Long texts are searched whole. Every row gives one row, whatever its ``doc_id``, and a repeated
     row is a copy like any other. ``task_bytes`` is about how much text is sorted at once.
+
+    An empty table gives no rows. Other columns stay, unless an added one has their name.
     """
     if not 1 <= 8 * min_bytes <= task_bytes <= MAX_ANCHORED_BYTES:
         raise ValueError(f"task_bytes must be from 8 times min_bytes up to {MAX_ANCHORED_BYTES}")
@@ -67,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, task_bytes: int = 2**1
     is_cut, data = F.col("spans").isNotNull(), utf8("row.text")
     left = column_function(_remainders, _REMAINDER)(F.when(is_cut, data), "spans")
     return unpacked(
-        found.withColumn("left", left),
+        with_computed_once(found, "left", left),
         {
             "text": F.when(is_cut, F.col("left.text")).otherwise(F.col("row.text")),
             "n_bytes": F.length(data).cast("bigint"),

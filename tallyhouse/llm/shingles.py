@@ -86,7 +86,9 @@ class _Census:
 
     def ask(self, chunk: pa.Table) -> pa.Table:
         """A row per shard. The high half of a hash picks the shard, and the low half is sent."""
-        distinct, documents = np.unique(np.concatenate(self._sets_of(chunk)), return_counts=True)
+        sets = self._sets_of(chunk)
+        repeated = [sets[row] for row in np.flatnonzero(chunk["rows"].to_numpy() > 1)]
+        distinct, documents = np.unique(np.concatenate(sets + repeated), return_counts=True)
         shard = ((distinct >> 32) * self.shards >> 32).astype(np.int64)
         firsts = run_starts(shard)
         bounds = np.append(firsts, len(shard))
@@ -116,7 +118,7 @@ class _Census:
         commonness = _unpacked(answers.sort_by("shard")["commonness"], np.uint8)
         commonness = commonness[np.unique(shingles, return_inverse=True)[1]]
 
-        is_shared = (commonness > 0) | (chunk["rows"].to_numpy() > 1)[owners]
+        is_shared = commonness > 0
         counts = np.bincount(owners[is_shared], minlength=len(sizes))
         counts[counts < np.floor(self.least_share * sizes)] = 0
         kept = np.flatnonzero(is_shared & (counts > 0)[owners])

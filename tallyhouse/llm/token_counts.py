@@ -37,6 +37,8 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, max_broadcast: int = 500_
     empty text has 0 of both, and a long one is counted whole. Every row gives one row, also if it
     is repeated or has no id. ``max_broadcast`` pre-tokens at most are sent to all executors; the
     counts do not depend on it.
+
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     context = docs.sparkSession.sparkContext
     tokenizer = Tokenizer.from_file(tokenizer_path)

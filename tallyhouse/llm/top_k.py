@@ -45,6 +45,8 @@ def top_inner_products(
     go to the smaller id. A row takes no part if its id, its vector or a component is null, or if
     its product with itself would overflow. Repeated rows count once, and different queries with
     one id are ranked together. The sizes bound a task and change no result.
+
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -144,6 +144,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     A null or empty text gets the low score of any text without matches. A match counts the same
     wherever it is and however long the text. Each row is scored on its own, so repeats agree.
+
+    An empty table gives no rows. Other columns stay, unless an added one has their name.
     """
     assessed = packed(docs, found=model.assess("text"))
     return unpacked(assessed, {"score": F.col("found.score"), "matches": F.col("found.matches")})

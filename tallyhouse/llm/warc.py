@@ -47,13 +47,14 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     archive_bytes: int = 32 * 2**20,
 ) -> DataFrame:
-    """Write a record per row of ``page_id, url, html`` into a new folder, and list the archives.
+    """Write a record per row of ``page_id, url, html`` into new archives, and list these.
 
     Of equal payloads of at least ``min_revisit_bytes``, only that of the largest ``page_id`` is
     stored, as a response, and the others are revisits of it. Rows that tie for that id are all
     responses, as are rows without an id if no copy has one. Null html is an empty payload, a null
     or empty url is ``about:blank``, and no pages give no archives. An archive is closed once it
-    has ``archive_bytes`` before compression; a longer page is stored whole.
+    has ``archive_bytes`` before compression; a longer page is stored whole. Other columns are
+    ignored whatever their names.
 
     A file appears under its name only when it is complete, and a task that is run again writes
     the same names. Read by the returned list, which has each record once whatever was retried.

@@ -24,6 +24,7 @@ from tallyhouse.llm.tasks import text_function
 
 THRESHOLD = 0.7
 
+_NEAR_MISS_DECAY = 0.7
 # Signs that stand in for a letter inside a word, as in "id!ot".
 _MASKS = code_points("!$*@")
 # A quotation opens before a word and closes after one, without a line break in between.
@@ -74,7 +75,7 @@ class ToxicityModel:
     """Words that only look like a term."""
     near_miss_factors: Mapping[str, float] = field(default_factory=dict)
     """How much less a misspelling counts, for terms that have innocent neighbours."""
-    coefficients: tuple[float, float, float] = (-4.0, 5.5, 3.5)
+    coefficients: tuple[float, float, float] = (-4.0, 5.5, 4.5)
     """The log odds without matches, and what a unit of exact and of misspelt evidence adds."""
     context: ContextWeights = field(default_factory=ContextWeights)
 
@@ -87,16 +88,14 @@ class ToxicityModel:
         """Assess one portion of texts.
 
         A word counts in its worst context. Repeats can double that for a term, but add nothing for
-        a near miss, as those of an innocent word are no less innocent.
+        a near miss. Any long text has weak near misses, so each counts less than the one before.
         """
         found, evidence = self._evidence(texts), np.zeros((2, len(texts)))
         exact, misspelt = evidence
         for row, words in enumerate(found):
-            for word, values in words.items():
-                if word in self.terms:
-                    exact[row] += min(sum(values), 2 * max(values))
-                else:
-                    misspelt[row] += max(values)
+            exact[row] = sum(min(sum(v), 2 * max(v)) for w, v in words.items() if w in self.terms)
+            near = sorted((max(v) for w, v in words.items() if w not in self.terms), reverse=True)
+            misspelt[row] = sum(value * _NEAR_MISS_DECAY**place for place, value in enumerate(near))
         log_odds = self.coefficients[0] + self.coefficients[1:] @ evidence
         return struct_array(
             score=logistic(log_odds),

@@ -21,9 +21,11 @@ _LEAST_LIFT = 20
 # Forms that are too rare to judge alone are judged together by their first letters.
 _STEM_LETTERS = range(4, 9)
 _LEAST_VOTES = 3
+# One text may use many words with a stem. Only further texts add votes, so many each at most.
+_STEM_VOTES_PER_TEXT = 4
 _MAX_NEAR_MISSES = 200_000
 
-_VOTES = "word string, context bigint, clean bigint"
+_VOTES = "word string, context bigint, text bigint, clean bigint"
 
 
 def train_toxicity_model(
@@ -60,7 +62,11 @@ def _trained(
     words = materialise(
         map_batches(examples, _votes, _VOTES)
         .groupBy("word")
-        .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(
+            F.count_distinct("context").alias("toxic"),
+            F.sum("clean").alias("clean"),
+            F.min("text").alias("text"),
+        )
     )
     model = replace(model, terms=_telling_terms(words, max_terms) | model.terms)
     model = _with_look_alikes(model, words)
@@ -85,21 +91,24 @@ def _votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
     for batch in batches:
         for rows in portions(batch["text"]):
-            clean, toxic = Counter(), set()
+            clean, toxic = Counter(), {}
             texts, labels = decoded(batch["text"][rows]), batch["toxic"][rows].to_pylist()
             for text, is_toxic in zip(map(str.lower, texts), labels, strict=True):
                 starts, ends = word_bounds(code_points(text))
                 words = [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                 if is_toxic:
+                    fingerprint = zlib.crc32(text.encode())
                     for word, place in {word: place for place, word in enumerate(words)}.items():
                         context = " ".join(words[max(place - 1, 0) : place + 2])
-                        toxic.add((word, zlib.crc32(context.encode())))
+                        vote = word, zlib.crc32(context.encode())
+                        toxic[vote] = min(fingerprint, toxic.get(vote, fingerprint))
                 else:
                     clean.update(set(words))
             yield pa.record_batch(
                 {
                     "word": pa.array([*clean, *(word for word, _ in toxic)], pa.string()),
                     "context": pa.array([None] * len(clean) + [c for _, c in toxic], pa.int64()),
+                    "text": pa.array([None] * len(clean) + [*toxic.values()], pa.int64()),
                     "clean": pa.array([*clean.values()] + [0] * len(toxic), pa.int64()),
                 }
             )
@@ -116,10 +125,12 @@ def _telling_terms(words: DataFrame, limit: int) -> dict[str, float]:
         for n in _STEM_LETTERS
     )
     words = words.withColumn("form", F.explode(F.array_compact(F.array("word", *stems))))
-    forms = words.groupBy("form").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+    pooled = F.least(F.sum(toxic), 1 + _STEM_VOTES_PER_TEXT * (F.count_distinct("text") - 1))
+    votes = F.greatest(F.max(toxic), pooled)
+    forms = words.groupBy("form").agg(votes.alias("toxic"), F.sum(clean).alias("clean"))
     terms = (
         words.where((F.col("form") == F.col("word")) | (clean == 0))
-        .join(_leaning_toxic(forms, all_toxic / (all_toxic + all_clean)), "form")
+        .join(_leaning_toxic(materialise(forms), all_toxic / (all_toxic + all_clean)), "form")
         .groupBy("word", "toxic")
         .agg(F.max("weight").alias("weight"))
     )

@@ -121,13 +121,14 @@ def test_odd_rows_are_kept_and_abuse_at_the_end_of_a_long_text_is_found(spark):
     assert last[2] == ["oaf"] and all(0 < score < 0.1 for _, score, _ in others)
 
 
-def test_training_finds_the_terms_and_is_not_misled_by_copies(spark):
+def test_training_finds_the_terms_and_is_not_misled_by_copies_or_one_text(spark):
     rng = random.Random(2)
     vocabulary = [*words(rng, 300), "nitwin"]
     texts = [rng.choices(vocabulary, k=40) for _ in range(400)]
     for text in texts[:60]:
         text[rng.randrange(40)] = rng.choice(["nitwit", "dunderhead"])
     copies = [f"a bystander in one much copied text, oh nitwit {word}" for word in vocabulary[:30]]
+    texts[0] += [f"hobby{word}" for word in vocabulary[:30]]
     docs = with_clashing_columns(spark, TEXTS, numbered([*copies, *map(" ".join, texts), None]))
     labels = [(n, int(n < 90)) for n in range(431)] + [(None, 1), (100, None), (101, 7), (40, 0)]
     model = train_toxicity_model(docs, frame(spark, "doc_id bigint, toxic int", labels))

@@ -5,6 +5,10 @@ groups by their least hash, and the matrix says which shingles occur in which gr
 has in common with a group's union bounds its overlap with every member, so only the groups whose
 bound reaches the threshold are opened and compared member by member. Sets hold 64-bit hashes of
 their shingles; nothing else is approximate.
+
+Counting the links within a large family of near copies takes a tile for every two of its groups.
+Where only components are wanted, such a family is first joined up through one of its groups, and
+groups that are known to be connected are not compared at all.
 """
 
 from fractions import Fraction
@@ -18,9 +22,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import links
 from tallyhouse.llm.arrays import owners_of
-from tallyhouse.llm.frames import document_key, materialise, packed, unpacked
+from tallyhouse.llm.frames import document_key, materialise, materialised, packed, unpacked
 from tallyhouse.llm.shingles import shared_shingles
 from tallyhouse.llm.tasks import map_groups
+from tallyhouse.operators.aggregates import group_mode
 
 # A set takes one place in a group for each so many shingles.
 _SHINGLES_PER_PLACE = 1000
@@ -41,8 +46,10 @@ def jaccard_classes(
     words is a single shingle. Long texts are compared whole. Every row gives one row, and repeated
     rows are copies like any others. A row without an id takes part but names no component.
     ``group_size`` is about how many sets a group holds, and changes no result.
+
+    An empty table gives no rows, and other columns are ignored whatever their names.
     """
-    return _labelled(docs, threshold, width, group_size).select(
+    return _labelled(docs, threshold, width, group_size, count_links=True).select(
         F.col("key.id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         F.col("leader.id").alias("component_id"),
@@ -55,9 +62,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, unchanged, of each component of ``jaccard_classes``: that with the least id.
 
-    Of several rows with that id just one stays. Rows that are linked to nothing all stay.
+    Of several rows with that id just one stays. Rows that are linked to nothing all stay, and so
+    do all columns, whatever their names. An empty table gives no rows.
     """
-    linked = _labelled(docs, threshold, width, group_size).where(F.col("n_links") > 0)
+    linked = _labelled(docs, threshold, width, group_size, count_links=False).where("n_links > 0")
     leading = F.count_if(F.col("key") == F.col("leader")).alias("leading")
     judged = packed(docs, key=document_key()).join(
         materialise(linked.groupBy("key").agg(leading)), "key", "left"
@@ -67,7 +75,11 @@ def drop_near_duplicates(
     return unpacked(single.union(repeated))
 
 
-def _labelled(docs: DataFrame, threshold: float, width: int, group_size: int) -> DataFrame:
+@materialised
+def _labelled(
+    docs: DataFrame, threshold: float, width: int, group_size: int, count_links: bool
+) -> DataFrame:
+    """As ``label_rows``. Unless links are counted, ``n_links`` only tells whether there are any."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -77,20 +89,20 @@ def _labelled(docs: DataFrame, threshold: float, width: int, group_size: int) ->
 
     # Sets of one size that differ only in shingles of their own have the same links to all others.
     nodes = materialise(links.collapse(rows, ["size", "shared"]))
-    sets = _in_groups(nodes, group_size)
-    groups = materialise(
-        sets.groupBy("group").agg(
-            F.array_distinct(F.flatten(F.collect_list("shared"))).alias("union"),
-            F.min("size").alias("smallest"),
-            F.count("*").alias("members"),
-        )
-    )
-    tiles = _tiles(sets, groups, materialise(_groups_to_open(sets, groups, least)))
-    summaries = map_groups(tiles, ["home", "opened"], partial(_compare, least), links.SUMMARY)
+    sets = _in_groups(nodes.withColumn("family", F.array_min("shared")), group_size)
+    if count_links or sets.where("is_split").isEmpty():
+        summaries = _search(sets.withColumn("cluster", F.col("group")), least)
+    else:
+        first = materialise(_links_to_hubs(sets.where("is_split"), least))
+        joined = sets.join(links.components(first.select("node", "root")), "node", "left")
+        sets = _in_groups(joined.withColumn("family", F.coalesce("root", "family")), group_size)
+        sets = materialise(sets.withColumn("cluster", F.coalesce("root", "group")))
+        summaries = first.union(_search(sets, least))
 
     are_alike = _is_similar(F.size("shared").cast("bigint"), F.col("size"), F.col("size"), least)
     inner_links = F.when(are_alike, F.col("copies") - 1).otherwise(0)
-    return links.label_rows(rows, nodes.withColumn("inner_links", inner_links), summaries)
+    nodes = nodes.withColumn("inner_links", inner_links)
+    return links.label_rows(rows.drop("shared"), nodes, summaries).drop("digest")
 
 
 def _is_similar[Number: (Column, np.ndarray)](
@@ -99,51 +111,81 @@ def _is_similar[Number: (Column, np.ndarray)](
     return overlap * least.denominator >= (size + other_size - overlap) * least.numerator
 
 
-def _in_groups(nodes: DataFrame, group_size: int) -> DataFrame:
-    """Give each set a ``group``. Sets that share their least hash are split if they are many."""
-    sets = nodes.withColumn("family", F.array_min("shared"))
+def _in_groups(sets: DataFrame, group_size: int) -> DataFrame:
+    """Give each set a ``group``: its ``family``, or a part of it if that ``is_split``."""
     places = F.sum(F.ceil(F.size("shared") / _SHINGLES_PER_PLACE))
     crowded = sets.groupBy("family").agg(F.ceil(places / group_size).alias("parts"))
     sets = sets.join(materialise(crowded.where(F.col("parts") > 1)), "family", "left")
     group = F.xxhash64("family", F.pmod(F.xxhash64("node"), "parts"))
-    return sets.select("node", "copies", "size", "shared", group.alias("group"))
+    return sets.withColumns({"group": group, "is_split": F.isnotnull("parts")}).drop("parts")
+
+
+def _unions(sets: DataFrame, *keys: str, **others: Column) -> DataFrame:
+    """The rows of the matrix: each ``group`` with the ``union`` of its sets."""
+    named = (column.alias(name) for name, column in others.items())
+    return materialise(sets.groupBy("group", *keys).agg(_union("shared").alias("union"), *named))
 
 
-def _groups_to_open(sets: DataFrame, groups: DataFrame, least: Fraction) -> DataFrame:
-    """Each ``node`` with its ``home`` group and the later groups to be ``opened`` for it.
+def _union(sets: str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_list(sets)))
+
+
+def _search(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Summaries of all links within a group, and of all between different values of ``cluster``.
 
     Only a set's rarest shingles are looked up in the matrix, and the bound takes the others to be
     in every group. So many are looked up that a group which has none of them cannot qualify.
     """
     needed = F.ceil(F.col("size") * least.numerator / least.denominator).cast("int")
-    probed = F.least(F.size("shared") - needed + 1 + _EXTRA_PROBES, F.size("shared"))
-    probes = sets.select(
-        "node",
-        "size",
-        F.col("group").alias("home"),
-        (F.size("shared") - probed).alias("assumed"),
-        F.slice("shared", F.lit(1), probed).alias("shingle"),
-    ).withColumn("shingle", F.explode("shingle"))
+    probed = F.size("shared") - needed + 1 + _EXTRA_PROBES
+    sets = sets.withColumn("probes", F.slice("shared", F.lit(1), probed))
+    groups = _unions(
+        sets, "cluster", probes=_union("probes"), smallest=F.min("size"), members=F.count("*")
+    )
+
+    bound = F.size("shared") - F.size(F.array_except("probes", "hits")).cast("bigint")
+    qualifies = _is_similar(bound, F.col("size"), F.greatest("smallest", bound), least)
+    asking = _hits(groups).join(sets, F.col("home") == F.col("group")).where(qualifies)
+    asking = materialise(asking.select("home", "opened", "node"))
+
+    own = groups.where(F.col("members") > 1).select("group", "group").toDF("home", "opened")
+    tiles = asking.select("home", "opened").distinct().union(own)
+    return _compared(asking.join(sets, "node"), tiles, sets, least)
+
+
+def _hits(groups: DataFrame) -> DataFrame:
+    """Which of the shingles that the sets of a ``home`` look up are in a group to be ``opened``.
+
+    A cluster looks a shingle up once, however many of its sets and groups want it.
+    """
+    probes = groups.select("cluster", "group", F.explode("probes")).toDF("asker", "home", "shingle")
     matrix = groups.select(
-        F.col("group").alias("opened"), "smallest", F.explode("union").alias("shingle")
+        "cluster", F.col("group").alias("opened"), "smallest", F.explode("union").alias("shingle")
     )
-    hits = (
-        probes.join(matrix, "shingle")
-        .where(F.col("opened") > F.col("home"))
-        .groupBy("node", "home", "opened", "size", "assumed", "smallest")
-        .count()
+    return (
+        matrix.join(probes.drop("home").distinct(), "shingle")
+        .where(F.col("cluster") > F.col("asker"))
+        .join(probes, ["asker", "shingle"])
+        .groupBy("home", "opened", "smallest")
+        .agg(F.collect_list("shingle").alias("hits"))
     )
-    bound = F.col("count") + F.col("assumed")
-    qualifies = _is_similar(bound, F.col("size"), F.greatest("smallest", bound), least)
-    return hits.where(qualifies).select("node", "home", "opened")
 
 
-def _tiles(sets: DataFrame, groups: DataFrame, to_open: DataFrame) -> DataFrame:
-    """A tile is an ``opened`` group with the sets from one ``home`` that qualify for it."""
-    own = groups.where(F.col("members") > 1).select("group", "group").toDF("home", "opened")
-    tiles = to_open.select("home", "opened").distinct().union(own)
+def _links_to_hubs(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Compare each group with a single one: that which is the last to have most of its shingles."""
+    cells = _unions(sets).select("group", F.explode("union")).toDF("home", "shingle")
+    last = materialise(cells.groupBy("shingle").agg(F.max("home").alias("opened")))
+    tiles = materialise(group_mode(cells.join(last, "shingle"), ["home"], "opened"))
+    asking = tiles.where("home <> opened").join(sets, F.col("home") == F.col("group"))
+    return _compared(asking, tiles, sets, least)
+
+
+def _compared(asking: DataFrame, tiles: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
+    """Summaries per tile: an ``opened`` group with the sets from one ``home`` that ask for it."""
+    columns = ["home", "opened", "group", "node", "copies", "size", "shared"]
     members = tiles.join(sets, F.col("opened") == F.col("group"))
-    return members.unionByName(to_open.join(sets, "node"))
+    rows = members.select(*columns).union(asking.select(*columns))
+    return map_groups(rows, ["home", "opened"], partial(_compare, least), links.SUMMARY)
 
 
 def _compare(least: Fraction, tile: pa.Table) -> pa.Table:

@@ -1,9 +1,13 @@
 """The word shingles of documents, less those that no other document has.
 
 Most shingles of a corpus occur once and can be part of no overlap. To find them, documents are
-dealt into chunks and shingles into shards. Each chunk tells each shard which of its shingles it
-has and in how many documents, and gets back how common each is in the whole corpus. A shingle is
-thus sent once per chunk however hot it is, and as four bytes of a packed array, not as a row.
+dealt into chunks and shingles into shards. Each chunk tells the shards which shingles it has and
+in how many documents, and gets back how common each is in the whole corpus. A shingle is thus
+sent once per chunk however hot it is, and as a few bytes of a packed array, not as a row.
+
+If every chunk wrote to every shard, the packs of a large corpus would shrink to single shingles.
+So a task writes to a bounded number of others, which merge what they get and pass it on. With the
+defaults, two such hops serve 280 TB of text.
 """
 
 import math
@@ -25,8 +29,8 @@ from tallyhouse.session import shuffle_partitions
 # What a row weighs in a chunk besides its text.
 _ROW_BYTES = 100
 
-_QUESTIONS = "shard bigint, chunk bigint, shingles binary, documents binary"
-_ANSWERS = "shard bigint, chunk bigint, commonness binary"
+_QUESTIONS = "task bigint, sender bigint, shingles binary, documents binary"
+_ANSWERS = "task bigint, sender bigint, commonness binary"
 _SETS = f"key {KEY_TYPE}, rows bigint, size bigint, shared array<bigint>"
 
 
@@ -45,7 +49,11 @@ def shingle_set(text: bytes, width: int) -> np.ndarray:
 
 
 def shared_shingles(
-    docs: DataFrame, width: int, least_share: float, chunk_bytes: int = 4 * 2**20
+    docs: DataFrame,
+    width: int,
+    least_share: float,
+    chunk_bytes: int = 4 * 2**20,
+    max_fan_out: int = 8192,
 ) -> DataFrame:
     """For each row its ``key``, the ``size`` of its set, and the ``shared`` part of the set.
 
@@ -56,13 +64,13 @@ def shared_shingles(
     texts = docs.select(document_key().alias("key"), utf8("text").alias("text"))
     total = texts.agg(F.sum(F.length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 0
     chunks = max(math.ceil(total / chunk_bytes), shuffle_partitions(docs.sparkSession))
-    census = _Census(width, least_share, shards=chunks)
+    hops = max(math.ceil(math.log(chunks, max_fan_out)), 1)
+    census = _Census(width, least_share, hops, fan_out=math.ceil(chunks ** (1 / hops)))
 
     texts = map_batches(texts, _count_repeated_rows, f"key {KEY_TYPE}, text binary, rows bigint")
-    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks)))
-    questions = map_groups(texts, ["chunk"], census.ask, _QUESTIONS)
-    answers = map_groups(questions, ["shard"], census.answer, _ANSWERS)
-    sets = map_group_pairs(texts, answers, ["chunk"], census.sets, _SETS)
+    texts = texts.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(census.tasks)))
+    answers = census.answers_to(map_groups(texts, ["task"], census.ask, _QUESTIONS), hop=1)
+    sets = map_group_pairs(texts, answers, ["task"], census.sets, _SETS)
     return sets.withColumn("rows", F.explode(F.sequence(F.lit(1), "rows"))).drop("rows")
 
 
@@ -80,43 +88,43 @@ def _count_repeated_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
 
 @dataclass(frozen=True)
 class _Census:
+    """The tasks of a count. Chunks, relays and shards are each numbered from 0 up to ``tasks``."""
+
     width: int
     least_share: float
-    shards: int
+    hops: int
+    fan_out: int
+
+    @property
+    def tasks(self) -> int:
+        """How many tasks share each step."""
+        return self.fan_out**self.hops
 
     def ask(self, chunk: pa.Table) -> pa.Table:
-        """A row per shard. The high half of a hash picks the shard, and the low half is sent."""
+        """The questions of a chunk about its distinct shingles."""
         sets = self._sets_of(chunk)
         repeated = [sets[row] for row in np.flatnonzero(chunk["rows"].to_numpy() > 1)]
         distinct, documents = np.unique(np.concatenate(sets + repeated), return_counts=True)
-        shard = ((distinct >> 32) * self.shards >> 32).astype(np.int64)
-        firsts = run_starts(shard)
-        bounds = np.append(firsts, len(shard))
-        return pa.table(
-            {
-                "shard": shard[firsts],
-                "chunk": np.full(len(firsts), chunk["chunk"][0].as_py()),
-                "shingles": _packs(distinct.astype(np.uint32), bounds),
-                "documents": _packs(documents.astype(np.uint32), bounds),
-            }
-        )
+        return self._addressed(chunk, distinct, documents, hop=1)
 
-    def answer(self, questions: pa.Table) -> pa.Table:
+    def answers_to(self, questions: DataFrame, hop: int) -> DataFrame:
         """A byte per shingle asked about: 0 if one document has it, and more the more have it."""
-        _, shingle = np.unique(_unpacked(questions["shingles"], np.uint32), return_inverse=True)
-        documents = np.bincount(shingle, _unpacked(questions["documents"], np.uint32))
-        commonness = np.ceil(4 * np.log2(documents)).astype(np.uint8)[shingle]
-        bounds = bounds_of(pc.binary_length(questions["shingles"]).to_numpy() // 4)
-        asked = questions.select(["shard", "chunk"])
-        return asked.append_column("commonness", _packs(commonness, bounds))
+        if hop == self.hops:
+            return map_groups(questions, ["task"], _answer, _ANSWERS)
+
+        def relay(received: pa.Table) -> pa.Table:
+            distinct, documents, _ = _merged(received, np.uint64)
+            return self._addressed(received, distinct, documents, hop + 1)
+
+        answers = self.answers_to(map_groups(questions, ["task"], relay, _QUESTIONS), hop + 1)
+        return map_group_pairs(questions, answers, ["task"], _pass_back, _ANSWERS)
 
     def sets(self, chunk: pa.Table, answers: pa.Table) -> pa.Table:
-        """The answers, in order of shard, line up with the chunk's sorted distinct shingles."""
+        """The rows of a chunk with their shared shingles."""
         sets = self._sets_of(chunk)
         sizes, shingles = np.array([*map(len, sets)]), np.concatenate(sets)
         owners = owners_of(sizes)
-        commonness = _unpacked(answers.sort_by("shard")["commonness"], np.uint8)
-        commonness = commonness[np.unique(shingles, return_inverse=True)[1]]
+        commonness = _lined_up(answers)[np.unique(shingles, return_inverse=True)[1]]
 
         is_shared = commonness > 0
         counts = np.bincount(owners[is_shared], minlength=len(sizes))
@@ -130,6 +138,56 @@ class _Census:
     def _sets_of(self, chunk: pa.Table) -> list[np.ndarray]:
         return [shingle_set(text, self.width) for text in chunk["text"].to_pylist()]
 
+    def _addressed(
+        self, own_rows: pa.Table, shingles: np.ndarray, documents: np.ndarray, hop: int
+    ) -> pa.Table:
+        """Sorted shingles in a pack per receiver.
+
+        The high half of a hash is its shard, which then needs only the low half. Each hop shifts
+        one more digit of the shard into the number of the task.
+        """
+        sender = own_rows["task"][0].as_py()
+        shard = ((shingles >> 32) * self.tasks >> 32).astype(np.int64)
+        digit = shard // self.fan_out ** (self.hops - hop) % self.fan_out
+        firsts = run_starts(digit)
+        bounds = np.append(firsts, len(digit))
+        sent = shingles.astype(np.uint32) if hop == self.hops else shingles
+        return pa.table(
+            {
+                "task": sender * self.fan_out % self.tasks + digit[firsts],
+                "sender": np.full(len(firsts), sender),
+                "shingles": _packs(sent, bounds),
+                "documents": _packs(documents.clip(max=2**32 - 1).astype(np.uint32), bounds),
+            }
+        )
+
+
+def _merged(questions: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles asked about, their documents, and which of them each question means."""
+    distinct, meant = np.unique(_unpacked(questions["shingles"], dtype), return_inverse=True)
+    return distinct, np.bincount(meant, _unpacked(questions["documents"], np.uint32)), meant
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    _, documents, meant = _merged(questions, np.uint32)
+    return _replies(questions, np.ceil(4 * np.log2(documents)).astype(np.uint8)[meant])
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    _, _, meant = _merged(questions, np.uint64)
+    return _replies(questions, _lined_up(answers)[meant])
+
+
+def _replies(questions: pa.Table, commonness: np.ndarray) -> pa.Table:
+    bounds = bounds_of(pc.binary_length(questions["documents"]).to_numpy() // 4)
+    returned = questions.select(["sender", "task"]).rename_columns(["task", "sender"])
+    return returned.append_column("commonness", _packs(commonness, bounds))
+
+
+def _lined_up(answers: pa.Table) -> np.ndarray:
+    """The commonness of the sorted distinct shingles that a task asked about."""
+    return _unpacked(answers.sort_by("sender")["commonness"], np.uint8)
+
 
 def _packs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Stretches of an array, each as one value of bytes."""

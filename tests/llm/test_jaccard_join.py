@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
@@ -6,6 +7,7 @@ import pytest
 from tallyhouse.llm import queries
 from tallyhouse.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from tallyhouse.llm.links import components
+from tallyhouse.llm.shingles import shared_shingles, shingle_set
 from tests.helpers import frame, rows_of
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -71,6 +73,21 @@ def test_large_families_are_split_into_groups_and_lose_no_link(
     rows = numbered(texts)
     docs, expected = frame(spark, TEXTS, rows), brute_force(rows, percent, width)
     assert rows_of(jaccard_classes(docs, percent / 100, width, group_size=16)) == expected
+    kept = drop_near_duplicates(frame(spark, TEXTS, rows[: len(texts)]), percent / 100, width, 16)
+    leaders = {row[2] for row in brute_force(rows[: len(texts)], percent, width)}
+    assert rows_of(kept, "doc_id") == [(leader,) for leader in sorted(leaders)]
+
+
+@pytest.mark.parametrize("max_fan_out", [100, 7, 4], ids=["one hop", "two hops", "three hops"])
+def test_shared_shingles_come_rarest_first_however_they_are_routed(spark, max_fan_out):
+    rng = random.Random(5)
+    vocabulary = words(rng, 8000)
+    rows = numbered([None, *(" ".join(rng.choices(vocabulary, k=20)) for _ in range(200))])
+    sets = [shingle_set((text or "").encode(), 1).view("int64").tolist() for _, text in rows]
+    counts = Counter(shingle for own in sets for shingle in own)
+    shared = [sorted((s for s in own if counts[s] > 1), key=counts.get) for own in sets]
+    found = shared_shingles(frame(spark, TEXTS, rows), 1, 0, 1200, max_fan_out)
+    assert rows_of(found, "size", "shared") == in_order(zip(map(len, sets), shared, strict=True))
 
 
 def test_one_row_of_each_class_stays(spark):

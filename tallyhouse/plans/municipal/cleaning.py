@@ -71,8 +71,9 @@ def agreed_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES)
 
 def clean_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES) -> DataFrame:
     """Of lines that have the same days, those that give a cleaned row, ``standardised``."""
-    first = keep_first(agreed_lines(lines, code_range), PLACE, ["line_no"])
-    return standardised(first.where(has_valid_cell()))
+    # Cells are shuffled as numbers, and not at all for a reader that wants only the labels.
+    agreed = agreed_lines(lines, code_range).withColumn("_has_row", has_valid_cell())
+    return keep_first(standardised(agreed), PLACE, ["line_no"]).where("_has_row").drop("_has_row")
 
 
 def clean_lines_per_file(lines: DataFrame, file: Sequence[str]) -> DataFrame:

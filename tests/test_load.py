@@ -150,6 +150,19 @@ def test_a_sum_beyond_64_bits_fails_its_batch_and_not_the_job(spark, feeds, sett
     assert rows_of(log.where("inserted"), "batch_id") == [(2,)]
 
 
+@pytest.mark.parametrize(
+    ("missing", "expected"), [("drop", [(1, 5), (2, 7)]), ("fill", [(1, 5), (0, 5), (2, 7)])]
+)
+def test_a_day_with_blank_counts_is_dropped_or_filled(spark, settings, missing, expected):
+    days = {"1/1/2021": ("1", "5"), "1/2/2021": (None, None), "1/3/2021": ("2", "7")}
+    lines = [(n, day, "GT", "", "", *days[day], "0", "0") for n, day in enumerate(days)]
+    places = [(n, f"D{n}", str(n), "X", str(n), "9", "0", "0", "0") for n in (1, 2)]
+    feed = frame(spark, SCHEMAS["national_feed"], lines)
+    sheet = frame(spark, sheet_schema(*days), places)
+    warehouse = load_warehouse(feed, sheet, replace(settings, missing=missing)).warehouse
+    assert [row[2:4] for row in rows_of(warehouse.read(SUMMARY))] == expected
+
+
 def test_corrections_keep_ids_and_can_be_repeated(spark, feeds, settings):
     warehouse = load_warehouse(*feeds, settings).warehouse
     counts = [(101, 1, 8), (101, 1, 5), (108, 1, 0), (108, 2, 3), (999, 1, 1), (710, 1, -1)]

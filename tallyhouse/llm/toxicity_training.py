@@ -4,16 +4,20 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.arrays import bounds_of
 from tallyhouse.llm.characters import code_points
 from tallyhouse.llm.frames import materialise, unit_hash
-from tallyhouse.llm.tasks import decoded, map_batches, portions, utf8
+from tallyhouse.llm.fuzzy_lexicon import FuzzyLexicon
+from tallyhouse.llm.tasks import decoded, map_batches, portions, text_function, utf8
 from tallyhouse.llm.toxicity import ToxicityModel, logistic, word_bounds
+from tallyhouse.operators.columns import with_computed_once
 from tallyhouse.scratch import interim_tables
 
 # A term must be this many times as frequent in toxic texts as in clean ones.
@@ -23,7 +27,6 @@ _STEM_LETTERS = range(4, 9)
 _LEAST_VOTES = 3
 # One text may use many words with a stem. Only further texts add votes, so many each at most.
 _STEM_VOTES_PER_TEXT = 4
-_MAX_NEAR_MISSES = 200_000
 
 _VOTES = "word string, context bigint, text bigint, clean bigint"
 
@@ -34,21 +37,28 @@ def train_toxicity_model(
     known_terms: Mapping[str, float] | None = None,
     examples_per_class: int = 20_000,
     max_terms: int = 5000,
+    max_harmless: int = 200_000,
 ) -> ToxicityModel:
     """Learn from ``doc_id, text`` and from ``doc_id, toxic``, where ``toxic`` is 0 or 1.
 
     The model is fitted on at most ``examples_per_class`` ids of either label, chosen by hash. It
-    has the ``known_terms`` and at most ``max_terms`` learned ones. Nulls and other labels teach
-    nothing, copies of a text count once, and where labels disagree, 1 wins. Without examples of
-    both kinds nothing is learned, and the model flags known terms only.
+    has the ``known_terms``, at most ``max_terms`` learned ones, and the ``max_harmless`` commonest
+    words that only look like a term. Nulls and other labels teach nothing, copies of a text count
+    once, and where labels disagree, 1 wins. Without examples of both kinds nothing is learned,
+    and the model flags known terms only.
     """
     with interim_tables(docs.sparkSession):
         untrained = ToxicityModel(dict(known_terms or {}))
-        return _trained(untrained, docs, labels, examples_per_class, max_terms)
+        return _trained(untrained, docs, labels, examples_per_class, max_terms, max_harmless)
 
 
 def _trained(
-    model: ToxicityModel, docs: DataFrame, labels: DataFrame, per_class: int, max_terms: int
+    model: ToxicityModel,
+    docs: DataFrame,
+    labels: DataFrame,
+    per_class: int,
+    max_terms: int,
+    max_harmless: int,
 ) -> ToxicityModel:
     labels = labels.where(F.col("toxic").cast("int").isin(0, 1) & F.col("doc_id").isNotNull())
     labels = materialise(labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
@@ -69,7 +79,7 @@ def _trained(
         )
     )
     model = replace(model, terms=_telling_terms(words, max_terms) | model.terms)
-    model = _with_look_alikes(model, words)
+    model = _with_look_alikes(model, words, max_harmless)
     return replace(model, coefficients=_calibrated(model, examples, class_sizes))
 
 
@@ -158,24 +168,31 @@ def _leaning_toxic(forms: DataFrame, toxic_share: float) -> DataFrame:
     )
 
 
-def _with_look_alikes(model: ToxicityModel, words: DataFrame) -> ToxicityModel:
+def _with_look_alikes(model: ToxicityModel, words: DataFrame, max_harmless: int) -> ToxicityModel:
     """Learn which near misses of terms are innocent.
 
     Those that several clean texts use are harmless. Those of a single clean text show how often
     new innocent ones will turn up, and lower the trust in all misspellings of their term.
     """
-    near = words.where(model.assess("word")["misspelt"] > 0).orderBy(F.desc("clean"), "word")
-    near = near.take(_MAX_NEAR_MISSES)
-    codes, terms = code_points(" ".join(row["word"] for row in near)), list(model.terms)
-    harmless, toxic, clean = set(), Counter(), Counter()
-    for row, number in zip(near, model.lexicon.match(codes, *word_bounds(codes))[0], strict=True):
-        if row["clean"] > max(row["toxic"], 1):
-            harmless.add(row["word"])
-        else:
-            toxic[terms[number]] += row["toxic"]
-            clean[terms[number]] += row["clean"]
-    factors = {t: (1 + max(toxic[t] - clean[t], 0)) / (1 + toxic[t] + clean[t]) for t in clean}
-    return replace(model, harmless=frozenset(harmless), near_miss_factors=factors)
+    terms = list(model.terms)
+    term = text_function(partial(_misspelt_terms, FuzzyLexicon(terms)), "int")("word")
+    near = materialise(with_computed_once(words, "term", term).dropna(subset=["term"]))
+    is_harmless = F.col("clean") > F.greatest("toxic", F.lit(1))
+    commonest = near.where(is_harmless).orderBy(F.desc("clean"), "word").take(max_harmless)
+    votes = near.where(~is_harmless).groupBy("term").agg(F.sum("toxic"), F.sum("clean"))
+    factors = {
+        terms[number]: (1 + max(toxic - clean, 0)) / (1 + toxic + clean)
+        for number, toxic, clean in votes.collect()
+    }
+    harmless = frozenset(row["word"] for row in commonest)
+    return replace(model, harmless=harmless, near_miss_factors=factors)
+
+
+def _misspelt_terms(lexicon: FuzzyLexicon, words: list[str]) -> pa.Array:
+    """The number of the term that each word is a near miss of, or null."""
+    bounds = bounds_of([*map(len, words)])
+    terms, edits = lexicon.match(code_points("".join(words)), bounds[:-1], bounds[1:])
+    return pa.array(terms, pa.int32(), mask=edits == 0)
 
 
 def _calibrated(

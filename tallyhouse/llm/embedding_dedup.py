@@ -3,7 +3,8 @@
 A table hashes a unit vector by projecting it on several Gaussian directions and cutting each
 projection into intervals (Datar, Immorlica, Indyk and Mirrokni, 2004). Close vectors often fall
 into the same bucket and distant ones hardly ever. Only buckets with several vectors get the
-vectors themselves, and a crowded bucket is compared in tiles, spread over many tasks.
+vectors themselves, and a crowded bucket is compared in tiles, spread over many tasks. Close
+vectors meet in most tables, so of the tiles that have the same members only the first is compared.
 """
 
 import math
@@ -12,17 +13,22 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import links
 from tallyhouse.llm.arrays import chained, list_array, matrix_of
-from tallyhouse.llm.frames import materialise, row_key
+from tallyhouse.llm.frames import materialise, row_key, unit_hash
 from tallyhouse.llm.tasks import column_function, map_groups
 from tallyhouse.llm.vectors import is_finite, unit_rows
 
 # The width of an interval, as a multiple of the greatest distance that still links.
 _WIDTH_RATIO = 5.0
+# So many nodes of a full block are counted to tell how many blocks a bucket needs.
+_COUNTED_PER_BLOCK = 64
+
+_BUCKET = ["label", "table", "bucket"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 @dataclass(frozen=True)
@@ -80,6 +86,7 @@ def embedding_classes(
     A row links to nothing if its label is null, or its vector is null, empty, zero or has a null
     or non-finite component. Vectors of different lengths never link. Every row gives one row, and
     repeated rows link like any copies. A row without an id takes part but names no component.
+    ``tile_size`` is about how many vectors a block of a bucket holds, and changes no result.
 
     An empty table gives no rows, and other columns are ignored whatever their names.
     """
@@ -96,9 +103,9 @@ def embedding_classes(
     nodes = materialise(links.collapse(rows, ["label", "embedding"]).withColumn("buckets", buckets))
 
     tiles = _tiles(nodes, tile_size).join(nodes.drop("digest", "first_key", "label"), "node")
-    keys = ["label", "table", "bucket", "length", "low", "high"]
+    tiles = tiles.withColumn("length", F.size(vector))
     compare = partial(_compare, hashing.threshold)
-    summaries = map_groups(tiles.withColumn("length", F.size(vector)), keys, compare, links.SUMMARY)
+    summaries = map_groups(tiles, [*_TILE, "length"], compare, links.SUMMARY)
 
     nodes = nodes.withColumn("inner_links", F.col("copies") - 1)
     return links.label_rows(rows.select("key", "digest"), nodes, summaries).select(
@@ -110,18 +117,44 @@ def embedding_classes(
 
 
 def _tiles(nodes: DataFrame, tile_size: int) -> DataFrame:
-    """Cut each shared bucket into blocks. A tile is a ``low`` and a ``high`` block, or just one."""
-    place = ["label", "table", "bucket"]
-    entries = nodes.select("node", "label", F.posexplode("buckets").alias("table", "bucket"))
-    shared = entries.groupBy(*place).count().where(F.col("count") > 1)
-    shared = shared.select(*place, F.ceil(F.col("count") / tile_size).alias("blocks"))
-    return (
-        entries.join(materialise(shared), place)
+    """Cut each bucket into blocks. A tile is a ``low`` and a ``high`` block, or just one.
+
+    A tile is left out if it has a single node, or just the nodes of a tile of an earlier table.
+    """
+    placed = (
+        _entries(nodes)
+        .join(_crowded_buckets(nodes, tile_size), _BUCKET, "left")
+        .fillna({"blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("blocks", "other")
     )
+    shared = (
+        placed.withColumn("nodes", F.count("*").over(Window.partitionBy(*_TILE)))
+        .where(F.col("nodes") > 1)
+        .groupBy(*_TILE)
+        .agg(F.sort_array(F.collect_list(F.struct("node", "block"))).alias("members"))
+    )
+    return (
+        shared.groupBy("label", "low", "high", "members")
+        .agg(F.min("table").alias("table"), F.min_by("bucket", "table").alias("bucket"))
+        .select(*_TILE, F.inline("members"))
+    )
+
+
+def _entries(nodes: DataFrame) -> DataFrame:
+    return nodes.select("node", "label", F.posexplode("buckets").alias("table", "bucket"))
+
+
+def _crowded_buckets(nodes: DataFrame, tile_size: int) -> DataFrame:
+    """The buckets that need several ``blocks``.
+
+    Like the borders of a range sort, the number is estimated and only decides how work is split.
+    """
+    share = min(_COUNTED_PER_BLOCK / tile_size, 1.0)
+    blocks = F.ceil(F.count("*") / (share * tile_size)).alias("blocks")
+    sized = _entries(nodes.where(unit_hash("digest") < share)).groupBy(*_BUCKET).agg(blocks)
+    return materialise(sized.where(F.col("blocks") > 1))
 
 
 def _compare(threshold: float, tile: pa.Table) -> pa.Table:

@@ -1,10 +1,25 @@
-"""An M-tree (Ciaccia, Patella and Zezula, 1997) over the points of one task, loaded in bulk."""
+"""An M-tree (Ciaccia, Patella and Zezula, 1997) over the points of one task, loaded in bulk.
 
-import heapq
+Many queries search it at once. Each has a queue of its own and opens pages best first, by the
+least distance that their ball allows. The queries that open the same page in a round are measured
+against it in one matrix product.
+"""
+
+import itertools
 import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
+
+
+class Candidates(NamedTuple):
+    """For some ``queries`` and the ``rows`` of a leaf, which of the pairs ``are_near``."""
+
+    queries: np.ndarray
+    rows: np.ndarray
+    are_near: np.ndarray
 
 
 class _Page(NamedTuple):
@@ -18,6 +33,51 @@ class _Page(NamedTuple):
     children: list[int] | None
 
 
+class _Queues:
+    """For each query, the pages that it may yet open and the least distances it has found."""
+
+    def __init__(self, pages: int, k: int, slack: np.ndarray):
+        # A page that is not in a query's queue has NaN as its bound, which is within no reach.
+        self._bounds = np.full((len(slack), pages), np.nan)
+        self._to_centre = np.zeros_like(self._bounds)
+        self._least, self._slack = np.full((len(slack), k), np.inf), slack[:, None]
+
+    def reach(self, queries: np.ndarray | slice) -> np.ndarray:
+        """As a column, the distance beyond which nothing can be among the nearest."""
+        return self._least[queries, -1:] + self._slack[queries]
+
+    def push(
+        self, queries: np.ndarray, pages: ArrayLike, to_centre: ArrayLike, radii: ArrayLike
+    ) -> None:
+        """Add each of the pages to the queue of each of the queries."""
+        cells = np.ix_(queries, pages)
+        self._to_centre[cells], self._bounds[cells] = to_centre, np.subtract(to_centre, radii)
+
+    def record(self, queries: np.ndarray, distances: np.ndarray) -> None:
+        """Take note of a row of distances to new points for each of the queries."""
+        k = self._least.shape[1]
+        merged = np.hstack((self._least[queries], distances))
+        self._least[queries] = np.partition(merged, k - 1, axis=1)[:, :k]
+
+    def best_first(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Pages to open, each with its queries and a column of their distances to its centre.
+
+        Each round takes one page more from every queue, so that a long search has few rounds.
+        """
+        for width in itertools.count(1):
+            best = np.argsort(self._bounds, axis=1)[:, :width]
+            is_due = np.zeros(self._bounds.shape, bool)
+            np.put_along_axis(is_due, best, True, axis=1)
+            is_due &= self._bounds <= self.reach(slice(None))
+            if not is_due.any():
+                return
+            for page in np.flatnonzero(is_due.any(axis=0)):
+                due = np.flatnonzero(is_due[:, page])
+                queries = due[self._bounds[due, page] <= self.reach(due)[:, 0]]
+                self._bounds[due, page] = np.nan
+                yield page, queries, self._to_centre[queries, page, None]
+
+
 class MetricTree:
     """Finds nearest neighbours by Euclidean distance. ``measured`` counts distances computed."""
 
@@ -31,35 +91,39 @@ class MetricTree:
         self._longest = math.sqrt(self._squares.max())
         self.measured = 0
 
-    def nearest(self, query: np.ndarray, k: int) -> np.ndarray:
-        """The rows of the ``k`` nearest points, and of all that rounding cannot tell from them.
+    def nearest(
+        self,
+        queries: np.ndarray,
+        k: int,
+        allowed: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+    ) -> Iterator[Candidates]:
+        """The points that are among a query's ``k`` nearest at the time when they are measured.
 
-        Pages are opened best first, by the least distance that their ball allows.
+        These include its ``k`` nearest of all, and all that rounding cannot tell from them.
+        ``allowed`` takes numbers of queries and rows, and tells which pairs count at all.
         """
-        square = float(query @ query)
+        squares = np.einsum("ij,ij->i", queries, queries)
         # A distance near 0 is the root of a difference of squares, and keeps half their digits.
-        slack = 1e-5 * (math.sqrt(square) + self._longest)
-        rows, distances, reach = np.empty(0, np.int64), np.empty(0), math.inf
-        queue = [(0.0, 0.0, self._root)]
-        while queue and queue[0][0] <= reach:
-            _, to_parent, number = heapq.heappop(queue)
+        queues = _Queues(len(self._pages), k, slack=1e-5 * (np.sqrt(squares) + self._longest))
+        queues.push(np.arange(len(queries)), [self._root], 0.0, 0.0)
+        for number, asking, to_parent in queues.best_first():
             page = self._pages[number]
             # By the triangle inequality, stored distances rule entries out without measuring them.
-            (entries,) = (np.abs(page.to_parent - to_parent) - page.radii <= reach).nonzero()
-            squared = page.squares[entries] + square - 2 * (page.points.take(entries, 0) @ query)
-            found = np.sqrt(np.abs(squared))
-            self.measured += len(entries)
+            wanted = np.abs(page.to_parent - to_parent) - page.radii <= queues.reach(asking)
+            asking, entries = asking[wanted.any(axis=1)], np.flatnonzero(wanted.any(axis=0))
+            products = queries[asking] @ page.points[entries].T
+            found = np.sqrt(np.abs(squares[asking, None] + page.squares[entries] - 2 * products))
+            self.measured += found.size
             if page.children is not None:
-                bounds = (found - page.radii[entries]).clip(min=0).tolist()
-                for bound, distance, entry in zip(bounds, found.tolist(), entries, strict=True):
-                    if bound <= reach:
-                        heapq.heappush(queue, (bound, distance, page.children[entry]))
-            elif (found <= reach).any():
-                rows, distances = np.append(rows, page.rows[entries]), np.append(distances, found)
-                if len(rows) >= k:
-                    reach = float(np.partition(distances, k - 1)[k - 1]) + slack
-                    rows, distances = rows[distances <= reach], distances[distances <= reach]
-        return rows
+                queues.push(asking, np.take(page.children, entries), found, page.radii[entries])
+                continue
+            rows, near = page.rows[entries], found <= queues.reach(asking)
+            if allowed is not None:
+                near &= allowed(asking, rows)
+            gains = near.any(axis=1)
+            asking, found, near = asking[gains], found[gains], near[gains]
+            queues.record(asking, np.where(near, found, np.inf))
+            yield Candidates(asking, rows, near & (found <= queues.reach(asking)))
 
     def _add_page(self, rows: np.ndarray, to_parent: np.ndarray) -> int:
         radii, children = np.zeros(len(rows)), None

@@ -7,6 +7,7 @@ are then those with the highest product (Bachrach et al., 2014).
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,8 @@ from tallyhouse.llm.vectors import is_finite
 
 # Below this squared length, just short of 2**63, no inner product overflows.
 _MAX_SQUARE = 9.2e18
+# However many vectors tie, a task ranks its matches once it has gathered so many new ones.
+_UNRANKED_MATCHES = 2**18
 
 _MATCHES = "query_id bigint, vec_id bigint, score bigint"
 
@@ -82,17 +85,37 @@ def _each(parts: int) -> Column:
 
 
 def _search(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    matches = [np.empty((3, 0), np.int64)]
-    if block.num_rows and shard.num_rows:
-        ids, vectors = shard["vec_id"].to_numpy(), matrix_of(shard["embedding"])
-        squares = np.einsum("ij,ij->i", vectors, vectors)
-        tree = MetricTree(np.column_stack((vectors, np.sqrt(squares.max() - squares))))
-        query_ids = block["vec_id"].to_numpy()
-        for query_id, query in zip(query_ids, matrix_of(block["embedding"]), strict=True):
-            is_own = ids == query_id
-            rows = tree.nearest(np.append(query, 0.0), k + np.count_nonzero(is_own))
-            rows = rows[~is_own[rows]]
-            scores = vectors[rows] @ query
-            best = np.lexsort((ids[rows], -scores))[:k]
-            matches.append(np.array((np.full(len(best), query_id), ids[rows[best]], scores[best])))
-    return pa.table(list(np.hstack(matches)), ["query_id", "vec_id", "score"])
+    ranked, gathered, count = np.empty((3, 0), np.int64), [], 0
+    for matches in _scored_candidates(block, shard, k):
+        gathered.append(matches)
+        count += matches.shape[1]
+        if count >= _UNRANKED_MATCHES:
+            ranked, gathered, count = _best(np.hstack([ranked, *gathered]), k), [], 0
+    best = _best(np.hstack([ranked, *gathered]), k)
+    return pa.table(list(best), ["query_id", "vec_id", "score"])
+
+
+def _scored_candidates(block: pa.Table, shard: pa.Table, k: int) -> Iterator[np.ndarray]:
+    """What the shard's tree finds, leaf by leaf, as columns of query id, id and exact score."""
+    if not (block.num_rows and shard.num_rows):
+        return
+    query_ids, queries = block["vec_id"].to_numpy(), matrix_of(block["embedding"])
+    ids, vectors = shard["vec_id"].to_numpy(), matrix_of(shard["embedding"])
+    squares = np.einsum("ij,ij->i", vectors, vectors)
+    tree = MetricTree(np.column_stack((vectors, np.sqrt(squares.max() - squares))))
+
+    def is_other(asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return query_ids[asking, None] != ids[rows]
+
+    lifted = np.column_stack((queries, np.zeros(len(queries))))
+    for asking, rows, are_near in tree.nearest(lifted, min(k, len(ids)), is_other):
+        query, row = are_near.nonzero()
+        scores = (queries[asking] @ vectors[rows].T)[query, row]
+        yield np.array((query_ids[asking[query]], ids[rows[row]], scores))
+
+
+def _best(matches: np.ndarray, k: int) -> np.ndarray:
+    query_ids, ids, scores = matches
+    matches = matches[:, np.lexsort((ids, -scores, query_ids))]
+    places = np.arange(len(ids)) - np.searchsorted(matches[0], matches[0])
+    return matches[:, places < k]

@@ -24,10 +24,14 @@ def at_cosine(rng: np.random.Generator, vector: np.ndarray, cosine: float) -> np
 def test_the_tree_is_exact_and_measures_few_points_of_clustered_data(page_size):
     rng = np.random.default_rng(1)
     points = np.repeat(rng.normal(size=(50, 8)) * 20, 100, axis=0) + rng.normal(size=(5000, 8))
-    tree = MetricTree(points, page_size)
-    for query in points[::100] + 0.5:
+    tree, queries = MetricTree(points, page_size), points[::100] + 0.5
+    found = np.zeros((len(queries), len(points)), int)
+    for asking, rows, are_near in tree.nearest(queries, 5):
+        found[np.ix_(asking, rows)] += are_near
+    for query, own in zip(queries, found, strict=True):
         nearest = np.argsort(np.linalg.norm(points - query, axis=1))
-        assert set(nearest[:5]) <= set(tree.nearest(query, 5)) <= set(nearest[:8])
+        assert own[nearest[:5]].all() and own.max() == 1
+    assert found.sum() <= 20 * len(queries)
     assert tree.measured < 50 * len(points) / 5
 
 
@@ -45,6 +49,18 @@ def test_top_products_with_ties_and_copies_in_many_shards(spark, as_on_a_cluster
     assert rows_of(found) == expected
 
 
+def test_queries_that_tie_with_every_vector_get_the_least_ids(spark):
+    vectors = np.random.default_rng(5).integers(-99, 99, (1000, 4))
+    vectors[:400] = 0
+    table = frame(spark, "vec_id bigint, embedding array<int>", list(enumerate(vectors.tolist())))
+    expected = [
+        (query, rank, row, 0)
+        for query in range(400)
+        for rank, row in enumerate([row for row in range(3) if row != query][:2], 1)
+    ]
+    assert rows_of(top_inner_products(table.where("vec_id < 400"), table, 2)) == expected
+
+
 def test_top_products_of_odd_rows(spark):
     vectors = [[1.0, -0.26], [0.5, 0.0], [0.0, 0.0], [1.0], [], [1e30, 0.0], [1e12, 0.0], *UNUSABLE]
     rows = [(row, vector, None) for row, vector in enumerate(vectors)]
@@ -87,6 +103,16 @@ def test_a_crowded_bucket_is_tiled_and_each_link_counts_once(spark, as_on_a_clus
     assert rows_of(found) == sorted(expected)
 
 
+def test_vectors_that_meet_in_most_tables_are_linked_once(spark):
+    rng = np.random.default_rng(6)
+    rows, expected = [], []
+    for size in (700, 30, 3, 2, 1):
+        centre, first = rng.normal(size=16), len(rows)
+        rows += [(first + n, at_cosine(rng, centre, 1 - 1e-6).tolist(), 0) for n in range(size)]
+        expected += [(first + n, size - 1, first, n == 0) for n in range(size)]
+    assert rows_of(embedding_classes(frame(spark, EMBEDDINGS, rows), tile_size=200)) == expected
+
+
 def test_near_duplicates_among_odd_rows(spark):
     alone = [(v, 1) for v in [*UNUSABLE, [], [0.0, 0.0]] * 2] + [([1.0, 1.0], None)] * 2
     alone += [([1.0, 1.0], 2), ([1.0, 1.0, 0.0], 1)]

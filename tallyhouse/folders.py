@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import get_java_class
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,9 +29,20 @@ class Folder:
         """The ``path`` of each file in or below the folder, hidden or not, as an unescaped URI.
 
         The list goes from the file system into a table within the JVM, as Spark's own does.
+        Hadoop's ``listFiles`` would also fetch each file's owner, which on a local or mounted
+        disk starts one process per file.
         """
         jvm, hadoop = self._spark._jvm, self._spark._jvm.org.apache.hadoop
-        found = hadoop.util.functional.RemoteIterators.toList(self._fs.listFiles(self._path, True))
+        is_file, is_folder = map(self._status_test, ("isFile", "isDirectory"))
+        found, pending = jvm.java.util.ArrayList(), [self._path]
+        while pending:
+            listed = self._array_of(jvm.Object, self._fs.listStatus(pending.pop()))
+            files = jvm.java.util.ArrayList(jvm.java.util.Arrays.asList(listed))
+            others = files.clone()
+            files.removeIf(is_folder)
+            others.removeIf(is_file)
+            found.addAll(files)
+            pending += [entry.getPath() for entry in others.toArray() if entry.isDirectory()]
         paths = hadoop.fs.FileUtil.stat2Paths(self._array_of(hadoop.fs.FileStatus, found.toArray()))
         uris = jvm.org.apache.commons.lang3.ArrayUtils.toStringArray(
             self._array_of(jvm.Object, paths)
@@ -96,6 +108,15 @@ class Folder:
         finally:
             self._fs.delete(self._path_type(path), True)
 
+    def _status_test(self, method: str):
+        """A method of ``FileStatus`` as a Java predicate, which saves a Py4J call per entry."""
+        java, invoke = self._spark._jvm.java, self._spark._jvm.java.lang.invoke
+        status = get_java_class(self._spark._jvm.org.apache.hadoop.fs.FileStatus)
+        signature = invoke.MethodType.methodType(java.lang.Boolean.TYPE)
+        handle = invoke.MethodHandles.publicLookup().findVirtual(status, method, signature)
+        predicate = get_java_class(java.util.function.Predicate)
+        return invoke.MethodHandleProxies.asInterfaceInstance(predicate, handle)
+
     def _array_of(self, element_type, array):
         """A copy of a Java array. Py4J passes an array only where its type matches exactly."""
         copy = self._spark.sparkContext._gateway.new_array(element_type, len(array))

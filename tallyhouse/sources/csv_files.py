@@ -14,6 +14,7 @@ from tallyhouse.sources.feeds import Feed
 # A block is the stretch of a file that one task reads.
 _BLOCK = ["_file", "_block_start"]
 _BYTE_ORDER_MARK_BYTES = 3
+_TEXT_BYTES_PER_TASK = 2**24
 _HIDDEN = r"(\A|/)[._]|\._COPYING_\z"
 
 
@@ -37,7 +38,7 @@ def number_in_file_order(scanned: DataFrame, name: str, per_folder: bool = False
     With ``per_folder``, each folder starts at 1. The rows are not sorted: each block's rows are
     counted, and only the counts are added up.
     """
-    rows = _stage_with_origin(scanned)
+    rows = stage(_with_origin(scanned))
     blocks = rows.groupBy(*_BLOCK).agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
     series = [F.regexp_replace("_file", "[^/]*$", "")] if per_folder else []
     before = F.sum("_rows").over(Window.partitionBy(series).orderBy(_uri(), "_block_start"))
@@ -57,7 +58,9 @@ def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
     """
     root = Folder(spark, folder)
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    lines = _stage_with_origin(text.select("value", "_metadata.file_size"))
+    # Spark counts every file as megabytes, and would start a task for each handful of small ones.
+    tasks = max(root.size() // _TEXT_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    lines = stage(_with_origin(text.select("value", "_metadata.file_size")).coalesce(tasks))
     blocks = _describe_blocks(lines).withColumn("file_name", root.relative(_uri()))
     blocks = measure(read_headers(blocks, feed))
 
@@ -74,15 +77,13 @@ def read_folder(spark: SparkSession, folder: str, feed: Feed) -> Delivery:
     return Delivery(feed, ("file_name",), files, good)
 
 
-def _stage_with_origin(scanned: DataFrame) -> DataFrame:
-    """Store a scan with each row's block and an ``_id`` that counts up within the block."""
-    return stage(
-        scanned.select(
-            "*",
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block_start"),
-            F.monotonically_increasing_id().alias("_id"),
-        )
+def _with_origin(scanned: DataFrame) -> DataFrame:
+    """A scan with each row's block and an ``_id`` that counts up within it, ready to be stored."""
+    return scanned.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block_start"),
+        F.monotonically_increasing_id().alias("_id"),
     )
 
 

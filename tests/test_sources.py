@@ -1,9 +1,12 @@
 """Reading sheets and CSV files. The broken files here are made up for the tests."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.folders import Folder
 from tallyhouse.plans.deliveries.queries import read_municipal_files
 from tallyhouse.plans.municipal.cleaning import clean_municipal
 from tallyhouse.session import session_settings
@@ -102,3 +105,29 @@ def test_files_read_in_blocks_equal_the_same_texts_read_whole(spark, odd_dir, tm
     assert rows_of(found, file_id, *columns) == rows_of(expected, "file_id", *columns)
     found, expected = in_blocks.refused_files(), whole.refused_files()
     assert rows_of(found, file_id) == rows_of(expected, "file_id")
+
+
+def test_listing_a_folder_starts_no_process_per_file(spark, tmp_path):
+    def page_faults_of_child_processes() -> int:
+        own = spark._jvm.java.io.File("/proc/self/stat").getCanonicalPath()
+        return int(Path(own).read_text().rpartition(")")[2].split()[8])
+
+    for n in range(500):
+        (tmp_path / f"{n}.csv").touch()
+    (tmp_path / "empty").mkdir()
+    before = page_faults_of_child_processes()
+    listed = Folder(spark, str(tmp_path)).files()
+    assert page_faults_of_child_processes() - before < 500 * 10
+    assert listed.count() == 500
+
+
+def test_many_small_files_share_a_few_tasks(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    names = sorted(f"{n}.csv" for n in range(10 * cores))
+    for name in names:
+        (tmp_path / name).write_text(",".join(NATIONAL.columns) + f"\n1/1/2021,GT,{name},,1,1,1,1")
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        delivery = read_folder(spark, str(tmp_path), NATIONAL)
+    assert len(delivery.lines.inputFiles()) <= cores
+    expected = [(name, 2, name) for name in names]
+    assert rows_of(delivery.records(), "file_name", "line_no", "country") == expected

@@ -1,4 +1,4 @@
-"""Inserts with one transaction per batch, through any Python DB-API module.
+"""Inserts in all-or-nothing batches, through any Python DB-API module.
 
 Spark's JDBC sink commits a whole task or fails the job. Here the database may refuse a single
 batch, for whatever cause, while the executors go on with the others.
@@ -16,6 +16,7 @@ from types import ModuleType
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,8 @@ LEDGER_DDL = """CREATE TABLE IF NOT EXISTS load_ledger (
 _BATCHES_PER_BLOCK = 2_000
 # The seconds to wait before each look into the ledger, which a lock may block too.
 _LEDGER_PAUSES = (0, 0.1, 0.5)
+# The most values that every common database binds in one statement.
+_VALUES_PER_STATEMENT = 999
 
 _LOG_SCHEMA = pa.schema(
     [(BATCH_ID, pa.int64()), ("n_rows", pa.int64()), ("refusal", pa.string())]
@@ -54,6 +57,12 @@ class LiveDatabase:
     generated_key_type: str = "BIGINT AUTO_INCREMENT"
     """How this database declares a key that it generates."""
     max_connections: int = 8
+    batches_per_commit: int = 1
+    """With more than one, batches share a transaction and its locks, each under a savepoint."""
+
+    def __post_init__(self) -> None:
+        if self.batches_per_commit < 1:
+            raise ValueError(f"batches_per_commit is at least 1, not {self.batches_per_commit}")
 
     @property
     def api(self) -> ModuleType:
@@ -90,13 +99,14 @@ def sqlite_database(path: str, lock_timeout: float = 600) -> LiveDatabase:
             "PRAGMA synchronous = OFF",
         ],
         generated_key_type="INTEGER",
+        batches_per_commit=_BATCHES_PER_BLOCK,
     )
 
 
 def insert_batches(
     batched: DataFrame, database: LiveDatabase, table: str, columns: Sequence[str], load_id: str
 ) -> DataFrame:
-    """Insert each batch in a transaction of its own, and return the log of the batches.
+    """Insert each batch whole or not at all, and return the log of the batches.
 
     A batch that the database refuses is rolled back and logged with its ``refusal``. A lost
     connection fails the task instead. Batches that went in under the same ``load_id`` before
@@ -126,8 +136,35 @@ def _inserter(
         f"WHERE load_id = {mark} AND table_name = {mark} AND batch_id = {mark}"
     )
     enter = f"INSERT INTO load_ledger VALUES ({mark}, {mark}, {mark})"
-    marks = ", ".join([mark] * len(columns))
-    insert = f"INSERT INTO {table} ({', '.join(columns)}) VALUES ({marks})"
+    width, per_commit = len(columns), database.batches_per_commit
+    head = f"INSERT INTO {table} ({', '.join(columns)}) VALUES "
+    row_marks = f"({', '.join([mark] * width)})"
+    step = max(_VALUES_PER_STATEMENT // width, 1) * width
+
+    def pieces(chunk: pa.RecordBatch) -> Iterator[tuple[int, list]]:
+        values = [None] * (chunk.num_rows * width)
+        for place, column in enumerate(chunk.columns[1:]):
+            # NumPy converts many times faster, but only these types without changing them.
+            is_plain = pa.types.is_integer(column.type) or pa.types.is_string(column.type)
+            if is_plain and not column.null_count:
+                values[place::width] = column.to_numpy(zero_copy_only=False).tolist()
+            else:
+                values[place::width] = column.to_pylist()
+        runs = pc.run_end_encode(chunk.column(0))
+        bounds = itertools.pairwise([0, *runs.run_ends.to_pylist()])
+        for batch_id, (start, end) in zip(runs.values.to_pylist(), bounds, strict=True):
+            yield batch_id, values[start * width : end * width]
+
+    def batches_of(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list]]:
+        """Each batch's id, and the values of its rows laid end to end."""
+        parts = itertools.chain.from_iterable(map(pieces, chunks))
+        for batch_id, own in itertools.groupby(parts, key=lambda part: part[0]):
+            yield batch_id, list(itertools.chain.from_iterable(values for _, values in own))
+
+    def insert(cursor, values: list) -> None:
+        for start in range(0, len(values), step):
+            part = values[start : start + step]
+            cursor.execute(head + ", ".join([row_marks] * (len(part) // width)), part)
 
     def is_in_ledger(connection, entry: tuple) -> bool:
         for pause in _LEDGER_PAUSES:
@@ -139,21 +176,47 @@ def _inserter(
             connection.rollback()
         return False
 
-    def refusal_of(connection, set_up: Callable, batch_id: int, rows: list[tuple]) -> str | None:
+    def refusal_of(connection, set_up: Callable, batch_id: int, values: list) -> str | None:
         cursor, entry, is_new = connection.cursor(), (load_id, table, batch_id), False
         try:
             set_up()
             cursor.execute(enter, entry)
             is_new = True
-            cursor.executemany(insert, rows)
+            insert(cursor, values)
             connection.commit()
         except api.Error as error:
             connection.rollback()
             return str(error) if is_new or not is_in_ledger(connection, entry) else None
         return None
 
+    def refusal_under_savepoint(cursor, batch_id: int, values: list) -> str | None:
+        refusal = None
+        cursor.execute("SAVEPOINT one_batch")
+        cursor.execute(enter, (load_id, table, batch_id))
+        try:
+            insert(cursor, values)
+        except api.Error as error:
+            refusal = str(error)
+            cursor.execute("ROLLBACK TO SAVEPOINT one_batch")
+        cursor.execute("RELEASE SAVEPOINT one_batch")
+        return refusal
+
+    def refusals_of(connection, set_up: Callable, group: Sequence[tuple]) -> list[str | None]:
+        """Commit batches together. If more than their own rows is refused, offer each alone."""
+        if len(group) > 1:
+            try:
+                set_up()
+                cursor = connection.cursor()
+                # SQLite commits when its outermost savepoint is released.
+                cursor.execute("SAVEPOINT all_batches")
+                refusals = [refusal_under_savepoint(cursor, *batch) for batch in group]
+                connection.commit()
+                return refusals
+            except api.Error:
+                connection.rollback()
+        return [refusal_of(connection, set_up, *batch) for batch in group]
+
     def outcomes(chunks: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for chunk in chunks for row in zip(*chunk.to_pydict().values(), strict=True))
         with closing(api.connect(**arguments)) as connection:
             # A lock can refuse these statements too, so each batch tries them until they have run.
             @cache
@@ -161,9 +224,10 @@ def _inserter(
                 for statement in on_connect:
                     connection.cursor().execute(statement)
 
-            for batch_id, group in itertools.groupby(rows, key=lambda row: row[0]):
-                batch = [row[1:] for row in group]
-                yield batch_id, len(batch), refusal_of(connection, set_up, batch_id, batch)
+            for group in itertools.batched(batches_of(chunks), per_commit):
+                refusals = refusals_of(connection, set_up, group)
+                for (batch_id, values), refusal in zip(group, refusals, strict=True):
+                    yield batch_id, len(values) // width, refusal
 
     def insert_all(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         log = outcomes(chunks)

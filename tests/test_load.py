@@ -10,14 +10,16 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 
+from tallyhouse.operators.batches import assign_batches
 from tallyhouse.plans.warehouse.corrections import apply_corrections
 from tallyhouse.plans.warehouse.databases import copy_to_database, load_live
 from tallyhouse.plans.warehouse.load import Load, load_warehouse, start_from_feeds
 from tallyhouse.plans.warehouse.star import offers_from_feeds
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, SUMMARY, TABLES, Warehouse
+from tallyhouse.session import session_settings
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.jdbc import JdbcDatabase, embedded_database
-from tallyhouse.sinks.transactions import sqlite_database
+from tallyhouse.sinks.transactions import LEDGER_DDL, insert_batches, sqlite_database
 from tallyhouse.sources.csv_files import csv_scan
 from tallyhouse.sources.feeds import NATIONAL
 from tallyhouse.sources.tables import SCHEMAS
@@ -260,3 +262,26 @@ def test_a_lock_timeout_costs_its_batch_and_not_the_job(spark, feeds, tmp_path,
         other_writer.execute(f"BEGIN {lock}")
         log = load_live(spark, {DEPARTMENTS: departments}, database, "nightly", batch_size=2)
     assert rows_of(log, "n_rows", "refusal") == [(n, "database is locked") for n in (1, 2)]
+
+
+@pytest.mark.parametrize(("per_commit", "commits"), [(1, 4), (3, 2), (100, 1)])
+def test_batches_that_share_a_commit_are_still_refused_alone(spark, tmp_path, per_commit, commits):
+    def commits_so_far() -> int:
+        # SQLite counts the commits that changed a file in its header.
+        return int.from_bytes(path.read_bytes()[24:28])
+
+    path = tmp_path / "live.db"
+    database = replace(sqlite_database(str(path)), batches_per_commit=per_commit, max_connections=1)
+    database.execute(LEDGER_DDL, "CREATE TABLE numbers (n BIGINT NOT NULL, name TEXT)")
+    rows = spark.range(1, 3001).selectExpr("id row_no", "nullif(id, 1190) n", "string(id) name")
+    before = commits_so_far()
+    for _ in range(2):
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "250"}):
+            log = insert_batches(assign_batches(rows, 600), database, "numbers", ["n", "name"], "a")
+        assert rows_of(log, "batch_id", "n_rows", "inserted") == [
+            (n, 600, n != 2) for n in range(1, 6)
+        ]
+    assert commits_so_far() - before == commits
+    with closing(sqlite3.connect(path)) as connection:
+        found = connection.execute("SELECT * FROM numbers").fetchall()
+    assert found == [(n, str(n)) for n in range(1, 3001) if not 600 < n <= 1200]

@@ -1,6 +1,6 @@
 """What a load into an empty warehouse would lose, for several batch sizes, without loading."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from tallyhouse.operators.batches import (
     load_report,
 )
 from tallyhouse.operators.joins import Measured, measure
+from tallyhouse.operators.ordering import Numbering
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.warehouse.star import in_load_order
 from tallyhouse.plans.warehouse.tables import Offers, WarehouseTable
@@ -28,14 +29,14 @@ def dry_run(spark: SparkSession, offers: Offers, batch_sizes: Sequence[int]) ->
     return reduce(DataFrame.unionByName, reports).where(F.col("table_name") != TOTAL)
 
 
-def _report(numbered: Offers, size: int) -> DataFrame:
+def _report(numbered: Mapping[WarehouseTable, Numbering], size: int) -> DataFrame:
     loaded_keys: dict[WarehouseTable, Measured] = {}
     logs = []
-    for table, rows in numbered.items():
+    for table, numbering in numbered.items():
         constraints = table.constraints(parent_keys=loaded_keys.get(table.parent))
-        batched = assign_batches(rows, size)
-        checked = find_faults(batched, constraints)
-        logs.append(batch_log(batched, checked).withColumn("table_name", F.lit(table.name)))
+        checked = find_faults(assign_batches(numbering.rows(), size), constraints)
+        log = batch_log(checked, numbering.count, size)
+        logs.append(log.withColumn("table_name", F.lit(table.name)))
         if not table.has_generated_key:
             judged = checked.withColumn("loaded", batch_is_sound(F.col(REASON)))
             loaded_keys[table] = measure(judged.where("loaded").select(table.key))

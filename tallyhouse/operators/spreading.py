@@ -5,8 +5,9 @@ into so many rows, that a task of ordinary size may have gigabytes to sort.
 """
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = "spark.tallyhouse.rowsPerTask"
 
@@ -20,3 +21,9 @@ def tasks_for(spark: SparkSession, rows: int) -> int | None:
     """How many tasks so many rows need, or None if one could take all and Spark may choose."""
     needed = math.ceil(rows / rows_per_task(spark))
     return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+    """Deal out about so many ``rows`` for work by ``keys``, none of which may be very frequent."""
+    tasks = tasks_for(df.sparkSession, rows)
+    return df.repartition(tasks, *keys) if tasks else df

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.batches import BATCH_ID, REASON, Outcome, assign_batches, load_report
 from tallyhouse.operators.ordering import POSITION, ROW_NO, Numbering, numberings, with_positions
 from tallyhouse.parallel import side_by_side
-from tallyhouse.plans.warehouse.star import offers_from_feeds
+from tallyhouse.plans.warehouse.star import offers_from_feeds, rows_to_sort
 from tallyhouse.plans.warehouse.tables import DEATHS, TABLES, Offers, Warehouse, WarehouseTable
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.store import Table
@@ -166,7 +166,8 @@ class Load:
         side_by_side(self.warehouse.spark, call, writes)
 
     def _store_offer(self, table: WarehouseTable, rows: DataFrame) -> None:
-        self.warehouse.replace(self._offer(table), with_positions(rows, table.load_order))
+        positioned = with_positions(rows, table.load_order, rows_to_sort(table, rows))
+        self.warehouse.replace(self._offer(table), positioned)
 
     @property
     def _state(self) -> dict:

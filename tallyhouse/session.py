@@ -1,8 +1,10 @@
 """The Spark session that the command line starts. The jobs run on any other session too."""
 
 import re
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,14 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SCAN_BYTES = "spark.sql.files.maxPartitionBytes"
+_SMALL_SCAN_BYTES = 2**24
+
+# Per session, its open ``small_scans`` blocks and what restores its setting after the last.
+_SMALL_SCANS_LOCK = threading.Lock()
+_SMALL_SCANS_OPEN: Counter[SparkSession] = Counter()
+_SMALL_SCANS_UNDO: dict[SparkSession, ExitStack] = {}
+
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and sizes are the deployment's."""
@@ -43,6 +53,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def small_scans(spark: SparkSession) -> Iterator[None]:
+    """Let no task read more than 16 MB of files within a block. Blocks of threads may overlap."""
+    with _SMALL_SCANS_LOCK:
+        if not _SMALL_SCANS_OPEN[spark]:
+            size, undo = min(_bytes(spark.conf.get(_SCAN_BYTES)), _SMALL_SCAN_BYTES), ExitStack()
+            undo.enter_context(session_settings(spark, {_SCAN_BYTES: str(size)}))
+            _SMALL_SCANS_UNDO[spark] = undo
+        _SMALL_SCANS_OPEN[spark] += 1
+    try:
+        yield
+    finally:
+        with _SMALL_SCANS_LOCK:
+            _SMALL_SCANS_OPEN[spark] -= 1
+            if not _SMALL_SCANS_OPEN[spark]:
+                del _SMALL_SCANS_OPEN[spark]
+                _SMALL_SCANS_UNDO.pop(spark).close()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -51,11 +80,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the session lets a measured table have for a broadcast; -1 for none."""
     limit = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
-    limit = limit or spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", limit.strip().lower()).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+    return _bytes(limit or spark.conf.get("spark.sql.autoBroadcastJoinThreshold"))
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _bytes(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.folders import Folder
 from tallyhouse.functions.constants import quoted
+from tallyhouse.session import small_scans
 
 
 @dataclass(frozen=True)
@@ -210,7 +211,9 @@ class Store:
             rows.write.parquet(path)
             return [folder]
         name, expression = table.partitioning.name, table.partitioning.expression
-        rows.withColumn(name, F.expr(expression)).write.partitionBy(name).parquet(path)
+        # Each task sorts all its rows by folder, and they take many times their size in a file.
+        with small_scans(self.spark):
+            rows.withColumn(name, F.expr(expression)).write.partitionBy(name).parquet(path)
         return [f"{folder}/{partition}" for partition in Folder(self.spark, path).names()]
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import ROWS_PER_TASK
 from tallyhouse.plans.warehouse.dry_run import dry_run
-from tallyhouse.plans.warehouse.tables import DEATHS
-from tallyhouse.session import session_settings
+from tallyhouse.plans.warehouse.load import Load
+from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES
+from tallyhouse.session import session_settings, small_scans
+from tallyhouse.settings import LoadSettings
+from tallyhouse.sinks.store import table_refresh
 from tests.helpers import rows_of
 
 TASK_ROWS = 500
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 PLACES, DAYS = 200, 60
 FACTS = PLACES * DAYS
 
@@ -57,6 +61,24 @@ def offered_facts(spark):
     )
 
 
+def load_facts(spark, target) -> Load:
+    places = spark.range(PLACES).selectExpr(
+        "id codigo_municipio", "'X' nombre_municipio", "1L codigo_departamento", "9L poblacion"
+    )
+    offers = {
+        DEPARTMENTS: spark.sql("SELECT 1L codigo_departamento, 'UNO' nombre_departamento"),
+        MUNICIPALITIES: places,
+        DEATHS: offered_facts(spark),
+    }
+    return Load.start(spark, LoadSettings(str(target)), lambda: offers).finish()
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory) -> Load:
+    with session_settings(spark, {ROWS_PER_TASK: str(TASK_ROWS), **NO_BROADCASTS}):
+        return load_facts(spark, tmp_path_factory.mktemp("loaded"))
+
+
 def test_a_sort_takes_as_many_slices_as_its_rows_need(spark):
     numbered = number_rows(offered_facts(spark), DEATHS.load_order, FACTS).rows()
     assert largest(numbered, F.input_file_name()) <= 2 * TASK_ROWS
@@ -71,3 +93,29 @@ def test_a_dry_run_shuffles_no_row_per_sound_batch(spark):
         report = rows_of(dry_run(spark, {DEATHS: facts}, [1, 50]).drop("table_name"))
     assert report == [(1, FACTS, 11880, 11880, 120), (50, FACTS, 9000, 180, 60)]
     assert rows_shuffled(stages) < 1.2 * FACTS
+
+
+def test_a_load_sorts_its_facts_in_bounded_slices_and_numbers_them_across(loaded):
+    assert largest(loaded.offered(DEATHS), F.input_file_name()) <= 2 * TASK_ROWS
+    expected = (F.dayofyear("fecha") - 1) * PLACES + F.col("codigo_municipio") + 1
+    assert loaded.warehouse.read(DEATHS).where(F.col(DEATHS.key) == expected).count() == FACTS
+
+
+def test_a_divided_table_is_written_from_small_scans(spark, tmp_path):
+    one_day = offered_facts(spark).where("fecha = '2021-01-01'").withColumn(DEATHS.key, F.lit(1))
+    one_day.repartition(6).write.parquet(source := str(tmp_path / "source"))
+    heavy_files = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
+    with session_settings(spark, heavy_files):
+        stored = table_refresh(spark.read.parquet(source), str(tmp_path / "target"), DEATHS)
+    assert len(stored.inputFiles()) == 6
+
+
+def test_the_scan_size_is_restored_after_the_last_of_overlapping_blocks(spark):
+    setting, first, second = "spark.sql.files.maxPartitionBytes", ExitStack(), ExitStack()
+    before = spark.conf.get(setting)
+    first.enter_context(small_scans(spark))
+    second.enter_context(small_scans(spark))
+    first.close()
+    meanwhile = spark.conf.get(setting)
+    second.close()
+    assert (meanwhile, spark.conf.get(setting)) == (str(2**24), before)

@@ -5,16 +5,25 @@ shuffle and a key that holds much of the data burdens no single task.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.spreading import reduce_by_key
 
 
-def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row of each key that comes first by ``order``, whose columns must not be null."""
-    return _keep_one(df, keys, order, F.min_by)
+def keep_first(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], weight: int | None = None
+) -> DataFrame:
+    """The row of each key that comes first by ``order``, whose columns must not be null.
+
+    Give rows that are wide, or that turn into many, a ``weight`` as for ``reduce_by_key``. That
+    bounds the tasks, at the price of a pass over the keys.
+    """
+    first = partial(_keep_one, keys=keys, order=order, pick=F.min_by)
+    return reduce_by_key(df, keys, first, weight) if weight else first(df)
 
 
 def keep_last(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

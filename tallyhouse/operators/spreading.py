@@ -5,12 +5,18 @@ into so many rows, that a task of ordinary size may have gigabytes to sort.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.filters import split_by_predicate
 
 ROWS_PER_TASK = "spark.tallyhouse.rowsPerTask"
 
+# Keys are counted in so many buckets, which shows the frequent ones without listing any.
+_BUCKETS = 4096
+
 
 def rows_per_task(spark: SparkSession) -> int:
     """About the most rows of a few numbers each that the session lets one task sort."""
@@ -27,3 +33,22 @@ def spread(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
     """Deal out about so many ``rows`` for work by ``keys``, none of which may be very frequent."""
     tasks = tasks_for(df.sparkSession, rows)
     return df.repartition(tasks, *keys) if tasks else df
+
+
+def reduce_by_key(
+    df: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], weight: int
+) -> DataFrame:
+    """Apply a grouping by ``keys`` in bounded tasks, a row counting as ``weight`` small ones.
+
+    Rows are shuffled first and grouped then, so no task that scans them has to sort them. Only
+    those in the bucket of a very frequent key are also grouped before, for which ``reduce`` must
+    be able to take its own result.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS))
+    loads = {number: rows * weight for number, rows in df.groupBy(bucket).count().collect()}
+    total = sum(loads.values())
+    limit = max(rows_per_task(df.sparkSession), 2 * total / _BUCKETS)
+    if crowded := [number for number, load in loads.items() if load > limit]:
+        frequent, others = split_by_predicate(df, bucket.isin(crowded))
+        df = others.unionByName(reduce(frequent))
+    return reduce(spread(df, keys, total))

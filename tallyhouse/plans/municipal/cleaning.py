@@ -38,6 +38,8 @@ DEATH_COLUMNS = {
     "muertes": "bigint",
 }
 
+_YEAR_DAYS = 366
+
 
 def clean_municipal(
     sheet: DataFrame, year: int | None = YEAR, code_range: Sequence[int] = DEPARTMENT_CODES
@@ -70,8 +72,11 @@ def agreed_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES)
 
 
 def clean_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES) -> DataFrame:
-    """Of lines that have the same days, those that give a cleaned row, ``standardised``."""
-    first = keep_first(agreed_lines(lines, code_range), PLACE, ["line_no"])
+    """Of lines that have the same days, those that give a cleaned row, ``standardised``.
+
+    They are partitioned by place, finely enough for a task to sort the rows of all their cells.
+    """
+    first = keep_first(agreed_lines(lines, code_range), PLACE, ["line_no"], weight=_YEAR_DAYS)
     return standardised(first.where(has_valid_cell()))
 
 

@@ -3,19 +3,24 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import ROWS_PER_TASK
+from tallyhouse.plans.municipal.cleaning import clean_municipal
+from tallyhouse.plans.municipal.mortality import running_deaths
 from tallyhouse.plans.warehouse.dry_run import dry_run
 from tallyhouse.plans.warehouse.load import Load
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES
 from tallyhouse.session import session_settings, small_scans
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.store import table_refresh
-from tests.helpers import rows_of
+from tests.helpers import frame, rows_of
+from tests.sample_feeds import sheet_schema
 
 TASK_ROWS = 500
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -119,3 +124,24 @@ def test_the_scan_size_is_restored_after_the_last_of_overlapping_blocks(spark):
     meanwhile = spark.conf.get(setting)
     second.close()
     assert (meanwhile, spark.conf.get(setting)) == (str(2**24), before)
+
+
+def sheet_of_ones(spark, places: int, days: int):
+    names = [f"{date(2021, 1, 1) + timedelta(n):%m/%d/%Y}" for n in range(days)]
+    lines = [(n, "Uno", "1", "X", str(n), "9", *["1"] * days) for n in range(places)]
+    return frame(spark, sheet_schema(*names), lines)
+
+
+def test_running_totals_take_a_task_for_so_many_days(spark):
+    totals = running_deaths(clean_municipal(sheet_of_ones(spark, places=30, days=3)))
+    assert totals.rdd.getNumPartitions() >= 30 * 365 / TASK_ROWS
+    expected = [(place, total) for place in range(30) for total in (1, 2, 3)]
+    assert rows_of(totals, "codigo_municipio", "deaths_to_date") == expected
+
+
+def test_frequent_keys_of_heavy_rows_shrink_before_the_shuffle(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id < 100, id, nullif(id % 2, 1)) key", "'x' text")
+    with stages_run(spark) as stages:
+        first = rows_of(keep_first(rows, ["key"], ["id"], weight=2))
+    assert first == [*((n, n, "x") for n in range(100)), (101, None, "x")]
+    assert rows_shuffled(stages) < 1000

@@ -15,6 +15,10 @@ from tallyhouse.session import broadcast_limit, shuffle_partitions
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampNTZType)
 _FIELD_BYTES = 8
 
+# A Bloom filter has a 64-bit word for so many keys, but no more words than a broadcast can bear.
+_KEYS_PER_WORD = 4
+_MAX_WORDS = 2**20
+
 
 @dataclass(frozen=True)
 class Measured:
@@ -72,6 +76,29 @@ def lookup(
     return select_named(joined, dict.fromkeys([*rows.columns, *joined.columns]))
 
 
+def flag_possible_matches(
+    rows: DataFrame, table: Measured, keys: Sequence[str], flag: str
+) -> DataFrame:
+    """Add a flag that is true for every row whose key the table has, and for some others.
+
+    Where few rows match a large table, this Bloom filter keeps most of the rest out of the join's
+    shuffle. If the table fits a broadcast there is no shuffle to save, and all rows are flagged.
+    """
+    if table.fits_broadcast:
+        return rows.withColumn(flag, F.lit(True))
+    hashed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    words = min(table.rows // _KEYS_PER_WORD + 1, _MAX_WORDS)
+    word = F.expr(f"pmod(shiftright(_hash, 18), {words})")
+    places = (f"int(shiftright(_hash, {shift}) & 63)" for shift in (0, 6, 12))
+    bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+    known = table.df.select(hashed.alias("_hash"))
+    bloom = checkpoint(known.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    placed = rows.withColumn("_hash", hashed).withColumn("_word", word)
+    probed = placed.join(F.broadcast(bloom), "_word", "left")
+    marked = probed.withColumn(flag, F.col("_bits").bitwiseAND(bits).eqNullSafe(bits))
+    return marked.drop("_hash", "_word", "_bits")
+
+
 def attach_measures(base: DataFrame, key: str, measures: Mapping[str, DataFrame]) -> DataFrame:
     """Add a column to ``base`` for each named (key, value) table; null where it lacks the key."""
     for name, values in measures.items():

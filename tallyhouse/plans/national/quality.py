@@ -7,8 +7,9 @@ from tallyhouse.functions.cells import is_digits, is_missing
 from tallyhouse.functions.conditions import all_of, any_of, first_that_applies
 from tallyhouse.functions.dates import calendar_window, parse_date_lenient
 from tallyhouse.operators.columns import with_computed_once
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import flag_possible_matches, lookup, measure
 from tallyhouse.plans.national.cleaning import COUNTRY_DAY, valid_lines
+from tallyhouse.scratch import stage
 from tallyhouse.sources.feeds import COUNTS, NATIONAL
 
 
@@ -25,15 +26,19 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
         bad_count=any_of(~is_digits(F.col(name)) for name in COUNTS),
     )
     dated = feed.withColumn("_day", parse_date_lenient(F.col("date_reported")))
-    repeated_days = (
+    repeated_days = measure(
         valid_lines(feed)
         .groupBy("country_code", F.col("date_reported").alias("_day"))
         .agg(F.min("line_no").alias("_kept"), F.max("line_no").alias("_last"))
         .where(F.col("_kept") < F.col("_last"))
         .drop("_last")
     )
-    judged = with_computed_once(dated, "_fault", fault)
-    lines = lookup(judged, repeated_days, ["country_code", "_day"], "left")
+    judged, keys = with_computed_once(dated, "_fault", fault), ["country_code", "_day"]
+    if not repeated_days.fits_broadcast:
+        # Most lines are sound and alone on their day, and need not carry their cells to the join.
+        marked = flag_possible_matches(judged, repeated_days, keys, "_may_repeat")
+        judged = stage(marked.where(F.col("_fault").isNotNull() | F.col("_may_repeat")))
+    lines = lookup(judged, repeated_days, keys, "left")
     is_repeat = F.col("_fault").isNull() & (F.col("line_no") > F.col("_kept"))
     return lines.select(
         *feed.columns,

@@ -9,16 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import keep_first
+from tallyhouse.operators.joins import flag_possible_matches, measure
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import ROWS_PER_TASK
 from tallyhouse.plans.municipal.cleaning import clean_municipal
 from tallyhouse.plans.municipal.mortality import running_deaths
+from tallyhouse.plans.national.quality import rejected_lines
 from tallyhouse.plans.warehouse.dry_run import dry_run
 from tallyhouse.plans.warehouse.load import Load
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES
 from tallyhouse.session import session_settings, small_scans
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.store import table_refresh
+from tallyhouse.sources.tables import SCHEMAS
 from tests.helpers import frame, rows_of
 from tests.sample_feeds import sheet_schema
 
@@ -145,3 +148,26 @@ def test_frequent_keys_of_heavy_rows_shrink_before_the_shuffle(spark):
         first = rows_of(keep_first(rows, ["key"], ["id"], weight=2))
     assert first == [*((n, n, "x") for n in range(100)), (101, None, "x")]
     assert rows_shuffled(stages) < 1000
+
+
+def feed_of_one_day(spark, countries: int, *further: tuple[str, str]):
+    days = [*(("1/1/2021", f"C{n}") for n in range(countries)), *further]
+    lines = [(n, day, code, "", "", "1", "2", "3", "4") for n, (day, code) in enumerate(days)]
+    return frame(spark, SCHEMAS["national_feed"], lines)
+
+
+def test_every_match_is_flagged_and_few_other_rows_whatever_the_key_type(spark, as_on_a_cluster):
+    rows = spark.range(10_000).selectExpr("int(nullif(id, 1)) key")
+    table = measure(spark.range(0, 10_001, 10).selectExpr("if(id = 10000, id * id * id, id) key"))
+    flagged = flag_possible_matches(rows, table, ["key"], "flag").where("flag")
+    keys = {key for (key,) in rows_of(flagged, "key")}
+    assert keys >= set(range(0, 10_000, 10))
+    assert len(keys) < 1300
+
+
+def test_sound_lines_that_repeat_nothing_are_shuffled_only_as_keys(spark, as_on_a_cluster):
+    feed = feed_of_one_day(spark, 3000, ("01/01/2021", "C7"), ("soon", "C8"))
+    with stages_run(spark) as stages:
+        rejected = rows_of(rejected_lines(feed), "line_no", "reason", "kept_line_no")
+    assert rejected == [(3000, "repeated_date", 7), (3001, "bad_date", None)]
+    assert rows_shuffled(stages) < 1.2 * 3000

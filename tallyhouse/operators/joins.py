@@ -9,6 +9,7 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 
 from tallyhouse.functions.constants import quoted
 from tallyhouse.operators.columns import select_named
+from tallyhouse.operators.spreading import spread, tasks_for
 from tallyhouse.scratch import checkpoint
 from tallyhouse.session import broadcast_limit, shuffle_partitions
 
@@ -72,7 +73,7 @@ def lookup(
     if table.fits_broadcast:
         joined = rows.join(F.broadcast(table.df), list(keys), how)
     else:
-        joined = _salted_join(rows, table.df, keys, how)
+        joined = _salted_join(rows, table, keys, how)
     return select_named(joined, dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -106,8 +107,10 @@ def attach_measures(base: DataFrame, key: str, measures: Mapping[str, DataFrame]
     return base
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    shares = F.broadcast(_shares_of_hot_keys(rows, keys))
+def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
+    counts = checkpoint(rows.groupBy(*keys).count())
+    total = counts.agg(F.sum("count")).first()[0] or 1
+    shares = F.broadcast(_shares_of_hot_keys(counts, keys, total))
 
     def with_shares(side: DataFrame) -> DataFrame:
         # Structs that hold nulls compare as equal, so a frequent null key is spread as well.
@@ -119,13 +122,14 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     salt = F.pmod(F.xxhash64(F.spark_partition_id(), *numbers), "_shares")
     salted = with_shares(rows).withColumn("_salt", salt)
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-    copies = with_shares(table).withColumn("_salt", every_salt).drop("_shares")
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt", "_shares")
+    copies = with_shares(table.df).withColumn("_salt", every_salt).drop("_shares")
+    salted_keys = [*keys, "_salt"]
+    salted, copies = (spread(side, salted_keys, total + table.rows) for side in (salted, copies))
+    return salted.join(copies.hint("merge"), salted_keys, how).drop("_salt", "_shares")
 
 
-def _shares_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _shares_of_hot_keys(counts: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
     """How many tasks each key needs, for the keys that need several: fewer than there are tasks."""
-    counts = checkpoint(rows.groupBy(*keys).count())
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    shares = F.ceil(F.col("count") * shuffle_partitions(rows.sparkSession) / total)
+    tasks = max(shuffle_partitions(counts.sparkSession), tasks_for(counts.sparkSession, total) or 1)
+    shares = F.ceil(F.col("count") * tasks / total)
     return counts.where(shares > 1).select(F.struct(*keys).alias("_key"), shares.alias("_shares"))

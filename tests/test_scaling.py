@@ -1,6 +1,7 @@
 """Jobs that are told to keep their tasks tiny split their work and give the same rows."""
 
 import uuid
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
@@ -15,6 +16,7 @@ from tallyhouse.operators.spreading import ROWS_PER_TASK
 from tallyhouse.plans.municipal.cleaning import clean_municipal
 from tallyhouse.plans.municipal.mortality import running_deaths
 from tallyhouse.plans.national.quality import rejected_lines
+from tallyhouse.plans.warehouse.analysis import flat_facts
 from tallyhouse.plans.warehouse.dry_run import dry_run
 from tallyhouse.plans.warehouse.load import Load
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES
@@ -171,3 +173,11 @@ def test_sound_lines_that_repeat_nothing_are_shuffled_only_as_keys(spark, as_on_
         rejected = rows_of(rejected_lines(feed), "line_no", "reason", "kept_line_no")
     assert rejected == [(3000, "repeated_date", 7), (3001, "bad_date", None)]
     assert rows_shuffled(stages) < 1.2 * 3000
+
+
+def test_facts_meet_their_places_in_bounded_tasks(spark, loaded):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        flat = flat_facts(loaded.warehouse).withColumn("task", F.spark_partition_id())
+        rows = rows_of(flat, DEATHS.key, "nombre_departamento", "task")
+    assert [row[:2] for row in rows] == [(n + 1, "UNO") for n in range(FACTS)]
+    assert max(Counter(task for *_, task in rows).values()) < 3 * TASK_ROWS

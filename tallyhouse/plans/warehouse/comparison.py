@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.conditions import first_that_applies
+from tallyhouse.operators.spreading import spread
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.warehouse.inspection import per_table
 from tallyhouse.plans.warehouse.tables import TABLES, Warehouse, WarehouseTable
@@ -27,13 +28,16 @@ def differing_keys(table: WarehouseTable, old: Warehouse, new: Warehouse) -> Dat
 
     One load stores a key at most once per department, which bounds the arrays.
     """
-    values = F.struct(*_value_columns(table))
-    before = old.read(table).select(*table.natural_key, values.alias("old"))
-    after = new.read(table).select(*table.natural_key, values.alias("new"))
+    before = old.read(table).select(*table.offered_columns, F.lit(False).alias("_is_new"))
+    after = new.read(table).select(*table.offered_columns, F.lit(True).alias("_is_new"))
+    # Plain rows shuffle smaller than lists, and a municipality's days compress well side by side.
+    rows = old.rows_stored(table) + new.rows_stored(table)
+    both = spread(before.unionByName(after), table.natural_key[:1], rows)
+    values, is_new = F.struct(*_value_columns(table)), F.col("_is_new")
+    sides = {"old": F.when(~is_new, values), "new": F.when(is_new, values)}
     return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy(*table.natural_key)
-        .agg(*(F.sort_array(F.collect_list(side)).alias(side) for side in ("old", "new")))
+        both.groupBy(*table.natural_key)
+        .agg(*(F.sort_array(F.collect_list(own)).alias(side) for side, own in sides.items()))
         .where(F.col("old") != F.col("new"))
     )
 

@@ -17,9 +17,10 @@ from tallyhouse.plans.municipal.cleaning import clean_municipal
 from tallyhouse.plans.municipal.mortality import running_deaths
 from tallyhouse.plans.national.quality import rejected_lines
 from tallyhouse.plans.warehouse.analysis import flat_facts
+from tallyhouse.plans.warehouse.comparison import differing_keys
 from tallyhouse.plans.warehouse.dry_run import dry_run
 from tallyhouse.plans.warehouse.load import Load
-from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES
+from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, Warehouse
 from tallyhouse.session import session_settings, small_scans
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.store import table_refresh
@@ -181,3 +182,12 @@ def test_facts_meet_their_places_in_bounded_tasks(spark, loaded):
         rows = rows_of(flat, DEATHS.key, "nombre_departamento", "task")
     assert [row[:2] for row in rows] == [(n + 1, "UNO") for n in range(FACTS)]
     assert max(Counter(task for *_, task in rows).values()) < 3 * TASK_ROWS
+
+
+def test_a_comparison_keeps_each_municipality_in_one_bounded_task(spark, loaded, tmp_path):
+    differences = differing_keys(DEATHS, loaded.warehouse, Warehouse(spark, str(tmp_path)))
+    rows = differences.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((len(row.old), len(row.new)) for row in rows) == {(1, 0): FACTS}
+    assert len({(row.codigo_municipio, row.task) for row in rows}) == PLACES
+    assert max(Counter(row.task for row in rows).values()) < 3 * TASK_ROWS
+    assert differing_keys(DEATHS, loaded.warehouse, loaded.warehouse).count() == 0

@@ -15,6 +15,7 @@ from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import ROWS_PER_TASK
 from tallyhouse.plans.municipal.cleaning import clean_municipal
 from tallyhouse.plans.municipal.mortality import running_deaths
+from tallyhouse.plans.municipal.quality import reporting_gaps
 from tallyhouse.plans.national.quality import rejected_lines
 from tallyhouse.plans.warehouse.analysis import flat_facts
 from tallyhouse.plans.warehouse.comparison import differing_keys
@@ -191,3 +192,9 @@ def test_a_comparison_keeps_each_municipality_in_one_bounded_task(spark, loaded,
     assert len({(row.codigo_municipio, row.task) for row in rows}) == PLACES
     assert max(Counter(row.task for row in rows).values()) < 3 * TASK_ROWS
     assert differing_keys(DEATHS, loaded.warehouse, loaded.warehouse).count() == 0
+
+
+def test_gaps_take_a_task_for_so_many_days(spark):
+    gaps = reporting_gaps(clean_municipal(sheet_of_ones(spark, places=30, days=3)))
+    assert gaps.rdd.getNumPartitions() >= 30 * 365 / TASK_ROWS
+    assert rows_of(gaps) == [(1, n, date(2021, 1, 4), date(2021, 12, 31), 362) for n in range(30)]

@@ -1,14 +1,16 @@
 """Later death reports, merged into the loaded fact table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import YEAR
 from tallyhouse.operators.filters import filter_year
 from tallyhouse.operators.joins import measure
 from tallyhouse.operators.ordering import ROW_NO, number_rows
+from tallyhouse.operators.spreading import spread
 from tallyhouse.plans.reports.counts import CODE_DAY, latest_counts
 from tallyhouse.plans.warehouse.tables import DEATHS, MUNICIPALITIES, Warehouse
+from tallyhouse.scratch import stage
 
 
 def apply_corrections(warehouse: Warehouse, reports: DataFrame, year: int = YEAR) -> DataFrame:
@@ -19,13 +21,13 @@ def apply_corrections(warehouse: Warehouse, reports: DataFrame, year: int = YEAR
     """
     counts = latest_counts(filter_year(reports, "fecha", year))
     known = counts.join(warehouse.keys(MUNICIPALITIES).hinted(), MUNICIPALITIES.key, "left_semi")
-    corrections = measure(known.withColumnRenamed("muertes", "reported"))
+    corrections = measure(known)
     months = DEATHS.partitioning.values_in(corrections.df)
 
-    facts = warehouse.read(DEATHS, months).join(corrections.hinted(), list(CODE_DAY), "left")
-    matched = measure(facts.dropna(subset=["reported"]))
-    unmatched = corrections.df.join(matched.hinted(), list(CODE_DAY), "left_anti")
-    additions = number_rows(unmatched, ["fecha", MUNICIPALITIES.key])
+    at_most = warehouse.rows_stored(DEATHS) + corrections.rows
+    paired = stage(_paired(warehouse.read(DEATHS, months), corrections.df, at_most))
+    facts, unmatched = paired.dropna(subset=[DEATHS.key]), paired.where(F.isnull(DEATHS.key))
+    additions = number_rows(unmatched, ["fecha", MUNICIPALITIES.key], corrections.rows)
     new_id = F.col(ROW_NO) + warehouse.rows_stored(DEATHS)
     added = additions.rows().withColumn(DEATHS.key, new_id).drop(ROW_NO)
 
@@ -35,7 +37,24 @@ def apply_corrections(warehouse: Warehouse, reports: DataFrame, year: int = YEAR
         warehouse.replace(DEATHS, corrected, months)
         warehouse.count_added_rows(DEATHS, additions.count)
 
-    updated = matched.df.where(F.col("reported") != F.col("muertes"))
+    updated = facts.where(F.col("reported") != F.col("muertes"))
     return updated.select(DEATHS.key, F.lit("updated").alias("outcome")).unionByName(
         added.select(DEATHS.key, F.lit("inserted").alias("outcome"))
     )
+
+
+def _paired(facts: DataFrame, corrections: DataFrame, rows: int) -> DataFrame:
+    """Each fact with its ``reported`` count, and without an id each correction that has no fact.
+
+    Unlike a join by code and day, this keeps a municipality's days together, where they compress
+    well. The calendar bounds their number.
+    """
+    both = facts.unionByName(corrections, allowMissingColumns=True)
+    of_day, is_correction = Window.partitionBy(*CODE_DAY), F.isnull(DEATHS.key)
+    marked = spread(both, [MUNICIPALITIES.key], rows).withColumns(
+        {
+            "reported": F.max(F.when(is_correction, F.col("muertes"))).over(of_day),
+            "_facts": F.count(DEATHS.key).over(of_day),
+        }
+    )
+    return marked.where(~is_correction | (F.col("_facts") == 0)).drop("_facts")

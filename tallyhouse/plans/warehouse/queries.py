@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.defaults import BATCH_SIZE, COUNTRY, YEAR
 from tallyhouse.operators.batches import load_report
-from tallyhouse.operators.joins import lookup, measure
+from tallyhouse.operators.filters import split_by_predicate
+from tallyhouse.operators.joins import flag_possible_matches, lookup, measure
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.municipal.cleaning import clean_lines, clean_municipal
 from tallyhouse.plans.national.cleaning import clean_national
@@ -194,7 +195,10 @@ def apply_death_corrections(spark: SparkSession, data_dir: str, **settings: Any)
     warehouse = load.load_warehouse(None, _sheet(spark, data_dir), chosen).warehouse
     reports = read_table(spark, data_dir, "death_reports")
     changes = measure(corrections.apply_corrections(warehouse, reports, chosen.year))
-    facts = warehouse.read(DEATHS).join(changes.hinted(), DEATHS.key, "left")
+    marked = flag_possible_matches(warehouse.read(DEATHS), changes, [DEATHS.key], "_may_differ")
+    candidates, others = split_by_predicate(marked, F.col("_may_differ"))
+    judged = candidates.join(changes.hinted(), DEATHS.key, "left")
+    facts = judged.unionByName(others, allowMissingColumns=True).drop("_may_differ")
     return facts.fillna({"outcome": "kept"})
 
 

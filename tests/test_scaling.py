@@ -1,10 +1,11 @@
 """Jobs that are told to keep their tasks tiny split their work and give the same rows."""
 
+import shutil
 import uuid
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from tallyhouse.plans.municipal.quality import reporting_gaps
 from tallyhouse.plans.national.quality import rejected_lines
 from tallyhouse.plans.warehouse.analysis import flat_facts
 from tallyhouse.plans.warehouse.comparison import differing_keys
+from tallyhouse.plans.warehouse.corrections import apply_corrections
 from tallyhouse.plans.warehouse.dry_run import dry_run
 from tallyhouse.plans.warehouse.load import Load
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, Warehouse
@@ -198,3 +200,17 @@ def test_gaps_take_a_task_for_so_many_days(spark):
     gaps = reporting_gaps(clean_municipal(sheet_of_ones(spark, places=30, days=3)))
     assert gaps.rdd.getNumPartitions() >= 30 * 365 / TASK_ROWS
     assert rows_of(gaps) == [(1, n, date(2021, 1, 4), date(2021, 12, 31), 362) for n in range(30)]
+
+
+def test_corrections_shuffle_the_stored_facts_once(spark, loaded, tmp_path):
+    warehouse = Warehouse(spark, str(shutil.copytree(loaded.warehouse.root, tmp_path / "copy")))
+    days = [date(2021, 1, 1), date(2021, 2, 1), date(2021, 3, 2)]
+    reports = [(n, datetime(2021, 4, 1), 0, day, 9) for n, day in enumerate(days)]
+    with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
+        changes = apply_corrections(warehouse, frame(spark, SCHEMAS["death_reports"], reports))
+    ids = [1, 31 * PLACES + 1, FACTS + 1]
+    assert rows_of(changes) == list(zip(ids, ["updated", "updated", "inserted"], strict=True))
+    facts = warehouse.read(DEATHS)
+    assert rows_of(facts.where("muertes = 9"), DEATHS.key) == [(n,) for n in ids]
+    assert facts.count() == FACTS + 1
+    assert rows_shuffled(stages) < 1.2 * FACTS

@@ -100,6 +100,11 @@ def flag_possible_matches(
     return marked.drop("_hash", "_word", "_bits")
 
 
+def possible_matches(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows that ``flag_possible_matches`` flags, which are all that an inner join needs."""
+    return flag_possible_matches(rows, table, keys, "_flag").where("_flag").drop("_flag")
+
+
 def attach_measures(base: DataFrame, key: str, measures: Mapping[str, DataFrame]) -> DataFrame:
     """Add a column to ``base`` for each named (key, value) table; null where it lacks the key."""
     for name, values in measures.items():

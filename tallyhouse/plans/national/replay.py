@@ -8,7 +8,7 @@ from tallyhouse.functions.conditions import all_of, first_that_applies
 from tallyhouse.functions.dates import DateFormats, parse_date_lenient
 from tallyhouse.operators.aggregates import keep_first
 from tallyhouse.operators.columns import null_tokens
-from tallyhouse.operators.joins import measure
+from tallyhouse.operators.joins import measure, possible_matches
 from tallyhouse.plans.national.cleaning import COUNTRY_DAY, clean_national_all, valid_lines
 from tallyhouse.plans.national.publishing import NATIONAL_SERIES
 from tallyhouse.plans.national.quality import rejected_lines
@@ -47,7 +47,8 @@ def replay_bad_dates(store: Store, formats: DateFormats) -> DataFrame:
     candidates = measure(keep_first(valid_lines(offered, fmt=formats), COUNTRY_DAY, ["line_no"]))
     series = store.read(NATIONAL_SERIES, NATIONAL_SERIES.partitioning.values_in(candidates.df))
     # Only the days in question leave the series, which is by far the larger side.
-    taken = series.join(candidates.hinted(), list(COUNTRY_DAY), "left_semi")
+    in_question = possible_matches(series, candidates, COUNTRY_DAY)
+    taken = in_question.join(candidates.hinted(), list(COUNTRY_DAY), "left_semi")
     recovered = measure(candidates.df.join(taken, list(COUNTRY_DAY), "left_anti"))
 
     marks = recovered.hinted().select("line_no", F.lit(True).alias("recovered"))
@@ -71,6 +72,7 @@ def replay_bad_dates(store: Store, formats: DateFormats) -> DataFrame:
 def with_stored_counts(outcomes: DataFrame, store: Store) -> DataFrame:
     """Add to the recovered lines of a replay the counts that the series now holds for them."""
     is_recovered = F.col("outcome") == "recovered"
-    recovered = measure(outcomes.where(is_recovered)).hinted()
-    counted = recovered.join(store.read(NATIONAL_SERIES).drop("who_region"), list(COUNTRY_DAY))
+    recovered = measure(outcomes.where(is_recovered))
+    series = possible_matches(store.read(NATIONAL_SERIES), recovered, COUNTRY_DAY)
+    counted = recovered.hinted().join(series.drop("who_region"), list(COUNTRY_DAY))
     return outcomes.where(~is_recovered).unionByName(counted, allowMissingColumns=True)

@@ -17,6 +17,7 @@ from tallyhouse.operators.spreading import ROWS_PER_TASK
 from tallyhouse.plans.municipal.cleaning import clean_municipal
 from tallyhouse.plans.municipal.mortality import running_deaths
 from tallyhouse.plans.municipal.quality import reporting_gaps
+from tallyhouse.plans.national import replay
 from tallyhouse.plans.national.quality import rejected_lines
 from tallyhouse.plans.warehouse.analysis import flat_facts
 from tallyhouse.plans.warehouse.comparison import differing_keys
@@ -26,7 +27,7 @@ from tallyhouse.plans.warehouse.load import Load
 from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, Warehouse
 from tallyhouse.session import session_settings, small_scans
 from tallyhouse.settings import LoadSettings
-from tallyhouse.sinks.store import table_refresh
+from tallyhouse.sinks.store import Store, table_refresh
 from tallyhouse.sources.tables import SCHEMAS
 from tests.helpers import frame, rows_of
 from tests.sample_feeds import sheet_schema
@@ -214,3 +215,14 @@ def test_corrections_shuffle_the_stored_facts_once(spark, loaded, tmp_path):
     assert rows_of(facts.where("muertes = 9"), DEATHS.key) == [(n,) for n in ids]
     assert facts.count() == FACTS + 1
     assert rows_shuffled(stages) < 1.2 * FACTS
+
+
+def test_a_replay_shuffles_little_of_the_stored_series(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    feed = feed_of_one_day(spark, 3000, ("2021-01-01", "C7"), ("2021-01-02", "C7"))
+    replay.store_with_quarantine(feed, store)
+    with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
+        outcomes = replay.with_stored_counts(replay.replay_bad_dates(store, "yyyy-MM-dd"), store)
+        found = rows_of(outcomes, "line_no", "outcome", "new_deaths")
+    assert found == [(3000, "repeated_date", None), (3001, "recovered", 3)]
+    assert rows_shuffled(stages) < 300

@@ -44,6 +44,8 @@ from tallyhouse.sources.tables import read_table
 
 _NATIONAL_CELLS = list(NATIONAL.columns.values())
 _REPORT_LOAD_ORDER = (*DEATHS.load_order, "report_id")
+# A line of the world feed with its eight texts takes the memory of so many rows of numbers.
+_RAW_LINE_WEIGHT = 3
 
 
 # Reading
@@ -214,7 +216,8 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of the world feed for each country code and date, both as written."""
-    return aggregates.keep_first(_feed(spark, data_dir), national.COUNTRY_DAY, ["line_no"])
+    feed = _feed(spark, data_dir)
+    return aggregates.keep_first(feed, national.COUNTRY_DAY, ["line_no"], _RAW_LINE_WEIGHT)
 
 
 def left_join(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:

@@ -19,6 +19,7 @@ from tallyhouse.plans.municipal.mortality import running_deaths
 from tallyhouse.plans.municipal.quality import reporting_gaps
 from tallyhouse.plans.national import replay
 from tallyhouse.plans.national.quality import rejected_lines
+from tallyhouse.plans.steps.queries import dedup_keep_first
 from tallyhouse.plans.warehouse.analysis import flat_facts
 from tallyhouse.plans.warehouse.comparison import differing_keys
 from tallyhouse.plans.warehouse.corrections import apply_corrections
@@ -29,7 +30,7 @@ from tallyhouse.session import session_settings, small_scans
 from tallyhouse.settings import LoadSettings
 from tallyhouse.sinks.store import Store, table_refresh
 from tallyhouse.sources.tables import SCHEMAS
-from tests.helpers import frame, rows_of
+from tests.helpers import frame, operators, plan_text, rows_of
 from tests.sample_feeds import sheet_schema
 
 TASK_ROWS = 500
@@ -226,3 +227,13 @@ def test_a_replay_shuffles_little_of_the_stored_series(spark, tmp_path):
         found = rows_of(outcomes, "line_no", "outcome", "new_deaths")
     assert found == [(3000, "repeated_date", None), (3001, "recovered", 3)]
     assert rows_shuffled(stages) < 300
+
+
+def test_raw_lines_are_sorted_only_after_they_are_dealt_out(spark, tmp_path):
+    feed = feed_of_one_day(spark, 3000, ("1/1/2021", "C7"), (None, None), (None, None))
+    feed.write.parquet(str(tmp_path / "national_feed.parquet"))
+    first = dedup_keep_first(spark, str(tmp_path))
+    steps = operators(plan_text(first))
+    assert steps.count("Exchange") == 1
+    assert steps.index("Exchange") < steps.index("Sort")
+    assert rows_of(first, "line_no") == [(n,) for n in [*range(3000), 3001]]

@@ -24,7 +24,7 @@ from tallyhouse.functions.dates import in_year
 from tallyhouse.functions.names import is_valid_name
 from tallyhouse.operators.aggregates import keep_first, keep_modal_rows
 from tallyhouse.operators.columns import cast_integers, upper_case, with_computed_once
-from tallyhouse.sources.sheet import sheet_days, sheet_lines
+from tallyhouse.sources.sheet import day_columns, sheet_days, sheet_lines
 
 PLACE = ("codigo_departamento", "codigo_municipio")
 NAMES = ("departamento", "municipio")
@@ -45,7 +45,7 @@ def clean_municipal(
     sheet: DataFrame, year: int | None = YEAR, code_range: Sequence[int] = DEPARTMENT_CODES
 ) -> DataFrame:
     """Clean one year of the wide sheet, or all years if ``year`` is None."""
-    lines = clean_lines(sheet_lines(sheet, year), code_range)
+    lines = clean_lines(sheet_lines(sheet, year), code_range, len(day_columns(sheet, year)))
     return daily_deaths(lines, sheet_days(sheet, year)).select(*DEATH_COLUMNS)
 
 
@@ -71,12 +71,16 @@ def agreed_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES)
     return keep_modal_rows(valid_lines(lines, code_range), ["departamento"], "codigo_departamento")
 
 
-def clean_lines(lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES) -> DataFrame:
+def clean_lines(
+    lines: DataFrame, code_range: Sequence[int] = DEPARTMENT_CODES, n_days: int = _YEAR_DAYS
+) -> DataFrame:
     """Of lines that have the same days, those that give a cleaned row, ``standardised``.
 
     They are partitioned by place, finely enough for a task to sort the rows of all their cells.
+    Name their ``n_days`` if they span more than a year.
     """
-    first = keep_first(agreed_lines(lines, code_range), PLACE, ["line_no"], weight=_YEAR_DAYS)
+    weight = max(n_days, _YEAR_DAYS)
+    first = keep_first(agreed_lines(lines, code_range), PLACE, ["line_no"], weight)
     return standardised(first.where(has_valid_cell()))
 
 

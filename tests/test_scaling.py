@@ -237,3 +237,9 @@ def test_raw_lines_are_sorted_only_after_they_are_dealt_out(spark, tmp_path):
     assert steps.count("Exchange") == 1
     assert steps.index("Exchange") < steps.index("Sort")
     assert rows_of(first, "line_no") == [(n,) for n in [*range(3000), 3001]]
+
+
+def test_a_sheet_of_several_years_takes_more_tasks(spark):
+    deaths = clean_municipal(sheet_of_ones(spark, places=12, days=750), year=None)
+    assert deaths.rdd.getNumPartitions() >= 12 * 750 / TASK_ROWS
+    assert deaths.count() == 12 * 750

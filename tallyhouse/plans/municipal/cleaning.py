@@ -80,8 +80,10 @@ def clean_lines(
     Name their ``n_days`` if they span more than a year.
     """
     weight = max(n_days, _YEAR_DAYS)
-    first = keep_first(agreed_lines(lines, code_range), PLACE, ["line_no"], weight)
-    return standardised(first.where(has_valid_cell()))
+    compact = lines.withColumns({"cells": _joined_cells(), "_has_valid": has_valid_cell()})
+    first = keep_first(agreed_lines(compact, code_range), PLACE, ["line_no"], weight)
+    kept = first.where("_has_valid").drop("_has_valid")
+    return standardised(kept.withColumn("cells", F.split("cells", ",")))
 
 
 def clean_lines_per_file(lines: DataFrame, file: Sequence[str]) -> DataFrame:
@@ -148,6 +150,18 @@ def has_valid_cell() -> Column:
     return any_of([F.exists("cells", lambda cell: whole_number(cell) >= 0)])
 
 
+def _joined_cells() -> Column:
+    """The raw cells as one text with commas. A cell that holds a comma is no number, so is blank.
+
+    A task may buffer all the lines that it scans for the shuffle. In an array a short cell takes
+    16 bytes, and here about two.
+    """
+    blanked = F.transform("cells", lambda cell: F.when(~cell.contains(","), cell))
+    # Searching a whole line is far cheaper than visiting each of its cells.
+    has_comma = F.array_join("cells", "").contains(",")
+    return F.array_join(F.when(has_comma, blanked).otherwise(F.col("cells")), ",", "")
+
+
 def _day_bits(numbers: str, word: int) -> Column:
     """A bit for each number from 64 times ``word`` up that the array has."""
 

@@ -1,14 +1,16 @@
 """What cleaning drops, outvotes or hides in the sheet."""
 
+from calendar import isleap
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import YEAR
 from tallyhouse.functions.cells import digits_value, is_missing, whole_number
-from tallyhouse.functions.dates import calendar_window
+from tallyhouse.functions.constants import constant_array
+from tallyhouse.functions.dates import in_year
 from tallyhouse.operators.aggregates import group_mode, keep_first
 from tallyhouse.operators.columns import upper_case
 from tallyhouse.operators.joins import lookup
@@ -95,23 +97,40 @@ def dimension_conflicts(sheet: DataFrame, year: int = YEAR) -> DataFrame:
 
 def reporting_gaps(deaths: DataFrame, year: int = YEAR) -> DataFrame:
     """Each place's longest possible runs of days of the year without a cleaned row."""
-    by_day, day = calendar_window(PLACE, "fecha"), F.col("fecha")
-    rows = deaths.select(
+
+    def without_neighbour(step: int) -> Column:
+        return F.filter("lacking", lambda n, at: ~F.get("lacking", at + step).eqNullSafe(n + step))
+
+    runs = F.arrays_zip(without_neighbour(-1).alias("first"), without_neighbour(1).alias("last"))
+    gaps = _lacking_days(deaths, year).select(*PLACE, F.inline(runs))
+    new_year = F.lit(date(year, 1, 1))
+    return gaps.select(
         *PLACE,
-        day,
-        F.lag(day).over(by_day).alias("before"),
-        F.lead(day).over(by_day).isNull().alias("is_last"),
-    )
-    gap_before = F.struct(
-        F.coalesce(F.date_add("before", 1), F.lit(date(year, 1, 1))).alias("gap_start"),
-        F.date_sub(day, 1).alias("gap_end"),
+        F.date_add(new_year, "first").alias("gap_start"),
+        F.date_add(new_year, "last").alias("gap_end"),
+        (F.col("last") - F.col("first") + 1).alias("n_days"),
     )
-    gap_to_year_end = F.struct(
-        F.date_add(day, 1).alias("gap_start"),
-        F.when(F.col("is_last"), date(year, 12, 31)).alias("gap_end"),
-    )
-    gaps = rows.select(*PLACE, F.inline(F.array(gap_before, gap_to_year_end)))
-    return gaps.withColumn("n_days", F.datediff("gap_end", "gap_start") + 1).where("n_days > 0")
+
+
+def _lacking_days(deaths: DataFrame, year: int) -> DataFrame:
+    """Per place with a row in the year, its ``lacking`` days in order, 1 January being day 0.
+
+    Days are gathered as one bit each, so a task holds six numbers per place and sorts no rows.
+    """
+    day, days = F.datediff("fecha", F.lit(date(year, 1, 1))), range(365 + isleap(year))
+    words = {f"_bits_{start}": days[start : start + 64] for start in days[::64]}
+
+    def bits_of(span: range) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), day - span[0])
+        return F.bit_or(F.when(day.between(span[0], span[-1]), bit).otherwise(0))
+
+    def unset(name: str, span: range) -> Column:
+        return F.filter(constant_array(span, "int"), lambda n: F.bit_get(name, n - span[0]) == 0)
+
+    places = deaths.where(in_year(F.col("fecha"), year)).groupBy(*PLACE)
+    reported = places.agg(*(bits_of(span).alias(name) for name, span in words.items()))
+    lacking = F.concat(*(unset(name, span) for name, span in words.items()))
+    return reported.select(*PLACE, lacking.alias("lacking"))
 
 
 def _conflicts(lines: DataFrame, code: str, name: str, attributes: Sequence[str]) -> DataFrame:

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "8g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            # Tests look up their stages, and past 1,000 Spark forgets even newly skipped ones.
+            "spark.ui.retainedStages": "100000",
             # A zone with daylight saving time shows up any result that depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
         }

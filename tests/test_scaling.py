@@ -1,5 +1,6 @@
 """Jobs that are told to keep their tasks tiny split their work and give the same rows."""
 
+import re
 import shutil
 import uuid
 from collections import Counter
@@ -204,6 +205,35 @@ def test_gaps_take_a_task_for_so_many_days(spark):
     assert rows_of(gaps) == [(1, n, date(2021, 1, 4), date(2021, 12, 31), 362) for n in range(30)]
 
 
+def test_gaps_are_found_without_sorting_or_shuffling_a_row_per_day(spark):
+    deaths = offered_facts(spark).withColumn("codigo_departamento", F.lit(1)).coalesce(2)
+    gaps = reporting_gaps(deaths)
+    assert "Sort" not in operators(plan_text(gaps))
+    with stages_run(spark) as stages:
+        found = rows_of(gaps)
+    assert found == [(1, n, date(2021, 3, 2), date(2021, 12, 31), 305) for n in range(PLACES)]
+    assert rows_shuffled(stages) <= 2 * PLACES
+
+
+@pytest.mark.parametrize(("year", "length"), [(2020, 366), (2021, 365)])
+def test_gaps_may_start_and_end_on_any_day_of_the_year(spark, year, length):
+    days = [date(year, 1, 1) + timedelta(n) for n in range(length)]
+    runs_by_place = [
+        [],
+        [days[1:]],
+        [days[:-1]],
+        [[day] for day in days[::2]],
+        [[day] for day in days[1::2]],
+        [days[:64], days[65:128], days[129:300]],
+    ]
+    reported, expected = [], []
+    for place, runs in enumerate(runs_by_place):
+        reported += [(1, place, day) for day in set(days).difference(*runs)]
+        expected += [(1, place, run[0], run[-1], len(run)) for run in runs]
+    schema = "codigo_departamento bigint, codigo_municipio bigint, fecha date"
+    assert rows_of(reporting_gaps(frame(spark, schema, reported * 2), year)) == expected
+
+
 def test_corrections_shuffle_the_stored_facts_once(spark, loaded, tmp_path):
     warehouse = Warehouse(spark, str(shutil.copytree(loaded.warehouse.root, tmp_path / "copy")))
     days = [date(2021, 1, 1), date(2021, 2, 1), date(2021, 3, 2)]
@@ -239,6 +269,24 @@ def test_raw_lines_are_sorted_only_after_they_are_dealt_out(spark, tmp_path):
     assert rows_of(first, "line_no") == [(n,) for n in [*range(3000), 3001]]
 
 
+def test_blanks_and_commas_move_no_cell_to_another_day(spark):
+    # The dirty cells are made up for the test.
+    cells = [None, "1,5", "7", "", ",", " +3 ", "2,", "4.0", None]
+    names = [f"01/{day:02}/2021" for day in range(1, len(cells) + 1)]
+    sheet = frame(spark, sheet_schema(*names), [(1, "Uno", "1", "X", "5", "9", *cells)])
+    deaths = clean_municipal(sheet)
+    assert rows_of(deaths, "fecha", "muertes") == [
+        (date(2021, 1, day), count) for day, count in [(3, 7), (6, 3), (8, 4)]
+    ]
+
+
+def test_a_cell_takes_only_a_few_bytes_in_the_shuffle_of_the_sheet(spark):
+    deaths = clean_municipal(sheet_of_ones(spark, places=30, days=365))
+    assert len(deaths.collect()) == 30 * 365
+    stage = re.search(r"ShuffleQueryStage.*sizeInBytes=([\d.]+) KiB", plan_text(deaths))
+    assert float(stage[1]) * 1024 < 3 * 30 * 365
+
+
 def test_a_sheet_of_several_years_takes_more_tasks(spark):
     deaths = clean_municipal(sheet_of_ones(spark, places=12, days=750), year=None)
     assert deaths.rdd.getNumPartitions() >= 12 * 750 / TASK_ROWS

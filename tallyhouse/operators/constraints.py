@@ -5,14 +5,29 @@ constraint and no other.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.cells import INT_MAX, INT_MIN
 from tallyhouse.functions.conditions import all_of, any_of
-from tallyhouse.operators.joins import Measured, lookup, measure
+from tallyhouse.operators.joins import (
+    KeyCounts,
+    Measured,
+    count_keys,
+    flag_possible_matches,
+    lookup,
+    measure,
+)
+
+
+@dataclass(frozen=True)
+class Orphans:
+    """The ``keys`` that some rows name and their parent lacks, and the ``counts`` of all keys."""
+
+    keys: Measured
+    counts: KeyCounts
 
 
 def check_not_null(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -45,16 +60,49 @@ def key_set(df: DataFrame, keys: Sequence[str]) -> Measured:
     return measure(df.select(*keys).distinct())
 
 
-def flag_known_keys(df: DataFrame, known: Measured, flag: str) -> DataFrame:
+def flag_known_keys(
+    df: DataFrame, known: Measured, flag: str, counts: KeyCounts | None = None
+) -> DataFrame:
     """Add a flag: the row's key, in the columns that the key set has, is in that set."""
-    marker = replace(known, df=known.df.withColumn(flag, F.lit(True)))
-    return lookup(df, marker, known.df.columns, "left").withColumn(flag, F.col(flag).isNotNull())
+    marked = lookup(df, _marker(known, flag), known.df.columns, "left", counts)
+    return marked.withColumn(flag, F.col(flag).isNotNull())
+
+
+def find_orphans(
+    df: DataFrame, parent_keys: Measured, counts: KeyCounts | None = None
+) -> Orphans | None:
+    """Look each key of the rows up once in a large parent. Their ``counts`` save reading them.
+
+    The result is None if the parent fits a broadcast, as there is no shuffle to save then.
+    """
+    if _marker(parent_keys, "_has_parent").fits_broadcast:
+        return None
+    keys = parent_keys.df.columns
+    counts = counts or count_keys(df, keys)
+    named = counts.df.select(*keys).dropna()
+    return Orphans(measure(named.join(parent_keys.hinted(), keys, "left_anti")), counts)
 
 
-def check_foreign_key(df: DataFrame, parent_keys: Measured) -> DataFrame:
-    """Add ``no_parent``: the row names a key that the parent's key set lacks."""
+def flag_possible_orphans(df: DataFrame, orphans: Orphans, flag: str) -> DataFrame:
+    """Add, without a shuffle, a flag for every row that has no parent and for some others."""
+    return flag_possible_matches(df, _marker(orphans.keys, flag), orphans.keys.df.columns, flag)
+
+
+def check_foreign_key(
+    df: DataFrame, parent_keys: Measured, orphans: Orphans | None = None
+) -> DataFrame:
+    """Add ``no_parent``: the row names a key that the parent's key set lacks.
+
+    Given the ``orphans`` of these rows, or of more, it joins those in place of the whole parent.
+    """
+    if orphans is not None:
+        return flag_known_keys(df, orphans.keys, "no_parent", orphans.counts)
     names_a_parent = all_of(F.col(name).isNotNull() for name in parent_keys.df.columns)
     marked = flag_known_keys(df, parent_keys, "_has_parent")
     return marked.withColumn("no_parent", names_a_parent & ~F.col("_has_parent")).drop(
         "_has_parent"
     )
+
+
+def _marker(keys: Measured, flag: str) -> Measured:
+    return replace(keys, df=keys.df.withColumn(flag, F.lit(True)))

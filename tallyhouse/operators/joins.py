@@ -59,21 +59,41 @@ def measure(df: DataFrame) -> Measured:
     return Measured(stored, rows, sum(size or 0 for size in text_bytes))
 
 
+@dataclass(frozen=True)
+class KeyCounts:
+    """Each key of some rows with its ``count``, and the number of those rows."""
+
+    df: DataFrame
+    total: int
+
+
+def count_keys(rows: DataFrame, keys: Sequence[str]) -> KeyCounts:
+    """Count the rows of each key in one pass."""
+    counts = checkpoint(rows.groupBy(*keys).count())
+    return KeyCounts(counts, counts.agg(F.sum("count")).first()[0] or 0)
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which any key may be very frequent, to a table with few rows per key.
 
     The table is measured first and broadcast if it is small. Otherwise both sides are shuffled,
     with the frequent keys salted over many tasks. ``how`` is ``inner``, ``left``, ``left_semi``
     or ``left_anti``. The table's other columns follow those of ``rows``.
+
+    The ``counts`` of these rows, or of more, save the pass that finds the frequent keys.
     """
     if isinstance(table, DataFrame):
         table = measure(table)
     if table.fits_broadcast:
         joined = rows.join(F.broadcast(table.df), list(keys), how)
     else:
-        joined = _salted_join(rows, table, keys, how)
+        joined = _salted_join(rows, table, keys, how, counts or count_keys(rows, keys))
     return select_named(joined, dict.fromkeys([*rows.columns, *joined.columns]))
 
 
@@ -112,10 +132,11 @@ def attach_measures(base: DataFrame, key: str, measures: Mapping[str, DataFrame]
     return base
 
 
-def _salted_join(rows: DataFrame, table: Measured, keys: Sequence[str], how: str) -> DataFrame:
-    counts = checkpoint(rows.groupBy(*keys).count())
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    shares = F.broadcast(_shares_of_hot_keys(counts, keys, total))
+def _salted_join(
+    rows: DataFrame, table: Measured, keys: Sequence[str], how: str, counts: KeyCounts
+) -> DataFrame:
+    total = counts.total or 1
+    shares = F.broadcast(_shares_of_hot_keys(counts.df, keys, total))
 
     def with_shares(side: DataFrame) -> DataFrame:
         # Structs that hold nulls compare as equal, so a frequent null key is spread as well.

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.batches import BATCH_ID, REASON, Outcome, assign_batches, load_report
+from tallyhouse.operators.joins import KeyCounts, count_keys
 from tallyhouse.operators.ordering import POSITION, ROW_NO, Numbering, numberings, with_positions
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.warehouse.star import offers_from_feeds, rows_to_sort
@@ -40,12 +41,17 @@ class Load:
             raise FileNotFoundError(f"no load was ever started in {warehouse.root}")
         self.warehouse = warehouse
         self.number = number or len(warehouse.notes["loads"])
+        # A load that is taken up again lacks these, and counts its stored rows if it needs to.
+        self._per_parent: dict[WarehouseTable, KeyCounts] = {}
 
     @classmethod
     def start(
         cls, spark: SparkSession, settings: LoadSettings, prepare: Callable[[], Offers]
     ) -> "Load":
-        """Take up the load with the settings' ``load_id``, or else ``prepare`` a new one."""
+        """Take up the load with the settings' ``load_id``, or else ``prepare`` a new one.
+
+        The prepared rows are read more than once, and must not change until this returns.
+        """
         warehouse = Warehouse(spark, settings.target, with_draft=True)
         known = [state["load_id"] for state in warehouse.notes.get("loads", [])]
         if settings.load_id is not None and settings.load_id in known:
@@ -89,7 +95,7 @@ class Load:
         def judge(table: WarehouseTable) -> Outcome:
             row_nos, size = self._next_rows(table, numbered[table]), self._state["batch_size"]
             rows = numbered[table].rows(row_nos.start, row_nos.stop - 1)
-            return self.warehouse.judge(table, rows, size, row_nos)
+            return self.warehouse.judge(table, rows, size, row_nos, self._per_parent.get(table))
 
         # A table without a parent need not wait for its turn to be judged.
         roots = [table for table in pending if table.parent is None]
@@ -166,8 +172,11 @@ class Load:
         side_by_side(self.warehouse.spark, call, writes)
 
     def _store_offer(self, table: WarehouseTable, rows: DataFrame) -> None:
-        positioned = with_positions(rows, table.load_order, rows_to_sort(table, rows))
-        self.warehouse.replace(self._offer(table), positioned)
+        if table is DEATHS:
+            # Before the sort a municipality's days lie together, so they shrink to a row at once.
+            self._per_parent[table] = count_keys(rows, [table.parent.key])
+        count = rows_to_sort(table, rows, self._per_parent.get(table))
+        self.warehouse.replace(self._offer(table), with_positions(rows, table.load_order, count))
 
     @property
     def _state(self) -> dict:

@@ -7,6 +7,7 @@ from tallyhouse.defaults import CAPITAL_CODE
 from tallyhouse.functions.conditions import first_that_applies
 from tallyhouse.functions.rates import exact_sum, sums_by_side
 from tallyhouse.operators.columns import project_columns
+from tallyhouse.operators.joins import KeyCounts
 from tallyhouse.operators.ordering import Numbering, number_rows
 from tallyhouse.parallel import side_by_side
 from tallyhouse.plans.municipal.cleaning import clean_lines, daily_deaths
@@ -102,8 +103,10 @@ def offers_from_feeds(feed: DataFrame | None, sheet: DataFrame, rules: Rules = R
     return offers_from_lines(feed, *cleaned_sheet(sheet, rules), rules)
 
 
-def rows_to_sort(table: WarehouseTable, offered: DataFrame) -> int:
+def rows_to_sort(table: WarehouseTable, offered: DataFrame, counts: KeyCounts | None = None) -> int:
     """The count that sizes an offer's sort. Only the facts are many enough to be worth a pass."""
+    if counts is not None:
+        return counts.total
     return offered.count() if table is DEATHS else 0
 
 

@@ -10,7 +10,7 @@ from tallyhouse.functions.cells import INT_MAX, INT_MIN
 from tallyhouse.functions.names import MAX_NAME_LENGTH
 from tallyhouse.functions.rates import EXACT
 from tallyhouse.operators.batches import ACCEPTED_NO, Constraints, Outcome, atomic_batches
-from tallyhouse.operators.joins import Measured
+from tallyhouse.operators.joins import KeyCounts, Measured
 from tallyhouse.sinks.store import Store, Table, by_month
 
 
@@ -156,13 +156,14 @@ class Warehouse(Store):
         numbered: DataFrame,
         batch_size: int,
         row_nos: range | None = None,
+        per_parent: KeyCounts | None = None,
     ) -> Outcome:
         """What would become of rows that are offered to a table as it is now."""
         constraints = table.constraints(
             stored_keys=self.keys(table) if self.rows_stored(table) else None,
             parent_keys=self.keys(table.parent) if table.parent else None,
         )
-        return atomic_batches(numbered, constraints, batch_size, row_nos)
+        return atomic_batches(numbered, constraints, batch_size, row_nos, per_parent)
 
     def accept(self, table: WarehouseTable, outcome: Outcome) -> None:
         """Append the accepted rows. Generated ids go on after the highest stored one."""

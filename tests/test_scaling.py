@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.aggregates import keep_first
+from tallyhouse.operators.constraints import check_foreign_key, find_orphans
 from tallyhouse.operators.joins import flag_possible_matches, measure
 from tallyhouse.operators.ordering import number_rows
 from tallyhouse.operators.spreading import ROWS_PER_TASK
@@ -66,6 +67,10 @@ def rows_shuffled(stages) -> int:
     return sum(stage.shuffleWriteRecords() for stage in stages)
 
 
+def rows_read(stages) -> int:
+    return sum(stage.inputRecords() for stage in stages)
+
+
 def largest(df, part) -> int:
     return max(size for _, size in df.groupBy(part).count().collect())
 
@@ -78,16 +83,20 @@ def offered_facts(spark):
     )
 
 
-def load_facts(spark, target) -> Load:
+def start_load(spark, target, facts, **settings) -> Load:
     places = spark.range(PLACES).selectExpr(
         "id codigo_municipio", "'X' nombre_municipio", "1L codigo_departamento", "9L poblacion"
     )
     offers = {
         DEPARTMENTS: spark.sql("SELECT 1L codigo_departamento, 'UNO' nombre_departamento"),
         MUNICIPALITIES: places,
-        DEATHS: offered_facts(spark),
+        DEATHS: facts,
     }
-    return Load.start(spark, LoadSettings(str(target)), lambda: offers).finish()
+    return Load.start(spark, LoadSettings(str(target), **settings), lambda: offers)
+
+
+def load_facts(spark, target) -> Load:
+    return start_load(spark, target, offered_facts(spark)).finish()
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +127,52 @@ def test_a_load_sorts_its_facts_in_bounded_slices_and_numbers_them_across(loaded
     assert loaded.warehouse.read(DEATHS).where(F.col(DEATHS.key) == expected).count() == FACTS
 
 
+@pytest.mark.parametrize("limit", ["1k", "200"], ids=["orphans broadcast", "orphans shuffled"])
+def test_a_large_parent_costs_no_further_scan_and_no_shuffle_of_sound_facts(spark, tmp_path, limit):
+    strays = spark.range(PLACES, PLACES + 10).selectExpr("id", "DATE '2021-12-31'", "0L")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        load = start_load(spark, tmp_path, offered_facts(spark).union(strays))
+        with stages_run(spark) as stages:
+            load.finish()
+    assert rows_of(load.rejected(DEATHS), "reason") == [("no_parent",)] * 10
+    assert load.warehouse.read(DEATHS).count() == FACTS
+    assert rows_read(stages) < 4.5 * FACTS
+    assert rows_shuffled(stages) < 0.3 * FACTS
+
+
+@pytest.mark.parametrize(("limit", "resumed"), [("1k", False), ("-1", False), ("1k", True)])
+def test_odd_facts_keep_their_reasons_against_a_large_parent(spark, tmp_path, limit, resumed):
+    judged = [
+        (-1, 0, "no_parent"),
+        (0, 0, "batch_mate"),
+        (1, 5, None),
+        (1, 5, None),
+        (2, 2**31, "out_of_range"),
+        (2, None, "null_value"),
+        (PLACES, 1, "no_parent"),
+        (PLACES, 1, "no_parent"),
+        (2**31, 1, "out_of_range"),
+        (None, 1, "null_value"),
+    ]
+    rows = [(code, date(2021, 1, 1), deaths) for code, deaths, _ in judged]
+    facts = frame(spark, "codigo_municipio bigint, fecha date, muertes bigint", rows)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        started = start_load(spark, tmp_path, facts, batch_size=2, installments=2)
+        load = (Load(started.warehouse) if resumed else started).finish()
+    lost = [(n, *row) for n, row in enumerate(judged, 1) if row[-1]]
+    assert rows_of(load.rejected(DEATHS), "row_no", "codigo_municipio", "muertes", "reason") == lost
+    assert rows_of(load.warehouse.read(DEATHS)) == [(n, 1, date(2021, 1, 1), 5) for n in (1, 2)]
+
+
+def test_a_frequent_orphan_is_spread_over_bounded_tasks(spark, as_on_a_cluster):
+    rows = spark.range(FACTS).selectExpr("id", f"if(id % 5 = 0, -1, id % {PLACES}) key")
+    parents = measure(spark.range(PLACES).toDF("key"))
+    checked = check_foreign_key(rows, parents, find_orphans(rows, parents))
+    found = rows_of(checked.withColumn("task", F.spark_partition_id()), "id", "no_parent", "task")
+    assert [row[:2] for row in found] == [(n, n % 5 == 0) for n in range(FACTS)]
+    assert max(Counter(task for *_, task in found).values()) < 4 * TASK_ROWS
+
+
 def test_a_divided_table_is_written_from_small_scans(spark, tmp_path):
     one_day = offered_facts(spark).where("fecha = '2021-01-01'").withColumn(DEATHS.key, F.lit(1))
     one_day.repartition(6).write.parquet(source := str(tmp_path / "source"))

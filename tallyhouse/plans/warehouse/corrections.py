apply_death_corrections: keep changed facts apart from the rest

Symptom: All paired facts were scanned four times, three of them only to pick out the few that were updated or inserted.
Evidence: At ten times sf0.1 the query read 155,917,116 rows, of which each of those three scans took over 13 million.
Fix: Each fact gets its outcome when it is paired and is staged in a folder per outcome, without a further sort. Only the rewrite reads the unchanged ones.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1970 -> 1933 s, shuffle 3.42 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 10.57 -> 8.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 227 -> 227 MB; at 6 GB of input CPU 10478 -> 9237 s, shuffle 36.66 -> 23.97 GB, spill 10.40 -> 1.73 GB, read 80.46 -> 50.31 GB, longest task 34 -> 33 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1846 -> 2005 s, shuffle 3.34 -> 3.35 GB, spill 0.00 -> 0.00 GB, read 10.55 -> 8.17 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 227 -> 227 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.defaults import YEAR
+from tallyhouse.functions.conditions import first_that_applies
 from tallyhouse.operators.filters import filter_year
 from tallyhouse.operators.joins import measure
 from tallyhouse.operators.ordering import ROW_NO, number_rows
@@ -25,22 +26,20 @@ def apply_corrections(warehouse: Warehouse, reports: DataFrame, year: int = YEAR
     months = DEATHS.partitioning.values_in(corrections.df)
 
     at_most = warehouse.rows_stored(DEATHS) + corrections.rows
-    paired = stage(_paired(warehouse.read(DEATHS, months), corrections.df, at_most))
-    facts, unmatched = paired.dropna(subset=[DEATHS.key]), paired.where(F.isnull(DEATHS.key))
+    paired = _paired(warehouse.read(DEATHS, months), corrections.df, at_most)
+    # Only the rewrite needs the facts that are kept. All other steps skip their folder.
+    merged = stage(_corrected(paired), divided_by="outcome")
+    outcome = F.col("outcome")
+    facts, unmatched = merged.where(outcome != "inserted"), merged.where(outcome == "inserted")
     additions = number_rows(unmatched, ["fecha", MUNICIPALITIES.key], corrections.rows)
     new_id = F.col(ROW_NO) + warehouse.rows_stored(DEATHS)
     added = additions.rows().withColumn(DEATHS.key, new_id).drop(ROW_NO)
 
-    rows = facts.unionByName(added, allowMissingColumns=True)
+    rows = facts.unionByName(added)
     with warehouse.transaction():
-        corrected = rows.withColumn("muertes", F.coalesce("reported", "muertes"))
-        warehouse.replace(DEATHS, corrected, months)
+        warehouse.replace(DEATHS, rows, months)
         warehouse.count_added_rows(DEATHS, additions.count)
-
-    updated = facts.where(F.col("reported") != F.col("muertes"))
-    return updated.select(DEATHS.key, F.lit("updated").alias("outcome")).unionByName(
-        added.select(DEATHS.key, F.lit("inserted").alias("outcome"))
-    )
+    return rows.where(outcome != "kept").select(DEATHS.key, "outcome")
 
 
 def _paired(facts: DataFrame, corrections: DataFrame, rows: int) -> DataFrame:
@@ -58,3 +57,14 @@ def _paired(facts: DataFrame, corrections: DataFrame, rows: int) -> DataFrame:
         }
     )
     return marked.where(~is_correction | (F.col("_facts") == 0)).drop("_facts")
+
+
+def _corrected(paired: DataFrame) -> DataFrame:
+    """The paired rows with the count that they are to have, and their ``outcome``."""
+    outcome = first_that_applies(
+        inserted=F.isnull(DEATHS.key),
+        updated=F.col("reported") != F.col("muertes"),
+        kept=F.lit(True),
+    )
+    columns = {"muertes": F.coalesce("reported", "muertes"), "outcome": outcome}
+    return paired.withColumns(columns).drop("reported")

@@ -10,9 +10,11 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.folders import Folder
-from tallyhouse.session import is_local
+from tallyhouse.session import is_local, session_settings
 
 _SETTING = "spark.checkpoint.dir"
+# A task that keeps a file open for each of a few folders need not sort its rows by folder.
+_FILE_PER_FOLDER = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 # The folders of the ``interim_tables`` blocks that are open, the innermost last.
 _BLOCKS: ContextVar[tuple[str, ...]] = ContextVar("blocks", default=())
@@ -41,14 +43,19 @@ def interim_tables(spark: SparkSession) -> Iterator[None]:
             _BLOCKS.reset(token)
 
 
-def stage(df: DataFrame, is_result: bool = False) -> DataFrame:
+def stage(df: DataFrame, is_result: bool = False, divided_by: str | None = None) -> DataFrame:
     """Compute ``df`` once into Parquet. Best for many rows of which readers need few columns.
 
-    A table that ``is_result`` of an ``interim_tables`` block outlasts that block.
+    A table that ``is_result`` of an ``interim_tables`` block outlasts that block. One that is
+    ``divided_by`` a column of a few values has a folder for each, which filters on it can skip.
     """
     blocks = _BLOCKS.get()[:-1] if is_result else _BLOCKS.get()
     path = f"{blocks[-1] if blocks else scratch_folder(df.sparkSession)}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    if divided_by is None:
+        df.write.parquet(path)
+    else:
+        with session_settings(df.sparkSession, _FILE_PER_FOLDER):
+            df.write.partitionBy(divided_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

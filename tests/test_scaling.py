@@ -303,6 +303,22 @@ def test_corrections_shuffle_the_stored_facts_once(spark, loaded, tmp_path):
     assert rows_shuffled(stages) < 1.2 * FACTS
 
 
+def test_corrections_read_unchanged_facts_only_to_pair_and_to_rewrite_them(spark, loaded, tmp_path):
+    warehouse = Warehouse(spark, str(shutil.copytree(loaded.warehouse.root, tmp_path / "copy")))
+    first, later, new = date(2021, 1, 1), date(2021, 2, 1), date(2021, 3, 2)
+    usable = [(0, first, 0), *((code, day, 9) for day in (later, new) for code in range(PLACES))]
+    unusable = [(None, first, 9), (0, None, 9), (0, later, None), (1, first, -1), (PLACES, new, 9)]
+    rows = [(n, datetime(2021, 4, 1), *report) for n, report in enumerate(usable + unusable)]
+    reports = frame(spark, SCHEMAS["death_reports"], rows * 2)
+    with stages_run(spark) as stages:
+        changes = rows_of(apply_corrections(warehouse, reports))
+    assert changes[:PLACES] == [(31 * PLACES + n + 1, "updated") for n in range(PLACES)]
+    assert changes[PLACES:] == [(FACTS + n + 1, "inserted") for n in range(PLACES)]
+    assert rows_of(apply_corrections(warehouse, reports.limit(0))) == []
+    assert warehouse.read(DEATHS).count() == FACTS + PLACES
+    assert rows_read(stages) < 2.2 * FACTS
+
+
 def test_a_replay_shuffles_little_of_the_stored_series(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     feed = feed_of_one_day(spark, 3000, ("2021-01-01", "C7"), ("2021-01-02", "C7"))

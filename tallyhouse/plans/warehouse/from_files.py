@@ -53,6 +53,8 @@ def _prepare(spark: SparkSession, job: JobSettings) -> Offers:
     sheets = replace(MUNICIPAL, date_format=job.load.date_format)
     folders = [(job.national_folder, NATIONAL), (job.municipal_folder, sheets)]
     national, municipal = side_by_side(spark, lambda source: read_folder(spark, *source), folders)
+    # Of the world feed, the load needs one country and the report needs the malformed lines.
+    national = national.narrowed_to("country_code", job.load.country)
     for delivery in (national, municipal):
         if delivery.files.where(F.col("status") == OK).isEmpty():
             _LOG.warning("the %s folder has no readable file", delivery.feed.name)

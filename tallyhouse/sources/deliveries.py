@@ -6,7 +6,7 @@ non-empty lines below a good header are data lines. One with broken quoting or w
 than the header is malformed; one with fewer has nulls for the rest.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,7 @@ from tallyhouse.functions.csv_text import (
 )
 from tallyhouse.functions.dates import parse_date_lenient
 from tallyhouse.operators.columns import null_tokens, with_computed_once
+from tallyhouse.scratch import stage
 from tallyhouse.sources.feeds import Feed
 
 OK = "ok"
@@ -58,6 +59,15 @@ class Delivery:
         sound = self.data_lines().where(~F.col("malformed"))
         return null_tokens(sound.select(*self.origin, "line_no", *columns), names)
 
+    def narrowed_to(self, column: str, value: str) -> "Delivery":
+        """The same files without the sound lines that lack ``value`` in a column of the feed.
+
+        What remains is found in one pass and stored, so that no later step splits all lines again.
+        """
+        place = F.col("places")[list(self.feed.columns.values()).index(column)]
+        kept = self.data_lines().where(F.col("malformed") | (F.get("fields", place) == value))
+        return replace(self, lines=stage(kept.select(*self.lines.columns)))
+
     def refused_files(self) -> DataFrame:
         """The files that cannot be read, with their status."""
         return self.files.where(F.col("status") != OK).drop(*LAYOUT)

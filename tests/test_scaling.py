@@ -1,5 +1,6 @@
 """Jobs that are told to keep their tasks tiny split their work and give the same rows."""
 
+import json
 import re
 import shutil
 import uuid
@@ -26,14 +27,16 @@ from tallyhouse.plans.warehouse.analysis import flat_facts
 from tallyhouse.plans.warehouse.comparison import differing_keys
 from tallyhouse.plans.warehouse.corrections import apply_corrections
 from tallyhouse.plans.warehouse.dry_run import dry_run
+from tallyhouse.plans.warehouse.from_files import run_job
 from tallyhouse.plans.warehouse.load import Load
-from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, Warehouse
+from tallyhouse.plans.warehouse.tables import DEATHS, DEPARTMENTS, MUNICIPALITIES, TABLES, Warehouse
 from tallyhouse.session import session_settings, small_scans
-from tallyhouse.settings import LoadSettings
+from tallyhouse.settings import LoadSettings, read_settings
 from tallyhouse.sinks.store import Store, table_refresh
+from tallyhouse.sources.feeds import NATIONAL
 from tallyhouse.sources.tables import SCHEMAS
 from tests.helpers import frame, operators, plan_text, rows_of
-from tests.sample_feeds import sheet_schema
+from tests.sample_feeds import MUNICIPAL_CSV, NATIONAL_CSV, TABLE_ROWS, sheet_schema
 
 TASK_ROWS = 500
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -319,6 +322,34 @@ def test_corrections_read_unchanged_facts_only_to_pair_and_to_rewrite_them(spark
     assert rows_read(stages) < 2.2 * FACTS
 
 
+def test_a_load_from_files_joins_the_world_feed_to_its_headers_once(spark, tmp_path):
+    # The short, blank, repeated and malformed lines are made up for the test.
+    malformed = ['1/1/2021,MX,"Mexico,,1,1,1,1', "1/1/2021,MX,,,1,1,1,1,1"]
+    odd = ["1/1/2021", "", "1/1/2021,,,,1,1,1,1", *["1/1/2021,GT,,,9,9,9,9"] * 2]
+    abroad = [f"1/1/2021,C{n},GT,,1,1,1,1" for n in range(6000)]
+    texts = {
+        "national/1.csv": NATIONAL_CSV.replace(",GT,", ',"GT",'),
+        "national/2.csv": "\n".join([",".join(NATIONAL.columns), *malformed, *odd, *abroad]),
+        "national/3.csv": "",
+        "municipal/1.csv": MUNICIPAL_CSV,
+    }
+    folders = {f"{feed}_folder": str(tmp_path / feed) for feed in ("national", "municipal")}
+    target = str(tmp_path / "warehouse")
+    texts["settings.json"] = json.dumps({**folders, "target": target, "batch_size": 2})
+    for name, text in texts.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+
+    with session_settings(spark, NO_BROADCASTS), stages_run(spark) as stages:
+        run_job(spark, read_settings(spark, str(tmp_path / "settings.json")))
+    assert [rows_of(Warehouse(spark, target).read(table)) for table in TABLES] == TABLE_ROWS
+    unreadable = Store(spark, f"{target}/unreadable")
+    kept = unreadable.read(unreadable.tables()["malformed_national_lines"])
+    assert rows_of(kept) == [("2.csv", n, line) for n, line in enumerate(malformed, 2)]
+    assert rows_read(stages) < 3.5 * len(abroad)
+    assert rows_shuffled(stages) < 1.5 * len(abroad)
+
+
 def test_a_replay_shuffles_little_of_the_stored_series(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     feed = feed_of_one_day(spark, 3000, ("2021-01-01", "C7"), ("2021-01-02", "C7"))
